@@ -61,6 +61,7 @@ def heavy_callers(records: DataFrame, one_in: int = 1000) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(caller_prefix, {counters})").alias("sketch"),
             F.count("*").alias("records"),
         )
+        .groupBy(F.lit("all").alias("scope"))
         .agg(
             F.expr(f"approx_top_k_estimate({merged}, {2 * one_in})").alias("leaders"),
             F.sum("records").alias("all_transactions"),

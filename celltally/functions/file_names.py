@@ -23,6 +23,18 @@ _STATION_DATE_HOUR = f"[0-9]{{1,9}}-{_DATE}-(?:[01][0-9]|2[0-3])"
 _HOURLY_NAME = rf"\ATelecom-{_STATION_DATE_HOUR}\.csv\z"
 _VALID_NAME = rf"\ATelecom-(?:{_STATION_DATE_HOUR}|ALL-{_DATE})\.csv\z"
 
+_IS_DAILY = f"startswith(file_name, '{DAILY_PREFIX}')"
+_DIGITS = f"substr(file_name, if({_IS_DAILY}, -12, -15), 8)"
+_YEAR, _MONTH, _DAY = f"substr({_DIGITS}, 1, 4)", f"substr({_DIGITS}, 5, 2)", f"substr({_DIGITS}, 7, 2)"
+_PARTS = {
+    "year": _YEAR,
+    "month": _MONTH,
+    "report_month": f"concat({_YEAR}, '-', {_MONTH})",
+    "event_date": f"try_cast(concat({_YEAR}, '-', {_MONTH}, '-', {_DAY}) AS date)",
+    "event_hour": f"if({_IS_DAILY}, NULL, try_cast(substr(file_name, -6, 2) AS int))",
+    "file_station": f"if({_IS_DAILY}, NULL, try_cast(substring_index(substr(file_name, 9), '-', 1) AS int))",
+}
+
 
 def is_valid() -> Column:
     """Whether the name is a valid hourly or daily one."""
@@ -36,12 +48,12 @@ def is_hourly() -> Column:
 
 def covers_whole_day() -> Column:
     """Whether a valid name is daily."""
-    return F.col("file_name").startswith(DAILY_PREFIX)
+    return F.expr(_IS_DAILY)
 
 
 def daily_name() -> Column:
     """The name of the daily file for the date of a valid name."""
-    return F.concat(F.lit(DAILY_PREFIX), _date_digits(), F.lit(".csv"))
+    return F.expr(f"concat('{DAILY_PREFIX}', {_DIGITS}, '.csv')")
 
 
 def hour_start() -> Column:
@@ -55,37 +67,20 @@ def dated(rows: DataFrame) -> DataFrame:
     The parts are ``year``, ``month`` and ``report_month`` as zero-padded text, ``event_date``, and
     ``event_hour`` and ``file_station``, which are null for a daily name.
     """
-    return rows.where(is_valid()).withColumns(_parts())
+    return _with_parts(rows.where(is_valid()))
 
 
 def hourly(rows: DataFrame) -> DataFrame:
     """Like :func:`dated`, for hourly names only."""
-    return rows.where(is_hourly()).withColumns(_parts())
+    return _with_parts(rows.where(is_hourly()))
 
 
 def classified(rows: DataFrame) -> DataFrame:
     """Keep every row; add ``grain`` (hourly, daily or invalid) and the parts, null if invalid."""
     grain = F.when(~is_valid(), "invalid").when(covers_whole_day(), "daily").otherwise("hourly")
-    parts = {name: F.when(F.col("grain") != "invalid", part) for name, part in _parts().items()}
+    parts = {name: F.expr(f"if(grain = 'invalid', NULL, {part})") for name, part in _PARTS.items()}
     return rows.withColumn("grain", grain).withColumns(parts)
 
 
-def _date_digits() -> Column:
-    return F.when(covers_whole_day(), F.substring("file_name", -12, 8)).otherwise(
-        F.substring("file_name", -15, 8)
-    )
-
-
-def _parts() -> dict[str, Column]:
-    digits = _date_digits()
-    year, month, day = digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)
-    station = F.substring_index(F.substring("file_name", 9, 10), "-", 1)
-    one_hour = ~covers_whole_day()
-    return {
-        "year": year,
-        "month": month,
-        "report_month": F.concat_ws("-", year, month),
-        "event_date": F.concat_ws("-", year, month, day).try_cast("date"),
-        "event_hour": F.when(one_hour, F.substring("file_name", -6, 2).try_cast("int")),
-        "file_station": F.when(one_hour, station.try_cast("int")),
-    }
+def _with_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.expr(part) for name, part in _PARTS.items()})

@@ -71,16 +71,21 @@ def _move(graph: Adjacency, members: DataFrame, all_calls: int, sweep: int) -> D
     stays = F.col("offered") == F.col("community")
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("calls") - F.col("strength") / all_calls * others
-    # A third of the numbers sit out each sweep, or two friends would trade places for ever.
-    may_move = F.pmod(F.xxhash64("number", F.lit(str(sweep))), F.lit(3)) > 0
+    # All numbers decide at once, and two friends would trade places for ever. So a move to a larger
+    # community is always made, but a move to a smaller one only by lot, and not at the start.
+    to_larger = F.expr("(best.volume, best.offered) > (home_volume, community)")
+    by_lot = F.expr(f"{sweep} > 0 AND xxhash64(number, '{sweep}') > 0")
     return (
         offers.join(members, "number")
         .groupBy("number", "strength", "community")
-        .agg(F.max(F.struct(gain, stays, "offered"))["offered"].alias("best"))
+        .agg(
+            F.max(F.struct(gain, stays, "offered", "volume")).alias("best"),
+            F.max(F.when(stays, F.col("volume"))).alias("home_volume"),
+        )
         .select(
             "number",
             "strength",
-            (F.col("best") != F.col("community")).alias("restless"),
-            F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"),
+            F.expr("best.offered <> community AS restless"),
+            F.when(to_larger | by_lot, F.col("best.offered")).otherwise(F.col("community")).alias("community"),
         )
     )

@@ -1,8 +1,10 @@
 """Types of stations and segments of subscribers, by k-means."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -79,7 +81,12 @@ def fit_centres(points: DataFrame, groups: int, location: str, starts: int = 3)
         model = KMeans(k=groups, seed=seed, weightCol="weight", tol=1e-12, maxIter=1000).fit(vectors)
         return Clustering(model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters()))
 
-    centres = [] if points.isEmpty() else min(map(fit, range(starts))).centres
+    # With no more different points than groups, each point is a centre.
+    centres = sorted(row.point for row in points.select("point").distinct().take(groups + 1))
+    if len(centres) > groups:
+        with ThreadPoolExecutor(starts) as pool:
+            fits = [pool.submit(inheritable_thread_target(spark)(fit), seed) for seed in range(starts)]
+        centres = min(future.result() for future in fits).centres
     table = spark.range(1, numPartitions=1).select(
         F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("id", "centre")
     )

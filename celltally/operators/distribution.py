@@ -76,4 +76,5 @@ def equal_count_tiles(rows: DataFrame, value: str, tiles: int) -> DataFrame:
         with_running_total(histogram, value, "occurrences")
         .withColumn("tile", F.expr(f"explode(sequence({tile_at(first)}, {tile_at(f'({end} - 1)')}))"))
         .select(value, "tile", F.expr(overlap).alias("occurrences"))
+        .where("occurrences > 0")
     )

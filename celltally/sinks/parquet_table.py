@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.schema import Columns, ddl
-from celltally.storage.folder import Folder
+from celltally.storage.folder import Folder, folder_at
 
 _UPDATE_NOTE = "last_update"
 
@@ -22,7 +22,7 @@ class ParquetTable:
 
     def __init__(self, spark: SparkSession, location: str, columns: Columns, partition_by: Sequence[str]):
         self.spark = spark
-        self.folder = Folder.at(spark, location).create()
+        self.folder = folder_at(spark, location).create()
         self.columns = columns
         self.partition_by = tuple(partition_by)
 

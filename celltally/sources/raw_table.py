@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltally.functions.lines import field_sql
 from celltally.sources.station_files import SOURCE_NAME_SQL, UNSCANNABLE_NAME, StationFiles
-from celltally.storage.folder import Folder
+from celltally.storage.folder import folder_at
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class RawTable:
     def declare(self, database_location: str | None = None) -> None:
         """Create the database, the table and its view where they are absent."""
         placement = f"LOCATION {_sql_text(database_location)}" if database_location else ""
-        location = _sql_text(Folder.at(self.spark, self.lake).uri)
+        location = _sql_text(folder_at(self.spark, self.lake).uri)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {placement}")
         self.spark.sql(
             f"CREATE EXTERNAL TABLE IF NOT EXISTS {self._table} (line STRING) USING text LOCATION {location}"

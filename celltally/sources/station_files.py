@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from celltally.functions import file_names
 from celltally.functions.lines import malformed, parse_records
-from celltally.storage.folder import BUFFER_BYTES, Folder
+from celltally.storage.folder import BUFFER_BYTES, folder_at
 
 # Spark reports file names percent-encoded, but leaves a plus sign as it is.
 SOURCE_NAME_SQL = (
@@ -32,7 +32,7 @@ class StationFiles:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.folder = Folder.at(spark, location)
+        self.folder = folder_at(spark, location)
         self.sizes = self.folder.file_sizes()
 
     def listing(self, names: Iterable[str] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ import sys
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from urllib.parse import quote
 
 from pyarrow import NativeFile, fs
@@ -36,16 +36,6 @@ class Folder:
     authority: str
     path: str
 
-    @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "Folder":
-        """Resolve a location as Spark does: without a scheme it is on the default file system."""
-        if uri := _URI.fullmatch(location):
-            return cls(uri["scheme"], uri["authority"] or "", (uri["path"] or "").rstrip("/"))
-        default = _URI.match(spark.sql("SET fs.defaultFS").collect()[0]["value"])
-        if default["scheme"] != "file" and not location.startswith("/"):
-            raise ValueError(f"give an absolute path or a URI, got {location!r}")
-        return cls(default["scheme"], default["authority"] or "", os.path.abspath(location))
-
     @property
     def uri(self) -> str:
         """The location for Spark's readers and writers."""
@@ -142,3 +132,18 @@ class Folder:
         if "/" in name or name in ("", ".", ".."):
             raise ValueError(f"not a plain file name: {name!r}")
         return f"{self._mount[1]}/{name}"
+
+
+def folder_at(spark: SparkSession, location: str) -> Folder:
+    """Resolve a location as Spark does: without a scheme it is on the default file system."""
+    if uri := _URI.fullmatch(location):
+        return Folder(uri["scheme"], uri["authority"] or "", (uri["path"] or "").rstrip("/"))
+    default = _URI.match(_default_file_system(spark))
+    if default["scheme"] != "file" and not location.startswith("/"):
+        raise ValueError(f"give an absolute path or a URI, got {location!r}")
+    return Folder(default["scheme"], default["authority"] or "", os.path.abspath(location))
+
+
+@lru_cache(maxsize=8)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").collect()[0]["value"]

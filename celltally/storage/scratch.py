@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from celltally.storage.folder import Folder
+from celltally.storage.folder import Folder, folder_at
 
 _until_exit = ExitStack()
 atexit.register(_until_exit.close)
@@ -54,7 +54,7 @@ def _shared_folder(spark: SparkSession) -> Folder:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         location = f"file://{tempfile.gettempdir()}"
-    return Folder.at(spark, location)
+    return folder_at(spark, location)
 
 
 @cache

@@ -13,6 +13,13 @@ from celltally.streaming.runner import LiveTable, start_batches
 
 _BATCH = {"batch_id": "bigint"}
 
+# On a mounted folder Hadoop looks for a checksum file beside each file, and fails on a name with a
+# colon. Stations write no such files, and one stray name must not stop the stream.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def ingest_files(
     spark: SparkSession,
@@ -33,7 +40,9 @@ def ingest_files(
     """
     records = ParquetTable(spark, table, DATED_RECORD | CURATED_RECORD | _BATCH, ("year", "month", "batch_id"))
     rejected = ParquetTable(spark, rejects, REJECT | _BATCH, ("batch_id",))
-    reader = spark.readStream.options(**file_stream_options(max_files), pathGlobFilter=STATION_FILE_GLOB)
+    reader = spark.readStream.options(
+        **file_stream_options(max_files), **_WITHOUT_CHECKSUMS, pathGlobFilter=STATION_FILE_GLOB
+    )
     if archive:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
     lines = reader.text(landing).selectExpr(f"{SOURCE_NAME_SQL} AS file_name", "value AS line")

@@ -1,10 +1,13 @@
 """Helpers to build small inputs and to compare results."""
 
+import itertools
 import math
 import os
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -28,12 +31,13 @@ DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 def start_session(folder: Path) -> SparkSession:
     """A session in a time zone with daylight saving, which must not show in any result."""
+    java_options = f"-Dderby.stream.error.file={folder}/derby.log -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     spark = (
         SparkSession.builder.master("local[4]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={folder}/derby.log")
+        .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
@@ -104,6 +108,26 @@ def bag(rows: DataFrame | list) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_after(owner, name: str, calls: int = 1):
+    """Within the block, raise :class:`Stop` once a function has completed so many calls."""
+    original = getattr(owner, name)
+    completed = itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(completed) == calls:
+            raise Stop
+        return result
+
+    with mock.patch.object(owner, name, stopping):
+        yield
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables of a folder as views."""
     connection = duckdb.connect(config={"threads": 2})
