@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltally.parameters import positive, valid_year
+from celltally.parameters import positive, valid_month, valid_year
 
 TOP_STATIONS = """
     SELECT station_id, count(*) AS total_records
@@ -28,16 +28,34 @@ TOP_CALLERS = """
 """
 
 # Whole cents add up exactly; the second sum carries whatever is finer than a cent.
-REVENUE_BY_SERVICE = """
-    SELECT service_type,
-           sum(rint(cost * 100)) / 100 + sum(cost - rint(cost * 100) / 100) AS total_revenue,
-           count(*) AS total_records
+_REVENUE = "sum(rint(cost * 100)) / 100 + sum(cost - rint(cost * 100) / 100)"
+
+REVENUE_BY_SERVICE = f"""
+    SELECT service_type, {_REVENUE} AS total_revenue, count(*) AS total_records
     FROM IDENTIFIER(:table)
     WHERE year = :year
     GROUP BY ALL
     ORDER BY total_revenue DESC NULLS LAST, service_type NULLS LAST
 """
 
+REVENUE_BY_STATION = f"""
+    SELECT station_id, {_REVENUE} AS total_revenue, count(*) AS total_records
+    FROM IDENTIFIER(:table)
+    WHERE year = :year AND month = :month
+    GROUP BY ALL
+    ORDER BY total_revenue DESC NULLS LAST, station_id NULLS LAST
+"""
+
+TRAFFIC_BY_SERVICE = """
+    SELECT service_type,
+           count(*) AS total_records,
+           round(sum(if(service_type = 'Call', duration, 0)) / 60, 2) AS total_call_minutes
+    FROM IDENTIFIER(:table)
+    WHERE year = :year AND month = :month
+    GROUP BY ALL
+    ORDER BY total_records DESC, service_type NULLS LAST
+"""
+
 
 def top_stations(spark: SparkSession, table: str, k: int = 10) -> DataFrame:
     """The ``k`` stations with most rows in the table."""
@@ -54,6 +72,16 @@ def revenue_by_service(spark: SparkSession, table: str, year: str) -> DataFrame:
     return spark.sql(REVENUE_BY_SERVICE, args={"table": table, "year": valid_year(year)})
 
 
+def revenue_by_station(spark: SparkSession, table: str, month: str) -> DataFrame:
+    """One month's revenue per station, greatest first."""
+    return spark.sql(REVENUE_BY_STATION, args=_month_of(table, month))
+
+
+def traffic_by_service(spark: SparkSession, table: str, month: str) -> DataFrame:
+    """One month's records and call minutes per service, busiest first."""
+    return spark.sql(TRAFFIC_BY_SERVICE, args=_month_of(table, month))
+
+
 @contextmanager
 def named_view(curated: DataFrame) -> Iterator[str]:
     """Give curated rows a view name for the block. Queries built in it stay usable afterwards."""
@@ -63,3 +91,8 @@ def named_view(curated: DataFrame) -> Iterator[str]:
         yield name
     finally:
         curated.sparkSession.catalog.dropTempView(name)
+
+
+def _month_of(table: str, month: str) -> dict[str, str]:
+    year, month = valid_month(month).split("-")
+    return {"table": table, "year": year, "month": month}

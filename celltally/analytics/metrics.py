@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from celltally.functions.measures import call_count, is_service, money_sum
 from celltally.operators.ranking import rank_order, top_k, top_k_per_group
 from celltally.parameters import valid_month, valid_year
-from celltally.storage.scratch import materialize
 
 
 class TopLists(NamedTuple):
@@ -44,23 +43,27 @@ def top_stations(records: DataFrame, k: int = 10) -> DataFrame:
     return top_k(totals, k, "total_records", "station_id")
 
 
-def top_lists(records: DataFrame, k: int = 10) -> TopLists:
-    """The top ``k`` of :func:`caller_totals` and :func:`top_stations` from one pass over the records."""
-    totals = records.groupingSets([["caller_prefix"], ["station_id"]], "caller_prefix", "station_id").agg(
+def leaders(records: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` callers and the ``k`` stations with most records, both from one pass over the records."""
+    keys = ("caller_prefix", "station_id")
+    totals = records.groupingSets([[*by, key] for key in keys], *by, *keys).agg(
         (F.grouping("caller_prefix") == 0).alias("is_caller"),
         F.count("*").alias("total_records"),
         call_count().alias("total_calls"),
         F.sum("duration").alias("total_duration_sec"),
     )
-    keyed = totals.withColumn("key", F.coalesce("caller_prefix", "station_id"))
-    leaders = materialize(top_k_per_group(keyed, ["is_caller"], k, "total_records", "key", "position"))
-    callers = leaders.where("is_caller").selectExpr(
-        "key AS caller_prefix_full", "total_records AS total_transactions", "total_calls"
-    )
-    stations = leaders.where("NOT is_caller").select("station_id", "total_records", "total_duration_sec")
+    keyed = totals.withColumn("key", F.coalesce(*keys))
+    return top_k_per_group(keyed, ["is_caller", *by], k, "total_records", "key", "position")
+
+
+def top_lists(stored_leaders: DataFrame) -> TopLists:
+    """The :func:`leaders` as two lists, shaped like :func:`caller_totals` and :func:`top_stations`."""
+    in_order = stored_leaders.coalesce(1).sortWithinPartitions("position")
     return TopLists(
-        top_k(callers, k, "total_transactions", "caller_prefix_full"),
-        top_k(stations, k, "total_records", "station_id"),
+        in_order.where("is_caller").selectExpr(
+            "key AS caller_prefix_full", "total_records AS total_transactions", "total_calls"
+        ),
+        in_order.where("NOT is_caller").select("station_id", "total_records", "total_duration_sec"),
     )
 
 

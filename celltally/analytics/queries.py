@@ -25,6 +25,18 @@ def sql_revenue_by_service(spark: SparkSession, data_dir: str, year: str = "2025
         return curated_sql.revenue_by_service(spark, view, year)
 
 
+def sql_revenue_by_station(spark: SparkSession, data_dir: str, month: str = "2025-01") -> DataFrame:
+    """A month's revenue per station in the curated table, asked in SQL."""
+    with curated_sql.named_view(read_table(spark, data_dir, "cdr")) as view:
+        return curated_sql.revenue_by_station(spark, view, month)
+
+
+def sql_traffic_by_service(spark: SparkSession, data_dir: str, month: str = "2025-01") -> DataFrame:
+    """A month's records and call minutes per service in the curated table, asked in SQL."""
+    with curated_sql.named_view(read_table(spark, data_dir, "cdr")) as view:
+        return curated_sql.traffic_by_service(spark, view, month)
+
+
 def dashboard_monthly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and call minutes per service in every month, for the traffic chart."""
     return dashboards.monthly_traffic(dated(read_table(spark, data_dir, "cdr_raw")))

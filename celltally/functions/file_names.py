@@ -9,36 +9,45 @@ are then cut out by position; Catalyst drops the parts that a query does not use
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# What the loads pick up from a landing folder, valid or not, as a glob and as a regular expression.
 STATION_FILE_GLOB = "Telecom-*.csv"
+STATION_FILE_PATTERN = r"(?s)\ATelecom-.*\.csv\z"
 DAILY_PREFIX = "Telecom-ALL-"
 
-_CENTURY = "(?:19|[2-9][0-9])"
-_DAY_OF_ANY_YEAR = (
-    "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+_YEAR_PATTERN = r"(?:[2-9]\d|19)\d\d"
+_LEAP_YEAR_ENDINGS = "0[48]|[2468][048]|[13579][26]|[2468][048]00|[3579][26]00"
+_DAY_PATTERNS = (
+    r"(?:0[1-9]|1[0-2])(?:1\d|0[1-9]|2[0-8])",
+    "(?:0[13-9]|1[0-2])(?:29|30)",
+    "(?:0[13578]|1[02])31",
+    f"(?<={_LEAP_YEAR_ENDINGS})0229",
 )
-_LEAP_YEAR = f"{_CENTURY}(?:0[48]|[2468][048]|[13579][26])|(?:[2468][048]|[3579][26])00"
-_DATE = f"(?:{_CENTURY}[0-9][0-9](?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})0229)"
-_STATION_DATE_HOUR = f"[0-9]{{1,9}}-{_DATE}-(?:[01][0-9]|2[0-3])"
-
-_HOURLY_NAME = rf"\ATelecom-{_STATION_DATE_HOUR}\.csv\z"
-_VALID_NAME = rf"\ATelecom-(?:{_STATION_DATE_HOUR}|ALL-{_DATE})\.csv\z"
+_DATE_PATTERN = f"{_YEAR_PATTERN}(?:{'|'.join(_DAY_PATTERNS)})"
+_HOURLY_NAME = rf"\ATelecom-\d{{1,9}}+-{_DATE_PATTERN}-(?:[01]\d|2[0-3])\.csv\z"
+_DAILY_NAME = rf"\A{DAILY_PREFIX}{_DATE_PATTERN}\.csv\z"
 
 _IS_DAILY = f"startswith(file_name, '{DAILY_PREFIX}')"
-_DIGITS = f"substr(file_name, if({_IS_DAILY}, -12, -15), 8)"
-_YEAR, _MONTH, _DAY = f"substr({_DIGITS}, 1, 4)", f"substr({_DIGITS}, 5, 2)", f"substr({_DIGITS}, 7, 2)"
+
+
+def _cut(offset: int, length: int) -> str:
+    """SQL for a piece of a valid name, from its date on. Cutting bytes spares the decoding of text."""
+    return f"string(substr(binary(file_name), if({_IS_DAILY}, {offset - 12}, {offset - 15}), {length}))"
+
+
+_DATE, _YEAR, _MONTH, _DAY, _HOUR = _cut(0, 8), _cut(0, 4), _cut(4, 2), _cut(6, 2), _cut(9, 2)
 _PARTS = {
     "year": _YEAR,
     "month": _MONTH,
     "report_month": f"concat({_YEAR}, '-', {_MONTH})",
     "event_date": f"try_cast(concat({_YEAR}, '-', {_MONTH}, '-', {_DAY}) AS date)",
-    "event_hour": f"if({_IS_DAILY}, NULL, try_cast(substr(file_name, -6, 2) AS int))",
-    "file_station": f"if({_IS_DAILY}, NULL, try_cast(substring_index(substr(file_name, 9), '-', 1) AS int))",
+    "event_hour": f"if({_IS_DAILY}, NULL, try_cast({_HOUR} AS int))",
+    "file_station": f"if({_IS_DAILY}, NULL, try_cast(substring_index(substr(file_name, 9, 10), '-', 1) AS int))",
 }
 
 
 def is_valid() -> Column:
     """Whether the name is a valid hourly or daily one."""
-    return F.col("file_name").rlike(_VALID_NAME)
+    return is_hourly() | F.col("file_name").rlike(_DAILY_NAME)
 
 
 def is_hourly() -> Column:
@@ -53,7 +62,7 @@ def covers_whole_day() -> Column:
 
 def daily_name() -> Column:
     """The name of the daily file for the date of a valid name."""
-    return F.expr(f"concat('{DAILY_PREFIX}', {_DIGITS}, '.csv')")
+    return F.expr(f"concat('{DAILY_PREFIX}', {_DATE}, '.csv')")
 
 
 def hour_start() -> Column:

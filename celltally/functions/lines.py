@@ -10,55 +10,69 @@ from pyspark.sql import functions as F
 
 from celltally.schema import RECORD
 
-_NUMBER_FORMATS = {"int": "-?[0-9]+", "double": "-?[0-9]+(?:[.][0-9]+)?"}
+# What tells one rejected line from another in a reject output.
+REJECT_KEY = ("file_name", "line", "reason")
 
-# Seven fields, with a duration too short to overflow: settles nearly every line in one match.
-_PLAIN_LINE = rf"\A[^,]*+,[^,]*+,[^,]*+,[0-9]{{0,9}},[^,]*+,(?:{_NUMBER_FORMATS['double']})?,[^,]*+\z"
+_NUMBER_FORMATS = {"int": r"\A-?\d+\z", "double": r"\A-?\d+(?:\.\d+)?\z"}
 
 
-def field_sql() -> dict[str, str]:
-    """SQL for each record field of a ``line`` column; missing or unreadable fields are null."""
+def field_sql(texts: str) -> dict[str, str]:
+    """SQL for each record field, given SQL for the array of a line's texts. What is unreadable is null."""
     fields = {}
-    for name, sql_type in RECORD.items():
-        text = _field_text_sql(name)
-        if sql_type in _NUMBER_FORMATS:
-            readable = rf"{text} RLIKE r'\A{_NUMBER_FORMATS[sql_type]}\z'"
-            fields[name] = f"CASE WHEN {readable} THEN try_cast({text} AS {sql_type}) END"
+    for position, (name, sql_type) in enumerate(RECORD.items()):
+        text = f"get({texts}, {position})"
+        if pattern := _NUMBER_FORMATS.get(sql_type):
+            fields[name] = f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {sql_type}) END"
         else:
             fields[name] = f"CASE WHEN {text} <> '' THEN {text} END"
     return fields
 
 
-def defect() -> Column:
-    """What is first wrong with ``line``: ``field_count``, ``duration``, ``cost``, or null if nothing."""
-    fields = field_sql()
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the seven typed fields of ``line``, and the first ``reason`` to reject it.
+
+    The reason is ``field_count``, ``duration`` or ``cost``, and null for a well-formed line.
+    """
 
     def unreadable(name: str) -> Column:
-        return (F.expr(_field_text_sql(name)) != "") & F.expr(fields[name]).isNull()
+        return F.col(name).isNull() & (F.get("texts", list(RECORD).index(name)) != "")
 
-    return (
-        F.when(F.col("line").rlike(_PLAIN_LINE), None)
-        .when(F.size(F.split("line", ",")) != len(RECORD), "field_count")
+    reason = (
+        F.when(~F.array_size("texts").eqNullSafe(len(RECORD)), "field_count")
         .when(unreadable("duration"), "duration")
         .when(unreadable("cost"), "cost")
     )
+    return (
+        lines.withColumn("texts", F.split("line", ","))
+        .withColumns({name: F.expr(sql) for name, sql in field_sql("texts").items()})
+        # Filters stay above a generator. Pushed below it, they would split each line several times.
+        .withColumn("reason", F.explode(F.array(reason)))
+        .drop("texts")
+    )
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Keep the well-formed lines and replace ``line`` by the seven typed fields."""
-    fields = {name: F.expr(sql) for name, sql in field_sql().items()}
-    return lines.where(defect().isNull()).withColumns(fields).drop("line")
+    return parse_lines(lines).where("reason IS NULL").drop("line", "reason")
 
 
 def malformed(lines: DataFrame) -> DataFrame:
     """The lines that :func:`parse_records` leaves out, as ``file_name``, ``line`` and ``reason``."""
-    return lines.select("file_name", "line", defect().alias("reason")).where(F.col("reason").isNotNull())
+    return parse_lines(lines).where("reason IS NOT NULL").select(*REJECT_KEY)
 
 
-def non_empty_lines(text: Column | str) -> Column:
-    """The non-empty lines of a whole file's text, without their CRLF, LF or CR."""
-    return F.array_remove(F.split(text, r"[\r\n]+"), "")
+def records_or_rejects(lines: DataFrame) -> DataFrame:
+    """Each line with either its record fields or its :data:`REJECT_KEY` filled, and the other null.
+
+    An aggregation that also groups by the reject key yields its totals and the rejects in one scan.
+    """
+    sound = F.col("reason").isNull()
+    return parse_lines(lines).select(
+        *(F.when(sound, F.col(name)).alias(name) for name in RECORD),
+        *(F.when(~sound, F.col(name)).alias(name) for name in REJECT_KEY),
+    )
 
 
-def _field_text_sql(name: str) -> str:
-    return f"get(split(line, ','), {list(RECORD).index(name)})"
+def non_empty_lines(text: Column | str) -> Column:
+    """The non-empty lines of a whole file's text, without their CRLF, LF or CR."""
+    return F.array_remove(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), "")

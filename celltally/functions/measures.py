@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this amount, sums of money are exact to the cent.
+EXACT_MONEY_LIMIT = 2**53 / 100
+
 
 def is_service(service: str) -> Column:
     """Whether the record is of exactly this service; false, not null, without a service."""

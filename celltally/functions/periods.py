@@ -1,11 +1,13 @@
 """Arithmetic on report months and delivery hours."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from celltally.functions.file_names import hour_start
+from celltally.parameters import valid_month
 
 HOUR = timedelta(hours=1)
 
@@ -13,6 +15,11 @@ HOUR = timedelta(hours=1)
 DELIVERY_INTERVAL = HOUR
 
 
+def in_months(months: Sequence[str] | None) -> Column:
+    """Whether ``report_month`` is one of the ``YYYY-MM`` months; true for all rows if there is no list."""
+    return F.lit(True) if months is None else F.col("report_month").isin([valid_month(month) for month in months])
+
+
 def month_number(report_month: Column | str) -> Column:
     """A ``YYYY-MM`` month as a count of months, so that neighbours differ by one."""
     year, month = F.substring(report_month, 1, 4), F.substring(report_month, 6, 2)

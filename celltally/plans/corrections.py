@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.file_names import classified, dated, is_valid
-from celltally.functions.lines import parse_records
+from celltally.functions.lines import malformed, parse_records
 from celltally.functions.measures import money_sum
 from celltally.schema import CURATED_RECORD, RAW_RECORD
-from celltally.sinks.parquet_table import ParquetTable, write_parquet
-from celltally.sources import station_files
+from celltally.sinks.parquet_table import ParquetTable
+from celltally.sinks.rejects import counted, write_rejects
 from celltally.sources.deliveries import delivered_lines, latest_deliveries
 
 
@@ -29,7 +29,7 @@ def apply_deliveries(store: ParquetTable, deliveries: DataFrame, rejects: str) -
     """
     names = deliveries.select("file_name").distinct()
     lines = delivered_lines(dated(latest_deliveries(deliveries)))
-    write_parquet(station_files.rejects(names, lines), rejects)
+    write_rejects(names, counted(malformed(lines)), rejects)
     incoming = parse_records(lines).withColumnRenamed("arrived_at", "loaded_at").select(*store.columns)
     store.update(
         store.partitions_of(dated(deliveries)),

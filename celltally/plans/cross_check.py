@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltally.analytics import curated_sql, metrics
+from celltally.functions.measures import EXACT_MONEY_LIMIT
 from celltally.sources.station_files import StationFiles
-from celltally.storage.scratch import materialize_and_measure
+from celltally.storage.scratch import materialize, materialize_and_measure
 
 
 class ReportsDisagree(RuntimeError):
@@ -24,44 +25,55 @@ def cross_check(files: StationFiles, curated: DataFrame, year: str, k: int = 10)
     Returns ``check_name``, ``group_key``, ``file_value``, ``table_value`` and ``agrees``. Raises
     :class:`ReportsDisagree` if a key is on one side only or its figures differ at two decimals.
     """
-    spark = files.spark
+    spark, records = files.spark, files.records()
+    revenue = metrics.revenue(records.where(metrics.in_year(year)), ["service_type"])
+    callers, stations = metrics.top_lists(materialize(metrics.leaders(records, k)))
     with curated_sql.named_view(curated) as view:
-        from_table = _figures(
-            "table",
-            curated_sql.top_stations(spark, view, k),
-            curated_sql.top_callers(spark, view, k),
-            curated_sql.revenue_by_service(spark, view, year),
+        return _compare(
+            _check("top_stations", "total_records", stations, curated_sql.top_stations(spark, view, k)),
+            _check("top_callers", "total_transactions", callers, curated_sql.top_callers(spark, view, k)),
+            _check("revenue_by_service", "total_revenue", revenue, curated_sql.revenue_by_service(spark, view, year)),
         )
-    records = files.records()
-    callers, stations = metrics.top_lists(records, k)
-    from_files = _figures("file", stations, callers, metrics.revenue_by_service(records, year))
 
+
+def cross_check_month(files: StationFiles, curated: DataFrame, month: str) -> DataFrame:
+    """Like :func:`cross_check`, for one month's traffic per service and revenue per station."""
+    spark, records = files.spark, files.records().where(metrics.in_month(month))
+    traffic, revenue = materialize(metrics.traffic(records)), metrics.revenue(records, ["station_id"])
+    with curated_sql.named_view(curated) as view:
+        table_traffic = curated_sql.traffic_by_service(spark, view, month)
+        return _compare(
+            _check("traffic_records", "total_records", traffic, table_traffic),
+            _check("traffic_minutes", "total_call_minutes", traffic, table_traffic),
+            _check("revenue_by_station", "total_revenue", revenue, curated_sql.revenue_by_station(spark, view, month)),
+        )
+
+
+def _check(name: str, figure: str, from_files: DataFrame, from_table: DataFrame) -> DataFrame:
+    """One figure of a report from both sides. The first column of a report is its key."""
+    file_side, table_side = (
+        rows.select(F.lit(name).alias("check_name"), rows[0].alias("group_key"), rows[figure].cast("double").alias(side))
+        for side, rows in (("file_value", from_files), ("table_value", from_table))
+    )
+    return file_side.unionByName(table_side, allowMissingColumns=True)
+
+
+def _compare(*checks: DataFrame) -> DataFrame:
+    file_value, table_value = F.max("file_value"), F.max("table_value")
+    to_the_cent = F.round(file_value, 2).eqNullSafe(F.round(table_value, 2))
+    # A sum too large for a double to hold its cents depends on the order of the rows in its last digits.
+    to_twelve_digits = F.coalesce(F.abs(table_value - file_value) < F.abs(file_value) * 1e-12, F.lit(False))
+    equal = F.when(F.abs(file_value) > EXACT_MONEY_LIMIT, to_twelve_digits).otherwise(to_the_cent)
     comparison, differences = materialize_and_measure(
-        from_files.unionByName(from_table, allowMissingColumns=True)
+        reduce(DataFrame.unionByName, checks)
         .groupBy("check_name", "group_key")
         .agg(
-            F.max("file_value").alias("file_value"),
-            F.max("table_value").alias("table_value"),
-            F.expr("count(*) = 2 AND round(max(file_value), 2) <=> round(max(table_value), 2)").alias("agrees"),
+            file_value.alias("file_value"),
+            table_value.alias("table_value"),
+            ((F.count("*") == 2) & equal).alias("agrees"),
         ),
         F.count_if(~F.col("agrees")),
     )
     if differences:
         raise ReportsDisagree(comparison, differences)
     return comparison
-
-
-def _figures(side: str, stations: DataFrame, callers: DataFrame, revenue: DataFrame) -> DataFrame:
-    """The three results in one shape; each has its key first and the figure to compare second."""
-    results = {"top_stations": stations, "top_callers": callers, "revenue_by_service": revenue}
-    return reduce(
-        DataFrame.unionByName,
-        (
-            rows.select(
-                F.lit(name).alias("check_name"),
-                rows[0].alias("group_key"),
-                rows[1].cast("double").alias(f"{side}_value"),
-            )
-            for name, rows in results.items()
-        ),
-    )

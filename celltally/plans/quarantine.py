@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltally.functions.file_names import is_valid
-from celltally.functions.lines import defect, parse_records
+from celltally.functions.lines import parse_lines, parse_records
 from celltally.schema import CURATED_RECORD, DATED_RECORD
 from celltally.sinks.parquet_table import ParquetTable, write_parquet
 from celltally.sources.station_files import StationFiles
@@ -33,10 +33,10 @@ def bad_lines(files: StationFiles) -> DataFrame:
     count per block; a line's number is its place in its block plus the lines of earlier blocks.
     """
     block = ["file_name", "block_start"]
-    reason = F.when(F.col("line") == "", None).when(~is_valid(), "file_name").otherwise(defect())
+    reason = F.when(F.col("line") == "", None).when(~is_valid(), "file_name").otherwise(F.col("reason"))
     bad = F.when(F.col("reason").isNotNull(), F.struct("position", "line", "reason"))
     sifted = materialize(
-        files.placed_lines()
+        parse_lines(files.placed_lines())
         .withColumn("reason", reason)
         .groupBy(*block, bad.alias("bad"))
         .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))

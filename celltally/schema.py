@@ -27,7 +27,7 @@ DELIVERY = {
     "arrived_at": "timestamp_ntz",
     "content": "string",
 }
-REJECT = {"file_name": "string", "line": "string", "reason": "string"}
+REJECT = {"file_name": "string", "line": "string", "reason": "string", "copies": "bigint"}
 STATION_REPORT = {
     "report_month": "string",
     "station_id": "string",

@@ -116,9 +116,8 @@ class ParquetTable:
     def _read(self, folder: Folder) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns)).parquet(folder.uri).select(*self.columns)
 
-    def _files(self, partition: str) -> set[str]:
-        folder = self.folder.child(partition)
-        return set(folder.file_sizes()) if folder.exists() else set()
+    def _files(self, partition: str) -> list[str]:
+        return self.folder.child(partition).file_names()
 
     def _partition_name(self) -> Column:
         levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by]

@@ -67,7 +67,7 @@ class RawTable:
 
 
 def _typed_fields() -> list[str]:
-    return [f"{sql} AS {name}" for name, sql in field_sql().items()]
+    return [f"{sql} AS {name}" for name, sql in field_sql("split(line, ',')").items()]
 
 
 def _sql_text(text: str) -> str:

@@ -2,16 +2,16 @@
 
 import hashlib
 import io
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions import file_names
-from celltally.functions.lines import malformed, parse_records
+from celltally.functions.lines import parse_records
 from celltally.storage.folder import BUFFER_BYTES, folder_at
 
 # Spark reports file names percent-encoded, but leaves a plus sign as it is.
@@ -28,30 +28,40 @@ _BYTES_PER_TASK = 256 << 20
 
 
 class StationFiles:
-    """The files of a folder. Only names and sizes are listed up front; tasks read the contents."""
+    """The files of a folder. Only names, sizes and times are listed up front; tasks read the contents.
+
+    Where a method takes a ``pattern``, it is a regular expression that selects files by name.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = folder_at(spark, location)
-        self.sizes = self.folder.file_sizes()
-
-    def listing(self, names: Iterable[str] | None = None) -> DataFrame:
-        """``file_name`` and ``size_bytes`` of all or the named files, empty ones included."""
-        names = list(self.sizes if names is None else names)
-        sizes = [self.sizes[name] for name in names]
-        return self.spark.createDataFrame(
-            pa.table({"file_name": pa.array(names, pa.string()), "size_bytes": pa.array(sizes, pa.int64())})
-        )
+        if not self.folder.exists():
+            raise ValueError(f"there is no folder {location!r}")
+        self._listed = self.folder.listing()
+
+    def count(self, pattern: str = "") -> int:
+        """The number of files."""
+        return len(self._matching(pattern))
+
+    def listing(self, pattern: str = "") -> DataFrame:
+        """``file_name``, ``size_bytes`` and ``modified_ns`` of the files, empty ones included."""
+        return self.spark.createDataFrame(self._matching(pattern))
 
-    def work_list(self, names: Iterable[str] | None = None) -> DataFrame:
-        """The listing, spread over enough tasks to work on the files one by one."""
-        names = list(self.sizes if names is None else names)
+    def work_list(self, pattern: str = "") -> DataFrame:
+        """``file_name`` and ``size_bytes``, spread over enough tasks to work on the files one by one."""
+        sizes = self._matching(pattern)["size_bytes"]
         tasks = max(
-            min(len(names), self.spark.sparkContext.defaultParallelism),
-            len(names) // _FILES_PER_TASK + 1,
-            sum(self.sizes[name] for name in names) // _BYTES_PER_TASK,
+            min(len(sizes), self.spark.sparkContext.defaultParallelism),
+            len(sizes) // _FILES_PER_TASK + 1,
+            pc.sum(sizes, min_count=0).as_py() // _BYTES_PER_TASK,
         )
-        return self.listing(names).repartition(tasks, "file_name")
+        return self.listing(pattern).drop("modified_ns").repartition(tasks, "file_name")
+
+    def month_fingerprints(self) -> dict[str, int]:
+        """For each ``YYYY-MM`` month, a number that changes whenever one of its files comes, goes or changes."""
+        fingerprint = F.bit_xor(F.xxhash64("file_name", "size_bytes", "modified_ns"))
+        return dict(file_names.dated(self.listing()).groupBy("report_month").agg(fingerprint).collect())
 
     def lines(self) -> DataFrame:
         """Each non-empty ``line`` of the validly named files, with ``file_name`` and its parts.
@@ -68,7 +78,7 @@ class StationFiles:
 
     def overridden(self) -> Column:
         """Whether ``file_name`` is hourly while the folder has a daily file, even empty, for its date."""
-        daily_names = [name for name in self.sizes if name.startswith(file_names.DAILY_PREFIX)]
+        daily_names = self._matching(rf"^{file_names.DAILY_PREFIX}\d{{8}}\.csv$")["file_name"].to_pylist()
         return ~file_names.covers_whole_day() & file_names.daily_name().isin(daily_names)
 
     def records(self) -> DataFrame:
@@ -106,11 +116,10 @@ class StationFiles:
                         )
                         done += len(lines)
 
-        names = list(filter(re.compile(UNSCANNABLE_NAME).search, self.sizes))
-        lines = self.work_list(names).mapInArrow(
+        lines = self.work_list(UNSCANNABLE_NAME).mapInArrow(
             read, "file_name string, block_start bigint, position bigint, line string"
         )
-        return lines if names else lines.limit(0)
+        return lines if self.count(UNSCANNABLE_NAME) else lines.limit(0)
 
     def digests(self) -> DataFrame:
         """The listing with ``content_sha256`` of each file's bytes, to verify copies."""
@@ -132,14 +141,9 @@ class StationFiles:
             add_digests, "file_name string, size_bytes bigint, content_sha256 string"
         )
 
+    def _matching(self, pattern: str) -> pa.Table:
+        return self._listed.filter(pc.match_substring_regex(self._listed["file_name"], pattern))
+
     @cached_property
     def _text(self) -> DataFrame:
         return self.spark.read.text(self.folder.uri)
-
-
-def rejects(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """What cannot become a dated record: the invalidly named ``files`` and the malformed ``lines``."""
-    misnamed = files.where(~file_names.is_valid()).select(
-        "file_name", F.lit(None).cast("string").alias("line"), F.lit("file_name").alias("reason")
-    )
-    return malformed(lines).unionByName(misnamed)

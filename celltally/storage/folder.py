@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import NativeFile, fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import SparkSession
@@ -56,17 +57,23 @@ class Folder:
         system, root = self._mount
         return system.get_file_info(root).type == fs.FileType.Directory
 
-    def file_sizes(self) -> dict[str, int]:
-        """The name and size in bytes of each finished file directly in the folder."""
-        return {
-            entry.base_name: entry.size
-            for entry in self._entries()
-            if entry.is_file and not _UNFINISHED.fullmatch(entry.base_name)
-        }
-
-    def subfolders(self) -> list[str]:
-        """The names of the folders directly in this one."""
-        return [entry.base_name for entry in self._entries() if not entry.is_file]
+    def listing(self) -> pa.Table:
+        """``file_name``, ``size_bytes`` and ``modified_ns`` of each finished file directly in the folder."""
+        system, root = self._mount
+        files = list(filter(_is_finished_file, system.get_file_info(fs.FileSelector(root))))
+        return pa.table(
+            {
+                "file_name": pa.array((file.base_name for file in files), pa.string()),
+                "size_bytes": pa.array((file.size for file in files), pa.int64()),
+                "modified_ns": pa.array((file.mtime_ns for file in files), pa.int64()),
+            }
+        )
+
+    def file_names(self) -> list[str]:
+        """The names of the finished files in a small folder, sorted; none if the folder is absent."""
+        system, root = self._mount
+        entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        return sorted(entry.base_name for entry in filter(_is_finished_file, entries))
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file of this name."""
@@ -124,10 +131,6 @@ class Folder:
     def _system(self) -> fs.FileSystem:
         return self._mount[0]
 
-    def _entries(self) -> list[fs.FileInfo]:
-        system, root = self._mount
-        return system.get_file_info(fs.FileSelector(root))
-
     def _file(self, name: str) -> str:
         if "/" in name or name in ("", ".", ".."):
             raise ValueError(f"not a plain file name: {name!r}")
@@ -144,6 +147,10 @@ def folder_at(spark: SparkSession, location: str) -> Folder:
     return Folder(default["scheme"], default["authority"] or "", os.path.abspath(location))
 
 
+def _is_finished_file(entry: fs.FileInfo) -> bool:
+    return entry.is_file and not _UNFINISHED.fullmatch(entry.base_name)
+
+
 @lru_cache(maxsize=8)
 def _default_file_system(spark: SparkSession) -> str:
     return spark.sql("SET fs.defaultFS").collect()[0]["value"]

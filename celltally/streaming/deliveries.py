@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltally.functions.file_names import covers_whole_day, dated, hourly
-from celltally.functions.lines import defect, field_sql, non_empty_lines
+from celltally.functions.lines import non_empty_lines, parse_lines
 from celltally.functions.measures import money_sum
 from celltally.functions.periods import delivery_deadline
 from celltally.sinks.parquet_table import ParquetTable
@@ -47,13 +47,11 @@ def corrected_daily_revenue(
 
     def per_delivery(batch: DataFrame) -> DataFrame:
         """A delivery without records keeps a row that counts none, so that it still takes back older ones."""
-        fields = field_sql()
-        return (
-            dated(batch)
-            .withColumn("line", F.explode_outer(non_empty_lines("content")))
-            .withColumn("line", F.when(defect().isNull(), F.col("line")))
-            .groupBy(*delivery, "report_month", "event_date", F.expr(fields["service_type"]).alias("service_type"))
-            .agg(F.count("line").alias("total_records"), money_sum(F.expr(fields["cost"])).alias("total_revenue"))
+        lines = parse_lines(dated(batch).withColumn("line", F.explode_outer(non_empty_lines("content"))))
+        sound = F.col("reason").isNull()
+        service = F.when(sound, F.col("service_type")).alias("service_type")
+        return lines.groupBy(*delivery, "report_month", "event_date", service).agg(
+            F.count_if(sound).alias("total_records"), money_sum(F.when(sound, F.col("cost"))).alias("total_revenue")
         )
 
     def correct(figures: DataFrame, batch_id: int) -> None:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.file_names import STATION_FILE_GLOB, dated, is_valid
-from celltally.functions.lines import defect, parse_records
+from celltally.functions.lines import parse_lines
 from celltally.schema import CURATED_RECORD, DATED_RECORD, REJECT
+from celltally.session import default_settings
 from celltally.sinks.parquet_table import ParquetTable
+from celltally.sinks.rejects import counted
 from celltally.sources.station_files import SOURCE_NAME_SQL
 from celltally.sources.tables import file_stream_options
 from celltally.streaming.runner import LiveTable, start_batches
@@ -48,11 +50,18 @@ def ingest_files(
     lines = reader.text(landing).selectExpr(f"{SOURCE_NAME_SQL} AS file_name", "value AS line")
 
     def judge(batch: DataFrame) -> DataFrame:
-        return batch.where("line <> ''").withColumn("reason", F.when(is_valid(), defect()).otherwise("file_name"))
+        return (
+            parse_lines(batch.where("line <> ''"))
+            .withColumn("reason", F.when(is_valid(), F.col("reason")).otherwise("file_name"))
+            .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        )
 
     def store(judged: DataFrame, batch_id: int) -> None:
-        judged = judged.withColumn("batch_id", F.lit(batch_id))
-        records.replace_partitions(parse_records(dated(judged)))
-        rejected.replace_partitions(judged.where("reason IS NOT NULL"))
+        in_batch = F.lit(batch_id).alias("batch_id")
+        records.replace_partitions(dated(judged.where("reason IS NULL")).select("*", in_batch))
+        rejected.replace_partitions(counted(judged.where("reason IS NOT NULL")).select("*", in_batch))
 
-    return start_batches(lines, records, judge, store, interval_seconds)
+    # Left to itself, Spark starts one task per file of a batch only to look up its size.
+    lookup_tasks = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": lookup_tasks}):
+        return start_batches(lines, records, judge, store, interval_seconds)

@@ -6,21 +6,22 @@ from pathlib import Path
 import pytest
 
 from celltally.plans import curated, full_run, reports
-from celltally.plans.cross_check import ReportsDisagree, cross_check
+from celltally.plans.cross_check import ReportsDisagree, cross_check, cross_check_month
+from celltally.schema import CURATED_RECORD
 from celltally.sinks.database import in_process_database
 from celltally.sources.station_files import StationFiles
-from tests.support import Stop, bag, files_in, line, stop_after, write_files
+from tests.support import Stop, bag, files_in, frame, line, record, stop_after, write_files
 
 JUNE = "Telecom-1-20250601-00.csv"
 FILES = {
-    JUNE: line(duration=100) * 2 + line(caller_prefix=None, service_type="SMS", duration=0, cost=250) + "junk",
+    JUNE: line(duration=100) * 2 + line(caller_prefix=None, service_type="SMS", duration=0, cost=250) + "junk\njunk",
     "Telecom-ALL-20250602.csv": line(caller_prefix="0300", station_id="BTS-002", service_type="Data", cost=1200.5),
     "Telecom-2-20250602-07.csv": line(cost=999),
     "Telecom-1-20250501-00.csv": line(caller_prefix="0300", service_type="Data-Roaming-Partner", cost=None),
     "Telecom-1-20240601-00.csv": line(caller_prefix="0400", station_id=None, duration=None),
     "Telecom-1-2025-06.csv": line(),
 }
-REJECTS = [(JUNE, "junk", "field_count"), ("Telecom-1-2025-06.csv", None, "file_name")]
+REJECTS = [(JUNE, "junk", "field_count", 2), ("Telecom-1-2025-06.csv", None, "file_name", 1)]
 OVERVIEW = [
     ("top_callers", None, "0100000001", 2, 2.0),
     ("top_callers", None, "0300", 2, 0.0),
@@ -115,6 +116,27 @@ def test_the_cross_check_passes_a_fresh_table_and_fails_an_outdated_one(spark, l
     )
 
 
+def test_the_monthly_cross_check_sees_only_its_own_month(spark, lake, tmp_path):
+    table = curated.curated_table(spark, str(tmp_path / "cdr"))
+    curated.load_files(table, StationFiles(spark, lake))
+    write_files(Path(lake), {"Telecom-1-20250501-01.csv": line(cost=0.01)})
+    assert bag(cross_check_month(StationFiles(spark, lake), table.read(), "2025-06").select("agrees")) == {(True,): 8}
+    with pytest.raises(ReportsDisagree, match="3 figures"):
+        cross_check_month(StationFiles(spark, lake), table.read(), "2025-05")
+
+
+def test_sums_too_large_for_cents_are_compared_to_twelve_digits(spark, tmp_path):
+    files = StationFiles(spark, write_files(tmp_path, {JUNE: line(cost=10**16)}))
+
+    def check(stored_cost):
+        stored = frame(spark, [record(cost=stored_cost, year="2025", month="06")], CURATED_RECORD)
+        return cross_check_month(files, stored, "2025-06")
+
+    check(1e16 + 2)
+    with pytest.raises(ReportsDisagree):
+        check(1e16 + 1e6)
+
+
 def test_the_chain_ends_the_same_after_a_stop_at_every_stage(spark, lake, tmp_path):
     folders = full_run.Folders.under(str(tmp_path), landing=lake)
     with in_process_database(spark) as database:
@@ -130,7 +152,25 @@ def test_the_chain_ends_the_same_after_a_stop_at_every_stage(spark, lake, tmp_pa
         assert bag(full_run.report_overview(database)) == bag(OVERVIEW)
     assert (counts["revenue_by_service"].stored, counts["revenue_by_service"].rejected) == (3, 1)
     assert files_in(folders.lake) == files_in(folders.archive) == FILES
-    assert bag(spark.read.parquet(f"{folders.rejects}/lines")) == bag(REJECTS)
+    assert bag(spark.read.parquet(f"{folders.rejects}/lines").drop("report_month")) == bag(REJECTS)
+
+
+def test_a_later_run_rebuilds_only_the_months_that_got_files(spark, lake, tmp_path):
+    folders = full_run.Folders.under(str(tmp_path), landing=lake)
+
+    def written_for_may():
+        paths = [*Path(folders.daily).glob("*-202505*"), *Path(folders.curated).glob("year=2025/month=05/*")]
+        return {path: path.stat().st_mtime_ns for path in paths}
+
+    with in_process_database(spark) as database:
+        full_run.run_all(database, folders, "2025-06", "2025")
+        may = written_for_may()
+        write_files(Path(lake), {JUNE: line(cost=7)})
+        full_run.run_all(database, folders, "2025-06", "2025")
+        overview = bag(full_run.report_overview(database))
+    assert ("revenue_by_station", "2025-06", "BTS-001", 1, 7.0) in overview
+    assert may and written_for_may() == may
+    assert bag(spark.read.parquet(f"{folders.rejects}/lines").drop("report_month")) == bag(REJECTS[1:])
 
 
 def test_the_chain_checks_its_parameters_before_it_moves_a_file(spark, lake, tmp_path):

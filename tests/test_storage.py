@@ -24,7 +24,8 @@ def test_a_stopped_write_leaves_the_old_file_and_its_rerun_leaves_no_trace(spark
     with pytest.raises(Stop), folder.replace("a.csv") as file:
         file.write(b"ha")
         raise Stop
-    assert folder.file_sizes() == {"a.csv": 3}
+    assert folder.file_names() == ["a.csv"]
+    assert folder.listing()["size_bytes"].to_pylist() == [3]
     with folder.replace("a.csv") as file:
         file.write(b"whole")
     assert files_in(tmp_path) == {"a.csv": "whole"}

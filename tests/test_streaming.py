@@ -135,6 +135,6 @@ def test_files_are_ingested_once_and_archived_only_when_loaded(spark, tmp_path):
     drop(old, line(), 1_000_000_000)
     assert run() == expected | {(date(2025, 6, 3),): 1}
     assert bag(spark.read.parquet(rejects).drop("batch_id")) == bag(
-        [(second, "junk", "field_count"), ("Telecom-a: b.csv", "x", "file_name")]
+        [(second, "junk", "field_count", 1), ("Telecom-a: b.csv", "x", "file_name", 1)]
     )
     assert "other.csv" in files_in(landing) and second not in files_in(landing)

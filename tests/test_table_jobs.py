@@ -88,4 +88,4 @@ def test_resent_files_replace_their_namesakes_once_despite_a_stop(spark, tmp_pat
     assert bag(store.read().select("file_name", "cost")) == bag(
         [(JANUARY, 1.0), (neighbour, 200.0), (MARCH, 3.0), ("x", 200.0)]
     )
-    assert bag(spark.read.parquet(rejects)) == bag([(JANUARY, "junk", "field_count"), ("x", None, "file_name")])
+    assert bag(spark.read.parquet(rejects)) == bag([(JANUARY, "junk", "field_count", 1), ("x", None, "file_name", 1)])
