@@ -72,6 +72,11 @@ def station_silent_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.silent_spells(dated(read_table(spark, data_dir, "cdr_raw")))
 
 
+def station_outage_losses(spark: SparkSession, data_dir: str, baseline_days: int = 28) -> DataFrame:
+    """The revenue that each outage probably cost, to rank repairs."""
+    return stations.outage_losses(dated(read_table(spark, data_dir, "cdr_raw")), baseline_days)
+
+
 def station_traffic_anomalies(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
     """Days on which a station's traffic departs sharply from its level for that weekday."""
     return stations.traffic_anomalies(dated(read_table(spark, data_dir, "cdr_raw")), threshold)
@@ -127,6 +132,11 @@ def caller_home_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribers.home_stations(read_table(spark, data_dir, "cdr_raw"))
 
 
+def home_station_moves(spark: SparkSession, data_dir: str, min_records: int = 5) -> DataFrame:
+    """The monthly flows of subscribers from one home station to another, to see where load is moving."""
+    return subscribers.home_moves(dated(read_table(spark, data_dir, "cdr_raw")), min_records)
+
+
 def approx_distinct_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many subscribers each station serves per month."""
     return estimates.distinct_callers(dated(read_table(spark, data_dir, "cdr_raw")))

@@ -4,15 +4,21 @@ A window here sees one station's totals per day, month or value, so even the bus
 only a calendar's worth of rows to one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from celltally.analytics.metrics import revenue
 from celltally.functions.measures import money_sum, or_zero
 from celltally.functions.periods import month_label, month_number
 from celltally.operators.distribution import percentile_of, ranked_histogram
 from celltally.operators.ranking import top_k_per_group
+from celltally.parameters import positive
 from celltally.storage.scratch import materialize
 
+_SPELL_COLUMNS = ("station_id", "first_date", "last_date", "silent_days", "ongoing")
+
 
 def daily_records(dated_records: DataFrame) -> DataFrame:
     """``total_records`` per station and date that has any."""
@@ -24,20 +30,20 @@ def silent_spells(dated_records: DataFrame) -> DataFrame:
 
     A run is ``ongoing`` if it reaches the latest date of the whole network.
     """
-    days = materialize(daily_records(dated_records).drop("total_records"))
-    horizon = days.agg(F.max("event_date")).scalar()
-    next_active = F.lead("event_date").over(Window.partitionBy("station_id").orderBy("event_date"))
-    return (
-        days.dropna(subset="station_id")
-        .select(
-            "station_id",
-            F.date_add("event_date", 1).alias("first_date"),
-            F.coalesce(F.date_sub(next_active, 1), horizon).alias("last_date"),
-            next_active.isNull().alias("ongoing"),
-        )
-        .withColumn("silent_days", F.datediff("last_date", "first_date") + 1)
-        .where("silent_days > 0")
-        .select("station_id", "first_date", "last_date", "silent_days", "ongoing")
+    return _silence_after(daily_records(dated_records).drop("total_records")).select(*_SPELL_COLUMNS)
+
+
+def outage_losses(dated_records: DataFrame, baseline_days: int = 28) -> DataFrame:
+    """The :func:`silent_spells` with the revenue that each probably cost, to rank repairs.
+
+    ``usual_daily_revenue`` is the station's mean over its active dates among the ``baseline_days``
+    before the spell, so that an earlier outage does not lower it.
+    """
+    before = Window.partitionBy("station_id").orderBy(F.unix_date("event_date"))
+    usual = F.avg(or_zero("total_revenue")).over(before.rangeBetween(1 - positive(baseline_days, "baseline_days"), 0))
+    days = revenue(dated_records, ["station_id", "event_date"]).withColumn("usual_daily_revenue", usual)
+    return _silence_after(days).selectExpr(
+        *_SPELL_COLUMNS, "usual_daily_revenue", "usual_daily_revenue * silent_days AS lost_revenue"
     )
 
 
@@ -132,11 +138,11 @@ def call_duration_percentiles(records: DataFrame) -> DataFrame:
     )
 
 
-def station_callers(records: DataFrame) -> DataFrame:
+def station_callers(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``total_transactions`` per known station and known caller."""
     return (
         records.where("station_id IS NOT NULL AND caller_prefix IS NOT NULL")
-        .groupBy("station_id", "caller_prefix")
+        .groupBy("station_id", "caller_prefix", *by)
         .agg(F.count("*").alias("total_transactions"))
     )
 
@@ -153,3 +159,21 @@ def top_callers_per_station(records: DataFrame, k: int = 10) -> DataFrame:
         "total_transactions",
         "total_transactions / station_records AS station_share",
     )
+
+
+def _silence_after(active_days: DataFrame) -> DataFrame:
+    """Those of the stations' active days that a silent spell follows, with the columns of that spell."""
+    days = materialize(active_days)
+    horizon = days.agg(F.max("event_date")).scalar()
+    next_active = F.lead("event_date").over(Window.partitionBy("station_id").orderBy("event_date"))
+    spell = {
+        "first_date": F.date_add("event_date", 1),
+        "last_date": F.coalesce(F.date_sub(next_active, 1), horizon),
+        "ongoing": next_active.isNull(),
+    }
+    return (
+        days.dropna(subset="station_id")
+        .withColumns(spell)
+        .withColumn("silent_days", F.datediff("last_date", "first_date") + 1)
+        .where("silent_days > 0")
+    )

@@ -1,5 +1,7 @@
 """Usage, spend and loyalty of subscribers. Heavy callers are reduced before any shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,12 +78,12 @@ def retention_cohorts(dated_records: DataFrame) -> DataFrame:
     )
 
 
-def home_stations(records: DataFrame) -> DataFrame:
+def home_stations(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The station that each caller uses most, ties to the smaller id, and how far the caller roams."""
     favourite = F.min(F.struct(-F.col("total_transactions"), "station_id"))
     return (
-        station_callers(records)
-        .groupBy("caller_prefix")
+        station_callers(records, by)
+        .groupBy("caller_prefix", *by)
         .agg(
             favourite["station_id"].alias("home_station"),
             F.sum("total_transactions").alias("total_records"),
@@ -89,3 +91,21 @@ def home_stations(records: DataFrame) -> DataFrame:
             (F.max("total_transactions") / F.sum("total_transactions")).alias("home_share"),
         )
     )
+
+
+def home_moves(dated_records: DataFrame, min_records: int = 5) -> DataFrame:
+    """How many callers changed their home from one station to another since the month before.
+
+    A month gives a caller a home if it has ``min_records`` records and most are at one station;
+    with fewer, a change would be chance. ``moved_records`` is the movers' load in their new month.
+    """
+    months = Window.partitionBy("caller_prefix").orderBy("report_month")
+    follows = month_number("report_month") - month_number(F.lag("report_month").over(months)) == 1
+    return (
+        home_stations(dated_records, by=["report_month"])
+        .where((F.col("total_records") >= min_records) & (F.col("home_share") > 0.5))
+        .withColumn("from_station", F.when(follows, F.lag("home_station").over(months)))
+        .where("from_station <> home_station")
+        .groupBy("report_month", "from_station", F.col("home_station").alias("to_station"))
+        .agg(F.count("*").alias("moved_callers"), F.sum("total_records").alias("moved_records"))
+    )

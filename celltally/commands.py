@@ -157,7 +157,7 @@ def ingest(
 
     With an interval it runs until stopped; without, until the backlog is empty.
     """
-    ingest_files(spark, landing, table, rejects, archive, max_files, interval_seconds).query.awaitTermination()
+    ingest_files(spark, landing, table, rejects, archive, max_files, interval_seconds).wait()
 
 
 def keep_current(
@@ -185,8 +185,8 @@ def keep_current(
     if what not in streams:
         raise ValueError(f"no live table {what!r}; choose from {', '.join(streams)}")
     job, streamed, *fixed = streams[what]
-    inputs = [stream_table(spark, data_dir, streamed, max_files), *(read_table(spark, data_dir, name) for name in fixed)]
-    job(*inputs, table, interval_seconds=interval_seconds).query.awaitTermination()
+    lookups = [read_table(spark, data_dir, name) for name in fixed]
+    job(stream_table(spark, data_dir, streamed, max_files), *lookups, table, interval_seconds=interval_seconds).wait()
 
 
 def _database(spark: SparkSession, url: str, properties_file: Path | None) -> ReportDatabase:

@@ -9,8 +9,7 @@ are then cut out by position; Catalyst drops the parts that a query does not use
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# What the loads pick up from a landing folder, valid or not, as a glob and as a regular expression.
-STATION_FILE_GLOB = "Telecom-*.csv"
+# The names that are taken from a landing folder, valid or not.
 STATION_FILE_PATTERN = r"(?s)\ATelecom-.*\.csv\z"
 DAILY_PREFIX = "Telecom-ALL-"
 
@@ -70,13 +69,14 @@ def hour_start() -> Column:
     return F.col("event_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("event_hour"))
 
 
-def dated(rows: DataFrame) -> DataFrame:
+def dated(rows: DataFrame, period: Column | None = None) -> DataFrame:
     """Keep the rows with a valid name and add its parts.
 
     The parts are ``year``, ``month`` and ``report_month`` as zero-padded text, ``event_date``, and
-    ``event_hour`` and ``file_station``, which are null for a daily name.
+    ``event_hour`` and ``file_station``, which are null for a daily name. A ``period`` is a further
+    condition, also on the parts; it is tested first, which spares other rows the costlier match.
     """
-    return _with_parts(rows.where(is_valid()))
+    return _with_parts(rows).where(is_valid() if period is None else period & is_valid())
 
 
 def hourly(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ _MAX_EDGES_PER_TASK = 4_000_000
 
 @dataclass(frozen=True)
 class Adjacency:
-    """Cached edges, partitioned by ``number`` and ``shard``. Only ``hubs`` have more than one shard."""
+    """Cached edges, partitioned and sorted by ``number`` and ``shard``. Only ``hubs`` have more than one shard."""
 
     edges: DataFrame
     hubs: list[str]
@@ -43,7 +43,8 @@ def adjacency(edges: DataFrame, min_edges_per_task: int = _MIN_EDGES_PER_TASK) -
         hubs = [hub.number for hub in degrees.where(F.col("count") * 2 * tasks > size).collect()]
     shards = 4 * tasks
     shard = F.when(F.col("number").isin(hubs), F.pmod(F.xxhash64("contact"), F.lit(shards))).otherwise(0)
-    placed = edges.withColumn("shard", shard.cast("int")).repartition(tasks, "number", "shard").persist()
+    placed = edges.withColumn("shard", shard.cast("int")).repartition(tasks, "number", "shard")
+    placed = placed.sortWithinPartitions("number", "shard").persist()
     try:
         yield Adjacency(placed, hubs, shards)
     finally:

@@ -48,7 +48,7 @@ def _monthly_snapshots(records: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("month_records"),
             F.expr("bit_count(bit_or(shiftleft(1L, day(event_date))))").alias("active_days"),
-            F.min(F.datediff(F.last_day("event_date"), "event_date")).alias("idle_days"),
+            F.expr("datediff(last_day(max(event_date)), max(event_date))").alias("idle_days"),
         )
         .withColumns(
             {

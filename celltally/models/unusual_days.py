@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltally.functions.measures import money_sum, or_zero
-from celltally.storage.scratch import materialize
+from celltally.storage.scratch import materialize, materialize_and_observe
 
 # The spread of a caller's days starts from this many days of the whole network's spread.
 PRIOR_DAYS = 5
@@ -24,19 +24,21 @@ def unusual_days(dated_records: DataFrame, threshold: float = 3.0, min_other_day
     ``usual_*`` columns show the norm. Callers need ``min_other_days`` days to have a norm at all.
     """
     caller = Window.partitionBy("caller_prefix")
-    levels = {signal: F.log1p(F.greatest(name, F.lit(0))) for signal, name in _SIGNALS.items()}
-    days = materialize(
-        _daily_usage(dated_records)
-        .withColumn("other_days", F.count("*").over(caller) - 1)
-        .withColumns({f"{signal}_mean": F.avg(level).over(caller) for signal, level in levels.items()})
-        .withColumns({f"{signal}_variance": F.var_pop(level).over(caller) for signal, level in levels.items()})
-        .where(F.col("other_days") >= max(min_other_days, 1))
+    levels = {f"{signal}_level": F.log1p(F.greatest(name, F.lit(0))) for signal, name in _SIGNALS.items()}
+    habits = {"other_days": F.count("*").over(caller) - 1}
+    for signal in _SIGNALS:
+        habits[f"{signal}_mean"] = F.avg(f"{signal}_level").over(caller)
+        habits[f"{signal}_variance"] = F.var_pop(f"{signal}_level").over(caller)
+    with_habits = _daily_usage(dated_records).withColumns(levels).withColumns(habits)
+    days, network = materialize_and_observe(
+        with_habits.where(F.col("other_days") >= max(min_other_days, 1)),
+        **{signal: F.avg(f"{signal}_variance") for signal in _SIGNALS},
     )
-    network = days.agg(*(or_zero(F.avg(f"{signal}_variance")).alias(signal) for signal in levels)).first()
 
     others = F.col("other_days")
     excesses, usual = [], []
-    for signal, level in levels.items():
+    for signal in _SIGNALS:
+        level = F.col(f"{signal}_level")
         deviation = level - F.col(f"{signal}_mean")
         norm = F.col(f"{signal}_mean") - deviation / others
         squares = (others + 1) * (F.col(f"{signal}_variance") - deviation * deviation / others)
@@ -44,12 +46,12 @@ def unusual_days(dated_records: DataFrame, threshold: float = 3.0, min_other_day
         spread = F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD**2)) * (1 + 1 / others))
         excesses.append(_named_excess((level - norm) / spread, signal))
         usual.append(F.expm1(norm).alias(f"usual_{signal}"))
-    return (
+    flagged = materialize(
         days.withColumn("worst", F.greatest(*excesses))
         .select("caller_prefix", "event_date", *_SIGNALS.values(), *usual, "worst.*")
         .where(F.col("score") > threshold)
-        .orderBy(F.desc("score"), "caller_prefix", "event_date")
     )
+    return flagged.orderBy(F.desc("score"), "caller_prefix", "event_date")
 
 
 def _named_excess(excess: Column, signal: str) -> Column:

@@ -6,34 +6,35 @@ from pyspark.sql import functions as F
 from celltally.functions.file_names import classified, dated, is_valid
 from celltally.functions.lines import malformed, parse_records
 from celltally.functions.measures import money_sum
-from celltally.schema import CURATED_RECORD, RAW_RECORD
+from celltally.schema import RAW_RECORD
 from celltally.sinks.parquet_table import ParquetTable
 from celltally.sinks.rejects import counted, write_rejects
 from celltally.sources.deliveries import delivered_lines, latest_deliveries
+from celltally.storage.scratch import materialize
 
 
 def record_store(spark: SparkSession, location: str) -> ParquetTable:
-    """The raw records with their file names, by year and month, in a folder; created if absent."""
-    return ParquetTable(spark, location, RAW_RECORD | CURATED_RECORD, partition_by=("year", "month"))
+    """The raw records with their file names, by ``event_date``, in a folder; created if absent."""
+    return ParquetTable(spark, location, RAW_RECORD | {"event_date": "date"}, partition_by=("event_date",))
 
 
 def fill_store(store: ParquetTable, raw: DataFrame) -> None:
-    """Start the store from raw rows; those whose file name gives no date are kept without a month."""
+    """Start the store from raw rows; those whose file name gives no date are kept without one."""
     store.overwrite(classified(raw))
 
 
 def apply_deliveries(store: ParquetTable, deliveries: DataFrame, rejects: str) -> None:
     """Let the latest delivery of each valid name replace all stored rows of that name, even by none.
 
-    Only the months of those names are rewritten. Malformed lines and invalid names go to ``rejects``.
+    Only the days of those names are rewritten. Malformed lines and invalid names go to ``rejects``.
     """
-    names = deliveries.select("file_name").distinct()
+    names = materialize(deliveries.select("file_name").distinct())
     lines = delivered_lines(dated(latest_deliveries(deliveries)))
     write_rejects(names, counted(malformed(lines)), rejects)
     incoming = parse_records(lines).withColumnRenamed("arrived_at", "loaded_at").select(*store.columns)
     store.update(
-        store.partitions_of(dated(deliveries)),
-        lambda stored: stored.join(deliveries.select("file_name"), "file_name", "left_anti").unionByName(incoming),
+        store.partitions_of(dated(names)),
+        lambda stored: stored.join(names, "file_name", "left_anti").unionByName(incoming),
     )
 
 

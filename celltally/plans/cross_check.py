@@ -52,10 +52,10 @@ def cross_check_month(files: StationFiles, curated: DataFrame, month: str) -> Da
 def _check(name: str, figure: str, from_files: DataFrame, from_table: DataFrame) -> DataFrame:
     """One figure of a report from both sides. The first column of a report is its key."""
     file_side, table_side = (
-        rows.select(F.lit(name).alias("check_name"), rows[0].alias("group_key"), rows[figure].cast("double").alias(side))
+        rows.select(rows[0].alias("group_key"), rows[figure].cast("double").alias(side))
         for side, rows in (("file_value", from_files), ("table_value", from_table))
     )
-    return file_side.unionByName(table_side, allowMissingColumns=True)
+    return file_side.unionByName(table_side, allowMissingColumns=True).withColumn("check_name", F.lit(name))
 
 
 def _compare(*checks: DataFrame) -> DataFrame:

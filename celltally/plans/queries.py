@@ -61,7 +61,7 @@ def export_top_stations(
 
 def export_traffic_report(spark: SparkSession, data_dir: str, month: str = "2025-06") -> DataFrame:
     """Write a month's traffic as a result folder and load that into its report table."""
-    rows = metrics.traffic_in_month(dated(read_table(spark, data_dir, "cdr_raw")), month)
+    rows = metrics.traffic(dated(read_table(spark, data_dir, "cdr_raw"), metrics.in_month(month)))
     return _through_result_folder(reports.TRAFFIC, rows, month)
 
 

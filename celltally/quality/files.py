@@ -46,6 +46,7 @@ def mixed_grain(files: DataFrame, dated_lines: DataFrame) -> DataFrame:
     """Per date, the lines that its daily file and its hourly files share, and those only one side has.
 
     The hourly files of a date can be dropped once it has a daily file and ``only_hourly`` is 0.
+    Only the lines of dates held in both grains are shuffled; the others are merely counted.
     """
     days = (
         dated(files)
@@ -55,15 +56,18 @@ def mixed_grain(files: DataFrame, dated_lines: DataFrame) -> DataFrame:
             F.bool_or(covers_whole_day()).alias("has_daily_file"),
         )
     )
+    same_date = F.expr("file_date <=> event_date")
+    # There is at most one row per calendar date to broadcast, whatever the size of the data.
+    compared = dated_lines.join(F.broadcast(days), same_date).withColumn(
+        "line", F.expr("if(has_daily_file AND hourly_files > 0, line, NULL)")
+    )
     figures = {"shared_lines": "matched", "only_daily": "only_left", "only_hourly": "only_right"}
     lines = (
-        match_copies(dated_lines, ["event_date", "line"], is_left=covers_whole_day())
+        match_copies(compared, ["event_date", "line"], is_left=covers_whole_day())
         .groupBy("event_date")
         .agg(*(F.sum(copies).alias(name) for name, copies in figures.items()))
     )
-    return days.join(lines, F.expr("file_date <=> event_date"), "left").select(
-        *days.columns, *(or_zero(name).alias(name) for name in figures)
-    )
+    return days.join(lines, same_date, "left").select(*days.columns, *(or_zero(name).alias(name) for name in figures))
 
 
 def resent_changes(deliveries: DataFrame) -> DataFrame:

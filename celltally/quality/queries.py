@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.functions.file_names import dated, hourly
-from celltally.quality import arrivals, files, records, tariffs
-from celltally.sources.deliveries import delivered_files, delivered_lines, latest_deliveries
+from celltally.quality import arrivals, files, numbers, records, reports, tariffs
+from celltally.sources.deliveries import delivered_lines, latest_deliveries, latest_files
 from celltally.sources.tables import read_table
 
 
@@ -32,13 +32,13 @@ def file_name_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def small_file_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and bytes per month and grain, to see where small files pile up."""
-    return files.size_census(delivered_files(latest_deliveries(read_table(spark, data_dir, "landing_files"))))
+    return files.size_census(latest_files(read_table(spark, data_dir, "landing_files")))
 
 
 def mixed_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each day's merged file holds all lines of its hourly files."""
-    standing = latest_deliveries(read_table(spark, data_dir, "landing_files"))
-    return files.mixed_grain(standing, delivered_lines(dated(standing)))
+    log = read_table(spark, data_dir, "landing_files")
+    return files.mixed_grain(log.select("file_name").distinct(), delivered_lines(dated(latest_deliveries(log))))
 
 
 def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +71,25 @@ def tariff_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charges that fit no tariff, per station and service."""
     raw, rate_card = read_table(spark, data_dir, "cdr_raw"), read_table(spark, data_dir, "tariffs")
     return tariffs.violations_by_station(raw, rate_card)
+
+
+def caller_billing_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each subscriber was overcharged and undercharged per month, for refunds."""
+    raw, rate_card = read_table(spark, data_dir, "cdr_raw"), read_table(spark, data_dir, "tariffs")
+    return tariffs.billing_corrections(dated(raw), rate_card)
+
+
+def number_repair_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound form of each misspelt phone number, to reunite a subscriber's records."""
+    return numbers.number_repairs(read_table(spark, data_dir, "cdr_raw"))
+
+
+def month_close_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month's figures were on the days after it ended."""
+    return reports.month_close(dated(read_table(spark, data_dir, "cdr_raw")))
+
+
+def station_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the station revenue report that are missing, repeated or at odds with the records."""
+    stored, raw = read_table(spark, data_dir, "station_reports"), read_table(spark, data_dir, "cdr_raw")
+    return reports.station_report_audit(stored, dated(raw))

@@ -7,27 +7,20 @@ from celltally.functions.measures import money_sum, or_zero
 
 # Charges are billed in whole currency units, so a right one may be off its band by this much.
 TOLERANCE = 0.5
+# A rate card of up to this many bands is sent to the records; a larger one is joined by a shuffle.
+_MAX_BROADCAST_BANDS = 10_000
 
 
 def with_verdict(records: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Add ``violation``: whether the cost fits no price band of its service. Works on streams too.
 
-    It is null for a record without cost, duration or tariff. The bands of a service are joined as
-    one row, so records are never multiplied. The rate card is a few rows, which Spark sees from its
-    size and sends to the records; they are not shuffled.
+    It is null for a record without cost, duration or tariff. Several bands never multiply a record.
     """
-    bands = tariffs.groupBy("service_type").agg(
-        F.collect_set(F.struct("unit_seconds", "min_price", "max_price")).alias("bands")
-    )
-
-    def fits(band: Column) -> Column:
-        units = F.when(band["unit_seconds"] > 0, F.col("duration") / band["unit_seconds"]).otherwise(1.0)
-        return F.col("cost").between(band["min_price"] * units - TOLERANCE, band["max_price"] * units + TOLERANCE)
-
-    checkable = F.col("cost").isNotNull() & F.col("duration").isNotNull()
-    return records.join(bands, "service_type", "left").select(
-        *records.columns, F.when(checkable, ~F.exists("bands", fits)).alias("violation")
-    )
+    bands = _rate_card(tariffs).where(F.col("priced_service") == F.col("record.service_type").outer())
+    lowest, highest = _price_range(F.col("record.duration").outer())
+    fitting = bands.where(F.col("record.cost").outer().between(lowest - TOLERANCE, highest + TOLERANCE))
+    checkable = F.col("cost").isNotNull() & F.col("duration").isNotNull() & bands.exists()
+    return records.alias("record").withColumn("violation", F.when(checkable, ~fitting.exists()))
 
 
 def violations_by_station(records: DataFrame, tariffs: DataFrame) -> DataFrame:
@@ -42,3 +35,41 @@ def violations_by_station(records: DataFrame, tariffs: DataFrame) -> DataFrame:
             or_zero(money_sum(F.when(F.col("violation"), F.col("cost")))).alias("violation_revenue"),
         )
     )
+
+
+def billing_corrections(dated_records: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Per caller and month with wrong charges, how much was ``overcharged`` and ``undercharged``.
+
+    Each wrong charge is measured against the nearest price that a band allows, in whole currency
+    units; of two equally near, the lower. A negative duration buys nothing.
+    """
+    charge = ["caller_prefix", "report_month", "service_type", "duration", "cost"]
+    lowest, highest = _price_range(F.greatest("duration", F.lit(0)))
+    allowed = F.round(F.greatest(lowest, F.least(highest, "cost")))
+    excess = F.col("cost") - F.col("fair_cost")
+    return (
+        with_verdict(dated_records, tariffs)
+        .where("violation AND caller_prefix IS NOT NULL")
+        .groupBy(*charge)
+        .agg(F.count("*").alias("copies"))
+        .join(_rate_card(tariffs), F.col("priced_service") == F.col("service_type"))
+        .groupBy(*charge, "copies")
+        .agg(F.min_by(allowed, F.struct(F.abs(allowed - F.col("cost")), allowed)).alias("fair_cost"))
+        .groupBy("caller_prefix", "report_month")
+        .agg(
+            F.sum("copies").alias("wrong_charges"),
+            F.round(F.sum(F.greatest(excess, F.lit(0)) * F.col("copies")), 2).alias("overcharged"),
+            F.round(F.sum(F.greatest(-excess, F.lit(0)) * F.col("copies")), 2).alias("undercharged"),
+        )
+    )
+
+
+def _rate_card(tariffs: DataFrame) -> DataFrame:
+    bands = tariffs.selectExpr("service_type AS priced_service", "unit_seconds", "min_price", "max_price")
+    return F.broadcast(bands) if bands.count() <= _MAX_BROADCAST_BANDS else bands
+
+
+def _price_range(duration: Column) -> tuple[Column, Column]:
+    """The least and the most that a band charges for a record; without a unit it prices whole records."""
+    units = F.when(F.col("unit_seconds") > 0, duration / F.col("unit_seconds")).otherwise(1.0)
+    return F.col("min_price") * units, F.col("max_price") * units

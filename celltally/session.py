@@ -1,7 +1,7 @@
 """Spark session set-up. The library itself runs on any session and leaves its settings as they were."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +22,9 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark looks up many files or folders with one task per core instead of one each."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.schema import Columns, ddl
+from celltally.session import one_listing_task_per_core
 from celltally.storage.folder import Folder, folder_at
 
 _UPDATE_NOTE = "last_update"
@@ -27,9 +28,11 @@ class ParquetTable:
         self.partition_by = tuple(partition_by)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all or the given partitions; other partitions are not opened."""
-        rows = self._read(self.folder)
-        return rows if partitions is None else rows.where(self._partition_name().isin(list(partitions)))
+        """The rows of all or the given partitions; other partitions are not even listed."""
+        if partitions is None:
+            return self._read(self.folder)
+        stored = [folder for folder in map(self.folder.child, partitions) if folder.exists()]
+        return self._read(self.folder, stored) if stored else self._no_rows()
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which the rows fall."""
@@ -113,8 +116,10 @@ class ParquetTable:
         nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.columns.items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _read(self, folder: Folder) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(folder.uri).select(*self.columns)
+    def _read(self, root: Folder, partitions: Sequence[Folder] = ()) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", root.uri)
+        with one_listing_task_per_core(self.spark):
+            return reader.parquet(*(folder.uri for folder in partitions or [root])).select(*self.columns)
 
     def _files(self, partition: str) -> list[str]:
         return self.folder.child(partition).file_names()

@@ -17,9 +17,11 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.join(latest.select("delivery_id"), "delivery_id", "left_semi")
 
 
-def delivered_files(deliveries: DataFrame) -> DataFrame:
-    """``file_name`` and ``size_bytes`` of each delivery, like the listing of a folder."""
-    return deliveries.select("file_name", F.octet_length("content").cast("bigint").alias("size_bytes"))
+def latest_files(deliveries: DataFrame) -> DataFrame:
+    """``file_name`` and ``size_bytes`` of each name's last delivery, like the listing of a folder."""
+    size = F.octet_length("content").cast("bigint")
+    sized = deliveries.select("file_name", version().alias("version"), size.alias("size_bytes"))
+    return sized.groupBy("file_name").agg(F.max_by("size_bytes", "version").alias("size_bytes"))
 
 
 def delivered_lines(deliveries: DataFrame) -> DataFrame:

@@ -36,11 +36,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    """Like :func:`materialize`, evaluating one numeric aggregate on the way; it is 0 without rows."""
+def materialize_and_observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
+    """Like :func:`materialize`, evaluating numeric aggregates on the way; each is 0 without rows."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"] or 0
+    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return stored, {name: value or 0 for name, value in observation.get.items()}
+
+
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+    """Like :func:`materialize_and_observe`, for a single aggregate."""
+    stored, observed = materialize_and_observe(rows, measure=measure)
+    return stored, observed["measure"]
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:

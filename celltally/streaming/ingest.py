@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltally.functions.file_names import STATION_FILE_GLOB, dated, is_valid
+from celltally.functions.file_names import dated, is_valid
 from celltally.functions.lines import parse_lines
 from celltally.schema import CURATED_RECORD, DATED_RECORD, REJECT
-from celltally.session import default_settings
 from celltally.sinks.parquet_table import ParquetTable
 from celltally.sinks.rejects import counted
 from celltally.sources.station_files import SOURCE_NAME_SQL
@@ -22,6 +21,12 @@ _WITHOUT_CHECKSUMS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# ``Telecom-*.csv``, less the names that themselves hold a glob character: for each of those, Spark
+# would read all files of the batch once more. A glob cannot repeat a class of characters, so optional
+# ones are nested up to the 255 characters that a file name can have.
+_OPTIONAL_CHARACTERS = 255 - len("Telecom-.csv")
+_PICKED_UP = "Telecom-" + r"{,[!\[\]\{\}\*\?\\]" * _OPTIONAL_CHARACTERS + "}" * _OPTIONAL_CHARACTERS + ".csv"
+
 
 def ingest_files(
     spark: SparkSession,
@@ -39,12 +44,11 @@ def ingest_files(
     invalidly named files go to ``rejects`` in the same way. Spark moves a batch's files to
     ``archive``, which must lie outside the landing folder, once that batch is committed and the
     next one starts. A name is read only once; :mod:`celltally.plans.corrections` applies re-sent files.
+    Names with a bracket, brace, backslash or wildcard, none of them valid, stay in the landing folder.
     """
     records = ParquetTable(spark, table, DATED_RECORD | CURATED_RECORD | _BATCH, ("year", "month", "batch_id"))
     rejected = ParquetTable(spark, rejects, REJECT | _BATCH, ("batch_id",))
-    reader = spark.readStream.options(
-        **file_stream_options(max_files), **_WITHOUT_CHECKSUMS, pathGlobFilter=STATION_FILE_GLOB
-    )
+    reader = spark.readStream.options(**file_stream_options(max_files), **_WITHOUT_CHECKSUMS, pathGlobFilter=_PICKED_UP)
     if archive:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
     lines = reader.text(landing).selectExpr(f"{SOURCE_NAME_SQL} AS file_name", "value AS line")
@@ -61,7 +65,4 @@ def ingest_files(
         records.replace_partitions(dated(judged.where("reason IS NULL")).select("*", in_batch))
         rejected.replace_partitions(counted(judged.where("reason IS NOT NULL")).select("*", in_batch))
 
-    # Left to itself, Spark starts one task per file of a batch only to look up its size.
-    lookup_tasks = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": lookup_tasks}):
-        return start_batches(lines, records, judge, store, interval_seconds)
+    return start_batches(lines, records, judge, store, interval_seconds)

@@ -178,7 +178,8 @@ def uptime_spells(
         def merged(stored: DataFrame) -> DataFrame:
             both = stored.drop("end_month").unionByName(pieces)
             sums = ["active_hours", "total_records"]
-            return merge_intervals(both, "station_id", "spell_start", "spell_end", max_idle, sums).select("*", end_month)
+            spells = merge_intervals(both, "station_id", "spell_start", "spell_end", max_idle, sums)
+            return spells.select("*", end_month)
 
         table.update(table.partitions_of(reachable.union(hours.select(end_month))), merged, batch_id)
         seen.update(months, lambda stored: stored.union(hours.select(*hour_key)).distinct(), batch_id)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from celltally.schema import Columns
+from celltally.session import one_listing_task_per_core
 from celltally.sinks.parquet_table import ParquetTable
 
 
@@ -22,9 +23,14 @@ class LiveTable:
     table: ParquetTable
     query: StreamingQuery
 
+    def wait(self) -> None:
+        """Block until the query ends; a failure of the query is raised."""
+        with one_listing_task_per_core(self.table.spark):
+            self.query.awaitTermination()
+
     def result(self) -> DataFrame:
-        """Wait until the query ends and return the table's rows; a failure of the query is raised."""
-        self.query.awaitTermination()
+        """Wait until the query ends and return the table's rows."""
+        self.wait()
         return self.table.read()
 
 

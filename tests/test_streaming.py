@@ -138,3 +138,11 @@ def test_files_are_ingested_once_and_archived_only_when_loaded(spark, tmp_path):
         [(second, "junk", "field_count", 1), ("Telecom-a: b.csv", "x", "file_name", 1)]
     )
     assert "other.csv" in files_in(landing) and second not in files_in(landing)
+
+
+def test_stray_names_with_glob_characters_do_not_multiply_the_batch(spark, tmp_path):
+    strays = {f"Telecom-1-20250601-03 {mark}.csv": line() for mark in "[]{}*?\\"}
+    longest = f"Telecom-{'x' * 243}.csv"
+    landing = write_files(tmp_path / "in", strays | {"Telecom-1-20250601-03.csv": line(), longest: line()})
+    assert ingest_files(spark, landing, str(tmp_path / "table"), str(tmp_path / "rejects")).result().count() == 1
+    assert bag(spark.read.parquet(str(tmp_path / "rejects")).select("file_name")) == bag([(longest,)])
