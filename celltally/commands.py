@@ -1,5 +1,6 @@
 """The jobs as the command line offers them: locations and plain values in, stored results out."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltally.plans import compaction, corrections, curated, daily_merge, export, full_run, lake_load, reports
 from celltally.plans.cross_check import cross_check as compare_reports
+from celltally.plans.cross_check import cross_check_month
 from celltally.plans.quarantine import quarantine_lines
 from celltally.quality import arrivals, files
 from celltally.sinks.database import ReportDatabase
@@ -43,9 +45,15 @@ def load_lake(spark: SparkSession, landing: str, lake: str, archive: str) -> Non
     lake_load.load_lake(spark, landing, lake, archive)
 
 
-def merge_days(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Merge each day's hourly files into one daily file."""
-    return daily_merge.merge_by_day(spark, source, target)
+def merge_days(
+    spark: SparkSession, source: str, target: str, months: Sequence[str] = (), verify: bool = False
+) -> DataFrame:
+    """Merge each day's hourly files into one daily file.
+
+    MONTHS limits the merge to some months. With --verify the merged files are read back and counted.
+    """
+    merged = daily_merge.merge_by_day(spark, source, target, months=months or None)
+    return daily_merge.verify_merge(spark, target, merged) if verify else merged
 
 
 def declare_raw_table(spark: SparkSession, lake: str, database: str, name: str = "cdr_raw") -> None:
@@ -58,14 +66,21 @@ def quarantine(spark: SparkSession, source: str, accepted: str, rejected: str) -
     quarantine_lines(spark, source, accepted, rejected)
 
 
-def audit_lake(spark: SparkSession, lake: str, output: str, stations_expected: int | None = None) -> None:
-    """Audit a folder of station files: completeness, missing files, sizes and days held twice."""
+def audit_lake(
+    spark: SparkSession, lake: str, output: str, stations_expected: int | None = None, checksums: bool = False
+) -> None:
+    """Audit a folder of station files: completeness, missing files, sizes and days held twice.
+
+    With --checksums it also lists each file's SHA-256, to compare the folder with a copy.
+    """
     folder = StationFiles(spark, lake)
     listing = folder.listing()
     write_parquet(arrivals.batch_completeness(listing, stations_expected), f"{output}/completeness")
     write_parquet(arrivals.missing_files(listing), f"{output}/missing_files")
     write_parquet(files.size_census(listing), f"{output}/sizes")
     write_parquet(files.mixed_grain(listing, folder.lines()), f"{output}/mixed_grain")
+    if checksums:
+        write_parquet(folder.digests(), f"{output}/checksums")
 
 
 def curate_files(spark: SparkSession, lake: str, table: str, register_as: str | None = None) -> None:
@@ -97,6 +112,11 @@ def compact(spark: SparkSession, data_dir: str, table: str, rejects: str, rows_p
     compaction.compact_by_day(compaction.daily_table(spark, table), raw, rejects, rows_per_file)
 
 
+def fill_store(spark: SparkSession, data_dir: str, store: str) -> None:
+    """Start the store that apply-deliveries maintains as a copy of the raw records."""
+    corrections.fill_store(corrections.record_store(spark, store), read_table(spark, data_dir, "cdr_raw"))
+
+
 def apply_deliveries(spark: SparkSession, data_dir: str, store: str, rejects: str) -> None:
     """Apply new and corrected files from the delivery log to the stored records."""
     log = read_table(spark, data_dir, "landing_files")
@@ -123,9 +143,16 @@ def report_station_revenue(spark: SparkSession, lake: str, output: str, month: s
     reports.report_station_revenue(spark, lake, output, month, preview)
 
 
-def cross_check(spark: SparkSession, lake: str, table: str, year: str, k: int = 10) -> DataFrame:
-    """Compare the reports from the files with those from the curated table; fail if they differ."""
-    return compare_reports(StationFiles(spark, lake), curated.curated_table(spark, table).read(), year, k)
+def cross_check(
+    spark: SparkSession, lake: str, table: str, year: str, month: str | None = None, k: int = 10
+) -> DataFrame:
+    """Compare the reports from the files with those from the curated table; fail if they differ.
+
+    The top lists and the year's revenue are always compared, and with MONTH the monthly reports too.
+    """
+    folder, stored = StationFiles(spark, lake), curated.curated_table(spark, table).read()
+    comparison = compare_reports(folder, stored, year, k)
+    return comparison.unionByName(cross_check_month(folder, stored, month)) if month else comparison
 
 
 def export_result(

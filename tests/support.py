@@ -31,13 +31,20 @@ DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 def start_session(folder: Path) -> SparkSession:
     """A session in a time zone with daylight saving, which must not show in any result."""
-    java_options = f"-Dderby.stream.error.file={folder}/derby.log -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    # The tests run very many tiny jobs, so the JVM is tuned for quick compiling and cheap subprocesses.
+    java_options = (
+        f"-Dderby.stream.error.file={folder}/derby.log -Djdk.lang.Process.launchMechanism=VFORK "
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    )
     spark = (
         SparkSession.builder.master("local[4]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))

@@ -93,6 +93,8 @@ def test_busy_station_overlap(spark, tables):
 
 
 def test_overlap_of_stations_with_more_callers_than_a_sketch_holds(spark):
-    records = spark.range(300_000).selectExpr("if(id < 150000, 'A', 'B') AS station_id", "string(id % 200000) AS caller_prefix")
+    records = spark.range(300_000).selectExpr(
+        "if(id < 150000, 'A', 'B') AS station_id", "string(id % 200000) AS caller_prefix"
+    )
     ((_, _, either, both),) = estimates.busy_station_overlap(records).collect()
     assert (either, both) == pytest.approx((200_000, 100_000), abs=6000)

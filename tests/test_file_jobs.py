@@ -90,7 +90,7 @@ def test_the_raw_table_reads_files_in_place_and_dropping_it_keeps_them(spark, tm
     table = RawTable(spark, write_files(tmp_path / "it's a lake", contents), "lake_in_place")
     table.declare()
     table.declare()
-    shown = [("007", "08", None, None, None, None, None, "a b+c.csv"), ("1", "2", "3", None, "Call", 1.5, "S", "a b+c.csv")]
+    shown = [("007", "08", *[None] * 5, "a b+c.csv"), ("1", "2", "3", None, "Call", 1.5, "S", "a b+c.csv")]
     assert bag(spark.sql("SELECT * FROM lake_in_place.cdr_raw")) == bag(shown)
     assert bag(table.read()) == bag([*shown, ("9", *[None] * 6, "_stray")])
 

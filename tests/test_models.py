@@ -69,9 +69,10 @@ def test_the_forecast_beats_repeating_the_last_week_without_seeing_the_future(ra
     stations = {station for station, day in counts if day < JULY}
     days = [JULY + timedelta(n) for n in range(28)]
     assert bag([row[:3] for row in rows]) == bag([(s, day, counts[s, day]) for s in stations for day in days])
+    last_week = {day: JULY + timedelta(n % 7 - 7) for n, day in enumerate(days)}
     assert result.quality == {
         "model_error": sum(abs(actual - predicted) for _, _, actual, predicted in rows),
-        "last_week_error": sum(abs(n - counts[s, JULY + timedelta((day - JULY).days % 7 - 7)]) for s, day, n, _ in rows),
+        "last_week_error": sum(abs(n - counts[s, last_week[day]]) for s, day, n, _ in rows),
     }
     assert result.quality["model_error"] < 0.85 * result.quality["last_week_error"]
     blind = forecast.forecast_traffic(records.where(F.col("event_date") < JULY), JULY).rows
@@ -96,7 +97,8 @@ def test_stations_lie_nearest_to_the_mean_of_their_own_cluster(spark, tables, tm
     for station, hour in hourly(read_table(spark, tables, "cdr_raw")).select("station_id", "event_hour").collect():
         hours[station][hour] += 1
     rows = queries.station_profile_clusters(spark, tables, str(tmp_path / "centres")).collect()
-    expected = [(s, counts.sum(), counts.argmax()) for s, counts in hours.items() if s is not None and counts.sum() >= 100]
+    hours.pop(None, None)
+    expected = [(station, counts.sum(), counts.argmax()) for station, counts in hours.items() if counts.sum() >= 100]
     assert bag([row[:3] for row in rows]) == bag(expected)
     profiles = [hours[row.station_id] / row.total_records for row in rows]
     own = distances_to_own_centres(profiles, [row.cluster_id for row in rows])
@@ -166,8 +168,8 @@ def test_nuisance_scores_hold_on_later_verdicts_without_learning_from_them(spark
 
 
 def test_every_caller_is_scored_and_labelled_by_its_latest_verdict(spark, tables):
-    verdicts = {}
-    for row in sorted(read_table(spark, tables, "caller_reviews").collect(), key=lambda r: (r.reviewed_on, r.review_id)):
+    reviews, verdicts = read_table(spark, tables, "caller_reviews").collect(), {}
+    for row in sorted(reviews, key=lambda r: (r.reviewed_on, r.review_id)):
         if row.is_nuisance is not None:
             verdicts[row.phone_number] = (row.is_nuisance, "train" if row.reviewed_on < JUNE else "test")
     callers = bag(read_table(spark, tables, "cdr_raw").select("caller_prefix").dropna())

@@ -144,8 +144,8 @@ def test_the_chain_ends_the_same_after_a_stop_at_every_stage(spark, lake, tmp_pa
         def run():
             return full_run.run_all(database, folders, "2025-06", "2025", k=2, run_date=date(2025, 7, 1))
 
-        stages = [(full_run, "load_lake"), (full_run, "merge_by_day"), (curated, "load_files"), (full_run, "export_folder")]
-        for owner, stage in stages:
+        stages = {"load_lake": full_run, "merge_by_day": full_run, "load_files": curated, "export_folder": full_run}
+        for stage, owner in stages.items():
             with stop_after(owner, stage), pytest.raises(Stop):
                 run()
         counts = run()
