@@ -56,14 +56,15 @@ def leaders(records: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFram
     return top_k_per_group(keyed, ["is_caller", *by], k, "total_records", "key", "position")
 
 
-def top_lists(stored_leaders: DataFrame) -> TopLists:
+def top_lists(stored_leaders: DataFrame, k: int = 10) -> TopLists:
     """The :func:`leaders` as two lists, shaped like :func:`caller_totals` and :func:`top_stations`."""
-    in_order = stored_leaders.coalesce(1).sortWithinPartitions("position")
+    callers = stored_leaders.where("is_caller").selectExpr(
+        "caller_prefix AS caller_prefix_full", "total_records AS total_transactions", "total_calls"
+    )
+    stations = stored_leaders.where("NOT is_caller").select("station_id", "total_records", "total_duration_sec")
     return TopLists(
-        in_order.where("is_caller").selectExpr(
-            "key AS caller_prefix_full", "total_records AS total_transactions", "total_calls"
-        ),
-        in_order.where("NOT is_caller").select("station_id", "total_records", "total_duration_sec"),
+        top_k(callers, k, "total_transactions", "caller_prefix_full"),
+        top_k(stations, k, "total_records", "station_id"),
     )
 
 

@@ -49,3 +49,11 @@ def adjacency(edges: DataFrame, min_edges_per_task: int = _MIN_EDGES_PER_TASK) -
         yield Adjacency(placed, hubs, shards)
     finally:
         placed.unpersist()
+
+
+def with_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the groups of both ends, as ``own`` and ``other``, given rows of a number and its group.
+
+    Both sides should be stored tables: adaptive execution can then split a hub's rows over many tasks.
+    """
+    return edges.join(groups.toDF("number", "own"), "number").join(groups.toDF("contact", "other"), "contact")

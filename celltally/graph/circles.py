@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celltally.graph.adjacency import with_groups
 from celltally.graph.calls import ties
 from celltally.storage.scratch import materialize, materialize_and_count
 
@@ -31,11 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         groups = materialize(_group_with_neighbours(edges, step=len(groupings)))
         groupings.append(groups)
         edges, remaining = materialize_and_count(
-            edges.join(groups.toDF("number", "own"), "number")
-            .join(groups.toDF("contact", "other"), "contact")
-            .where("own <> other")
-            .selectExpr("own AS number", "other AS contact")
-            .distinct()
+            with_groups(edges, groups).where("own <> other").selectExpr("own AS number", "other AS contact").distinct()
         )
 
     members = groupings.pop() if groupings else edges.toDF("number", "component")

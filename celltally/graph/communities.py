@@ -1,91 +1,121 @@
 """Communities: groups of numbers that call each other far more than their activity alone would explain."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltally.graph.adjacency import Adjacency, adjacency
+from celltally.graph.adjacency import with_groups
 from celltally.graph.calls import links
+from celltally.parameters import positive
 from celltally.storage.scratch import materialize, materialize_and_measure
 
 
-def calling_communities(records: DataFrame, max_sweeps: int = 20, settled: float = 0.98) -> DataFrame:
+def calling_communities(records: DataFrame, levels: int = 2, sweeps: int = 3) -> DataFrame:
     """Place every number of the call graph in a community, for group plans and offers.
 
-    This is the local moving phase of the Louvain method (Blondel et al., 2008), weighted by calls.
-    Numbers start alone and move to the neighbouring community that raises modularity most, until
-    the ``settled`` share of them has no better place. Modularity charges for a community's volume,
-    so a service number that calls everybody does not swallow the network. Communities are not
-    merged further, because a group plan wants circles of family and friends rather than regions.
+    This is the Louvain method (Blondel et al., 2008), weighted by calls. Numbers start alone and, in
+    up to ``sweeps`` passes, move to the neighbouring community that raises modularity most. On the
+    next level the communities move in the same way, each as one node. Modularity charges for a
+    community's volume, so a service number that calls everybody does not swallow the network. The
+    first level finds households and the second circles of friends; further ones tend to regions.
 
     The columns are ``phone_number``, ``community_id`` (its smallest number), ``community_size``,
     ``total_calls`` (made and received), and the share of calls that stay inside the community, for
     the number (``internal_share``) and for the community as a whole (``community_cohesion``).
     """
-    edges = materialize(links(records).selectExpr("number", "contact", "calls_out + calls_in AS calls"))
-    members, all_calls = materialize_and_measure(
-        edges.groupBy("number").agg(F.sum("calls").alias("strength")).withColumn("community", F.col("number")),
-        F.sum("strength"),
+    levels, sweeps = positive(levels, "levels"), positive(sweeps, "sweeps")
+    edges, all_calls = materialize_and_measure(
+        links(records).selectExpr("number", "contact", "calls_out + calls_in AS calls"), F.sum("calls")
     )
-    with adjacency(edges) as graph:
-        for sweep in range(max_sweeps if all_calls else 0):
-            members, restless = materialize_and_measure(
-                _move(graph, members, all_calls, sweep), F.avg(F.col("restless").cast("int"))
-            )
-            if restless <= 1 - settled:
-                break
-        inside = materialize(
-            graph.send(members.selectExpr("number", "community AS offered"))
-            .groupBy(F.col("contact").alias("number"), F.col("offered").alias("community"))
-            .agg(F.sum("calls").alias("internal"))
-            .join(members, ["number", "community"], "right")
-            .fillna({"internal": 0})
+    level_edges = edges.withColumns({end: _node(end) for end in ("number", "contact")})
+    members = groups = _gather(level_edges, all_calls, sweeps)
+    for _ in range(levels - 1):
+        level_edges = materialize(
+            with_groups(level_edges, groups)
+            .groupBy(F.col("own").alias("number"), F.col("other").alias("contact"))
+            .agg(F.sum("calls").alias("calls"))
         )
-    communities = materialize(
-        inside.groupBy("community").agg(
-            F.min("number").alias("community_id"),
-            F.count("*").alias("community_size"),
-            (F.sum("internal") / F.sum("strength")).alias("community_cohesion"),
-        )
-    )
-    return inside.join(communities, "community").selectExpr(
-        "number AS phone_number",
-        "community_id",
-        "community_size",
-        "strength AS total_calls",
-        "internal / strength AS internal_share",
-        "community_cohesion",
-    )
+        groups = _gather(level_edges, all_calls, sweeps)
+        members = materialize(members.toDF("member", "number").join(groups, "number").select("member", "community"))
+    return _describe(edges, members)
+
+
+def _node(number: str) -> Column:
+    """A number as a 64-bit hash, which is cheaper to join. A rare collision puts two in one community."""
+    return F.xxhash64(number)
+
+
+def _gather(edges: DataFrame, all_calls: int, sweeps: int) -> DataFrame:
+    """One level: the ``community`` of each ``number``. An edge to oneself only adds to one's strength."""
+    strengths = edges.groupBy("number").agg(F.sum("calls").alias("strength"))
+    members = materialize(strengths.withColumn("community", F.col("number")))
+    contacts = members.selectExpr("number AS contact", "strength AS contact_strength")
+    to_others = materialize(edges.where("number <> contact").join(contacts, "contact"))
+    homes = members.withColumn("volume", F.col("strength"))
+    for sweep in range(sweeps):
+        members, restless = materialize_and_measure(_move(to_others, homes, all_calls, sweep), F.count_if("restless"))
+        if not restless:
+            break
+        volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
+        # The hint parts the join from the aggregation, which lets adaptive execution split a giant community.
+        homes = members.join(volumes.hint("rebalance"), "community")
+    return members.select("number", "community")
+
 
+def _move(edges: DataFrame, homes: DataFrame, all_calls: int, sweep: int) -> DataFrame:
+    """One sweep: from each number's ``community`` and its ``volume`` to the next, and who was ``restless``.
 
-def _move(graph: Adjacency, members: DataFrame, all_calls: int, sweep: int) -> DataFrame:
-    """One sweep: the members with their next ``community``, and whether they were ``restless``."""
-    volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-    homes = members.join(volumes.hint("rebalance"), "community").select("number", "community", "volume")
+    Each number offers its community to its contacts and, with no calls, to itself. The offers are
+    only aggregated, never joined, so those made to a hub are thinned out in every task.
+    """
     offers = (
-        graph.send(homes)
-        .selectExpr("contact AS number", "community", "volume", "calls")
-        .unionByName(homes.withColumn("calls", F.lit(0)))
-        .groupBy("number", F.col("community").alias("offered"), "volume")
-        .agg(F.sum("calls").alias("calls"))
+        edges.join(homes, "number")
+        .selectExpr("contact AS number", "contact_strength AS strength", "community", "volume", "calls")
+        .unionByName(homes.selectExpr("number", "strength", "community", "volume", "0 AS calls"))
+        .groupBy("number", "strength", "community", "volume")
+        .agg(F.sum("calls").alias("calls"), F.expr("min(calls) = 0").alias("stays"))
     )
-    stays = F.col("offered") == F.col("community")
-    others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("calls") - F.col("strength") / all_calls * others
+    gain = f"calls - strength / {all_calls} * (volume - if(stays, strength, 0))"
+    # Of equal gains, staying wins, and otherwise the greater label, which is a hash below 1e19.
+    merit = f"{gain} + if(stays, 1e-9, community * 1e-28)"
     # All numbers decide at once, and two friends would trade places for ever. So a move to a larger
     # community is always made, but a move to a smaller one only by lot, and not at the start.
-    to_larger = F.expr("(best.volume, best.offered) > (home_volume, community)")
-    by_lot = F.expr(f"{sweep} > 0 AND xxhash64(number, '{sweep}') > 0")
+    to_larger = "struct(best_volume, best) > struct(home_volume, home)"
+    by_lot = f"{sweep} > 0 AND xxhash64(number, '{sweep}') > 0"
     return (
-        offers.join(members, "number")
-        .groupBy("number", "strength", "community")
+        offers.withColumn("merit", F.expr(merit))
+        .groupBy("number", "strength")
         .agg(
-            F.max(F.struct(gain, stays, "offered", "volume")).alias("best"),
-            F.max(F.when(stays, F.col("volume"))).alias("home_volume"),
+            F.max_by("community", "merit").alias("best"),
+            F.max_by("volume", "merit").alias("best_volume"),
+            F.max_by("community", "stays").alias("home"),
+            F.max_by("volume", "stays").alias("home_volume"),
+        )
+        .selectExpr(
+            "number", "strength", "best <> home AS restless", f"if({to_larger} OR {by_lot}, best, home) AS community"
         )
-        .select(
-            "number",
-            "strength",
-            F.expr("best.offered <> community AS restless"),
-            F.when(to_larger | by_lot, F.col("best.offered")).otherwise(F.col("community")).alias("community"),
+    )
+
+
+def _describe(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """From the community of each node to the result's figures for each phone number."""
+    named = edges.withColumns({"phone_number": F.col("number")} | {end: _node(end) for end in ("number", "contact")})
+    numbers = materialize(
+        with_groups(named, members)
+        .groupBy("phone_number", F.col("own").alias("community"))
+        .agg(F.sum("calls").alias("total_calls"), F.expr("sum(if(own = other, calls, 0))").alias("internal"))
+    )
+    communities = materialize(
+        numbers.groupBy("community").agg(
+            F.min("phone_number").alias("community_id"),
+            F.count("*").alias("community_size"),
+            (F.sum("internal") / F.sum("total_calls")).alias("community_cohesion"),
         )
     )
+    return numbers.join(communities, "community").selectExpr(
+        "phone_number",
+        "community_id",
+        "community_size",
+        "total_calls",
+        "internal / total_calls AS internal_share",
+        "community_cohesion",
+    )

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from celltally.functions.measures import money_sum, or_zero
 from celltally.storage.scratch import materialize, materialize_and_observe
 
-# The spread of a caller's days starts from this many days of the whole network's spread.
-PRIOR_DAYS = 5
 # On the logarithmic scale, no spread is taken for narrower than this.
 MIN_SPREAD = 0.25
 
@@ -19,9 +17,10 @@ def unusual_days(dated_records: DataFrame, threshold: float = 3.0, min_other_day
 
     A day has three signals: its records, their cost and the different numbers reached. For each,
     the caller's norm is the mean and spread of the logarithm over its *other* active days, so a
-    spike does not mask itself; a short history borrows its spread from the whole network. The
-    ``score`` is the greatest excess over the norm, in spreads, and ``main_signal`` names it. The
-    ``usual_*`` columns show the norm. Callers need ``min_other_days`` days to have a norm at all.
+    spike does not mask itself. The spread is at least the network's usual one, or a calm history
+    would make a single data session suspicious. The ``score`` is the greatest excess over the norm,
+    in spreads, and ``main_signal`` names it. The ``usual_*`` columns show the norm. Callers need
+    ``min_other_days`` days to have a norm at all.
     """
     caller = Window.partitionBy("caller_prefix")
     levels = {f"{signal}_level": F.log1p(F.greatest(name, F.lit(0))) for signal, name in _SIGNALS.items()}
@@ -42,8 +41,8 @@ def unusual_days(dated_records: DataFrame, threshold: float = 3.0, min_other_day
         deviation = level - F.col(f"{signal}_mean")
         norm = F.col(f"{signal}_mean") - deviation / others
         squares = (others + 1) * (F.col(f"{signal}_variance") - deviation * deviation / others)
-        variance = (squares + PRIOR_DAYS * network[signal]) / (others - 1 + PRIOR_DAYS)
-        spread = F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD**2)) * (1 + 1 / others))
+        variance = F.greatest(squares / others, F.lit(max(network[signal], MIN_SPREAD**2)))
+        spread = F.sqrt(variance * (1 + 1 / others))
         excesses.append(_named_excess((level - norm) / spread, signal))
         usual.append(F.expm1(norm).alias(f"usual_{signal}"))
     flagged = materialize(

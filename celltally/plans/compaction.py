@@ -8,6 +8,7 @@ from celltally.functions.measures import money_sum
 from celltally.parameters import positive
 from celltally.schema import DATED_RECORD
 from celltally.sinks.parquet_table import ParquetTable, write_parquet
+from celltally.storage.folder import separate_folders
 from celltally.storage.scratch import materialize_and_measure
 
 
@@ -24,6 +25,7 @@ def compact_by_day(table: ParquetTable, raw: DataFrame, rejects: str, rows_per_f
     gives no date go to ``rejects``.
     """
     positive(rows_per_file, "rows_per_file")
+    separate_folders(table.spark, table=table.folder.uri, rejects=rejects)
     write_parquet(raw.where(~is_valid()), rejects)
     records = dated(raw)
     days, all_rows = materialize_and_measure(

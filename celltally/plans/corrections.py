@@ -10,6 +10,7 @@ from celltally.schema import RAW_RECORD
 from celltally.sinks.parquet_table import ParquetTable
 from celltally.sinks.rejects import counted, write_rejects
 from celltally.sources.deliveries import delivered_lines, latest_deliveries
+from celltally.storage.folder import separate_folders
 from celltally.storage.scratch import materialize
 
 
@@ -28,6 +29,7 @@ def apply_deliveries(store: ParquetTable, deliveries: DataFrame, rejects: str) -
 
     Only the days of those names are rewritten. Malformed lines and invalid names go to ``rejects``.
     """
+    separate_folders(store.spark, store=store.folder.uri, rejects=rejects)
     names = materialize(deliveries.select("file_name").distinct())
     lines = delivered_lines(dated(latest_deliveries(deliveries)))
     write_rejects(names, counted(malformed(lines)), rejects)

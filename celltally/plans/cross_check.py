@@ -27,7 +27,7 @@ def cross_check(files: StationFiles, curated: DataFrame, year: str, k: int = 10)
     """
     spark, records = files.spark, files.records()
     revenue = metrics.revenue(records.where(metrics.in_year(year)), ["service_type"])
-    callers, stations = metrics.top_lists(materialize(metrics.leaders(records, k)))
+    callers, stations = metrics.top_lists(materialize(metrics.leaders(records, k)), k)
     with curated_sql.named_view(curated) as view:
         return _compare(
             _check("top_stations", "total_records", stations, curated_sql.top_stations(spark, view, k)),

@@ -8,6 +8,7 @@ from celltally.functions.lines import parse_lines, parse_records
 from celltally.schema import CURATED_RECORD, DATED_RECORD
 from celltally.sinks.parquet_table import ParquetTable, write_parquet
 from celltally.sources.station_files import StationFiles
+from celltally.storage.folder import separate_folders
 from celltally.storage.scratch import materialize
 
 
@@ -21,6 +22,7 @@ def quarantine_lines(spark: SparkSession, source: str, accepted: str, quarantine
 
     Hourly and daily files are both checked. Both tables are replaced as a whole.
     """
+    separate_folders(spark, source=source, accepted=accepted, quarantine=quarantine)
     files = StationFiles(spark, source)
     accepted_table(spark, accepted).overwrite(parse_records(files.lines()))
     return write_parquet(bad_lines(files), quarantine)

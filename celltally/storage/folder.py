@@ -147,6 +147,15 @@ def folder_at(spark: SparkSession, location: str) -> Folder:
     return Folder(default["scheme"], default["authority"] or "", os.path.abspath(location))
 
 
+def separate_folders(spark: SparkSession, **locations: str) -> list[Folder]:
+    """Resolve a job's locations, by role. No two may be the same, or an output would replace an input."""
+    roles: dict[Folder, str] = {}
+    for role, location in locations.items():
+        if (other := roles.setdefault(folder_at(spark, location), role)) != role:
+            raise ValueError(f"{role} must be another folder than {other}")
+    return list(roles)
+
+
 def _is_finished_file(entry: fs.FileInfo) -> bool:
     return entry.is_file and not _UNFINISHED.fullmatch(entry.base_name)
 

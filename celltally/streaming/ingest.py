@@ -10,6 +10,7 @@ from celltally.sinks.parquet_table import ParquetTable
 from celltally.sinks.rejects import counted
 from celltally.sources.station_files import SOURCE_NAME_SQL
 from celltally.sources.tables import file_stream_options
+from celltally.storage.folder import separate_folders
 from celltally.streaming.runner import LiveTable, start_batches
 
 _BATCH = {"batch_id": "bigint"}
@@ -46,6 +47,7 @@ def ingest_files(
     next one starts. A name is read only once; :mod:`celltally.plans.corrections` applies re-sent files.
     Names with a bracket, brace, backslash or wildcard, none of them valid, stay in the landing folder.
     """
+    separate_folders(spark, landing=landing, table=table, rejects=rejects)
     records = ParquetTable(spark, table, DATED_RECORD | CURATED_RECORD | _BATCH, ("year", "month", "batch_id"))
     rejected = ParquetTable(spark, rejects, REJECT | _BATCH, ("batch_id",))
     reader = spark.readStream.options(**file_stream_options(max_files), **_WITHOUT_CHECKSUMS, pathGlobFilter=_PICKED_UP)

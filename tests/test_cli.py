@@ -112,12 +112,14 @@ def test_a_query_is_shown_or_saved(celltally, stored, small_tables, capsys):
     [
         "report-traffic --lake @in --output @out --month 2025-6",
         "report-top --lake @absent --output @out",
+        "quarantine --source @in --accepted @out --rejected @in/",
         "keep-current --what nothing --data-dir @tables --table @out",
     ],
 )
 def test_a_refused_parameter_ends_with_exit_code_2_and_no_output(celltally, tmp_path, command):
     celltally(command, exit_code=2)
     assert not (tmp_path / "out").exists()
+    assert files_in(tmp_path / "in") == FILES
 
 
 def test_the_commands_in_the_readme_parse():

@@ -108,6 +108,15 @@ def test_planted_communities_are_found_although_one_number_calls_everybody(spark
     assert found == {number: family[0] for family in families for number in family}
 
 
+def test_households_that_call_each_other_are_joined_on_the_second_level(spark):
+    couples = {circle: [(f"{circle}-{n}a", f"{circle}-{n}b") for n in range(3)] for circle in range(10)}
+    pairs = [couple for circle in couples.values() for couple in circle] * 10
+    pairs += [(one[0], other[0]) for circle in couples.values() for one, other in combinations(circle, 2)] * 3
+    records = frame(spark, [record(caller_prefix=a, receiver_prefix=b) for a, b in pairs])
+    for levels, size in ((1, 2), (2, 6)):
+        assert bag(communities.calling_communities(records, levels).select("community_size")) == {(size,): 60}
+
+
 def test_community_figures_describe_the_calls(spark, tables):
     calls = calls_in(tables)
     rows = queries.calling_communities(spark, tables).collect()
