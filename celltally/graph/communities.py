@@ -14,9 +14,11 @@ def calling_communities(records: DataFrame, levels: int = 2, sweeps: int = 3) ->
 
     This is the Louvain method (Blondel et al., 2008), weighted by calls. Numbers start alone and, in
     up to ``sweeps`` passes, move to the neighbouring community that raises modularity most. On the
-    next level the communities move in the same way, each as one node. Modularity charges for a
-    community's volume, so a service number that calls everybody does not swallow the network. The
-    first level finds households and the second circles of friends; further ones tend to regions.
+    next level the communities move in the same way, each as one node. The first level finds
+    households and the second circles of friends; further ones tend to regions.
+
+    A hub, such as a service number, stays alone: as all numbers move at once, its contacts would
+    flock to it. Hubs are the nodes beyond the structural cutoff, the root of the sum of all degrees.
 
     The columns are ``phone_number``, ``community_id`` (its smallest number), ``community_size``,
     ``total_calls`` (made and received), and the share of calls that stay inside the community, for
@@ -46,10 +48,16 @@ def _node(number: str) -> Column:
 
 def _gather(edges: DataFrame, all_calls: int, sweeps: int) -> DataFrame:
     """One level: the ``community`` of each ``number``. An edge to oneself only adds to one's strength."""
-    strengths = edges.groupBy("number").agg(F.sum("calls").alias("strength"))
-    members = materialize(strengths.withColumn("community", F.col("number")))
-    contacts = members.selectExpr("number AS contact", "strength AS contact_strength")
-    to_others = materialize(edges.where("number <> contact").join(contacts, "contact"))
+    nodes = edges.groupBy("number").agg(F.sum("calls").alias("strength"), F.count("*").alias("contacts"))
+    members, hub_contacts = materialize_and_measure(
+        nodes.withColumn("community", F.col("number")), F.sqrt(F.sum("contacts"))
+    )
+    ordinary = members.where(F.col("contacts") <= hub_contacts)
+    to_others = materialize(
+        edges.where("number <> contact")
+        .join(ordinary, "number", "left_semi")
+        .join(ordinary.selectExpr("number AS contact", "strength AS contact_strength"), "contact")
+    )
     homes = members.withColumn("volume", F.col("strength"))
     for sweep in range(sweeps):
         members, restless = materialize_and_measure(_move(to_others, homes, all_calls, sweep), F.count_if("restless"))
