@@ -17,11 +17,15 @@ _QUANTILE_ACCURACY = 2000
 _MERGE_GROUPS = 256
 
 
-def distinct_callers(dated_records: DataFrame) -> DataFrame:
-    """About how many different callers each station serves per month."""
+def distinct_callers(dated_records: DataFrame, sketch_bits: int = 12) -> DataFrame:
+    """About how many different callers each station serves per month.
+
+    The sketch keeps the ``2 ** sketch_bits`` smallest hashes. It is exact up to that many callers, off
+    by about 1.6% beyond at the default size, and unmoved by repeats and by the order of the rows.
+    """
     return dated_records.groupBy("report_month", "station_id").agg(
         F.count("*").alias("total_records"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(_caller_hash(), _SKETCH_BITS)).alias("approx_callers"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(_caller_hash(), sketch_bits)).alias("approx_callers"),
     )
 
 
@@ -87,15 +91,15 @@ def cost_quantiles(dated_records: DataFrame, percents: tuple[int, ...] = (50, 90
 def busy_station_overlap(records: DataFrame, k: int = 10) -> DataFrame:
     """About how many callers each two of the ``k`` busiest stations have together and in common.
 
-    Only the ``k`` sketches are paired, so the work after the scan does not grow with the data.
+    The stations are chosen first, so only ``k`` sketches are built, shuffled and paired.
     """
-    stations = (
-        records.where("station_id IS NOT NULL AND caller_prefix IS NOT NULL")
+    known = records.where("station_id IS NOT NULL AND caller_prefix IS NOT NULL")
+    chosen = top_k(known.groupBy("station_id").count(), k, "count", "station_id")
+    busiest = (
+        known.join(F.broadcast(chosen), "station_id", "left_semi")
         .groupBy("station_id")
-        .agg(F.count("*").alias("records"), F.theta_sketch_agg(_caller_hash(), _SKETCH_BITS).alias("callers"))
-    )
-    busiest = top_k(stations, k, "records", "station_id").agg(
-        F.sort_array(F.collect_list(F.struct("station_id", "callers"))).alias("stations")
+        .agg(F.theta_sketch_agg(_caller_hash(), _SKETCH_BITS).alias("callers"))
+        .agg(F.sort_array(F.collect_list(F.struct("station_id", "callers"))).alias("stations"))
     )
     pairs = busiest.selectExpr("stations", "posexplode(stations) AS (at, a)").selectExpr(
         "a", f"explode(slice(stations, at + 2, {k})) AS b"

@@ -13,6 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from celltally.session import is_local
 from celltally.storage.folder import Folder, folder_at
 
 _until_exit = ExitStack()
@@ -57,7 +58,7 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 def _shared_folder(spark: SparkSession) -> Folder:
     location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not location:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         location = f"file://{tempfile.gettempdir()}"
     return folder_at(spark, location)

@@ -9,7 +9,7 @@ import pytest
 
 from celltally import duckdb_sql
 from celltally.analytics import estimates, queries
-from tests.support import duck
+from tests.support import bag, duck
 
 
 def dated_rows(tables, columns):
@@ -34,6 +34,15 @@ def test_distinct_callers(spark, tables):
     assert found == {key: (len(callers), about(callers)) for key, callers in groups.items()}
 
 
+def test_repeated_and_reordered_rows_leave_the_distinct_callers_as_they_are(spark):
+    records = spark.range(50_000, numPartitions=1).selectExpr(
+        "'2025-06' AS report_month", "string(id % 5) AS station_id", "string(id) AS caller_prefix"
+    )
+    once = bag(estimates.distinct_callers(records).drop("total_records"))
+    assert bag(estimates.distinct_callers(records.union(records).repartition(7)).drop("total_records")) == once
+    assert [estimate for *_, estimate in once] == pytest.approx([10_000] * 5, rel=0.03)
+
+
 def test_rolling_active_callers(spark, tables):
     days = {day: callers for (day,), callers in grouped(dated_rows(tables, "event_date, caller_prefix")).items()}
 

@@ -1,5 +1,8 @@
 """File names, lines, money and parameters."""
 
+import random
+import re
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
@@ -96,3 +99,40 @@ def test_a_misspelt_year_is_refused(year):
 def test_k_must_be_a_positive_whole_number(k):
     with pytest.raises(ValueError, match="k must be"):
         parameters.positive(k, "k")
+
+
+def mutations(text, alphabet, count=4000):
+    """The text with up to three characters inserted, dropped or replaced; corrupted on purpose."""
+    chance = random.Random(0)
+    for _ in range(count):
+        letters = list(text)
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randrange(len(letters) + 1)
+            letters[at : at + chance.randint(0, 1)] = chance.choices(alphabet, k=chance.choice([0, 1, 1, 1]))
+        yield "".join(letters)
+
+
+def test_damaged_names_are_dated_like_a_plain_parser_dates_them(spark):
+    def day_of(name):
+        parts = re.fullmatch(r"Telecom-(?:\d{1,9}-(\d{8})-(\d\d)|ALL-(\d{8}))\.csv", name, re.ASCII)
+        with suppress(ValueError):
+            if parts and int(parts[2] or 0) < 24 and (day := date.fromisoformat(parts[1] or parts[3])).year >= 1900:
+                return day
+
+    alphabet = "0123456789" * 3 + "-. +\né５😀"
+    damaged = {*mutations("Telecom-12-20240229-13.csv", alphabet), *mutations("Telecom-ALL-20250131.csv", alphabet)}
+    found = file_names.dated(names(spark, damaged | {"", "é"}), F.col("event_date").isNotNull())
+    expected = {name: day for name in damaged if (day := day_of(name))}
+    assert len(expected) > 50 and dict(found.select("file_name", "event_date").collect()) == expected
+
+
+def test_damaged_lines_are_read_like_a_plain_parser_reads_them(spark):
+    def record_of(line):
+        if re.fullmatch(r"([^,]*,){3}(-?\d+)?,[^,]*,(-?\d+(\.\d+)?)?,[^,]*", line, re.ASCII):
+            kinds = (str, str, str, int, str, float, str)
+            fields = tuple(kind(text) if text else None for kind, text in zip(kinds, line.split(",")))
+            return fields if -(2**31) <= (fields[3] or 0) < 2**31 else None
+
+    damaged = list(mutations("1,02,3,214748364,C,7.5,S", '089,,-.+ e"\t５ '))
+    found = lines.parse_records(frame(spark, [(line,) for line in damaged], {"line": "string"}))
+    assert bag(found) == bag(list(filter(None, map(record_of, damaged))))
