@@ -11,6 +11,9 @@ from celltally.sinks.parquet_table import ParquetTable, write_parquet
 from celltally.storage.folder import separate_folders
 from celltally.storage.scratch import materialize_and_measure
 
+# A day that would keep the other cores waiting is split early, but not if it has fewer rows than this.
+_MIN_ROWS_TO_SPLIT = 100_000
+
 
 def daily_table(spark: SparkSession, location: str) -> ParquetTable:
     """The table of records by ``event_date`` in a folder, created if absent."""
@@ -36,9 +39,10 @@ def compact_by_day(table: ParquetTable, raw: DataFrame, rejects: str, rows_per_f
     salted = records.withColumn("salt", F.xxhash64(*DATED_RECORD, F.spark_partition_id()))
     # There is at most one row per calendar date to broadcast, whatever the size of the data.
     sized = salted.join(F.broadcast(days), F.col("event_date") == F.col("day"), "left")
-    file_no = F.pmod("salt", F.ceil(F.col("day_rows") / rows_per_file))
-    tasks = max(all_rows // rows_per_file, table.spark.sparkContext.defaultParallelism)
-    table.write_as_distributed(sized.repartition(tasks, "event_date", file_no))
+    cores = table.spark.sparkContext.defaultParallelism
+    file_rows = min(rows_per_file, max(all_rows // (4 * cores), _MIN_ROWS_TO_SPLIT))
+    file_no = F.pmod("salt", F.ceil(F.col("day_rows") / file_rows))
+    table.write_as_distributed(sized.repartition(max(all_rows // file_rows, cores), "event_date", file_no))
 
 
 def describe_days(table: ParquetTable) -> DataFrame:

@@ -5,17 +5,21 @@ own, which it removes when it exits.
 """
 
 import atexit
+import logging
 import tempfile
 import uuid
 from contextlib import ExitStack
 from functools import cache
 
+from pyarrow import ArrowException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.session import is_local
 from celltally.storage.folder import Folder, folder_at
 
+log = logging.getLogger(__name__)
+
 _until_exit = ExitStack()
 atexit.register(_until_exit.close)
 
@@ -66,4 +70,10 @@ def _shared_folder(spark: SparkSession) -> Folder:
 
 @cache
 def _own_folder(shared: Folder) -> Folder:
-    return _until_exit.enter_context(shared.temporary_child("celltally"))
+    try:
+        return _until_exit.enter_context(shared.temporary_child("celltally"))
+    except (OSError, ArrowException) as error:
+        # Spark knows more file systems than Arrow does, and creates the folder with its first write.
+        own = shared.child(f"celltally-{uuid.uuid4().hex}")
+        log.warning("%s will not be removed at exit: %s", own.uri, error)
+        return own

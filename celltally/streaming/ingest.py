@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from celltally.functions.file_names import dated, is_valid
 from celltally.functions.lines import parse_lines
-from celltally.schema import CURATED_RECORD, DATED_RECORD, REJECT
+from celltally.schema import CURATED_RECORD, DATED_RECORD, RAW_RECORD, REJECT
 from celltally.sinks.parquet_table import ParquetTable
 from celltally.sinks.rejects import counted
 from celltally.sources.station_files import SOURCE_NAME_SQL
@@ -14,6 +14,7 @@ from celltally.storage.folder import separate_folders
 from celltally.streaming.runner import LiveTable, start_batches
 
 _BATCH = {"batch_id": "bigint"}
+INGESTED_RECORD = DATED_RECORD | RAW_RECORD | CURATED_RECORD | _BATCH
 
 # On a mounted folder Hadoop looks for a checksum file beside each file, and fails on a name with a
 # colon. Stations write no such files, and one stray name must not stop the stream.
@@ -40,6 +41,8 @@ def ingest_files(
 ) -> LiveTable:
     """Append the records of each ``Telecom-*.csv`` file once, however late it lands.
 
+    The table can serve as ``cdr_raw``; its ``loaded_at`` is the file's time in the session's zone.
+
     A batch takes at most ``max_files`` files and writes them to its own ``batch_id`` subfolder of
     each year and month, so a replayed batch replaces itself. Malformed lines and the lines of
     invalidly named files go to ``rejects`` in the same way. Spark moves a batch's files to
@@ -48,12 +51,16 @@ def ingest_files(
     Names with a bracket, brace, backslash or wildcard, none of them valid, stay in the landing folder.
     """
     separate_folders(spark, landing=landing, table=table, rejects=rejects)
-    records = ParquetTable(spark, table, DATED_RECORD | CURATED_RECORD | _BATCH, ("year", "month", "batch_id"))
+    records = ParquetTable(spark, table, INGESTED_RECORD, ("year", "month", "batch_id"))
     rejected = ParquetTable(spark, rejects, REJECT | _BATCH, ("batch_id",))
     reader = spark.readStream.options(**file_stream_options(max_files), **_WITHOUT_CHECKSUMS, pathGlobFilter=_PICKED_UP)
     if archive:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
-    lines = reader.text(landing).selectExpr(f"{SOURCE_NAME_SQL} AS file_name", "value AS line")
+    lines = reader.text(landing).selectExpr(
+        f"{SOURCE_NAME_SQL} AS file_name",
+        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS loaded_at",
+        "value AS line",
+    )
 
     def judge(batch: DataFrame) -> DataFrame:
         return (

@@ -85,8 +85,10 @@ def test_a_folder_can_be_declared_audited_quarantined_and_ingested(celltally, st
     assert hashlib.sha256(FILES[FIRST].encode()).hexdigest() in stored("audit/checksums", "content_sha256")
     celltally("quarantine --source @in --accepted @good --rejected @bad")
     assert (stored("good", "cost"), stored("bad", "line_no")) == ([1.5, 200], [2])
-    celltally("ingest --landing @in --table @records --rejects @rejects")
-    assert stored("records", "cost") == [1.5, 200]
+    celltally("ingest --landing @in --table @tables/cdr_raw.parquet --rejects @rejects")
+    assert stored("tables/cdr_raw.parquet", "cost") == [1.5, 200]
+    celltally("query month-close-curve --data-dir @tables --save-to @curve")
+    assert max(stored("curve", "known_revenue")) == 201.5 and min(stored("curve", "days_after")) > 0
 
 
 def test_the_table_jobs_and_streams_work_on_stored_tables(celltally, stored, small_tables):

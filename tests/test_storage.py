@@ -48,6 +48,10 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(tmp_path):
     assert scratch.scratch_path(session_on("yarn", f"file://{tmp_path}"), "x").startswith(f"file://{tmp_path}/")
 
 
+def test_scratch_space_may_lie_on_a_file_system_that_only_spark_knows():
+    assert scratch.scratch_path(session_on("yarn", "other://host/shared"), "x").startswith("other://host/shared/")
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
