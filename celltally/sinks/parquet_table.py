@@ -73,15 +73,12 @@ class ParquetTable:
     ) -> None:
         """Replace the rows of the partitions by ``change(rows)``, safely against a stop at any point.
 
-        Spark swaps partitions one after the other, so the old rows are first copied aside. If the
-        last update did not finish, its copy is put back before anything else. An update with the
-        ``update_id`` of the last finished one is skipped, which makes a replayed stream batch
-        harmless. A table takes one writer at a time.
+        Spark swaps partitions one after the other, so the old rows are first copied aside, for
+        :meth:`recover`. An update with the ``update_id`` of the last finished one is skipped, which
+        makes a replayed stream batch harmless. A table takes one writer at a time.
         """
+        self.recover()
         last = self.read_note(_UPDATE_NOTE)
-        if last and last["status"] == "started":
-            self.replace_partitions(self._old_rows(last), last["partitions"])
-            self.write_note(_UPDATE_NOTE, last | {"status": "undone"})
         repeated = last and last["status"] == "finished" and update_id is not None and last["id"] == update_id
         if repeated or not partitions:
             return
@@ -93,6 +90,13 @@ class ParquetTable:
         self.replace_partitions(change(self._old_rows(note)), partitions)
         self.write_note(_UPDATE_NOTE, note | {"status": "finished"})
 
+    def recover(self) -> None:
+        """If the last :meth:`update` was stopped midway, put back the rows that it started from."""
+        last = self.read_note(_UPDATE_NOTE)
+        if last and last["status"] == "started":
+            self.replace_partitions(self._old_rows(last), last["partitions"])
+            self.write_note(_UPDATE_NOTE, last | {"status": "undone"})
+
     def read_note(self, name: str) -> dict | None:
         """What :meth:`write_note` last stored under this name."""
         if not self.folder.has(f"_{name}.json"):

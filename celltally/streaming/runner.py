@@ -53,7 +53,8 @@ def start_batches(
 ) -> LiveTable:
     """Call ``store(reduce(batch), batch_id)`` for each batch, reading the batch only once.
 
-    After a stop Spark replays the last batch with the same id, so ``store`` must be idempotent.
+    After a stop Spark replays the last batch with the same id, so ``store`` must be idempotent. It
+    never sees the table half updated.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -63,6 +64,7 @@ def start_batches(
         finally:
             reduced.unpersist()
 
+    table.recover()
     return start(stream.writeStream.outputMode("update").foreachBatch(on_batch), table, interval_seconds)
 
 

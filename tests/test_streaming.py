@@ -72,6 +72,16 @@ def test_a_late_hour_joins_two_spells_across_the_turn_of_a_month(spark, tmp_path
     assert spells_after("20250601-99") == bag([joined])
 
 
+def test_a_spell_that_grows_into_the_next_month_survives_a_stop(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "cdr_raw")
+    for hour in ("20250531-21", "20250601-00"):
+        feed.add([record(file_name=f"Telecom-1-{hour}.csv")])
+    with stop_after(ParquetTable, "replace_partitions", 3), pytest.raises(StreamingQueryException):
+        records.uptime_spells(feed.stream(), feed.target).result()
+    spells = records.uptime_spells(feed.stream(), feed.target).result().drop("station_id", "end_month")
+    assert bag(spells) == bag([(datetime(2025, 5, 31, 21), datetime(2025, 6, 1, 1), 2, 2)])
+
+
 def test_newer_versions_take_back_older_figures(spark, tmp_path):
     feed, name = Feed(spark, tmp_path, "landing_files"), "Telecom-1-20250601-00.csv"
 
