@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celltally.functions.lines import malformed
 from celltally.plans import compaction, corrections, curated, daily_merge, export, full_run, lake_load, reports
 from celltally.plans.cross_check import cross_check as compare_reports
 from celltally.plans.cross_check import cross_check_month
@@ -13,9 +14,11 @@ from celltally.plans.quarantine import quarantine_lines
 from celltally.quality import arrivals, files
 from celltally.sinks.database import ReportDatabase
 from celltally.sinks.parquet_table import write_parquet
+from celltally.sinks.rejects import counted, write_rejects
 from celltally.sources.raw_table import RawTable
 from celltally.sources.station_files import StationFiles
 from celltally.sources.tables import read_table, stream_table
+from celltally.storage.folder import separate_folders
 from celltally.streaming import deliveries, records
 from celltally.streaming.ingest import ingest_files
 
@@ -83,10 +86,12 @@ def audit_lake(
         write_parquet(folder.digests(), f"{output}/checksums")
 
 
-def curate_files(spark: SparkSession, lake: str, table: str, register_as: str | None = None) -> None:
+def curate_files(spark: SparkSession, lake: str, table: str, rejects: str, register_as: str | None = None) -> None:
     """Load a folder of station files into the curated table, replacing the months that it holds."""
-    target = curated.curated_table(spark, table)
-    curated.load_files(target, StationFiles(spark, lake))
+    separate_folders(spark, lake=lake, table=table, rejects=rejects)
+    folder, target = StationFiles(spark, lake), curated.curated_table(spark, table)
+    write_rejects(folder.listing(), counted(malformed(folder.standing_lines())), rejects)
+    curated.load_files(target, folder)
     if register_as:
         target.register(register_as)
 

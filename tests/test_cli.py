@@ -40,11 +40,12 @@ def small_tables(tmp_path):
     write_rows(folder / "tariffs.parquet", [(1, "Call", 60, 150.0, 400.0)], schema.TARIFF)
 
 
-def test_the_stages_one_by_one_lead_to_a_table_that_passes_the_cross_check(celltally, spark, tmp_path):
+def test_the_stages_one_by_one_lead_to_a_table_that_passes_the_cross_check(celltally, stored, spark, tmp_path):
     celltally("load-lake --landing @in --lake @lake --archive @archive")
     celltally("merge-days --source @lake --target @daily --months 2025-05 2025-06 --verify")
     assert list(files_in(tmp_path / "daily")) == ["Telecom-ALL-20250601.csv"]
-    celltally("curate-files --lake @daily --table @cdr --register-as cdr_by_command")
+    celltally("curate-files --lake @daily --table @cdr --rejects @rejects --register-as cdr_by_command")
+    assert stored("rejects", "line") == ["junk"]
     assert bag(spark.sql("SELECT month, sum(cost) FROM cdr_by_command GROUP BY ALL")) == bag([("06", 201.5)])
     celltally("cross-check --lake @lake --table @cdr --year 2025 --month 2025-06")
     write_files(tmp_path / "lake", {SECOND: ""})
