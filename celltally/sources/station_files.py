@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from celltally.functions import file_names
 from celltally.functions.lines import parse_records
+from celltally.session import default_settings
 from celltally.storage.folder import BUFFER_BYTES, folder_at
 
 # Spark reports file names percent-encoded, but leaves a plus sign as it is.
@@ -23,6 +24,9 @@ SOURCE_NAME_SQL = (
 # Names that Spark's file scan hides, cannot address, or takes for compressed data.
 UNSCANNABLE_NAME = r"^[_.]|:|(?i:[.](_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd))$"
 
+# Below this size Spark keeps a table inside the query plan and filters it on a single thread.
+_LONG_LISTINGS_GO_TO_TASKS = {"spark.sql.execution.arrow.localRelationThreshold": "1m"}
+
 _FILES_PER_TASK = 2000
 _BYTES_PER_TASK = 256 << 20
 
@@ -46,7 +50,8 @@ class StationFiles:
 
     def listing(self, pattern: str = "") -> DataFrame:
         """``file_name``, ``size_bytes`` and ``modified_ns`` of the files, empty ones included."""
-        return self.spark.createDataFrame(self._matching(pattern))
+        with default_settings(self.spark, _LONG_LISTINGS_GO_TO_TASKS):
+            return self.spark.createDataFrame(self._matching(pattern))
 
     def work_list(self, pattern: str = "") -> DataFrame:
         """``file_name`` and ``size_bytes``, spread over enough tasks to work on the files one by one."""

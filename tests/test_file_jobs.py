@@ -115,3 +115,13 @@ def test_line_numbers_run_on_across_the_blocks_of_a_large_file(spark, tmp_path):
     expected = [(DAILY, n, f"junk {n}", "field_count") for n in range(5, 1001, 5) if n % 7]
     assert bag(rejected) == bag([*expected, (".stray", 3, "third", "file_name")])
     assert accepted_table(spark, str(tmp_path / "good")).read().count() == lines.count(line())
+
+
+def test_the_fingerprint_of_a_month_changes_with_its_own_files_only(spark, tmp_path):
+    lake = write_files(tmp_path, {"Telecom-1-20250501-00.csv": "a", FIRST: "b", "undated.csv": "c"})
+    before = StationFiles(spark, lake).month_fingerprints()
+    with default_settings(spark, {"spark.sql.execution.arrow.localRelationThreshold": "0"}):
+        assert StationFiles(spark, lake).month_fingerprints() == before
+    write_files(tmp_path, {FIRST: "d"})
+    after = StationFiles(spark, lake).month_fingerprints()
+    assert {month: after[month] == before[month] for month in after} == {"2025-05": True, "2025-06": False}
