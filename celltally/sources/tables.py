@@ -22,12 +22,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1000) -> DataFrame:
-    """Follow one of :data:`TABLES` as a stream, taking at most ``max_files`` files in each batch."""
+    """Follow one of :data:`TABLES` as a stream, taking at most ``max_files`` files in each batch.
+
+    Files may lie in subfolders; the names of those add no columns.
+    """
     # A file stream refuses the path of a single file but takes a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return (
         spark.readStream.schema(schema.ddl(TABLES[name]))
-        .options(**file_stream_options(max_files))
+        .options(**file_stream_options(max_files), recursiveFileLookup=True)
         .parquet(pattern)
     )
 

@@ -90,6 +90,8 @@ def test_a_folder_can_be_declared_audited_quarantined_and_ingested(celltally, st
     assert stored("tables/cdr_raw.parquet", "cost") == [1.5, 200]
     celltally("query month-close-curve --data-dir @tables --save-to @curve")
     assert max(stored("curve", "known_revenue")) == 201.5 and min(stored("curve", "days_after")) > 0
+    celltally("keep-current --what hourly-traffic --data-dir @tables --table @traffic")
+    assert stored("traffic", "total_revenue") == [1.5, 200]
 
 
 def test_the_table_jobs_and_streams_work_on_stored_tables(celltally, stored, small_tables):
@@ -125,6 +127,13 @@ def test_a_refused_parameter_ends_with_exit_code_2_and_no_output(celltally, tmp_
     assert files_in(tmp_path / "in") == FILES
 
 
+@pytest.mark.parametrize(("command", "mentioned"), [("", "load-lake"), ("run", "--k"), ("query", "calling-circles")])
+def test_help_needs_no_session(capsys, command, mentioned):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main([*command.split(), "--help"])
+    assert mentioned in capsys.readouterr().out
+
+
 def test_the_commands_in_the_readme_parse():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8").replace("\\\n", "")
     examples = re.findall(r"(?m)(?:^celltally|__main__\.py) ([a-z-]+ .*--[a-z-]+ \S.*)$", readme)
