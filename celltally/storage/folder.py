@@ -117,8 +117,12 @@ class Folder:
         try:
             yield child
         finally:
-            if child.exists():
-                self._system.delete_dir(self._file(name))
+            self.remove_child(name)
+
+    def remove_child(self, name: str) -> None:
+        """Remove a subfolder that the caller has made, with all that it holds."""
+        if self.child(name).exists():
+            self._system.delete_dir(self._file(name))
 
     @cached_property
     def _mount(self) -> tuple[fs.FileSystem, str]:

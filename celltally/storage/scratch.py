@@ -10,12 +10,13 @@ import tempfile
 import uuid
 from contextlib import ExitStack
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyarrow import ArrowException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from celltally.session import is_local
+from celltally.session import default_settings, is_local
 from celltally.storage.folder import Folder, folder_at
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,14 @@ log = logging.getLogger(__name__)
 _until_exit = ExitStack()
 atexit.register(_until_exit.close)
 
+# The folder and the name of each table that materialize() has written and release() has not yet removed.
+_steps: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+
+# A stored step never needs its shuffle files again, so they go at once, not at some later garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+MAX_BROADCAST_VALUES = 1_000_000
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused location on shared storage that lasts until the process exits."""
@@ -36,9 +45,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows and lets later steps read only the columns that they need.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    own, name = _own_folder(_shared_folder(spark)), f"step-{uuid.uuid4().hex}"
+    with default_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(own.child(name).uri)
+    stored = spark.read.schema(rows.schema).parquet(own.child(name).uri)
+    _steps[stored] = own, name
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the room of tables that :func:`materialize` returned. Any other DataFrame is left alone."""
+    for own, name in filter(None, (_steps.pop(table, None) for table in tables)):
+        try:
+            own.remove_child(name)
+        except (OSError, ArrowException) as error:
+            log.warning("%s could not be removed: %s", own.child(name).uri, error)
 
 
 def materialize_and_observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
@@ -59,6 +80,16 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_and_measure(rows, F.count("*"))
 
 
+def join_side(rows: DataFrame, size: Column | None = None) -> DataFrame:
+    """Store one side of a join, and have it broadcast if it proves small.
+
+    ``size`` is an aggregate that measures rows of varying width; by default the rows are counted.
+    A larger side is shuffled, and as it is stored, adaptive execution can split the join's hot keys.
+    """
+    stored, measured = materialize_and_measure(rows, F.count("*") if size is None else size)
+    return F.broadcast(stored) if measured <= MAX_BROADCAST_VALUES else stored
+
+
 def _shared_folder(spark: SparkSession) -> Folder:
     location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not location:

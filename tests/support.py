@@ -12,10 +12,10 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally import schema
-from celltally.sources.tables import TABLES
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -56,6 +56,8 @@ def start_session(folder: Path) -> SparkSession:
 
 def data_dir(scale: str) -> str:
     """The folder of the generated tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -138,8 +140,8 @@ def stop_after(owner, name: str, calls: int = 1):
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables of a folder as views."""
     connection = duckdb.connect(config={"threads": 2})
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
