@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from celltally.graph.adjacency import with_groups
 from celltally.graph.calls import ties
-from celltally.storage.scratch import materialize, materialize_and_count
+from celltally.storage.scratch import materialize, materialize_and_count, release
 
 
 def calling_circles(records: DataFrame) -> DataFrame:
@@ -29,11 +29,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     groupings = []
     edges, remaining = materialize_and_count(edges)
     while remaining:
-        groups = materialize(_group_with_neighbours(edges, step=len(groupings)))
+        groups, contracted = _group_with_neighbours(edges, step=len(groupings)), edges
         groupings.append(groups)
         edges, remaining = materialize_and_count(
             with_groups(edges, groups).where("own <> other").selectExpr("own AS number", "other AS contact").distinct()
         )
+        release(contracted)
 
     members = groupings.pop() if groupings else edges.toDF("number", "component")
     for groups in reversed(groupings):
@@ -50,6 +51,7 @@ def _group_with_neighbours(edges: DataFrame, step: int) -> DataFrame:
         return F.struct(F.xxhash64(name, F.lit(str(step))).alias("priority"), F.col(name).alias("name"))
 
     choices = materialize(edges.groupBy("number").agg(F.min(ranked("contact"))["name"].alias("choice")))
-    return choices.join(choices.toDF("choice", "onward"), "choice").select(
-        "number", F.least(ranked("choice"), ranked("onward"))["name"].alias("component")
-    )
+    component = F.least(ranked("choice"), ranked("onward"))["name"].alias("component")
+    groups = materialize(choices.join(choices.toDF("choice", "onward"), "choice").select("number", component))
+    release(choices)
+    return groups

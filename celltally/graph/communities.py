@@ -1,44 +1,55 @@
 """Communities: groups of numbers that call each other far more than their activity alone would explain."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.graph.adjacency import with_groups
 from celltally.graph.calls import links
 from celltally.parameters import positive
-from celltally.storage.scratch import materialize, materialize_and_measure
+from celltally.storage.scratch import materialize, materialize_and_measure, materialize_and_observe, release
+
+# Weights are whole numbers of so many parts of a call, so that their sums do not depend on the order of rows.
+_PARTS_OF_A_CALL = 1 << 20
 
 
-def calling_communities(records: DataFrame, levels: int = 2, sweeps: int = 3) -> DataFrame:
+def calling_communities(records: DataFrame, levels: int | None = None, min_gain: float = 0.005) -> DataFrame:
     """Place every number of the call graph in a community, for group plans and offers.
 
-    This is the Louvain method (Blondel et al., 2008), weighted by calls. Numbers start alone and, in
-    up to ``sweeps`` passes, move to the neighbouring community that raises modularity most. On the
-    next level the communities move in the same way, each as one node. The first level finds
-    households and the second circles of friends; further ones tend to regions.
+    This is the Louvain method (Blondel et al., 2008). Numbers start alone and, sweep after sweep, move to
+    the neighbouring community that raises modularity most. On the next level the communities move in the
+    same way, each as one node. Sweeps and levels end when they raise modularity by less than ``min_gain``.
+    For smaller groups, ask for fewer ``levels``: the first finds households and the second circles of friends.
 
-    A hub, such as a service number, stays alone: as all numbers move at once, its contacts would
-    flock to it. Hubs are the nodes beyond the structural cutoff, the root of the sum of all degrees.
+    Every link counts. Its weight is its calls divided by the contacts of its better connected end, so a
+    service number that calls everybody does not draw the families that it calls into one community.
 
     The columns are ``phone_number``, ``community_id`` (its smallest number), ``community_size``,
-    ``total_calls`` (made and received), and the share of calls that stay inside the community, for
-    the number (``internal_share``) and for the community as a whole (``community_cohesion``).
+    ``total_calls`` (made and received), the share of calls that stay inside the community, for the number
+    (``internal_share``) and the whole community (``community_cohesion``), and the weighted ``modularity`` reached.
     """
-    levels, sweeps = positive(levels, "levels"), positive(sweeps, "sweeps")
-    edges, all_calls = materialize_and_measure(
-        links(records).selectExpr("number", "contact", "calls_out + calls_in AS calls"), F.sum("calls")
-    )
-    level_edges = edges.withColumns({end: _node(end) for end in ("number", "contact")})
-    members = groups = _gather(level_edges, all_calls, sweeps)
-    for _ in range(levels - 1):
-        level_edges = materialize(
-            with_groups(level_edges, groups)
+    if min_gain <= 0:
+        raise ValueError(f"min_gain must be above zero, got {min_gain!r}")
+    steps = itertools.count() if levels is None else range(positive(levels, "levels"))
+    edges = materialize(links(records).selectExpr("number", "contact", "calls_out + calls_in AS calls"))
+    weighted, all_calls = materialize_and_measure(_weighted(edges), F.sum("calls"))
+    members, modularity = None, -1.0
+    for _ in steps:
+        groups, reached = _gather(weighted, max(all_calls, 1), min_gain)
+        nested = groups if members is None else members.toDF("member", "number").join(groups, "number").drop("number")
+        finer, members = members, materialize(nested)
+        gain, modularity = reached - modularity, reached
+        if gain < min_gain:
+            break
+        coarser = materialize(
+            with_groups(weighted, groups)
             .groupBy(F.col("own").alias("number"), F.col("other").alias("contact"))
             .agg(F.sum("calls").alias("calls"))
         )
-        groups = _gather(level_edges, all_calls, sweeps)
-        members = materialize(members.toDF("member", "number").join(groups, "number").select("member", "community"))
-    return _describe(edges, members)
+        release(weighted, *filter(None, [finer]))
+        weighted = coarser
+    return _describe(edges, members).withColumn("modularity", F.lit(round(float(modularity), 9)))
 
 
 def _node(number: str) -> Column:
@@ -46,32 +57,49 @@ def _node(number: str) -> Column:
     return F.xxhash64(number)
 
 
-def _gather(edges: DataFrame, all_calls: int, sweeps: int) -> DataFrame:
-    """One level: the ``community`` of each ``number``. An edge to oneself only adds to one's strength."""
-    nodes = edges.groupBy("number").agg(F.sum("calls").alias("strength"), F.count("*").alias("contacts"))
-    members, hub_contacts = materialize_and_measure(
-        nodes.withColumn("community", F.col("number")), F.sqrt(F.sum("contacts"))
-    )
-    ordinary = members.where(F.col("contacts") <= hub_contacts)
-    to_others = materialize(
-        edges.where("number <> contact")
-        .join(ordinary, "number", "left_semi")
-        .join(ordinary.selectExpr("number AS contact", "strength AS contact_strength"), "contact")
+def _weighted(edges: DataFrame) -> DataFrame:
+    """The edges between nodes, with their weights in place of their ``calls``."""
+    nodes = edges.withColumns({end: _node(end) for end in ("number", "contact")})
+    weight = F.ceil(F.col("calls") * _PARTS_OF_A_CALL / F.greatest("own", "other"))
+    contacts = materialize(nodes.groupBy("number").count())
+    return with_groups(nodes, contacts).select("number", "contact", weight.alias("calls"))
+
+
+def _gather(edges: DataFrame, all_calls: int, min_gain: float) -> tuple[DataFrame, float]:
+    """One level: the ``community`` of each ``number``, and their modularity.
+
+    A sweep measures the modularity of the communities from which it starts. An edge to oneself is
+    inside any community, and otherwise only adds to one's strength.
+    """
+    alone = edges.groupBy("number").agg(F.sum("calls").alias("strength")).withColumn("community", F.col("number"))
+    nodes = materialize(alone)
+    strengths = nodes.selectExpr("number AS contact", "strength AS contact_strength")
+    to_others, between_nodes = materialize_and_measure(
+        edges.where("number <> contact").join(strengths, "contact"), F.sum("calls")
     )
-    homes = members.withColumn("volume", F.col("strength"))
-    for sweep in range(sweeps):
-        members, restless = materialize_and_measure(_move(to_others, homes, all_calls, sweep), F.count_if("restless"))
-        if not restless:
+    members, homes = nodes, nodes.withColumn("volume", F.col("strength"))
+    best, best_modularity, swept = nodes, -1.0, []
+    for sweep in itertools.count():
+        moved, seen = materialize_and_observe(
+            _move(to_others, homes, all_calls, sweep), restless=F.count_if("restless"), surplus=F.sum("surplus")
+        )
+        swept.append(moved)
+        gain = (seen["surplus"] + all_calls - between_nodes) / all_calls - best_modularity
+        if gain > 0:
+            best, best_modularity = members, best_modularity + gain
+        if gain < min_gain or not seen["restless"]:
             break
-        volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
+        volumes = moved.groupBy("community").agg(F.sum("strength").alias("volume"))
         # The hint parts the join from the aggregation, which lets adaptive execution split a giant community.
-        homes = members.join(volumes.hint("rebalance"), "community")
-    return members.select("number", "community")
+        members, homes = moved, moved.join(volumes.hint("rebalance"), "community")
+    release(*(table for table in (nodes, to_others, *swept) if table is not best))
+    return best.select("number", "community"), best_modularity
 
 
 def _move(edges: DataFrame, homes: DataFrame, all_calls: int, sweep: int) -> DataFrame:
     """One sweep: from each number's ``community`` and its ``volume`` to the next, and who was ``restless``.
 
+    ``surplus`` is a number's weight into its old community beyond what chance would give.
     Each number offers its community to its contacts and, with no calls, to itself. The offers are
     only aggregated, never joined, so those made to a hub are thinned out in every task.
     """
@@ -84,7 +112,7 @@ def _move(edges: DataFrame, homes: DataFrame, all_calls: int, sweep: int) -> Dat
     )
     gain = f"calls - strength / {all_calls} * (volume - if(stays, strength, 0))"
     # Of equal gains, staying wins, and otherwise the greater label, which is a hash below 1e19.
-    merit = f"{gain} + if(stays, 1e-9, community * 1e-28)"
+    merit = f"({gain}) / strength + if(stays, 1e-9, community * 1e-28)"
     # All numbers decide at once, and two friends would trade places for ever. So a move to a larger
     # community is always made, but a move to a smaller one only by lot, and not at the start.
     to_larger = "struct(best_volume, best) > struct(home_volume, home)"
@@ -97,9 +125,14 @@ def _move(edges: DataFrame, homes: DataFrame, all_calls: int, sweep: int) -> Dat
             F.max_by("volume", "merit").alias("best_volume"),
             F.max_by("community", "stays").alias("home"),
             F.max_by("volume", "stays").alias("home_volume"),
+            F.max_by("calls", "stays").alias("home_calls"),
         )
         .selectExpr(
-            "number", "strength", "best <> home AS restless", f"if({to_larger} OR {by_lot}, best, home) AS community"
+            "number",
+            "strength",
+            "best <> home AS restless",
+            f"home_calls - strength / {all_calls} * home_volume AS surplus",
+            f"if({to_larger} OR {by_lot}, best, home) AS community",
         )
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from celltally.graph.adjacency import adjacency
 from celltally.graph.calls import links
-from celltally.storage.scratch import materialize, materialize_and_count, materialize_and_measure
+from celltally.storage.scratch import materialize, materialize_and_count, materialize_and_measure, release
 
 
 def influence_rank(records: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -31,10 +31,14 @@ def influence_rank(records: DataFrame, iterations: int = 20, damping: float = 0.
             flows = graph.send(state.where("all_calls > 0").select("number", per_call)).selectExpr(
                 "contact AS number", "0 AS all_calls", "per_call * calls_out AS received"
             )
+            previous = state
             state, passed_on = materialize_and_measure(
                 flows.unionByName(numbers)
                 .groupBy("number")
                 .agg(F.sum("all_calls").alias("all_calls"), F.sum("received").alias("received")),
                 F.sum("received"),
             )
+            if previous is not numbers:
+                release(previous)
+    release(contacts)
     return state.select(F.col("number").alias("phone_number"), score(passed_on).alias("influence"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from celltally.graph.adjacency import adjacency
 from celltally.graph.calls import ties
-from celltally.storage.scratch import materialize, materialize_and_count
+from celltally.storage.scratch import materialize, materialize_and_count, release
 
 # Finished levels are folded into one table at this count, which keeps the final plan small.
 _LEVELS_PER_FOLD = 64
@@ -44,7 +44,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
             )
             levels.append(frontier)
             if len(levels) > _LEVELS_PER_FOLD:
-                levels[:-2] = [materialize(_together(levels[:-2]))]
+                folded, levels[:-2] = levels[:-2], [materialize(_together(levels[:-2]))]
+                release(*folded)
     return _together(levels)
 
 

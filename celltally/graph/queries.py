@@ -27,6 +27,8 @@ def hops_from_nuisance_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.hops_from_nuisance(raw, reviews)
 
 
-def calling_communities(spark: SparkSession, data_dir: str, levels: int = 2, sweeps: int = 3) -> DataFrame:
+def calling_communities(
+    spark: SparkSession, data_dir: str, levels: int | None = None, min_gain: float = 0.005
+) -> DataFrame:
     """Communities of numbers that mostly call each other, for group plans and offers."""
-    return communities.calling_communities(read_table(spark, data_dir, "cdr_raw"), levels, sweeps)
+    return communities.calling_communities(read_table(spark, data_dir, "cdr_raw"), levels, min_gain)

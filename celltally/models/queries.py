@@ -1,4 +1,4 @@
-"""The models, fitted to the stored tables in ``data_dir``. Their quality figures go to the log."""
+"""The models, fitted to the stored tables in ``data_dir``. Their quality figures go to the folder ``quality``."""
 
 from datetime import date, datetime
 
@@ -16,11 +16,11 @@ def tariff_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_traffic_forecast(
-    spark: SparkSession, data_dir: str, first_day: str = "2025-07-01", days: int = 28
+    spark: SparkSession, data_dir: str, first_day: str = "2025-07-01", days: int = 28, quality: str | None = None
 ) -> DataFrame:
     """Each station's daily records forecast for the weeks ahead, beside what happened."""
     records = dated(read_table(spark, data_dir, "cdr_raw"))
-    return forecast.forecast_traffic(records, date.fromisoformat(first_day), days).rows
+    return forecast.forecast_traffic(records, date.fromisoformat(first_day), days).store_quality(quality)
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str, centres: str | None = None) -> DataFrame:
@@ -35,22 +35,28 @@ def caller_usage_segments(spark: SparkSession, data_dir: str, centres: str | Non
     return clustering.usage_segments(records, centres or scratch_path(spark, "caller-centres"))
 
 
-def service_type_imputation(spark: SparkSession, data_dir: str, learn_before: str = "2025-07-01") -> DataFrame:
+def service_type_imputation(
+    spark: SparkSession, data_dir: str, learn_before: str = "2025-07-01", quality: str | None = None
+) -> DataFrame:
     """The service that duration and cost point to, for recent and mislabelled records."""
     raw = read_table(spark, data_dir, "cdr_raw")
-    return imputation.impute_services(raw, datetime.fromisoformat(learn_before)).rows
+    return imputation.impute_services(raw, datetime.fromisoformat(learn_before)).store_quality(quality)
 
 
-def caller_churn_scores(spark: SparkSession, data_dir: str, month: str = "2025-06") -> DataFrame:
+def caller_churn_scores(
+    spark: SparkSession, data_dir: str, month: str = "2025-06", quality: str | None = None
+) -> DataFrame:
     """How likely each of a month's callers is to fall silent in the next month."""
-    scores = churn.churn_scores(dated(read_table(spark, data_dir, "cdr_raw")), month).rows
+    scores = churn.churn_scores(dated(read_table(spark, data_dir, "cdr_raw")), month).store_quality(quality)
     return scores.withColumnRenamed("month_records", f"{date.fromisoformat(f'{month}-01'):%B}_records".lower())
 
 
-def nuisance_caller_scores(spark: SparkSession, data_dir: str, test_from: str = "2025-06-01") -> DataFrame:
+def nuisance_caller_scores(
+    spark: SparkSession, data_dir: str, test_from: str = "2025-06-01", quality: str | None = None
+) -> DataFrame:
     """How much each caller behaves like the numbers judged a nuisance."""
     raw, reviews = read_table(spark, data_dir, "cdr_raw"), read_table(spark, data_dir, "caller_reviews")
-    return nuisance.nuisance_scores(raw, reviews, date.fromisoformat(test_from)).rows
+    return nuisance.nuisance_scores(raw, reviews, date.fromisoformat(test_from)).store_quality(quality)
 
 
 def unusual_caller_days(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:

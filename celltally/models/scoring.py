@@ -1,5 +1,6 @@
 """What the predictive models share: a probability model and the report of how well it does."""
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.operators.distribution import with_running_total
-from celltally.storage.scratch import materialize_and_measure
+from celltally.storage.folder import folder_at
+from celltally.storage.scratch import materialize_and_measure, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +24,14 @@ class Scored:
     rows: DataFrame
     quality: dict[str, float | None]
 
+    def store_quality(self, location: str | None = None) -> DataFrame:
+        """Write the figures as ``quality.json`` into a folder, by default in scratch space, and return the rows."""
+        spark = self.rows.sparkSession
+        folder = folder_at(spark, location or scratch_path(spark, "model-quality")).create()
+        with folder.replace("quality.json") as file:
+            file.write(json.dumps(self.quality, indent=2).encode())
+        return self.rows
+
 
 def report(model: str, rows: DataFrame, **quality: float | None) -> Scored:
     """Log the quality figures of a model and return them with its predictions."""

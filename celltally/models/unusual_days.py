@@ -12,39 +12,44 @@ MIN_SPREAD = 0.25
 _SIGNALS = {"records": "total_records", "cost": "total_cost", "receivers": "receivers"}
 
 
-def unusual_days(dated_records: DataFrame, threshold: float = 3.0, min_other_days: int = 3) -> DataFrame:
+def unusual_days(dated_records: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Every caller's days that score above ``threshold``, most unusual first.
 
     A day has three signals: its records, their cost and the different numbers reached. For each,
     the caller's norm is the mean and spread of the logarithm over its *other* active days, so a
     spike does not mask itself. The spread is at least the network's usual one, or a calm history
     would make a single data session suspicious. The ``score`` is the greatest excess over the norm,
-    in spreads, and ``main_signal`` names it. The ``usual_*`` columns show the norm. Callers need
-    ``min_other_days`` days to have a norm at all.
+    in spreads, and ``main_signal`` names it. The ``usual_*`` columns show the mean of those days.
+
+    Every day of every caller is judged. A norm is drawn towards the network's, the more so the shorter
+    the history and the less callers differ (empirical Bayes); a first day is held against the network's alone.
     """
     caller = Window.partitionBy("caller_prefix")
     levels = {f"{signal}_level": F.log1p(F.greatest(name, F.lit(0))) for signal, name in _SIGNALS.items()}
-    habits = {"other_days": F.count("*").over(caller) - 1}
+    others = F.col("other_days")
+    habits, network_figures = {"other_days": F.count("*").over(caller) - 1}, {}
     for signal in _SIGNALS:
         habits[f"{signal}_mean"] = F.avg(f"{signal}_level").over(caller)
         habits[f"{signal}_variance"] = F.var_pop(f"{signal}_level").over(caller)
-    with_habits = _daily_usage(dated_records).withColumns(levels).withColumns(habits)
+        network_figures |= {
+            f"{signal}_mean": F.avg(f"{signal}_level"),
+            f"{signal}_overall": F.var_pop(f"{signal}_level"),
+            f"{signal}_within": F.try_divide(F.sum(f"{signal}_variance"), F.sum(others / (others + 1))),
+        }
     days, network = materialize_and_observe(
-        with_habits.where(F.col("other_days") >= max(min_other_days, 1)),
-        **{signal: F.avg(f"{signal}_variance") for signal in _SIGNALS},
+        _daily_usage(dated_records).withColumns(levels).withColumns(habits), **network_figures
     )
 
-    others = F.col("other_days")
     excesses, usual = [], []
     for signal in _SIGNALS:
-        level = F.col(f"{signal}_level")
-        deviation = level - F.col(f"{signal}_mean")
-        norm = F.col(f"{signal}_mean") - deviation / others
-        squares = (others + 1) * (F.col(f"{signal}_variance") - deviation * deviation / others)
-        variance = F.greatest(squares / others, F.lit(max(network[signal], MIN_SPREAD**2)))
-        spread = F.sqrt(variance * (1 + 1 / others))
+        within = max(network[f"{signal}_within"], MIN_SPREAD**2)
+        prior_days = within / max(network[f"{signal}_overall"] - within, MIN_SPREAD**2)
+        level, mean = F.col(f"{signal}_level"), F.col(f"{signal}_mean")
+        norm = (mean * (others + 1) - level + prior_days * network[f"{signal}_mean"]) / (others + prior_days)
+        squares = (others + 1) * (F.col(f"{signal}_variance") - F.try_divide((level - mean) ** 2, others))
+        spread = F.sqrt(F.greatest(F.try_divide(squares, others), F.lit(within)) * (1 + 1 / (others + prior_days)))
         excesses.append(_named_excess((level - norm) / spread, signal))
-        usual.append(F.expm1(norm).alias(f"usual_{signal}"))
+        usual.append(F.expm1(F.coalesce(mean - F.try_divide(level - mean, others), norm)).alias(f"usual_{signal}"))
     flagged = materialize(
         days.withColumn("worst", F.greatest(*excesses))
         .select("caller_prefix", "event_date", *_SIGNALS.values(), *usual, "worst.*")

@@ -8,7 +8,9 @@ import atexit
 import logging
 import tempfile
 import uuid
-from contextlib import ExitStack
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -26,6 +28,7 @@ atexit.register(_until_exit.close)
 
 # The folder and the name of each table that materialize() has written and release() has not yet removed.
 _steps: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+_scope: ContextVar[list[tuple[Folder, str]]] = ContextVar("scope")
 
 # A stored step never needs its shuffle files again, so they go at once, not at some later garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -50,20 +53,29 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(own.child(name).uri)
     stored = spark.read.schema(rows.schema).parquet(own.child(name).uri)
     _steps[stored] = own, name
+    _scope.get([]).append((own, name))
     return stored
 
 
 def release(*tables: DataFrame) -> None:
     """Free the room of tables that :func:`materialize` returned. Any other DataFrame is left alone."""
-    for own, name in filter(None, (_steps.pop(table, None) for table in tables)):
-        try:
-            own.remove_child(name)
-        except (OSError, ArrowException) as error:
-            log.warning("%s could not be removed: %s", own.child(name).uri, error)
+    _remove(_steps.pop(table) for table in tables if table in _steps)
+
+
+@contextmanager
+def released_after() -> Iterator[None]:
+    """Free every table that this thread materializes within the block, as an endless job must."""
+    made = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        _remove(made)
 
 
 def materialize_and_observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
-    """Like :func:`materialize`, evaluating numeric aggregates on the way; each is 0 without rows."""
+    """Like :func:`materialize`, evaluating aggregates on the way; each is 0 without rows."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return stored, {name: value or 0 for name, value in observation.get.items()}
@@ -90,6 +102,14 @@ def join_side(rows: DataFrame, size: Column | None = None) -> DataFrame:
     return F.broadcast(stored) if measured <= MAX_BROADCAST_VALUES else stored
 
 
+def _remove(steps: Iterable[tuple[Folder, str]]) -> None:
+    for own, name in steps:
+        try:
+            own.remove_child(name)
+        except (OSError, ArrowException) as error:
+            log.warning("%s could not be removed: %s", own.child(name).uri, error)
+
+
 def _shared_folder(spark: SparkSession) -> Folder:
     location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not location:

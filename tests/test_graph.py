@@ -117,6 +117,15 @@ def test_households_that_call_each_other_are_joined_on_the_second_level(spark):
         assert bag(communities.calling_communities(records, levels).select("community_size")) == {(size,): 60}
 
 
+@pytest.mark.parametrize("strangers", [0, 3, 20])
+def test_a_parent_and_five_children_are_one_community_whoever_else_calls(spark, strangers):
+    pairs = [("parent", f"child {n}") for n in range(5)] + [(f"{n}a", f"{n}b") for n in range(strangers)]
+    records = frame(spark, [record(caller_prefix=a, receiver_prefix=b) for a, b in pairs])
+    found = communities.calling_communities(records)
+    assert bag(found.select("community_size")) == bag([(6,)] * 6 + [(2,)] * 2 * strangers)
+    assert found.first().modularity == pytest.approx(1 - 1 / (strangers + 1), abs=1e-5)
+
+
 def test_community_figures_describe_the_calls(spark, tables):
     calls = calls_in(tables)
     rows = queries.calling_communities(spark, tables).collect()
@@ -127,7 +136,7 @@ def test_community_figures_describe_the_calls(spark, tables):
     for number, community in home.items():
         members[community].append(number)
     assert len(rows) == len(total)
-    for number, community, size, calls_made, share, cohesion in rows:
+    for number, community, size, calls_made, share, cohesion, _ in rows:
         group = members[community]
         assert (community, size, calls_made) == (min(group), len(group), total[number])
         assert share == pytest.approx(inside[number] / total[number])

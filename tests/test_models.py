@@ -1,5 +1,6 @@
 """The models by held-out accuracy, by their defining properties, and by what must not influence them."""
 
+import json
 import math
 import random
 from collections import Counter, defaultdict
@@ -207,3 +208,16 @@ def test_days_are_judged_by_their_own_callers_habits(spark):
         ("spammer", days[9], "records"),
     ]
     assert (found[0].usual_records, found[0].usual_cost) == pytest.approx((1, 200))
+
+
+def test_a_burst_is_flagged_however_short_the_history(spark):
+    rows = [on(JUNE + timedelta(day), caller_prefix=str(caller)) for day in range(10) for caller in range(30)]
+    rows += [on(JUNE + timedelta(day), caller_prefix=caller) for day in (0, 1) for caller in ("third day", "modest")]
+    rows += [on(JUNE + timedelta(2), caller_prefix=caller, cost=9000.0) for caller in ("third day", "first day")] * 2000
+    found = unusual_days.unusual_days(dated(frame(spark, rows))).select("caller_prefix", "event_date")
+    assert sorted(found.collect()) == [(caller, JUNE + timedelta(2)) for caller in ("first day", "third day")]
+
+
+def test_a_query_stores_the_quality_of_its_model(spark, generated_tables, tmp_path):
+    queries.station_traffic_forecast(spark, generated_tables, quality=str(tmp_path))
+    assert min(json.loads((tmp_path / "quality.json").read_text()).values()) > 0

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from celltally.session import default_settings
 from celltally.sinks.parquet_table import ParquetTable
 from celltally.storage import scratch
 from celltally.storage.folder import Folder, folder_at
@@ -58,6 +59,27 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         scratch.scratch_path(session_on(master), "x")
 
 
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, own = spark.read.parquet(str(tmp_path / "given")), scratch.materialize(spark.range(3))
+    with scratch.released_after():
+        passing = scratch.materialize(given)
+    assert (exists(own), exists(passing)) == (True, False)
+    scratch.release(given, own)
+    assert (exists(given), exists(own)) == (True, False)
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [(10, True), (9, False)])
+def test_a_join_side_is_broadcast_only_up_to_its_limit(spark, monkeypatch, capsys, limit, broadcast):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_VALUES", limit)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        spark.range(100).join(scratch.join_side(spark.range(10)), "id").explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path / "table"), COLUMNS, ["month"])
