@@ -11,6 +11,7 @@ gaps AS (
 )
 SELECT station_id, first_date, coalesce(ended, horizon) AS last_date,
        (last_date - first_date + 1)::INTEGER AS silent_days, ended IS NULL AS ongoing,
-       usual_daily_revenue, usual_daily_revenue * silent_days AS lost_revenue
+       usual_daily_revenue, usual_daily_revenue * silent_days AS lost_revenue,
+       station_id IN (SELECT station_id FROM ($dated_records) WHERE station_id = printf('BTS-%03d', file_station)) AS sends_files
 FROM gaps
 WHERE silent_days > 0

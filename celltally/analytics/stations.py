@@ -37,13 +37,20 @@ def outage_losses(dated_records: DataFrame, baseline_days: int = 28) -> DataFram
     """The :func:`silent_spells` with the revenue that each probably cost, to rank repairs.
 
     ``usual_daily_revenue`` is the station's mean over its active dates among the ``baseline_days``
-    before the spell, so that an earlier outage does not lower it.
+    before the spell, so that an earlier outage does not lower it. ``sends_files`` tells whether the id
+    ever stood in a file of its own station; if not, it is a misspelling and there is nothing to repair.
     """
     before = Window.partitionBy("station_id").orderBy(F.unix_date("event_date"))
     usual = F.avg(or_zero("total_revenue")).over(before.rangeBetween(1 - positive(baseline_days, "baseline_days"), 0))
-    days = revenue(dated_records, ["station_id", "event_date"]).withColumn("usual_daily_revenue", usual)
+    sender = F.expr("'BTS-' || lpad(string(file_station), greatest(length(string(file_station)), 3), '0')")
+    sends_files = F.bool_or("own_file").over(Window.partitionBy("station_id"))
+    days = (
+        dated_records.groupBy("station_id", "event_date")
+        .agg(money_sum().alias("total_revenue"), F.bool_or(F.col("station_id").eqNullSafe(sender)).alias("own_file"))
+        .withColumns({"usual_daily_revenue": usual, "sends_files": sends_files})
+    )
     return _silence_after(days).selectExpr(
-        *_SPELL_COLUMNS, "usual_daily_revenue", "usual_daily_revenue * silent_days AS lost_revenue"
+        *_SPELL_COLUMNS, "usual_daily_revenue", "usual_daily_revenue * silent_days AS lost_revenue", "sends_files"
     )
 
 

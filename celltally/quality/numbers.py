@@ -3,33 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celltally.parameters import positive
 from celltally.quality.records import TEXT_FORMATS
 from celltally.storage.scratch import materialize
 
-# The other forms in which stations write a number; the group holds the nine digits after the zero.
-SPELLINGS = {
-    "lost_zero": r"\A([0-9]{9})\z",
-    "country_code": r"\A(?:\+|00)[1-9][0-9]{0,2}([0-9]{9})\z",
-    "spaces": r"\A *0([0-9]{9}) *\z",
-    "full_width": r"\A０([０-９]{9})\z",
-    "address": r"\A(?:sip|tel):0([0-9]{9})(?:[@;]|\z)",
-}
+HOME_CODE = 999
 
+# A number of another country is sound as it is, and stands for no subscriber.
+_FOREIGN = r"\A(?:\+|00)[1-9][0-9]{6,14}\z"
 
-def number_repairs(records: DataFrame) -> DataFrame:
+
+def number_repairs(records: DataFrame, home_code: int = HOME_CODE) -> DataFrame:
     """Each off-format caller or receiver, with its ``fault`` and the number that it stands for.
 
-    ``repaired_number`` is null where the fault is ``unreadable``. ``uses`` counts the spelling's
-    appearances on either side and ``repaired_uses`` those of the sound form, which confirm a repair.
+    Spaces may stand anywhere. A country code is taken off only if it is ``home_code``. ``repaired_number``
+    is null where the fault is ``foreign`` or ``unreadable``. ``uses`` counts the spelling's appearances
+    on either side and ``repaired_uses`` those of the sound form, which confirm a repair.
     """
+    home = rf"\A(?:\+|00){positive(home_code, 'home_code')}"
+    # The forms in which stations write a number, less any spaces; the group holds the nine digits after the zero.
+    spellings = {
+        "lost_zero": r"\A([0-9]{9})\z",
+        "country_code": home + r"([0-9]{9})\z",
+        "spaces": r"\A0([0-9]{9})\z",
+        "full_width": r"\A０([０-９]{9})\z",
+        "address": r"\A(?:sip|tel):0([0-9]{9})(?:[@;]|\z)",
+    }
     uses = materialize(
         records.select(F.explode(F.array("caller_prefix", "receiver_prefix")).alias("written_number"))
         .groupBy("written_number")
         .agg(F.count("*").alias("uses"))
     )
     written = F.col("written_number")
-    fault = F.coalesce(*(F.when(written.rlike(form), name) for name, form in SPELLINGS.items()), F.lit("unreadable"))
-    digits = F.coalesce(*(F.nullif(F.regexp_extract(written, form, 1), F.lit("")) for form in SPELLINGS.values()))
+    packed = F.replace(written, F.lit(" "))
+    unrepaired = F.when(packed.rlike(_FOREIGN) & ~packed.rlike(home), "foreign").otherwise("unreadable")
+    fault = F.coalesce(*(F.when(packed.rlike(form), name) for name, form in spellings.items()), unrepaired)
+    digits = F.coalesce(*(F.nullif(F.regexp_extract(packed, form, 1), F.lit("")) for form in spellings.values()))
     repaired = F.concat(F.lit("0"), F.translate(digits, "０１２３４５６７８９", "0123456789"))
     return (
         uses.where(~written.rlike(rf"\A{TEXT_FORMATS['caller_prefix']}\z"))

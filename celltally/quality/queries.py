@@ -79,9 +79,9 @@ def caller_billing_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return tariffs.billing_corrections(dated(raw), rate_card)
 
 
-def number_repair_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def number_repair_map(spark: SparkSession, data_dir: str, home_code: int = numbers.HOME_CODE) -> DataFrame:
     """The sound form of each misspelt phone number, to reunite a subscriber's records."""
-    return numbers.number_repairs(read_table(spark, data_dir, "cdr_raw"))
+    return numbers.number_repairs(read_table(spark, data_dir, "cdr_raw"), home_code)
 
 
 def month_close_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,8 @@ def test_each_spelling_of_a_number_is_repaired_and_junk_is_not(spark):
         "100000001": "lost_zero",
         "+999100000001": "country_code",
         " 0100000001 ": "spaces",
+        "010 000 0001": "spaces",
+        "00999 100 000 001": "country_code",
         "０１０００００００１": "full_width",
         "sip:0100000001@gw.invalid": "address",
     }
@@ -48,6 +50,13 @@ def test_each_spelling_of_a_number_is_repaired_and_junk_is_not(spark):
     )
 
 
+def test_only_the_home_country_code_is_taken_off(spark):
+    rows = frame(spark, [record(receiver_prefix=number) for number in ("+33100000001", "+14155550100", "+999100000001")])
+    repairs = numbers.number_repairs(rows, home_code=33).select("written_number", "fault", "repaired_number")
+    foreign = [(number, "foreign", None) for number in ("+14155550100", "+999100000001")]
+    assert bag(repairs) == bag([("+33100000001", "country_code", "0100000001"), *foreign])
+
+
 def test_a_month_fills_up_with_its_late_files(spark):
     arrivals = [datetime(2025, 6, 2), datetime(2025, 6, 30, 23, 59), datetime(2025, 7, 1), datetime(2025, 7, 9)]
     curve = reports.month_close(dated(frame(spark, [record(loaded_at=moment) for moment in arrivals])))
@@ -66,11 +75,18 @@ def test_every_verdict_on_a_stored_report_row(spark):
 def test_an_outage_costs_the_mean_of_the_recent_active_days(spark):
     rows = [on("0601", cost=900.0), on("0602", cost=100.0), on("0604", cost=300.0), on("0608", station_id=None)]
     losses = stations.outage_losses(dated(frame(spark, rows)), baseline_days=3)
-    assert bag(losses.drop("station_id", "last_date")) == bag(
+    assert bag(losses.drop("station_id", "last_date", "sends_files")) == bag(
         [(date(2025, 6, 3), 1, False, 500, 500), (date(2025, 6, 5), 4, True, 200, 800)]
     )
 
 
+def test_the_silence_of_an_id_that_never_sent_a_file_is_flagged(spark):
+    rows = [record(station_id=station) for station in ("BTS-001", "BTS-002", "bts-001 ")]
+    losses = stations.outage_losses(dated(frame(spark, [*rows, on("0608", station_id=None)])))
+    flags = dict(losses.select("station_id", "sends_files").collect())
+    assert flags == {"BTS-001": True, "BTS-002": False, "bts-001 ": False}
+
+
 def test_a_move_needs_a_clear_home_in_two_successive_months(spark):
     visits = {
         "mover": {"0501": "AAB", "0601": "BB"},
