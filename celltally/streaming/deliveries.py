@@ -1,6 +1,6 @@
 """Live tables fed by a stream of deliveries, which may come in any order and any time late.
 
-Each job keeps a ledger with a few figures per file and, after a batch, derives the touched months
+Each job keeps a ledger with a few figures per file and, after a batch, derives the touched days
 of its table from that ledger. Contents are never stored or read twice.
 """
 
@@ -20,7 +20,6 @@ DAILY_REVENUE = {
     "service_type": "string",
     "total_records": "bigint",
     "total_revenue": "double",
-    "report_month": "string",
 }
 BATCH_STATUS = {
     "batch_date": "date",
@@ -29,7 +28,6 @@ BATCH_STATUS = {
     "stations_on_time": "bigint",
     "stations_late": "bigint",
     "completed_at": "timestamp_ntz",
-    "report_month": "string",
 }
 
 
@@ -41,7 +39,7 @@ def corrected_daily_revenue(
     Only a name's latest delivery stands, even if it is empty or is read first, and a date's daily
     file takes back the figures of its hourly files.
     """
-    table = ParquetTable(deliveries.sparkSession, location, DAILY_REVENUE, ("report_month",))
+    table = ParquetTable(deliveries.sparkSession, location, DAILY_REVENUE, ("event_date",))
     delivery = {"file_name": "string", "arrived_at": "timestamp_ntz", "delivery_id": "bigint"}
     ledger = ledger_of(table, delivery | DAILY_REVENUE)
 
@@ -50,22 +48,22 @@ def corrected_daily_revenue(
         lines = parse_lines(dated(batch).withColumn("line", F.explode_outer(non_empty_lines("content"))))
         sound = F.col("reason").isNull()
         service = F.when(sound, F.col("service_type")).alias("service_type")
-        return lines.groupBy(*delivery, "report_month", "event_date", service).agg(
+        return lines.groupBy(*delivery, "event_date", service).agg(
             F.count_if(sound).alias("total_records"), money_sum(F.when(sound, F.col("cost"))).alias("total_revenue")
         )
 
     def correct(figures: DataFrame, batch_id: int) -> None:
-        months = ledger.partitions_of(figures)
-        ledger.update(months, lambda stored: latest_deliveries(stored.unionByName(figures)), batch_id)
-        table.replace_partitions(_standing_revenue(ledger.read(months)), months)
+        days = ledger.partitions_of(figures)
+        ledger.update(days, lambda stored: latest_deliveries(stored.unionByName(figures)), batch_id)
+        table.replace_partitions(_standing_revenue(ledger.read(days)), days)
 
     return start_batches(deliveries, table, per_delivery, correct, interval_seconds)
 
 
 def batch_status(deliveries: DataFrame, location: str, interval_seconds: float | None = None) -> LiveTable:
     """Keep, for each hourly batch, how many stations met its deadline and when the last one delivered."""
-    table = ParquetTable(deliveries.sparkSession, location, BATCH_STATUS, ("report_month",))
-    slot = {"report_month": "string", "event_date": "date", "event_hour": "int", "file_station": "int"}
+    table = ParquetTable(deliveries.sparkSession, location, BATCH_STATUS, ("batch_date",))
+    slot = {"event_date": "date", "event_hour": "int", "file_station": "int"}
     ledger = ledger_of(table, slot | {"deliveries": "bigint", "arrived_at": "timestamp_ntz"})
 
     def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -74,9 +72,9 @@ def batch_status(deliveries: DataFrame, location: str, interval_seconds: float |
         )
 
     def record(arrivals: DataFrame, batch_id: int) -> None:
-        months = ledger.partitions_of(arrivals)
-        ledger.update(months, lambda stored: first_arrivals(stored.unionByName(arrivals)), batch_id)
-        table.replace_partitions(_status_by_hour(ledger.read(months)))
+        days = ledger.partitions_of(arrivals)
+        ledger.update(days, lambda stored: first_arrivals(stored.unionByName(arrivals)), batch_id)
+        table.replace_partitions(_status_by_hour(ledger.read(days)))
 
     rows = hourly(deliveries).select(*slot, F.lit(1).alias("deliveries"), "arrived_at")
     return start_batches(rows, table, first_arrivals, record, interval_seconds)
@@ -85,7 +83,7 @@ def batch_status(deliveries: DataFrame, location: str, interval_seconds: float |
 def _standing_revenue(ledger: DataFrame) -> DataFrame:
     date_has_daily_file = F.max("daily").over(Window.partitionBy("event_date"))
     return (
-        ledger.groupBy("report_month", "event_date", "service_type", covers_whole_day().alias("daily"))
+        ledger.groupBy("event_date", "service_type", covers_whole_day().alias("daily"))
         .agg(F.sum("total_records").alias("total_records"), money_sum("total_revenue").alias("total_revenue"))
         .withColumn("stands", F.col("daily") == date_has_daily_file)
         .where("stands AND total_records > 0")
@@ -94,9 +92,7 @@ def _standing_revenue(ledger: DataFrame) -> DataFrame:
 
 def _status_by_hour(ledger: DataFrame) -> DataFrame:
     late = F.col("arrived_at") > delivery_deadline()
-    return ledger.groupBy(
-        "report_month", F.col("event_date").alias("batch_date"), F.col("event_hour").alias("batch_hour")
-    ).agg(
+    return ledger.groupBy(F.col("event_date").alias("batch_date"), F.col("event_hour").alias("batch_hour")).agg(
         F.sum("deliveries").alias("deliveries"),
         F.count_if(~late).alias("stations_on_time"),
         F.count_if(late).alias("stations_late"),

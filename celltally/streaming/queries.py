@@ -10,7 +10,7 @@ from celltally.streaming import deliveries, records
 def stream_hourly_station_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly traffic from the record stream, with how much of it came late."""
     raw = stream_table(spark, data_dir, "cdr_raw")
-    return records.hourly_station_traffic(raw, scratch_path(spark, "traffic")).result().drop("report_month")
+    return records.hourly_station_traffic(raw, scratch_path(spark, "traffic")).result()
 
 
 def stream_top_callers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -28,16 +28,16 @@ def stream_tariff_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_station_uptime_spells(spark: SparkSession, data_dir: str, max_idle_hours: int = 2) -> DataFrame:
     """Each station's spells of unbroken activity from the record stream."""
     raw = stream_table(spark, data_dir, "cdr_raw")
-    return records.uptime_spells(raw, scratch_path(spark, "spells"), max_idle_hours).result().drop("end_month")
+    return records.uptime_spells(raw, scratch_path(spark, "spells"), max_idle_hours).result().drop("end_date")
 
 
 def stream_resend_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per service from the stream of deliveries, corrected for re-sent files."""
     log = stream_table(spark, data_dir, "landing_files")
-    return deliveries.corrected_daily_revenue(log, scratch_path(spark, "revenue")).result().drop("report_month")
+    return deliveries.corrected_daily_revenue(log, scratch_path(spark, "revenue")).result()
 
 
 def stream_batch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stations met each hourly deadline, from the stream of deliveries."""
     log = stream_table(spark, data_dir, "landing_files")
-    return deliveries.batch_status(log, scratch_path(spark, "batches")).result().drop("report_month")
+    return deliveries.batch_status(log, scratch_path(spark, "batches")).result()

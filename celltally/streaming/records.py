@@ -2,7 +2,7 @@
 
 No row is ever dropped for lateness, so there are no watermarks to expire state. Totals per month
 are kept in Spark's state store. Figures per hour would pile up there for ever; they live in the
-tables instead, and a batch rewrites only the months that it touches.
+tables instead, and a batch rewrites only the days that it touches.
 """
 
 from datetime import timedelta
@@ -31,7 +31,6 @@ HOURLY_TRAFFIC = {
     "call_seconds": "bigint",
     "total_revenue": "double",
     "late_records": "bigint",
-    "report_month": "string",
 }
 TOP_CALLERS = {
     "report_month": "string",
@@ -46,7 +45,7 @@ UPTIME_SPELL = {
     "spell_end": "timestamp_ntz",
     "active_hours": "bigint",
     "total_records": "bigint",
-    "end_month": "date",
+    "end_date": "date",
 }
 
 # One entry per caller and month outgrows the heap, so this state belongs on disk.
@@ -60,8 +59,8 @@ _DISK_STATE = {
 
 def hourly_station_traffic(raw: DataFrame, location: str, interval_seconds: float | None = None) -> LiveTable:
     """Keep each station's records, call time and revenue per hour, and how many records came late."""
-    table = ParquetTable(raw.sparkSession, location, HOURLY_TRAFFIC, ("report_month",))
-    keys = ["report_month", "station_id", "event_date", "event_hour"]
+    table = ParquetTable(raw.sparkSession, location, HOURLY_TRAFFIC, ("event_date",))
+    keys = ["station_id", "event_date", "event_hour"]
 
     def totals(batch: DataFrame) -> DataFrame:
         return batch.groupBy(*keys).agg(
@@ -158,31 +157,36 @@ def uptime_spells(
     A batch's hours are merged with the stored spells that they can reach, so a late file joins two
     spells into one. A ledger of the hours seen keeps an hour from being counted as active twice.
     """
-    table = ParquetTable(raw.sparkSession, location, UPTIME_SPELL, ("end_month",))
+    table = ParquetTable(raw.sparkSession, location, UPTIME_SPELL, ("end_date",))
     seen = ledger_of(table, {"station_id": "string", "spell_start": "timestamp_ntz"})
     hour_key = list(seen.columns)
     max_idle = timedelta(hours=max_idle_hours)
-    end_month = F.trunc(F.col("spell_end").cast("date"), "month").alias("end_month")
+    end_date = F.col("spell_end").cast("date").alias("end_date")
 
     def active_hours(batch: DataFrame) -> DataFrame:
         counted = batch.groupBy(*hour_key).agg(F.count("*").alias("total_records"))
         return counted.withColumn("spell_end", F.col("spell_start") + F.lit(HOUR))
 
     def extend(hours: DataFrame, batch_id: int) -> None:
-        months = seen.partitions_of(hours)
-        known = seen.read(months).withColumn("active_hours", F.lit(0))
-        pieces = hours.join(known, hour_key, "left").fillna({"active_hours": 1}).drop("report_month")
-        reach = hours.agg(F.trunc((F.min("spell_start") - F.lit(max_idle)).cast("date"), "month")).scalar()
-        reachable = table.read().select("end_month").where(F.col("end_month") >= reach)
+        days = seen.partitions_of(hours)
+        known = seen.read(days).withColumn("active_hours", F.lit(0))
+        pieces = hours.join(known, hour_key, "left").fillna({"active_hours": 1}).drop("event_date")
+        reach = hours.groupBy(F.col("station_id").alias("station")).agg(
+            (F.min("spell_start") - F.lit(max_idle)).alias("since"),
+            (F.max("spell_end") + F.lit(max_idle)).alias("till"),
+        )
+        recent = table.read().where(F.col("end_date") >= reach.agg(F.min("since").cast("date")).scalar())
+        touches = F.expr("station_id = station AND spell_end >= since AND spell_start <= till")
+        reachable = recent.join(reach, touches, "left_semi").select("end_date")
 
         def merged(stored: DataFrame) -> DataFrame:
-            both = stored.drop("end_month").unionByName(pieces)
+            both = stored.drop("end_date").unionByName(pieces)
             sums = ["active_hours", "total_records"]
             spells = merge_intervals(both, "station_id", "spell_start", "spell_end", max_idle, sums)
-            return spells.select("*", end_month)
+            return spells.select("*", end_date)
 
-        table.update(table.partitions_of(reachable.union(hours.select(end_month))), merged, batch_id)
-        seen.update(months, lambda stored: stored.union(hours.select(*hour_key)).distinct(), batch_id)
+        table.update(table.partitions_of(reachable.union(hours.select(end_date))), merged, batch_id)
+        seen.update(days, lambda stored: stored.union(hours.select(*hour_key)).distinct(), batch_id)
 
     rows = hourly(raw).where("station_id IS NOT NULL").withColumn("spell_start", hour_start())
     return start_batches(rows.select(*hour_key), table, active_hours, extend, interval_seconds)

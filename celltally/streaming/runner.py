@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from celltally.schema import Columns
 from celltally.session import one_listing_task_per_core
 from celltally.sinks.parquet_table import ParquetTable
+from celltally.storage.scratch import scratch_path
 
 
 @dataclass(frozen=True)
@@ -34,14 +35,16 @@ class LiveTable:
         return self.table.read()
 
 
-def start(writer: DataStreamWriter, table: ParquetTable, interval_seconds: float | None) -> LiveTable:
-    """Start or resume the writer as the table's feed."""
+def start(
+    writer: DataStreamWriter, table: ParquetTable, interval_seconds: float | None, resume: bool = True
+) -> LiveTable:
+    """Start the writer as the table's feed. One that notes its own progress need not ``resume`` Spark's."""
     if interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds")
-    checkpoint = table.folder.child("_stream/checkpoint")
-    return LiveTable(table, writer.option("checkpointLocation", checkpoint.uri).start())
+    checkpoint = table.folder.child("_stream/checkpoint").uri if resume else scratch_path(table.spark, "stream")
+    return LiveTable(table, writer.option("checkpointLocation", checkpoint).start())
 
 
 def start_batches(
@@ -69,6 +72,6 @@ def start_batches(
 
 
 def ledger_of(table: ParquetTable, columns: Columns) -> ParquetTable:
-    """A hidden companion table, by ``report_month``, for what a stream must remember in finer detail."""
+    """A hidden companion table, by ``event_date``, for what a stream must remember in finer detail."""
     location = table.folder.child("_stream/ledger").uri
-    return ParquetTable(table.spark, location, columns | {"report_month": "string"}, ("report_month",))
+    return ParquetTable(table.spark, location, columns | {"event_date": "date"}, ("event_date",))
