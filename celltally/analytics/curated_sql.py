@@ -27,11 +27,18 @@ TOP_CALLERS = """
     LIMIT :k
 """
 
-# Whole cents add up exactly; the second sum carries whatever is finer than a cent.
-_REVENUE = "sum(rint(cost * 100)) / 100 + sum(cost - rint(cost * 100) / 100)"
+# Decimals add up exactly, in any order. A stray figure too large for one is added as a double.
+_EXACT, _STRAY = "sum(try_cast(cost AS DECIMAL(28, 10)))", "sum(if(abs(cost) >= 1e18, cost, NULL))"
+_REVENUE = f"coalesce({_EXACT} + {_STRAY}, {_EXACT}, {_STRAY}) AS total_revenue"
+
+MONTHS = f"""
+    SELECT concat(year, '-', month) AS report_month, count(*) AS total_records, {_REVENUE}
+    FROM IDENTIFIER(:table)
+    GROUP BY year, month
+"""
 
 REVENUE_BY_SERVICE = f"""
-    SELECT service_type, {_REVENUE} AS total_revenue, count(*) AS total_records
+    SELECT service_type, {_REVENUE}, count(*) AS total_records, {_EXACT} AS exact_revenue
     FROM IDENTIFIER(:table)
     WHERE year = :year
     GROUP BY ALL
@@ -39,7 +46,7 @@ REVENUE_BY_SERVICE = f"""
 """
 
 REVENUE_BY_STATION = f"""
-    SELECT station_id, {_REVENUE} AS total_revenue, count(*) AS total_records
+    SELECT station_id, {_REVENUE}, count(*) AS total_records, {_EXACT} AS exact_revenue
     FROM IDENTIFIER(:table)
     WHERE year = :year AND month = :month
     GROUP BY ALL
@@ -57,6 +64,11 @@ TRAFFIC_BY_SERVICE = """
 """
 
 
+def months(spark: SparkSession, table: str) -> DataFrame:
+    """The records and the revenue of each month in the table."""
+    return spark.sql(MONTHS, args={"table": table})
+
+
 def top_stations(spark: SparkSession, table: str, k: int = 10) -> DataFrame:
     """The ``k`` stations with most rows in the table."""
     return spark.sql(TOP_STATIONS, args={"table": table, "k": positive(k, "k")})
@@ -67,14 +79,16 @@ def top_callers(spark: SparkSession, table: str, k: int = 10) -> DataFrame:
     return spark.sql(TOP_CALLERS, args={"table": table, "k": positive(k, "k")})
 
 
-def revenue_by_service(spark: SparkSession, table: str, year: str) -> DataFrame:
-    """One year's revenue per service, greatest first."""
-    return spark.sql(REVENUE_BY_SERVICE, args={"table": table, "year": valid_year(year)})
+def revenue_by_service(spark: SparkSession, table: str, year: str, exact: bool = False) -> DataFrame:
+    """One year's revenue per service, greatest first; if ``exact``, also as the decimal ``exact_revenue``."""
+    rows = spark.sql(REVENUE_BY_SERVICE, args={"table": table, "year": valid_year(year)})
+    return rows if exact else rows.drop("exact_revenue")
 
 
-def revenue_by_station(spark: SparkSession, table: str, month: str) -> DataFrame:
-    """One month's revenue per station, greatest first."""
-    return spark.sql(REVENUE_BY_STATION, args=_month_of(table, month))
+def revenue_by_station(spark: SparkSession, table: str, month: str, exact: bool = False) -> DataFrame:
+    """One month's revenue per station, greatest first; if ``exact``, also as the decimal ``exact_revenue``."""
+    rows = spark.sql(REVENUE_BY_STATION, args=_month_of(table, month))
+    return rows if exact else rows.drop("exact_revenue")
 
 
 def traffic_by_service(spark: SparkSession, table: str, month: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltally.analytics import metrics
-from celltally.functions.measures import cents, is_service, money_sum, or_zero
+from celltally.functions.measures import is_service, money_sum, or_zero
 from celltally.operators.sequences import trailing_days
 from celltally.schema import SERVICES
 from celltally.storage.scratch import materialize
@@ -26,10 +26,8 @@ def monthly_traffic(records: DataFrame) -> DataFrame:
 def service_revenue(records: DataFrame) -> DataFrame:
     """Revenue per year and service, with the service's share of the year's revenue."""
     totals = metrics.revenue(records.withColumnRenamed("year", "report_year"), ["report_year", "service_type"])
-    own = cents("total_revenue")
-    return totals.withColumn(
-        "revenue_share", F.try_divide(own, F.sum(own).over(Window.partitionBy("report_year")))
-    )
+    whole_year = money_sum("total_revenue", over=Window.partitionBy("report_year"))
+    return totals.withColumn("revenue_share", F.try_divide("total_revenue", whole_year))
 
 
 def station_revenue(records: DataFrame) -> DataFrame:
@@ -38,10 +36,9 @@ def station_revenue(records: DataFrame) -> DataFrame:
     ``revenue_rank`` orders the month's stations and ``cumulative_share`` is the share of the month's
     revenue earned down to that rank. Tied stations get the same of both; those without any cost, none.
     """
-    own = cents("total_revenue")
     month = Window.partitionBy("report_month")
     greatest_first = month.orderBy(F.desc_nulls_last("total_revenue"))
-    share = F.try_divide(F.sum(own).over(greatest_first), F.sum(own).over(month))
+    share = F.try_divide(money_sum("total_revenue", over=greatest_first), money_sum("total_revenue", over=month))
     priced = F.col("total_revenue").isNotNull()
     return metrics.revenue(records, ["report_month", "station_id"]).withColumns(
         {
@@ -107,6 +104,6 @@ def daily_trend(records: DataFrame) -> DataFrame:
             "total_records",
             "total_revenue",
             (F.col("week_records") / F.least(days_so_far, F.lit(7))).alias("mean_records_7d"),
-            (F.sum(cents("total_revenue")).over(month_so_far) / 100).alias("month_to_date_revenue"),
+            money_sum("total_revenue", over=month_so_far).alias("month_to_date_revenue"),
         )
     )

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltally.functions.measures import call_count, is_service, money_sum
-from celltally.operators.ranking import rank_order, top_k, top_k_per_group
+from celltally.functions.measures import call_count, is_service, money, money_sum
+from celltally.operators.ranking import rank_order, top_k
 from celltally.parameters import valid_month, valid_year
 
 
@@ -43,8 +43,8 @@ def top_stations(records: DataFrame, k: int = 10) -> DataFrame:
     return top_k(totals, k, "total_records", "station_id")
 
 
-def leaders(records: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` callers and the ``k`` stations with most records, both from one pass over the records."""
+def usage_totals(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The totals of each caller and of each station, told apart by ``is_caller``, from one pass over the records."""
     keys = ("caller_prefix", "station_id")
     totals = records.groupingSets([[*by, key] for key in keys], *by, *keys).agg(
         (F.grouping("caller_prefix") == 0).alias("is_caller"),
@@ -52,16 +52,17 @@ def leaders(records: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFram
         call_count().alias("total_calls"),
         F.sum("duration").alias("total_duration_sec"),
     )
-    keyed = totals.withColumn("key", F.coalesce(*keys))
-    return top_k_per_group(keyed, ["is_caller", *by], k, "total_records", "key", "position")
+    return totals.withColumn("key", F.coalesce(*keys)).drop(*keys)
 
 
-def top_lists(stored_leaders: DataFrame, k: int = 10) -> TopLists:
-    """The :func:`leaders` as two lists, shaped like :func:`caller_totals` and :func:`top_stations`."""
-    callers = stored_leaders.where("is_caller").selectExpr(
-        "caller_prefix AS caller_prefix_full", "total_records AS total_transactions", "total_calls"
+def top_lists(stored_totals: DataFrame, k: int = 10) -> TopLists:
+    """The ``k`` callers and stations of stored :func:`usage_totals` with most records. Neither is sorted in full."""
+    callers = stored_totals.where("is_caller").selectExpr(
+        "key AS caller_prefix_full", "total_records AS total_transactions", "total_calls"
+    )
+    stations = stored_totals.where("NOT is_caller").selectExpr(
+        "key AS station_id", "total_records", "total_duration_sec"
     )
-    stations = stored_leaders.where("NOT is_caller").select("station_id", "total_records", "total_duration_sec")
     return TopLists(
         top_k(callers, k, "total_transactions", "caller_prefix_full"),
         top_k(stations, k, "total_records", "station_id"),
@@ -78,9 +79,14 @@ def traffic(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def revenue(records: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The summed cost and the number of records per group."""
-    return records.groupBy(*by).agg(money_sum().alias("total_revenue"), F.count("*").alias("total_records"))
+def revenue(records: DataFrame, by: Sequence[str], exact: bool = False) -> DataFrame:
+    """The summed cost and the number of records per group; if ``exact``, also the decimal ``exact_revenue``."""
+    totals = records.groupBy(*by).agg(
+        money_sum().alias("total_revenue"),
+        F.count("*").alias("total_records"),
+        F.sum(money("cost")).alias("exact_revenue"),
+    )
+    return totals if exact else totals.drop("exact_revenue")
 
 
 def traffic_in_month(records: DataFrame, month: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltally.analytics import curated_sql, dashboards, estimates, prefixes, stations, subscribers
 from celltally.functions.file_names import dated, hourly
-from celltally.sources.tables import read_table
+from celltally.sources.tables import read_raw_by_month, read_table
 
 
 def sql_top_stations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -119,7 +119,7 @@ def caller_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def caller_revenue_deciles(spark: SparkSession, data_dir: str, year: str = "2025") -> DataFrame:
     """How a year's revenue is concentrated among subscribers."""
-    return subscribers.revenue_deciles(dated(read_table(spark, data_dir, "cdr_raw")), year)
+    return subscribers.revenue_deciles(dated(read_raw_by_month(spark, data_dir)), year)
 
 
 def caller_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

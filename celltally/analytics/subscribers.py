@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from celltally.analytics.metrics import in_year
 from celltally.analytics.stations import station_callers
-from celltally.functions.measures import cents, is_service, money_sum, or_zero, service_seconds
+from celltally.functions.measures import is_service, money_sum, or_zero, service_seconds
 from celltally.functions.periods import month_number
 from celltally.operators.distribution import equal_count_tiles
 from celltally.schema import SERVICES
@@ -26,8 +26,8 @@ def monthly_statements(dated_records: DataFrame) -> DataFrame:
             service_seconds("Data").alias("data_seconds"),
             F.count_if(is_service("SMS")).alias("sms_count"),
             *(or_zero(money_sum(F.when(kind, F.col("cost")))).alias(name) for name, kind in charges.items()),
+            or_zero(money_sum()).alias("total_cost"),
         )
-        .withColumn("total_cost", sum(cents(name) for name in charges) / 100)
     )
 
 
@@ -36,20 +36,20 @@ def revenue_deciles(dated_records: DataFrame, year: str) -> DataFrame:
     spends = (
         dated_records.where(in_year(year) & F.col("caller_prefix").isNotNull())
         .groupBy("caller_prefix")
-        .agg(F.rint(or_zero(F.sum(cents("cost")))).alias("spend"))
+        .agg(F.round(or_zero(money_sum()), 2).alias("spend"))
     )
     return (
         equal_count_tiles(spends, "spend", 10)
         .groupBy(F.col("tile").alias("decile"))
         .agg(
             F.sum("occurrences").alias("callers"),
-            (F.min("spend") / 100).alias("min_spend"),
-            (F.max("spend") / 100).alias("max_spend"),
-            F.expr("sum(spend * occurrences)").alias("cents"),
+            F.min("spend").alias("min_spend"),
+            F.max("spend").alias("max_spend"),
+            money_sum("spend", times=F.col("occurrences")).alias("total_revenue"),
         )
-        .withColumn("total_revenue", F.col("cents") / 100)
-        .withColumn("revenue_share", F.expr("try_divide(cents, sum(cents) OVER ())"))
-        .drop("cents")
+        .withColumn("whole", money_sum("total_revenue", over=Window.partitionBy()))
+        .withColumn("revenue_share", F.try_divide("total_revenue", "whole"))
+        .drop("whole")
     )
 
 

@@ -16,6 +16,7 @@ from celltally.graph import queries as graph
 from celltally.models import queries as models
 from celltally.plans import queries as plans
 from celltally.plans.cross_check import ReportsDisagree
+from celltally.plans.lake_archive import ArchiveDamaged
 from celltally.quality import queries as quality
 from celltally.session import build_session
 from celltally.streaming import queries as streaming
@@ -28,7 +29,7 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit code is 1 if a cross-check disagrees and 2 if a parameter is refused."""
+    """Run one command. The exit code is 1 if a check finds differences and 2 if a parameter is refused."""
     options = vars(build_parser().parse_args(arguments))
     function, save_to = options.pop("function"), options.pop("save_to", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -39,6 +40,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         log.error("%s", error)
         error.comparison.where("NOT agrees").show(truncate=False)
         return 1
+    except ArchiveDamaged as error:
+        log.error("%s", error)
+        error.differences.show(truncate=False)
+        return 1
     except ValueError as error:
         log.error("%s", error)
         return 2

@@ -1,5 +1,6 @@
 """The jobs as the command line offers them: locations and plain values in, stored results out."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -8,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltally.functions.lines import malformed
 from celltally.plans import compaction, corrections, curated, daily_merge, export, full_run, lake_load, reports
+from celltally.plans.catalog_chain import run_catalog_chain
 from celltally.plans.cross_check import cross_check as compare_reports
 from celltally.plans.cross_check import cross_check_month
+from celltally.plans.lake_archive import LakeArchive
 from celltally.plans.quarantine import quarantine_lines
 from celltally.quality import arrivals, files
 from celltally.sinks.database import ReportDatabase
@@ -17,11 +20,13 @@ from celltally.sinks.parquet_table import write_parquet
 from celltally.sinks.rejects import counted, write_rejects
 from celltally.sources.raw_table import RawTable
 from celltally.sources.station_files import StationFiles
-from celltally.sources.tables import read_table, stream_table
+from celltally.sources.tables import read_raw_by_month, read_table, stream_table
 from celltally.storage.folder import separate_folders
 from celltally.streaming import deliveries, records
 from celltally.streaming.ingest import ingest_files
 
+log = logging.getLogger(__name__)
+
 
 def run(
     spark: SparkSession,
@@ -45,7 +50,31 @@ def run(
 
 def load_lake(spark: SparkSession, landing: str, lake: str, archive: str) -> None:
     """Move new station files from the landing folder to the lake and archive them."""
-    lake_load.load_lake(spark, landing, lake, archive)
+    log.info("the lake holds %d files", lake_load.load_lake(spark, landing, lake, archive).lake_files)
+
+
+def load_partitioned_lake(spark: SparkSession, landing: str, lake: str, archive: str, rejects: str) -> None:
+    """Move new station files into the lake's year and month folders and archive them."""
+    lake_load.load_partitioned_lake(spark, landing, lake, archive, rejects)
+
+
+def pack_lake(spark: SparkSession, lake: str, archive: str, months: Sequence[str] = ()) -> None:
+    """Pack a folder's new and changed files into few large archive files per month."""
+    separate_folders(spark, lake=lake, archive=archive)
+    source = StationFiles(spark, lake, months or None)
+    log.info("packed %d files", LakeArchive(spark, archive).pack(source))
+
+
+def restore_lake(
+    spark: SparkSession, archive: str, target: str, month: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Restore one file, one month or everything from an archive, and check it against the index."""
+    return LakeArchive(spark, archive).restore(target, month, name)
+
+
+def catalog_chain(spark: SparkSession, lake: str, database: str, rejects: str, year: str, k: int = 10) -> DataFrame:
+    """Load the lake into a partitioned catalog table and ask it the standard questions in SQL."""
+    return run_catalog_chain(spark, lake, database, rejects, year, k)
 
 
 def merge_days(
@@ -59,9 +88,11 @@ def merge_days(
     return daily_merge.verify_merge(spark, target, merged) if verify else merged
 
 
-def declare_raw_table(spark: SparkSession, lake: str, database: str, name: str = "cdr_raw") -> None:
-    """Expose the lake's files as an external table in the session's catalog."""
-    RawTable(spark, lake, database, name).declare()
+def declare_raw_table(spark: SparkSession, lake: str, database: str, name: str = "cdr_raw") -> DataFrame:
+    """Expose the lake's files as an external table, and list those that SQL on it would hide or alter."""
+    table = RawTable(spark, lake, database, name)
+    table.declare()
+    return table.misread_files()
 
 
 def quarantine(spark: SparkSession, source: str, accepted: str, rejected: str) -> None:
@@ -101,14 +132,15 @@ def curate_raw_table(
 ) -> None:
     """Load a raw table of the catalog into the curated table, replacing the months that it holds."""
     target = curated.curated_table(spark, table)
-    curated.load_raw(target, spark.table(raw_table), rejects)
+    declared = RawTable.named(spark, raw_table)
+    curated.load_raw(target, declared.read() if declared else spark.table(raw_table), rejects)
     if register_as:
         target.register(register_as)
 
 
 def reload_months(spark: SparkSession, data_dir: str, table: str, until: datetime | None = None) -> None:
     """Rewrite only the months of the curated table that got raw records since the last run."""
-    curated.reload_changed_months(curated.curated_table(spark, table), read_table(spark, data_dir, "cdr_raw"), until)
+    curated.reload_changed_months(curated.curated_table(spark, table), read_raw_by_month(spark, data_dir), until)
 
 
 def compact(spark: SparkSession, data_dir: str, table: str, rejects: str, rows_per_file: int = 2_000_000) -> None:
@@ -184,12 +216,14 @@ def ingest(
     archive: str | None = None,
     max_files: int = 10_000,
     interval_seconds: float | None = None,
+    append_only: bool = False,
 ) -> None:
     """Stream the landing folder into a table of dated records.
 
-    With an interval it runs until stopped; without, until the backlog is empty.
+    With an interval it runs until stopped; without, until the backlog is empty. A file that is sent
+    again replaces its rows, or with --append-only is rejected.
     """
-    ingest_files(spark, landing, table, rejects, archive, max_files, interval_seconds).wait()
+    ingest_files(spark, landing, table, rejects, archive, max_files, interval_seconds, append_only).wait()
 
 
 def keep_current(

@@ -9,8 +9,6 @@ are then cut out by position; Catalyst drops the parts that a query does not use
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The names that are taken from a landing folder, valid or not.
-STATION_FILE_PATTERN = r"(?s)\ATelecom-.*\.csv\z"
 DAILY_PREFIX = "Telecom-ALL-"
 
 _YEAR_PATTERN = r"(?:[2-9]\d|19)\d\d"
@@ -42,6 +40,12 @@ _PARTS = {
     "event_hour": f"if({_IS_DAILY}, NULL, try_cast({_HOUR} AS int))",
     "file_station": f"if({_IS_DAILY}, NULL, try_cast(substring_index(substr(file_name, 9, 10), '-', 1) AS int))",
 }
+_STORED_PARTS = {"year": "stored_year", "month": "stored_month", "report_month": "stored_year || '-' || stored_month"}
+
+
+def is_station_file() -> Column:
+    """Whether the name is one that is taken from a landing folder, valid or not."""
+    return F.col("file_name").rlike(r"(?s)\ATelecom-.*\.csv\z")
 
 
 def is_valid() -> Column:
@@ -92,4 +96,6 @@ def classified(rows: DataFrame) -> DataFrame:
 
 
 def _with_parts(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.expr(part) for name, part in _PARTS.items()})
+    """A table's own partition columns stand in for the name's, so that a filter on the period prunes it."""
+    parts = _PARTS | (_STORED_PARTS if "stored_month" in rows.columns else {})
+    return rows.withColumns({name: F.expr(part) for name, part in parts.items()})

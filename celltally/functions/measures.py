@@ -1,10 +1,12 @@
 """Measures that several reports share, so that they agree with each other."""
 
-from pyspark.sql import Column
+from decimal import Decimal
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-# Up to this amount, sums of money are exact to the cent.
-EXACT_MONEY_LIMIT = 2**53 / 100
+# Ten decimals, and room for ten billion of the largest amounts in one sum.
+MONEY = "decimal(28, 10)"
 
 
 def is_service(service: str) -> Column:
@@ -22,22 +24,38 @@ def service_seconds(service: str) -> Column:
     return or_zero(F.sum(F.when(is_service(service), F.col("duration"))))
 
 
-def cents(amount: Column | str) -> Column:
-    """An amount in hundredths, snapped to the whole number if it has at most two decimals.
+def money(amount: Column | str) -> Column:
+    """An amount as a decimal; null if it has more than eighteen whole digits.
 
-    Whole numbers add up exactly in a double (to 2**53), in any order. Sums of cents are thus as
-    repeatable as decimal sums at a fraction of the cost, and cannot overflow.
+    Converting a double goes through text. Whole cents, as nearly all amounts are, take a shorter way
+    to the same decimal.
     """
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    whole = F.rint(amount * 100)
-    return F.when(whole / 100 == amount, whole).otherwise(amount * 100)
+    amount = _column(amount)
+    cents = F.rint(amount * 100)
+    from_cents = cents.cast("bigint").cast("decimal(15, 0)") * F.lit(Decimal("0.01"))
+    in_whole_cents = (cents / 100 == amount) & (F.abs(cents) < 1e15)
+    return F.when(in_whole_cents, from_cents.cast(MONEY)).otherwise(amount.try_cast(MONEY))
+
 
+def money_sum(amount: Column | str = "cost", times: Column | None = None, over: WindowSpec | None = None) -> Column:
+    """The sum of amounts, each taken so many ``times``, in a group or ``over`` a window; null without values.
+
+    The sum is made in decimals and rounded to a double once, so it is the same for any order of the rows
+    and at any size. A stray figure too large for :func:`money` is added as the double that it is.
+    """
 
-def money_sum(amount: Column | str = "cost") -> Column:
-    """The sum of amounts, exact to the cent; null without values."""
-    return F.sum(cents(amount)) / 100
+    def total(values: Column) -> Column:
+        summed = F.sum(values if times is None else values * times.cast("decimal(12, 0)"))
+        return (summed if over is None else summed.over(over)).cast("double")
+
+    exact, stray = total(money(amount)), total(F.when(F.abs(amount) >= 1e18, _column(amount)))
+    return F.coalesce(exact + stray, exact, stray)
 
 
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

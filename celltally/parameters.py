@@ -17,6 +17,11 @@ def valid_year(year: str) -> str:
     return year
 
 
+def valid_period(period: str) -> str:
+    """Return the period if it is a year or a month."""
+    return valid_month(period) if "-" in str(period) else valid_year(period)
+
+
 def positive(value: int, name: str) -> int:
     """Return the value if it is a whole number above zero."""
     if isinstance(value, bool) or not isinstance(value, int) or value < 1:

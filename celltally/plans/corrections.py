@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions.file_names import classified, dated, is_valid
-from celltally.functions.lines import malformed, parse_records
+from celltally.functions.lines import parse_lines
 from celltally.functions.measures import money_sum
 from celltally.schema import RAW_RECORD
 from celltally.sinks.parquet_table import ParquetTable
-from celltally.sinks.rejects import counted, write_rejects
+from celltally.sinks.rejects import counted, rejects_by_day, replace_rejects
 from celltally.sources.deliveries import delivered_lines, latest_deliveries
 from celltally.storage.folder import separate_folders
-from celltally.storage.scratch import materialize
+from celltally.storage.scratch import materialize, materialize_and_count, release
 
 
 def record_store(spark: SparkSession, location: str) -> ParquetTable:
@@ -24,20 +24,31 @@ def fill_store(store: ParquetTable, raw: DataFrame) -> None:
     store.overwrite(classified(raw))
 
 
-def apply_deliveries(store: ParquetTable, deliveries: DataFrame, rejects: str) -> None:
+def apply_deliveries(store: ParquetTable, deliveries: DataFrame, rejects: str) -> int:
     """Let the latest delivery of each valid name replace all stored rows of that name, even by none.
 
-    Only the days of those names are rewritten. Malformed lines and invalid names go to ``rejects``.
+    The store remembers which deliveries it has applied. Only the others are parsed and only their days
+    rewritten; their number is returned. Malformed lines and invalid names go to ``rejects``.
     """
-    separate_folders(store.spark, store=store.folder.uri, rejects=rejects)
-    names = materialize(deliveries.select("file_name").distinct())
-    lines = delivered_lines(dated(latest_deliveries(deliveries)))
-    write_rejects(names, counted(malformed(lines)), rejects)
-    incoming = parse_records(lines).withColumnRenamed("arrived_at", "loaded_at").select(*store.columns)
+    spark = store.spark
+    separate_folders(spark, store=store.folder.uri, rejects=rejects)
+    applied = ParquetTable(spark, store.folder.child("_derived/applied").uri, {"delivery_id": "bigint"}, ())
+    latest = latest_deliveries(deliveries).select("delivery_id", "file_name")
+    due, count = materialize_and_count(latest.join(applied.read(), "delivery_id", "left_anti"))
+    if not count:
+        return 0
+    lines = parse_lines(delivered_lines(dated(deliveries.join(due, "delivery_id", "left_semi"))))
+    lines = materialize(lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+    files = due.where(is_valid()).union(latest.where(~is_valid()))
+    replace_rejects(rejects_by_day(spark, rejects), files, counted(lines.where("reason IS NOT NULL")))
+    incoming = lines.where("reason IS NULL").withColumnRenamed("arrived_at", "loaded_at").select(*store.columns)
     store.update(
-        store.partitions_of(dated(names)),
-        lambda stored: stored.join(names, "file_name", "left_anti").unionByName(incoming),
+        store.partitions_of(dated(due)),
+        lambda stored: stored.join(due, "file_name", "left_anti").unionByName(incoming),
     )
+    due.select("delivery_id").write.mode("append").parquet(applied.folder.uri)
+    release(due, lines)
+    return count
 
 
 def changes_by_file(before: DataFrame, deliveries: DataFrame, after: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltally.analytics import curated_sql, metrics
-from celltally.functions.measures import EXACT_MONEY_LIMIT
 from celltally.sources.station_files import StationFiles
 from celltally.storage.scratch import materialize, materialize_and_measure
 
@@ -26,44 +25,52 @@ def cross_check(files: StationFiles, curated: DataFrame, year: str, k: int = 10)
     :class:`ReportsDisagree` if a key is on one side only or its figures differ at two decimals.
     """
     spark, records = files.spark, files.records()
-    revenue = metrics.revenue(records.where(metrics.in_year(year)), ["service_type"])
-    callers, stations = metrics.top_lists(materialize(metrics.leaders(records, k)), k)
+    revenue = metrics.revenue(files.where(metrics.in_year(year)).records(), ["service_type"], exact=True)
+    callers, stations = metrics.top_lists(materialize(metrics.usage_totals(records)), k)
     with curated_sql.named_view(curated) as view:
+        table_revenue = curated_sql.revenue_by_service(spark, view, year, exact=True)
         return _compare(
             _check("top_stations", "total_records", stations, curated_sql.top_stations(spark, view, k)),
             _check("top_callers", "total_transactions", callers, curated_sql.top_callers(spark, view, k)),
-            _check("revenue_by_service", "total_revenue", revenue, curated_sql.revenue_by_service(spark, view, year)),
+            _check("revenue_by_service", "total_revenue", revenue, table_revenue),
         )
 
 
 def cross_check_month(files: StationFiles, curated: DataFrame, month: str) -> DataFrame:
     """Like :func:`cross_check`, for one month's traffic per service and revenue per station."""
-    spark, records = files.spark, files.records().where(metrics.in_month(month))
-    traffic, revenue = materialize(metrics.traffic(records)), metrics.revenue(records, ["station_id"])
+    spark, records = files.spark, files.where(metrics.in_month(month)).records()
+    traffic, revenue = materialize(metrics.traffic(records)), metrics.revenue(records, ["station_id"], exact=True)
     with curated_sql.named_view(curated) as view:
         table_traffic = curated_sql.traffic_by_service(spark, view, month)
+        table_revenue = curated_sql.revenue_by_station(spark, view, month, exact=True)
         return _compare(
             _check("traffic_records", "total_records", traffic, table_traffic),
             _check("traffic_minutes", "total_call_minutes", traffic, table_traffic),
-            _check("revenue_by_station", "total_revenue", revenue, curated_sql.revenue_by_station(spark, view, month)),
+            _check("revenue_by_station", "total_revenue", revenue, table_revenue),
         )
 
 
 def _check(name: str, figure: str, from_files: DataFrame, from_table: DataFrame) -> DataFrame:
-    """One figure of a report from both sides. The first column of a report is its key."""
-    file_side, table_side = (
-        rows.select(rows[0].alias("group_key"), rows[figure].cast("double").alias(side))
-        for side, rows in (("file_value", from_files), ("table_value", from_table))
-    )
-    return file_side.unionByName(table_side, allowMissingColumns=True).withColumn("check_name", F.lit(name))
+    """One figure of a report from both sides. The first column of a report is its key.
+
+    A double cannot hold the cents of a very large sum, so revenue is also compared as a decimal.
+    """
+
+    def side(rows: DataFrame, origin: str) -> DataFrame:
+        exact = rows["exact_revenue"] if "exact_revenue" in rows.columns else F.lit(None)
+        return rows.select(
+            rows[0].alias("group_key"),
+            rows[figure].cast("double").alias(f"{origin}_value"),
+            exact.cast("decimal(38, 2)").alias(f"{origin}_exact"),
+        )
+
+    both = side(from_files, "file").unionByName(side(from_table, "table"), allowMissingColumns=True)
+    return both.withColumn("check_name", F.lit(name))
 
 
 def _compare(*checks: DataFrame) -> DataFrame:
     file_value, table_value = F.max("file_value"), F.max("table_value")
-    to_the_cent = F.round(file_value, 2).eqNullSafe(F.round(table_value, 2))
-    # A sum too large for a double to hold its cents depends on the order of the rows in its last digits.
-    to_twelve_digits = F.coalesce(F.abs(table_value - file_value) < F.abs(file_value) * 1e-12, F.lit(False))
-    equal = F.when(F.abs(file_value) > EXACT_MONEY_LIMIT, to_twelve_digits).otherwise(to_the_cent)
+    equal = F.round(file_value, 2).eqNullSafe(F.round(table_value, 2)) & F.expr("max(file_exact) <=> max(table_exact)")
     comparison, differences = materialize_and_measure(
         reduce(DataFrame.unionByName, checks)
         .groupBy("check_name", "group_key")

@@ -16,7 +16,7 @@ from celltally.functions.measures import or_zero
 from celltally.plans import compaction, curated, export, reports
 from celltally.sinks import report_tables
 from celltally.sinks.database import in_process_database
-from celltally.sources.tables import read_table
+from celltally.sources.tables import read_raw_by_month, read_table
 from celltally.storage.scratch import materialize, scratch_path
 
 
@@ -29,7 +29,7 @@ def compact_table_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_month_reload(spark: SparkSession, data_dir: str, first_load: str = "2025-07-01") -> DataFrame:
     """Load the curated table as of a moment, catch up with later files, and show the months rewritten."""
-    raw = read_table(spark, data_dir, "cdr_raw")
+    raw = read_raw_by_month(spark, data_dir)
     table = curated.curated_table(spark, scratch_path(spark, "curated"))
     curated.reload_changed_months(table, raw, until=datetime.fromisoformat(first_load))
     before = materialize(table.read().groupBy("year", "month").agg(F.count("*").alias("records_before")))
@@ -61,7 +61,7 @@ def export_top_stations(
 
 def export_traffic_report(spark: SparkSession, data_dir: str, month: str = "2025-06") -> DataFrame:
     """Write a month's traffic as a result folder and load that into its report table."""
-    rows = metrics.traffic(dated(read_table(spark, data_dir, "cdr_raw"), metrics.in_month(month)))
+    rows = metrics.traffic(dated(read_raw_by_month(spark, data_dir), metrics.in_month(month)))
     return _through_result_folder(reports.TRAFFIC, rows, month)
 
 

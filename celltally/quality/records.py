@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltally.functions.measures import cents, money_sum, or_zero
+from celltally.functions.measures import money_sum, or_zero
 from celltally.operators.reconcile import match_copies, side_by_side
 from celltally.schema import CURATED_RECORD, RECORD, SERVICES, USUAL_DURATION
 
@@ -70,14 +70,14 @@ def repeated_records(records: DataFrame) -> DataFrame:
             F.sum("copies").alias("copies"),
             F.sum("files").alias("files"),
             F.count("*").alias("different"),
-            F.sum(cents("cost") * surplus).alias("surplus_cents"),
+            money_sum(times=surplus).alias("surplus_revenue"),
         )
         .groupBy("station_id")
         .agg(
             F.sum("copies").alias("total_records"),
             F.expr("sum(copies - files)").alias("repeats_in_file"),
             F.expr("sum(files - different)").alias("repeats_across_files"),
-            (or_zero(F.sum("surplus_cents")) / 100).alias("repeated_revenue"),
+            or_zero(money_sum("surplus_revenue")).alias("repeated_revenue"),
             F.expr("count_if(call_id IS NOT NULL AND different > 1)").alias("shared_call_ids"),
         )
     )
@@ -109,7 +109,7 @@ def curated_drift(dated_raw: DataFrame, curated: DataFrame) -> DataFrame:
     in_raw, in_curated = F.expr("matched + only_left"), F.expr("matched + only_right")
 
     def revenue(copies: Column) -> Column:
-        return F.sum(F.when(copies > 0, cents("cost") * copies)) / 100
+        return money_sum(times=F.when(copies > 0, copies))
 
     return (
         match_copies(both, list(CURATED_RECORD), F.col("is_left"))

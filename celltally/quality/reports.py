@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltally.analytics.metrics import revenue
-from celltally.functions.measures import cents, money_sum, or_zero
+from celltally.functions.measures import money_sum, or_zero
 from celltally.operators.reconcile import side_by_side
 
 
@@ -23,7 +23,7 @@ def month_close(dated_raw: DataFrame) -> DataFrame:
         "days_after",
         F.col("total_records").alias("arrived_records"),
         F.sum("total_records").over(so_far).alias("known_records"),
-        (or_zero(F.sum(cents("total_revenue")).over(so_far)) / 100).alias("known_revenue"),
+        or_zero(money_sum("total_revenue", over=so_far)).alias("known_revenue"),
         (F.sum("total_records").over(so_far) / F.sum("total_records").over(month)).alias("known_share"),
     )
 

@@ -29,6 +29,20 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def forced_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply SQL settings on which a job's result depends, whatever the session has chosen."""
+    with default_settings(spark, settings):
+        before = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+
+
 def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark looks up many files or folders with one task per core instead of one each."""
     cores = str(spark.sparkContext.defaultParallelism)

@@ -38,8 +38,14 @@ class ParquetTable:
         """The partitions into which the rows fall."""
         return sorted(name for (name,) in rows.select(self._partition_name()).distinct().collect())
 
+    def files(self, partition: str) -> list[str]:
+        """The names of a partition's files, which change whenever it is written."""
+        return self.folder.child(partition).file_names()
+
     def register(self, name: str) -> None:
         """Make the table and its current partitions known to the catalog, for use from SQL."""
+        if database := name.rpartition(".")[0]:
+            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", args={"database": database})
         if not self.spark.catalog.tableExists(name):
             self.spark.sql(
                 f"CREATE TABLE IDENTIFIER(:name) ({ddl(self.columns)}) USING parquet "
@@ -58,10 +64,10 @@ class ParquetTable:
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
         """Replace the partitions that have rows, and empty those of ``partitions`` that have none."""
-        before = {partition: self._files(partition) for partition in partitions}
+        before = {partition: self.files(partition) for partition in partitions}
         self.write_as_distributed(self._balanced(rows))
         for partition, files in before.items():
-            if files and files == self._files(partition):
+            if files and files == self.files(partition):
                 nothing = self._no_rows().drop(*self.partition_by)
                 nothing.write.mode("overwrite").parquet(self.folder.child(partition).uri)
 
@@ -83,7 +89,7 @@ class ParquetTable:
         if repeated or not partitions:
             return
 
-        note = {"id": update_id, "partitions": list(partitions), "copied": any(map(self._files, partitions))}
+        note = {"id": update_id, "partitions": list(partitions), "copied": any(map(self.files, partitions))}
         if note["copied"]:
             self.read(partitions).write.mode("overwrite").parquet(self._copy.uri)
         self.write_note(_UPDATE_NOTE, note | {"status": "started"})
@@ -125,9 +131,6 @@ class ParquetTable:
         with one_listing_task_per_core(self.spark):
             return reader.parquet(*(folder.uri for folder in partitions or [root])).select(*self.columns)
 
-    def _files(self, partition: str) -> list[str]:
-        return self.folder.child(partition).file_names()
-
     def _partition_name(self) -> Column:
         levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by]
         return F.concat_ws("/", *levels)

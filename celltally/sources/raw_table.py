@@ -1,13 +1,25 @@
 """The lake's CSV folder as an external table, for SQL users who want the files as they are."""
 
+import codecs
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from celltally.functions.lines import field_sql
-from celltally.sources.station_files import SOURCE_NAME_SQL, UNSCANNABLE_NAME, StationFiles
+from celltally.sources.station_files import StationFiles
 from celltally.storage.folder import folder_at
+from celltally.storage.scratch import join_side
+
+# Spark reports file names percent-encoded, but leaves a plus sign as it is.
+_SOURCE_NAME_SQL = (
+    "if(contains(_metadata.file_name, '%'), "
+    "url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)"
+)
+
+# Names that Spark's file scan hides, cannot address, or takes for compressed data.
+_UNSCANNABLE_NAME = r"^[_.]|:|(?i:[.](_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd))$"
 
 
 @dataclass(frozen=True)
@@ -29,28 +41,43 @@ class RawTable:
             if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", identifier):
                 raise ValueError(f"not a plain SQL name: {identifier!r}")
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> "RawTable | None":
+        """The declared table of this name, or none if the name stands for some other table."""
+        properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": name}).collect())
+        table = spark.catalog.getTable(name)
+        return cls(spark, properties["lake"], table.database, table.name) if "lake" in properties else None
+
     def declare(self, database_location: str | None = None) -> None:
         """Create the database, the table and its view where they are absent."""
         placement = f"LOCATION {_sql_text(database_location)}" if database_location else ""
         location = _sql_text(folder_at(self.spark, self.lake).uri)
+        by_month = not StationFiles(self.spark, self.lake).listing().where("subfolder <> ''").isEmpty()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {placement}")
         self.spark.sql(
-            f"CREATE EXTERNAL TABLE IF NOT EXISTS {self._table} (line STRING) USING text LOCATION {location}"
+            f"CREATE EXTERNAL TABLE IF NOT EXISTS {self._table} (line STRING) USING text "
+            f"OPTIONS (recursiveFileLookup '{by_month}') LOCATION {location}"
         )
         self.spark.sql(
             f"""
-            CREATE VIEW IF NOT EXISTS {self._view} AS
-            SELECT {", ".join(_typed_fields())}, {SOURCE_NAME_SQL} AS file_name
+            CREATE VIEW IF NOT EXISTS {self._view} TBLPROPERTIES (lake = {location}) AS
+            SELECT {", ".join(_typed_fields())}, {_SOURCE_NAME_SQL} AS file_name
             FROM {self._table}
-            WHERE line <> '' AND _metadata.file_name NOT RLIKE r'{UNSCANNABLE_NAME}'
+            WHERE line <> '' AND _metadata.file_name NOT RLIKE r'{_UNSCANNABLE_NAME}'
             """
         )
 
+    def misread_files(self) -> DataFrame:
+        """The ``file_name`` of each file that SQL on the table hides for its name, or strips of a byte order mark."""
+        return _misread(StationFiles(self.spark, self.lake))
+
     def read(self) -> DataFrame:
-        """The rows of the files as they are now, also of those that a catalog table cannot scan."""
+        """The rows of the files as they are now, with those of the :meth:`misread_files` put right."""
         self.spark.catalog.refreshTable(self._table)
-        strays = StationFiles(self.spark, self.lake).unscannable_lines().where("line <> ''")
-        return self.spark.table(self._view).unionByName(strays.selectExpr(*_typed_fields(), "file_name"))
+        files = StationFiles(self.spark, self.lake)
+        misread = join_side(_misread(files))
+        mended = files.among(misread).placed_lines().where("line <> ''").selectExpr(*_typed_fields(), "file_name")
+        return mended.unionByName(self.spark.table(self._view).join(misread, "file_name", "left_anti"))
 
     def drop(self) -> None:
         """Take the table and its view out of the catalog. The files stay."""
@@ -66,6 +93,11 @@ class RawTable:
         return f"{self._view}_lines"
 
 
+def _misread(files: StationFiles) -> DataFrame:
+    hidden = files.listing().select("file_name").where(F.col("file_name").rlike(_UNSCANNABLE_NAME))
+    return hidden.union(files.starting_with(codecs.BOM_UTF8)).distinct()
+
+
 def _typed_fields() -> list[str]:
     return [f"{sql} AS {name}" for name, sql in field_sql("split(line, ',')").items()]
 

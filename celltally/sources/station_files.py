@@ -1,90 +1,107 @@
-"""A flat folder of station files, such as the landing folder or the lake, as DataFrames."""
+"""A folder of station files, flat or laid out as ``year=YYYY/month=MM``, as DataFrames.
 
-import hashlib
-import io
-from collections.abc import Iterator
-from functools import cached_property
+Tasks list the folders, and that one listing decides which files are read, overridden or rejected.
+Spark's own file scan would list every file again in one process, hide some names and drop byte order
+marks. So tasks fetch the listed files in blocks, and everything from the lines on is Spark's work.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+from copy import copy
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions import file_names
 from celltally.functions.lines import parse_records
-from celltally.session import default_settings
-from celltally.storage.folder import BUFFER_BYTES, folder_at
-
-# Spark reports file names percent-encoded, but leaves a plus sign as it is.
-SOURCE_NAME_SQL = (
-    "if(contains(_metadata.file_name, '%'), "
-    "url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)"
-)
-
-# Names that Spark's file scan hides, cannot address, or takes for compressed data.
-UNSCANNABLE_NAME = r"^[_.]|:|(?i:[.](_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd))$"
+from celltally.parameters import positive, valid_period
+from celltally.storage.folder import BUFFER_BYTES, Folder, folder_at
+from celltally.storage.scratch import materialize_and_observe
 
-# Below this size Spark keeps a table inside the query plan and filters it on a single thread.
-_LONG_LISTINGS_GO_TO_TASKS = {"spark.sql.execution.arrow.localRelationThreshold": "1m"}
+_FILE_COLUMNS = ("file_name", "size_bytes", "modified_ns", "subfolder")
+_MONTH_FOLDER = re.compile(r"year=([0-9]{4})/month=([0-9]{2})")
 
 _FILES_PER_TASK = 2000
 _BYTES_PER_TASK = 256 << 20
 
 
 class StationFiles:
-    """The files of a folder. Only names, sizes and times are listed up front; tasks read the contents.
+    """The files of a folder as they were when it was listed.
 
-    Where a method takes a ``pattern``, it is a regular expression that selects files by name.
+    With ``periods``, each ``YYYY`` or ``YYYY-MM``, the folders of other months are not listed and their
+    files not opened. Files with an invalid name belong to no period and are always included.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(
+        self, spark: SparkSession, location: str, periods: Sequence[str] | None = None, block_bytes: int = 8 << 20
+    ):
         self.spark = spark
         self.folder = folder_at(spark, location)
+        self._block_bytes = positive(block_bytes, "block_bytes")
+        prefixes = ("",) if periods is None else tuple(map(valid_period, periods))
         if not self.folder.exists():
             raise ValueError(f"there is no folder {location!r}")
-        self._listed = self.folder.listing()
-
-    def count(self, pattern: str = "") -> int:
+        self._files, self._facts = self._list([""], prefixes)
+        if subfolders := self._facts["subfolders"]:
+            months = {name: _MONTH_FOLDER.fullmatch(name) for name in subfolders}
+            if strange := [name for name, month in months.items() if not month]:
+                raise ValueError(f"{location!r} has a partition other than year=YYYY/month=MM: {strange[0]!r}")
+            wanted = [name for name, month in months.items() if "-".join(month.groups()).startswith(prefixes)]
+            self._files, self._facts = self._list([""] * bool(self._facts["files"]) + wanted, prefixes)
+
+    def where(self, condition: Column) -> "StationFiles":
+        """The files that meet a condition on their listing, their ``grain`` or the parts of their names."""
+        return self._narrowed(file_names.classified(self._files).where(condition))
+
+    def among(self, named: DataFrame) -> "StationFiles":
+        """The files that the rows name in ``file_name``."""
+        return self._narrowed(self._files.join(named.select("file_name"), "file_name", "left_semi"))
+
+    def standing(self) -> "StationFiles":
+        """The files with each day held once: a daily file, even an empty one, overrides the hourly files."""
+        has_daily_file = file_names.daily_name().isin(self._facts["daily_names"] or [])
+        return self.where(~(file_names.is_hourly() & has_daily_file))
+
+    def count(self) -> int:
         """The number of files."""
-        return len(self._matching(pattern))
-
-    def listing(self, pattern: str = "") -> DataFrame:
-        """``file_name``, ``size_bytes`` and ``modified_ns`` of the files, empty ones included."""
-        with default_settings(self.spark, _LONG_LISTINGS_GO_TO_TASKS):
-            return self.spark.createDataFrame(self._matching(pattern))
-
-    def work_list(self, pattern: str = "") -> DataFrame:
-        """``file_name`` and ``size_bytes``, spread over enough tasks to work on the files one by one."""
-        sizes = self._matching(pattern)["size_bytes"]
-        tasks = max(
-            min(len(sizes), self.spark.sparkContext.defaultParallelism),
-            len(sizes) // _FILES_PER_TASK + 1,
-            pc.sum(sizes, min_count=0).as_py() // _BYTES_PER_TASK,
-        )
-        return self.listing(pattern).drop("modified_ns").repartition(tasks, "file_name")
+        return self._facts["files"] and self._files.count()
 
-    def month_fingerprints(self) -> dict[str, int]:
-        """For each ``YYYY-MM`` month, a number that changes whenever one of its files comes, goes or changes."""
-        fingerprint = F.bit_xor(F.xxhash64("file_name", "size_bytes", "modified_ns"))
-        return dict(file_names.dated(self.listing()).groupBy("report_month").agg(fingerprint).collect())
+    def listing(self) -> DataFrame:
+        """``file_name``, ``size_bytes``, ``modified_ns`` and ``subfolder`` of the files, empty ones included."""
+        return self._files
 
-    def lines(self) -> DataFrame:
-        """Each non-empty ``line`` of the validly named files, with ``file_name`` and its parts.
+    def work_list(self) -> DataFrame:
+        """The listing, spread over enough tasks to work on the files one by one."""
+        return self._files.repartition(self._tasks, "file_name")
 
-        A filter on the parts is applied to the names before the scan, so a report on one month
-        opens only that month's files.
-        """
-        named = self._text.select("_metadata.file_name", F.col("value").alias("line"))
-        return file_names.dated(named).where(F.col("line") != "")
+    def move_to(self, target: Folder) -> None:
+        """Have tasks move the files into a folder of the same file system. A repeated task skips what has moved."""
+        folder = self.folder
 
-    def standing_lines(self) -> DataFrame:
-        """:meth:`lines`, with each day counted once: a daily file overrides the hourly files."""
-        return self.lines().where(~self.overridden())
+        def move(file: Row) -> None:
+            if (source := folder.child(file.subfolder)).has(file.file_name):
+                source.move(file.file_name, target)
 
-    def overridden(self) -> Column:
-        """Whether ``file_name`` is hourly while the folder has a daily file, even empty, for its date."""
-        daily_names = self._matching(rf"^{file_names.DAILY_PREFIX}\d{{8}}\.csv$")["file_name"].to_pylist()
-        return ~file_names.covers_whole_day() & file_names.daily_name().isin(daily_names)
+        if self._facts["files"]:
+            self.work_list().foreach(move)
+
+    def day_fingerprints(self) -> dict[str, int]:
+        """For each ``YYYY-MM-DD`` date, a number that changes whenever one of its files comes, goes or changes."""
+        fingerprint = F.bit_xor(F.xxhash64(*_FILE_COLUMNS))
+        days = file_names.dated(self._files).groupBy(F.col("event_date").cast("string"))
+        return dict(days.agg(fingerprint).collect())
+
+    def lines(self) -> DataFrame:
+        """Each non-empty ``line`` of the validly named files, with ``file_name`` and its parts."""
+        blocks = file_names.dated(self.where(file_names.is_valid())._line_blocks())
+        lines = blocks.withColumn("line", F.explode_outer("lines")).drop("lines", "block_start")
+        return lines.withColumn("line", F.col("line").cast("string")).where(F.col("line") != "")
+
+    def standing_lines(self) -> DataFrame:
+        """The :meth:`lines` of the :meth:`standing` files."""
+        return self.standing().lines()
 
     def records(self) -> DataFrame:
         """The well-formed standing lines as typed, dated records."""
@@ -93,62 +110,111 @@ class StationFiles:
     def placed_lines(self) -> DataFrame:
         """Every ``line`` of every file, whatever its name, empty lines included, with its place.
 
-        Large files are read in blocks. ``block_start`` is the byte at which the line's block
-        begins, and ``position`` rises by one from line to line within a block.
+        ``block_start`` is the byte at which the line's block begins, and ``position`` rises by one from
+        line to line within a block.
         """
-        scanned = self._text.where(~F.col("_metadata.file_name").rlike(UNSCANNABLE_NAME)).select(
-            F.expr(SOURCE_NAME_SQL).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
-        return scanned.unionByName(self.unscannable_lines())
+        lines = self._line_blocks().select("file_name", "block_start", F.posexplode("lines").alias("position", "line"))
+        return lines.withColumn("line", F.col("line").cast("string"))
 
-    def unscannable_lines(self) -> DataFrame:
-        """:meth:`placed_lines` of the stray files whose names keep Spark's own scan from reading them."""
-        folder = self.folder
+    def chunks(self) -> DataFrame:
+        """The bytes of every file, as the ``content`` from each ``block_start``; an empty file has one empty chunk."""
+        folder, size = self.folder, self._block_bytes
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-                with io.TextIOWrapper(folder.open(name), encoding="utf-8", errors="replace") as text:
-                    done = 0
-                    while lines := text.readlines(BUFFER_BYTES):
-                        yield pa.RecordBatch.from_pylist(
-                            [
-                                dict(file_name=name, block_start=0, position=at, line=line.rstrip("\n"))
-                                for at, line in enumerate(lines, done)
-                            ]
-                        )
-                        done += len(lines)
-
-        lines = self.work_list(UNSCANNABLE_NAME).mapInArrow(
-            read, "file_name string, block_start bigint, position bigint, line string"
-        )
-        return lines if self.count(UNSCANNABLE_NAME) else lines.limit(0)
+            for block in (block for batch in batches for block in batch.to_pylist()):
+                source = folder.child(block.pop("subfolder"))
+                content = source.read_range(block["file_name"], block["block_start"], size)
+                yield pa.RecordBatch.from_pylist([block | {"content": content}])
+
+        return self._blocks().mapInArrow(read, "file_name string, block_start bigint, content binary")
 
     def digests(self) -> DataFrame:
-        """The listing with ``content_sha256`` of each file's bytes, to verify copies."""
+        """``file_name``, ``size_bytes`` and ``content_sha256`` of each file's bytes, to verify copies."""
         folder = self.folder
 
-        def sha256(name: str) -> str:
-            digest = hashlib.sha256()
-            with folder.open(name) as content:
-                while block := content.read(BUFFER_BYTES):
-                    digest.update(block)
-            return digest.hexdigest()
-
         def add_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                digests = [sha256(name) for name in batch["file_name"].to_pylist()]
-                yield batch.append_column("content_sha256", pa.array(digests, pa.string()))
+                digests = [folder.child(file["subfolder"]).sha256(file["file_name"]) for file in batch.to_pylist()]
+                described = batch.select(["file_name", "size_bytes"])
+                yield described.append_column("content_sha256", pa.array(digests, pa.string()))
+
+        return self.work_list().mapInArrow(add_digests, "file_name string, size_bytes bigint, content_sha256 string")
+
+    def starting_with(self, mark: bytes) -> DataFrame:
+        """The ``file_name`` of each file whose first bytes are the mark."""
+        folder = self.folder
+
+        def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                files = batch.to_pylist()
+                starts = (folder.child(file["subfolder"]).read_range(file["file_name"], 0, len(mark)) for file in files)
+                yield batch.select(["file_name"]).filter([start == mark for start in starts])
+
+        return self.work_list().mapInArrow(sift, "file_name string")
+
+    def _narrowed(self, files: DataFrame) -> "StationFiles":
+        fewer = copy(self)
+        fewer._files = files.select(*_FILE_COLUMNS)
+        return fewer
 
-        return self.work_list().mapInArrow(
-            add_digests, "file_name string, size_bytes bigint, content_sha256 string"
+    def _list(self, subfolders: list[str], prefixes: tuple[str, ...]) -> tuple[DataFrame, dict]:
+        """The stored listing, from one task per folder, and facts about it that the calendar keeps small."""
+        folder = self.folder
+
+        def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for index in (index for batch in batches for index in batch["id"].to_pylist()):
+                entries = folder.child(subfolders[index]).listing()
+                entries = entries.append_column("subfolder", pa.repeat(subfolders[index], len(entries)))
+                yield from entries.to_batches(_FILES_PER_TASK)
+
+        entries = self.spark.range(0, len(subfolders), 1, max(len(subfolders), 1)).mapInArrow(
+            list_files, "file_name string, size_bytes bigint, modified_ns bigint, subfolder string"
+        )
+        in_period = F.col("grain") == "invalid"
+        for prefix in prefixes:
+            in_period |= F.col("report_month").startswith(prefix)
+        is_file = F.col("size_bytes").isNotNull()
+        stored, facts = materialize_and_observe(
+            file_names.classified(entries).where(in_period).select(*_FILE_COLUMNS, "grain"),
+            files=F.count_if(is_file),
+            size_bytes=F.sum("size_bytes"),
+            daily_names=F.collect_set(F.when(F.col("grain") == "daily", F.col("file_name"))),
+            subfolders=F.collect_set(F.when(~is_file, F.col("file_name"))),
         )
+        return stored.where(is_file).select(*_FILE_COLUMNS), facts
 
-    def _matching(self, pattern: str) -> pa.Table:
-        return self._listed.filter(pc.match_substring_regex(self._listed["file_name"], pattern))
+    @property
+    def _tasks(self) -> int:
+        files, size = self._facts["files"], self._facts["size_bytes"]
+        busy_cores = min(files + size // self._block_bytes, self.spark.sparkContext.defaultParallelism)
+        return max(busy_cores, files // _FILES_PER_TASK + 1, size // _BYTES_PER_TASK)
 
-    @cached_property
-    def _text(self) -> DataFrame:
-        return self.spark.read.text(self.folder.uri)
+    def _blocks(self) -> DataFrame:
+        """A large file is cut into blocks that different tasks read."""
+        starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(self._block_bytes))
+        blocks = self._files.select("subfolder", "file_name", F.explode(starts).alias("block_start"))
+        return blocks.repartition(self._tasks, "file_name", "block_start")
+
+    def _line_blocks(self) -> DataFrame:
+        """The ``lines``, as bytes, that begin in each block."""
+        folder, size = self.folder, self._block_bytes
+
+        def split(blocks: list[dict]) -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_pylist(blocks)
+            return batch.drop_columns("text").append_column("lines", pc.split_pattern(batch["text"], "\n"))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, held_bytes = [], 0
+            for block in (block for batch in batches for block in batch.to_pylist()):
+                source = folder.child(block.pop("subfolder"))
+                if text := source.read_lines(block["file_name"], block["block_start"], size):
+                    text = text.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+                    held.append(block | {"text": text.removesuffix(b"\n")})
+                    held_bytes += len(text)
+                if held_bytes >= BUFFER_BYTES:
+                    yield split(held)
+                    held, held_bytes = [], 0
+            if held:
+                yield split(held)
+
+        return self._blocks().mapInArrow(read, "file_name string, block_start bigint, lines array<binary>")

@@ -21,6 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema.ddl(columns)).parquet(f"{data_dir}/{name}.parquet").select(*columns)
 
 
+def read_raw_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``cdr_raw`` for a job on some months.
+
+    If the table is partitioned by year and month, as the ingest leaves it, these come along as
+    ``stored_year`` and ``stored_month``, and :func:`~celltally.functions.file_names.dated` skips other months unread.
+    """
+    rows = spark.read.schema(schema.ddl(schema.RAW_RECORD)).parquet(f"{data_dir}/cdr_raw.parquet")
+    stored = ["string(year) AS stored_year", "lpad(string(month), 2, '0') AS stored_month"]
+    return rows.selectExpr(*schema.RAW_RECORD, *(stored if {"year", "month"} <= set(rows.columns) else ()))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1000) -> DataFrame:
     """Follow one of :data:`TABLES` as a stream, taking at most ``max_files`` files in each batch.
 

@@ -12,8 +12,7 @@ import sys
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from urllib.parse import quote
+from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow import NativeFile, fs
@@ -27,6 +26,11 @@ BUFFER_BYTES = 1 << 20
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?")
 _UNFINISHED = re.compile(r"\.[0-9a-f]{64}-[0-9]+\.unfinished")
+_LINE_END = re.compile(rb"\r\n?|\n")
+_LINE_PROBE_BYTES = 4096
+
+# The connection to each remote file system, which all its folders share.
+_mounts: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
 
 
 @dataclass(frozen=True)
@@ -43,8 +47,8 @@ class Folder:
         return f"{self.scheme}://{self.authority}{self.path}"
 
     def child(self, name: str) -> "Folder":
-        """A subfolder, which need not exist."""
-        return Folder(self.scheme, self.authority, f"{self.path}/{name}")
+        """A subfolder, which need not exist; the folder itself for the empty name."""
+        return Folder(self.scheme, self.authority, f"{self.path}/{name}") if name else self
 
     def create(self) -> "Folder":
         """Create the folder and its parents where they are missing."""
@@ -58,14 +62,22 @@ class Folder:
         return system.get_file_info(root).type == fs.FileType.Directory
 
     def listing(self) -> pa.Table:
-        """``file_name``, ``size_bytes`` and ``modified_ns`` of each finished file directly in the folder."""
+        """``file_name``, ``size_bytes`` and ``modified_ns`` of each finished file directly in the folder.
+
+        Partition folders, such as ``year=2025/month=06``, are listed too, without size and time.
+        """
         system, root = self._mount
-        files = list(filter(_is_finished_file, system.get_file_info(fs.FileSelector(root))))
+        entries = system.get_file_info(fs.FileSelector(root))
+        files, partitions = list(filter(_is_finished_file, entries)), []
+        for outer in filter(_is_partition, entries):
+            inner = system.get_file_info(fs.FileSelector(outer.path))
+            partitions += [f"{outer.base_name}/{entry.base_name}" for entry in inner if _is_partition(entry)]
+        unknown = [None] * len(partitions)
         return pa.table(
             {
-                "file_name": pa.array((file.base_name for file in files), pa.string()),
-                "size_bytes": pa.array((file.size for file in files), pa.int64()),
-                "modified_ns": pa.array((file.mtime_ns for file in files), pa.int64()),
+                "file_name": pa.array([file.base_name for file in files] + partitions, pa.string()),
+                "size_bytes": pa.array([file.size for file in files] + unknown, pa.int64()),
+                "modified_ns": pa.array([file.mtime_ns for file in files] + unknown, pa.int64()),
             }
         )
 
@@ -83,6 +95,25 @@ class Folder:
         """Open a file to read its bytes as they are, whatever its extension."""
         return self._system.open_input_stream(self._file(name), compression=None)
 
+    def read_range(self, name: str, start: int, size: int) -> bytes:
+        """Up to ``size`` bytes of a file from ``start`` on."""
+        with self._system.open_input_file(self._file(name)) as file:
+            return file.read_at(max(min(size, file.size() - start), 0), start)
+
+    def read_lines(self, name: str, start: int, size: int) -> bytes:
+        """The whole lines, with their ends, that begin in a range of a file. Adjoining ranges share no line."""
+        with self._system.open_input_file(self._file(name)) as file:
+            first, end = _next_line(file, start), _next_line(file, start + size)
+            return file.read_at(end - first, first)
+
+    def sha256(self, name: str) -> str:
+        """The checksum of a file, in hexadecimal."""
+        digest = hashlib.sha256()
+        with self.open(name) as content:
+            while block := content.read(BUFFER_BYTES):
+                digest.update(block)
+        return digest.hexdigest()
+
     @contextmanager
     def replace(self, name: str) -> Iterator[NativeFile]:
         """Write a file that takes its name, in place of any namesake, only once it is complete.
@@ -124,12 +155,15 @@ class Folder:
         if self.child(name).exists():
             self._system.delete_dir(self._file(name))
 
-    @cached_property
+    @property
     def _mount(self) -> tuple[fs.FileSystem, str]:
         if self.scheme == "file":
             return fs.LocalFileSystem(), self.path
-        scheme = "s3" if self.scheme == "s3a" else self.scheme
-        return fs.FileSystem.from_uri(f"{scheme}://{self.authority}{quote(self.path)}")
+        if (self.scheme, self.authority) not in _mounts:
+            scheme = "s3" if self.scheme == "s3a" else self.scheme
+            _mounts[self.scheme, self.authority] = fs.FileSystem.from_uri(f"{scheme}://{self.authority}/")
+        system, root = _mounts[self.scheme, self.authority]
+        return system, root.rstrip("/") + self.path
 
     @property
     def _system(self) -> fs.FileSystem:
@@ -160,6 +194,28 @@ def separate_folders(spark: SparkSession, **locations: str) -> list[Folder]:
     return list(roles)
 
 
+def require_same_file_system(landing: Folder, archive: Folder) -> None:
+    """Files are archived by renaming, which cannot cross file systems."""
+    if (landing.scheme, landing.authority) != (archive.scheme, archive.authority):
+        raise ValueError("the archive must be on the landing folder's file system")
+
+
+def _next_line(file: NativeFile, position: int) -> int:
+    """Where the first line at or after the position begins, or the size of the file if none does."""
+    if position == 0 or position >= file.size():
+        return min(position, file.size())
+    for start in range(position - 1, file.size(), _LINE_PROBE_BYTES):
+        # One byte more shows whether a line feed follows a carriage return at the probe's end.
+        line_end = _LINE_END.search(file.read_at(_LINE_PROBE_BYTES + 1, start))
+        if line_end and line_end.start() < _LINE_PROBE_BYTES:
+            return start + line_end.end()
+    return file.size()
+
+
+def _is_partition(entry: fs.FileInfo) -> bool:
+    return entry.type == fs.FileType.Directory and "=" in entry.base_name
+
+
 def _is_finished_file(entry: fs.FileInfo) -> bool:
     return entry.is_file and not _UNFINISHED.fullmatch(entry.base_name)
 

@@ -1,34 +1,34 @@
-"""The landing folder as a file stream into a table of dated records."""
+"""The landing folder as a rate-limited stream of files into a table of dated records.
+
+Spark's file source knows a file by its path, so it would pass over a file that is sent again; it also
+shows no empty file and archives a batch only when the next begins. Here a batch instead claims its
+files by moving them into ``<landing>/_ingesting``, loads that folder and archives it. The stage that it
+has reached is noted in the table and each stage can be repeated, so a stop loses and repeats nothing.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltally.functions.file_names import dated, is_valid
+from celltally.functions import file_names
 from celltally.functions.lines import parse_lines
+from celltally.functions.measures import money_sum, or_zero
+from celltally.parameters import positive
 from celltally.schema import CURATED_RECORD, DATED_RECORD, RAW_RECORD, REJECT
 from celltally.sinks.parquet_table import ParquetTable
-from celltally.sinks.rejects import counted
-from celltally.sources.station_files import SOURCE_NAME_SQL
-from celltally.sources.tables import file_stream_options
-from celltally.storage.folder import separate_folders
-from celltally.streaming.runner import LiveTable, start_batches
+from celltally.sinks.rejects import counted, misnamed, unread
+from celltally.sources.station_files import StationFiles
+from celltally.storage.folder import Folder, require_same_file_system, separate_folders
+from celltally.storage.scratch import materialize, released_after
+from celltally.streaming.runner import LiveTable, start
 
 _BATCH = {"batch_id": "bigint"}
+_LAYOUT = ("year", "month", "batch_id")
+_PICKUP = {"file_name": "string", "records": "bigint", "year": "string", "month": "string"} | _BATCH
+_PROGRESS_NOTE = "last_batch"
 INGESTED_RECORD = DATED_RECORD | RAW_RECORD | CURATED_RECORD | _BATCH
 
-# On a mounted folder Hadoop looks for a checksum file beside each file, and fails on a name with a
-# colon. Stations write no such files, and one stray name must not stop the stream.
-_WITHOUT_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-# ``Telecom-*.csv``, less the names that themselves hold a glob character: for each of those, Spark
-# would read all files of the batch once more. A glob cannot repeat a class of characters, so optional
-# ones are nested up to the 255 characters that a file name can have.
-_OPTIONAL_CHARACTERS = 255 - len("Telecom-.csv")
-_PICKED_UP = "Telecom-" + r"{,[!\[\]\{\}\*\?\\]" * _OPTIONAL_CHARACTERS + "}" * _OPTIONAL_CHARACTERS + ".csv"
-
 
 def ingest_files(
     spark: SparkSession,
@@ -38,40 +38,106 @@ def ingest_files(
     archive: str | None = None,
     max_files: int = 10_000,
     interval_seconds: float | None = None,
+    append_only: bool = False,
 ) -> LiveTable:
-    """Append the records of each ``Telecom-*.csv`` file once, however late it lands.
+    """Load each delivery of a ``Telecom-*.csv`` file once, whatever its modification time, and archive it.
 
-    The table can serve as ``cdr_raw``; its ``loaded_at`` is the file's time in the session's zone.
+    A batch takes at most ``max_files`` files, oldest first, and adds their records under its own
+    ``batch_id`` in each year and month. With an interval one batch runs in each; without, batches run
+    until the folder is drained. The table can serve as ``cdr_raw``; its ``loaded_at`` is the batch's time.
 
-    A batch takes at most ``max_files`` files and writes them to its own ``batch_id`` subfolder of
-    each year and month, so a replayed batch replaces itself. Malformed lines and the lines of
-    invalidly named files go to ``rejects`` in the same way. Spark moves a batch's files to
-    ``archive``, which must lie outside the landing folder, once that batch is committed and the
-    next one starts. A name is read only once; :mod:`celltally.plans.corrections` applies re-sent files.
-    Names with a bracket, brace, backslash or wildcard, none of them valid, stay in the landing folder.
+    A file that is sent again replaces all rows of its name, which rewrites the batch that held them. If
+    other streams follow the table, set ``append_only``: the file is then rejected as ``resent``. Malformed
+    lines and invalid names go to ``rejects`` too. The archive, by default ``<landing>/_archived``, must be
+    on the landing folder's file system.
     """
-    separate_folders(spark, landing=landing, table=table, rejects=rejects)
-    records = ParquetTable(spark, table, INGESTED_RECORD, ("year", "month", "batch_id"))
-    rejected = ParquetTable(spark, rejects, REJECT | _BATCH, ("batch_id",))
-    reader = spark.readStream.options(**file_stream_options(max_files), **_WITHOUT_CHECKSUMS, pathGlobFilter=_PICKED_UP)
-    if archive:
-        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
-    lines = reader.text(landing).selectExpr(
-        f"{SOURCE_NAME_SQL} AS file_name",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS loaded_at",
-        "value AS line",
+    source, done, *_ = separate_folders(
+        spark, landing=landing, archive=archive or f"{landing}/_archived", table=table, rejects=rejects
+    )
+    require_same_file_system(source, done)
+    if not source.exists():
+        raise ValueError(f"there is no folder {landing!r}")
+    ingest = _Ingest(
+        landing=source,
+        archive=done.create(),
+        max_files=positive(max_files, "max_files"),
+        append_only=append_only,
+        records=ParquetTable(spark, table, INGESTED_RECORD, _LAYOUT),
+        rejects=ParquetTable(spark, rejects, REJECT | _BATCH, ("batch_id",)),
+    )
+
+    def on_tick(_tick: DataFrame, _number: int) -> None:
+        while ingest.run_batch() and interval_seconds is None:
+            pass
+
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(clock.writeStream.foreachBatch(on_tick), ingest.records, interval_seconds, resume=False)
+
+
+def files_ingested(records: ParquetTable) -> DataFrame:
+    """Each name that was picked up: its status, how often, and its records after the first time and now."""
+    history = _pickups(records).read().groupBy("file_name").agg(
+        F.when(file_names.is_valid(), "loaded").otherwise("rejected").alias("status"),
+        F.count("*").cast("int").alias("pickups"),
+        F.min_by("records", "batch_id").alias("first_records"),
     )
+    stored = records.read().groupBy("file_name")
+    stored = stored.agg(F.count("*").alias("total_records"), money_sum().alias("total_revenue"))
+    return history.join(stored, "file_name", "left").withColumn("total_records", or_zero("total_records"))
+
+
+def _pickups(records: ParquetTable) -> ParquetTable:
+    """The hidden ledger of each batch's files."""
+    return ParquetTable(records.spark, records.folder.child("_stream/pickups").uri, _PICKUP, _LAYOUT)
+
+
+@dataclass(frozen=True)
+class _Ingest:
+    landing: Folder
+    archive: Folder
+    max_files: int
+    append_only: bool
+    records: ParquetTable
+    rejects: ParquetTable
 
-    def judge(batch: DataFrame) -> DataFrame:
-        return (
-            parse_lines(batch.where("line <> ''"))
-            .withColumn("reason", F.when(is_valid(), F.col("reason")).otherwise("file_name"))
-            .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-        )
+    def run_batch(self) -> bool:
+        """Finish a stopped batch or run a new one; false if no file is waiting."""
+        spark, claimed = self.records.spark, self.landing.child("_ingesting").create()
+        progress = self.records.read_note(_PROGRESS_NOTE) or {"batch_id": 0, "loaded": False}
+        with released_after():
+            files = StationFiles(spark, claimed.uri)
+            if not progress["loaded"]:
+                if not files.count():
+                    waiting = StationFiles(spark, self.landing.uri).where(file_names.is_station_file())
+                    if not waiting.count():
+                        return False
+                    oldest = waiting.listing().orderBy("modified_ns", "file_name").limit(self.max_files)
+                    waiting.among(oldest).move_to(claimed)
+                    files = StationFiles(spark, claimed.uri)
+                self._load(files, progress["batch_id"])
+                self.records.write_note(_PROGRESS_NOTE, progress | {"loaded": True})
+            files.move_to(self.archive)
+        self.records.write_note(_PROGRESS_NOTE, {"batch_id": progress["batch_id"] + 1, "loaded": False})
+        return True
 
-    def store(judged: DataFrame, batch_id: int) -> None:
-        in_batch = F.lit(batch_id).alias("batch_id")
-        records.replace_partitions(dated(judged.where("reason IS NULL")).select("*", in_batch))
-        rejected.replace_partitions(counted(judged.where("reason IS NOT NULL")).select("*", in_batch))
+    def _load(self, files: StationFiles, batch_id: int) -> None:
+        pickups, in_batch = _pickups(self.records), F.lit(batch_id).alias("batch_id")
+        names = file_names.classified(files.listing()).select("file_name", "year", "month", in_batch)
+        months = [partition.rpartition("/")[0] for partition in pickups.partitions_of(names.dropna())]
+        earlier = pickups.read(months).where(F.col("batch_id") < batch_id).join(names, "file_name", "left_semi")
+        refused = misnamed(names)
+        if self.append_only:
+            refused = refused.union(unread(earlier.select("file_name").distinct(), "resent"))
+            files = files.among(names.join(earlier, "file_name", "left_anti"))
+        else:
+            holding = earlier.groupBy("file_name", "year", "month").agg(F.max("batch_id").alias("batch_id"))
+            outdated = self.records.partitions_of(holding)
+            self.records.update(outdated, lambda stored: stored.join(names, "file_name", "left_anti"), batch_id)
 
-    return start_batches(lines, records, judge, store, interval_seconds)
+        lines = parse_lines(files.lines())
+        lines = materialize(lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+        sound, bad = lines.where("reason IS NULL"), lines.where("reason IS NOT NULL")
+        self.records.replace_partitions(sound.select("*", F.localtimestamp().alias("loaded_at"), in_batch))
+        self.rejects.replace_partitions(counted(bad).unionByName(refused).select("*", in_batch))
+        counts = sound.groupBy("file_name").agg(F.count("*").alias("records"))
+        pickups.replace_partitions(names.join(counts, "file_name", "left").fillna({"records": 0}))

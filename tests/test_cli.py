@@ -94,6 +94,23 @@ def test_a_folder_can_be_declared_audited_quarantined_and_ingested(celltally, st
     assert stored("traffic", "total_revenue") == [1.5, 200]
 
 
+def test_curating_the_raw_table_rejects_the_lines_that_its_view_hides(celltally, stored, tmp_path, capsys):
+    write_files(tmp_path / "in", {"_hidden.csv": line()})
+    celltally("declare-raw-table --lake @in --database with_hidden")
+    assert "_hidden.csv" in capsys.readouterr().out
+    celltally("curate-raw-table --raw-table with_hidden.cdr_raw --table @cdr --rejects @undated --register-as new.cdr")
+    assert stored("undated", "file_name") == ["_hidden.csv"]
+
+
+def test_a_partitioned_lake_can_be_packed_restored_and_asked_in_sql(celltally, spark, tmp_path):
+    celltally("load-partitioned-lake --landing @in --lake @lake --archive @done --rejects @rejects")
+    celltally("pack-lake --lake @lake --archive @packed")
+    celltally("restore-lake --archive @packed --target @back --month 2025-06")
+    assert files_in(tmp_path / "back") == FILES
+    celltally("catalog-chain --lake @lake --database by_month --rejects @undated --year 2025")
+    assert spark.table("by_month.cdr").count() == 3
+
+
 def test_the_table_jobs_and_streams_work_on_stored_tables(celltally, stored, small_tables):
     celltally("reload-months --data-dir @tables --table @cdr --until 2025-07-01T00:00")
     celltally("compact --data-dir @tables --table @days --rejects @undated")

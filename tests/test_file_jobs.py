@@ -5,10 +5,9 @@ from datetime import date
 
 import pytest
 
-from celltally.plans.daily_merge import merge_by_day, verify_merge
+from celltally.plans.daily_merge import merge_by_day, merge_files, verify_merge
 from celltally.plans.lake_load import load_lake
-from celltally.plans.quarantine import accepted_table, quarantine_lines
-from celltally.session import default_settings
+from celltally.plans.quarantine import accepted_table, bad_lines, quarantine_lines
 from celltally.sources.raw_table import RawTable
 from celltally.sources.station_files import StationFiles
 from tests.support import bag, files_in, line, write_files
@@ -78,10 +77,9 @@ def test_merging_keeps_every_line_and_replaces_on_a_rerun(spark, tmp_path):
 
 def test_a_heavy_day_written_in_many_parts_becomes_one_file(spark, tmp_path):
     lines = [f"line {n}" for n in range(5000)]
-    source = write_files(tmp_path / "hourly", {FIRST: "\r\n".join(lines)})
-    small = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
-    with default_settings(spark, small):
-        merge_by_day(spark, source, str(tmp_path / "daily"))
+    hourly = {f"Telecom-{station}-20250601-00.csv": "\r\n".join(lines[station::12]) for station in range(12)}
+    files = StationFiles(spark, write_files(tmp_path / "hourly", hourly))
+    merge_files(files, str(tmp_path / "daily"), part_bytes=300_000)
     assert sorted(files_in(tmp_path / "daily")[DAILY].splitlines()) == sorted(lines)
 
 
@@ -109,19 +107,30 @@ def test_an_empty_daily_file_still_overrides_its_hourly_files(spark, tmp_path):
 def test_line_numbers_run_on_across_the_blocks_of_a_large_file(spark, tmp_path):
     lines = ["\r\n" if n % 7 == 0 else f"junk {n}\n" if n % 5 == 0 else line() for n in range(1, 1001)]
     source = write_files(tmp_path / "in", {DAILY: "".join(lines), ".stray": "\n\rthird"})
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}):
-        assert StationFiles(spark, source).placed_lines().select("block_start").distinct().count() > 5
-        rejected = quarantine_lines(spark, source, str(tmp_path / "good"), str(tmp_path / "bad"))
+    in_blocks = StationFiles(spark, source, block_bytes=37)
+    assert in_blocks.placed_lines().select("block_start").distinct().count() > 5
+    rejected = quarantine_lines(spark, source, str(tmp_path / "good"), str(tmp_path / "bad"))
     expected = [(DAILY, n, f"junk {n}", "field_count") for n in range(5, 1001, 5) if n % 7]
-    assert bag(rejected) == bag([*expected, (".stray", 3, "third", "file_name")])
+    assert bag(rejected) == bag(bad_lines(in_blocks)) == bag([*expected, (".stray", 3, "third", "file_name")])
     assert accepted_table(spark, str(tmp_path / "good")).read().count() == lines.count(line())
 
 
-def test_the_fingerprint_of_a_month_changes_with_its_own_files_only(spark, tmp_path):
-    lake = write_files(tmp_path, {"Telecom-1-20250501-00.csv": "a", FIRST: "b", "undated.csv": "c"})
-    before = StationFiles(spark, lake).month_fingerprints()
-    with default_settings(spark, {"spark.sql.execution.arrow.localRelationThreshold": "0"}):
-        assert StationFiles(spark, lake).month_fingerprints() == before
+def test_the_fingerprint_of_a_day_changes_with_its_own_files_only(spark, tmp_path):
+    lake = write_files(tmp_path, {"Telecom-1-20250602-00.csv": "a", FIRST: "b", "undated.csv": "c"})
+    before = StationFiles(spark, lake).day_fingerprints()
+    assert StationFiles(spark, lake).day_fingerprints() == before
     write_files(tmp_path, {FIRST: "d"})
-    after = StationFiles(spark, lake).month_fingerprints()
-    assert {month: after[month] == before[month] for month in after} == {"2025-05": True, "2025-06": False}
+    after = StationFiles(spark, lake).day_fingerprints()
+    assert {day: after[day] == before[day] for day in after} == {"2025-06-02": True, "2025-06-01": False}
+
+
+def test_a_byte_order_mark_survives_the_merge_the_quarantine_and_the_raw_table(spark, tmp_path):
+    marked = "\ufeffjunk"
+    source, target = write_files(tmp_path / "hourly", {FIRST: marked, SECOND: marked}), str(tmp_path / "daily")
+    summary = verify_merge(spark, target, merge_by_day(spark, source, target))
+    assert bag(summary) == bag([(DAILY, 2, 2, 2 * zlib.crc32(marked.encode()))])
+    rejected = quarantine_lines(spark, source, str(tmp_path / "good"), str(tmp_path / "bad"))
+    table = RawTable(spark, source, "marked_lake")
+    table.declare()
+    assert bag(rejected.select("line")) == bag(table.read().select("call_id")) == {(marked,): 2}
+    assert bag(table.misread_files()) == bag([(FIRST,), (SECOND,)])

@@ -78,6 +78,17 @@ def test_money_adds_up_exactly_and_keeps_finer_fractions(spark):
     assert dict(sums.collect()) == {"cents": 0.0, "fine": 1.125, "none": None}
 
 
+def test_very_large_sums_are_the_same_however_the_rows_are_divided(spark):
+    chance = random.Random(0)
+    cents = [chance.randrange(2 * 10**13) for _ in range(10_000)]
+    costs = frame(spark, [(amount / 100,) for amount in cents], {"cost": "double"})
+    assert {costs.repartition(parts).agg(measures.money_sum()).first()[0] for parts in (1, 4, 13)} == {sum(cents) / 100}
+
+
+def test_a_stray_figure_too_large_for_a_decimal_is_neither_fatal_nor_lost(spark):
+    assert frame(spark, [(1e40,), (1.0,)], {"cost": "double"}).agg(measures.money_sum()).first()[0] == 1e40
+
+
 def test_month_numbers_step_over_the_turn_of_the_year(spark):
     following = periods.month_label(periods.month_number(F.lit("2024-12")) + 1)
     assert spark.range(1).select(following).first()[0] == "2025-01"

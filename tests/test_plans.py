@@ -7,10 +7,15 @@ import pytest
 
 from celltally.analytics import metrics
 from celltally.analytics import queries as analytics
+from celltally.functions.file_names import dated
+from celltally.functions.periods import in_months
 from celltally.plans import curated
+from celltally.plans import queries as plans
 from celltally.quality import queries as quality
 from celltally.session import default_settings
 from celltally.sources.station_files import StationFiles
+from celltally.sources.tables import read_raw_by_month
+from celltally.streaming.ingest import ingest_files
 from tests.support import bag, line, write_files
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -65,8 +70,31 @@ def test_a_month_of_the_curated_table_is_read_by_partition_and_column(spark, tmp
 
 def test_a_month_of_the_lake_is_read_without_opening_other_files(spark, tmp_path):
     may, june = "Telecom-1-20250501-00.csv", "Telecom-1-20250601-00.csv"
-    records = StationFiles(spark, write_files(tmp_path, {may: line(), june: line()})).records()
+    files = StationFiles(spark, write_files(tmp_path, {may: line(), june: line()}))
     (tmp_path / may).unlink()
-    assert bag(metrics.revenue_by_station(records, "2025-06")) == bag([("BTS-001", 200.0, 1)])
-    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
-        metrics.revenue_by_station(records, "2025-05").collect()
+
+    def revenue(month):
+        return bag(metrics.revenue(files.where(metrics.in_month(month)).records(), ["station_id"]))
+
+    assert revenue("2025-06") == bag([("BTS-001", 200.0, 1)])
+    with pytest.raises(Exception, match="FileNotFound"):
+        revenue("2025-05")
+
+
+def test_the_top_lists_of_the_files_need_no_sort(spark, tmp_path, plan_of):
+    records = StationFiles(spark, write_files(tmp_path, {"Telecom-1-20250601-00.csv": line()})).records()
+    for top_list in metrics.top_lists(metrics.usage_totals(records)):
+        plan = plan_of(top_list)
+        assert "TakeOrderedAndProject" in plan and not re.search("Sort|Window", plan)
+
+
+def test_jobs_on_a_period_read_only_its_partitions_of_an_ingested_table(spark, tmp_path, plan_of):
+    landing = write_files(tmp_path / "in", {f"Telecom-1-{year}0601-00.csv": line() for year in (2024, 2025)})
+    ingest_files(spark, landing, str(tmp_path / "cdr_raw.parquet"), str(tmp_path / "rejects")).wait()
+    raw = read_raw_by_month(spark, str(tmp_path))
+    for period in (metrics.in_month("2025-06"), metrics.in_year("2025"), in_months(["2025-06"])):
+        assert re.search(r"PartitionFilters: .*year#\d+.*2025", plan_of(dated(raw, period)))
+    for other_year in tmp_path.glob("cdr_raw.parquet/year=2024/*/*/part-*"):
+        other_year.write_text("deliberately unreadable")
+    assert plans.export_traffic_report(spark, str(tmp_path)).count() == 1
+    assert analytics.caller_revenue_deciles(spark, str(tmp_path)).count() == 1

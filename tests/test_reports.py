@@ -125,16 +125,16 @@ def test_the_monthly_cross_check_sees_only_its_own_month(spark, lake, tmp_path):
         cross_check_month(StationFiles(spark, lake), table.read(), "2025-05")
 
 
-def test_sums_too_large_for_cents_are_compared_to_twelve_digits(spark, tmp_path):
-    files = StationFiles(spark, write_files(tmp_path, {JUNE: line(cost=10**16)}))
+def test_one_cent_is_noticed_in_a_sum_too_large_for_a_double_to_show_it(spark, tmp_path):
+    files = StationFiles(spark, write_files(tmp_path, {JUNE: line(cost=10**15) + line(cost=0.01)}))
 
-    def check(stored_cost):
-        stored = frame(spark, [record(cost=stored_cost, year="2025", month="06")], CURATED_RECORD)
-        return cross_check_month(files, stored, "2025-06")
+    def check(small_cost):
+        rows = [record(cost=cost, year="2025", month="06") for cost in (1e15, small_cost)]
+        return cross_check_month(files, frame(spark, rows, CURATED_RECORD), "2025-06")
 
-    check(1e16 + 2)
+    check(0.01)
     with pytest.raises(ReportsDisagree):
-        check(1e16 + 1e6)
+        check(0.02)
 
 
 def test_the_chain_ends_the_same_after_a_stop_at_every_stage(spark, lake, tmp_path):
@@ -144,33 +144,41 @@ def test_the_chain_ends_the_same_after_a_stop_at_every_stage(spark, lake, tmp_pa
         def run():
             return full_run.run_all(database, folders, "2025-06", "2025", k=2, run_date=date(2025, 7, 1))
 
-        stages = {"load_lake": full_run, "merge_by_day": full_run, "load_files": curated, "export_folder": full_run}
+        stages = {"load_lake": full_run, "merge_files": full_run, "load_files": curated, "export_folder": full_run}
         for stage, owner in stages.items():
             with stop_after(owner, stage), pytest.raises(Stop):
                 run()
-        counts = run()
-        assert bag(full_run.report_overview(database)) == bag(OVERVIEW)
+        counts = run().exports
+        assert bag(full_run.report_overview(database, "2025-07-01")) == bag(OVERVIEW)
     assert (counts["revenue_by_service"].stored, counts["revenue_by_service"].rejected) == (3, 1)
     assert files_in(folders.lake) == files_in(folders.archive) == FILES
-    assert bag(spark.read.parquet(f"{folders.rejects}/lines").drop("report_month")) == bag(REJECTS)
+    assert bag(spark.read.parquet(f"{folders.rejects}/lines").drop("event_date")) == bag(REJECTS)
 
 
-def test_a_later_run_rebuilds_only_the_months_that_got_files(spark, lake, tmp_path):
+def test_a_later_run_merges_only_the_days_and_rebuilds_only_the_months_that_got_files(spark, lake, tmp_path):
     folders = full_run.Folders.under(str(tmp_path), landing=lake)
 
-    def written_for_may():
-        paths = [*Path(folders.daily).glob("*-202505*"), *Path(folders.curated).glob("year=2025/month=05/*")]
-        return {path: path.stat().st_mtime_ns for path in paths}
+    def written_for_other_days():
+        paths = [*Path(folders.daily).iterdir(), *Path(folders.curated).glob("year=2025/month=05/*")]
+        return {path: path.stat().st_mtime_ns for path in paths if "20250601" not in path.name}
 
     with in_process_database(spark) as database:
-        full_run.run_all(database, folders, "2025-06", "2025")
-        may = written_for_may()
+
+        def run(day):
+            summary = full_run.run_all(database, folders, "2025-06", "2025", k=1, run_date=date(2025, 7, day))
+            return summary.merged_days, summary.rebuilt_months
+
+        run(1)
+        others = written_for_other_days()
         write_files(Path(lake), {JUNE: line(cost=7)})
-        full_run.run_all(database, folders, "2025-06", "2025")
-        overview = bag(full_run.report_overview(database))
+        assert run(2) == (["2025-06-01"], ["2025-06"])
+        assert run(2) == ([], [])
+        overview = bag(full_run.report_overview(database, "2025-07-02"))
     assert ("revenue_by_station", "2025-06", "BTS-001", 1, 7.0) in overview
-    assert may and written_for_may() == may
-    assert bag(spark.read.parquet(f"{folders.rejects}/lines").drop("report_month")) == bag(REJECTS[1:])
+    assert [row for row in overview.elements() if row[0] == "top_callers"] == [("top_callers", None, "0300", 2, 0.0)]
+    assert others and written_for_other_days() == others
+    assert curated.curated_table(spark, folders.curated).read_note("last_run")["exports"]["top_callers"]["stored"] == 1
+    assert bag(spark.read.parquet(f"{folders.rejects}/lines").drop("event_date")) == bag(REJECTS[1:])
 
 
 def test_the_chain_checks_its_parameters_before_it_moves_a_file(spark, lake, tmp_path):

@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from celltally import duckdb_sql, schema
+from celltally.plans import curated
 from celltally.sinks.parquet_table import ParquetTable
 from celltally.sources.tables import TABLES, read_table, stream_table
 from celltally.streaming import deliveries, records
-from celltally.streaming.ingest import ingest_files
+from celltally.streaming.ingest import files_ingested, ingest_files
 from tests.support import assert_matches_sql, bag, files_in, frame, line, record, stop_after, write_files, write_rows
 
 
@@ -37,11 +38,11 @@ class Feed:
 @pytest.mark.parametrize(
     ("job", "source", "statement", "layout_column"),
     [
-        (records.hourly_station_traffic, "cdr_raw", "stream_hourly_station_traffic", "report_month"),
+        (records.hourly_station_traffic, "cdr_raw", "stream_hourly_station_traffic", ""),
         (records.top_callers, "cdr_raw", "stream_top_callers", ""),
-        (records.uptime_spells, "cdr_raw", "stream_station_uptime_spells", "end_month"),
-        (deliveries.corrected_daily_revenue, "landing_files", "stream_resend_corrections", "report_month"),
-        (deliveries.batch_status, "landing_files", "stream_batch_completeness", "report_month"),
+        (records.uptime_spells, "cdr_raw", "stream_station_uptime_spells", "end_date"),
+        (deliveries.corrected_daily_revenue, "landing_files", "stream_resend_corrections", ""),
+        (deliveries.batch_status, "landing_files", "stream_batch_completeness", ""),
     ],
 )
 def test_shuffled_batches_and_stops_do_not_change_the_result(
@@ -64,7 +65,7 @@ def test_a_late_hour_joins_two_spells_across_the_turn_of_a_month(spark, tmp_path
 
     def spells_after(*hours):
         feed.add([record(file_name=f"Telecom-1-{hour}.csv") for hour in hours])
-        return bag(records.uptime_spells(feed.stream(), feed.target).result().drop("station_id", "end_month"))
+        return bag(records.uptime_spells(feed.stream(), feed.target).result().drop("station_id", "end_date"))
 
     assert len(spells_after("20250531-21", "20250601-03")) == 2
     joined = (datetime(2025, 5, 31, 21), datetime(2025, 6, 1, 4), 3, 4)
@@ -78,7 +79,7 @@ def test_a_spell_that_grows_into_the_next_month_survives_a_stop(spark, tmp_path)
         feed.add([record(file_name=f"Telecom-1-{hour}.csv")])
     with stop_after(ParquetTable, "replace_partitions", 3), pytest.raises(StreamingQueryException):
         records.uptime_spells(feed.stream(), feed.target).result()
-    spells = records.uptime_spells(feed.stream(), feed.target).result().drop("station_id", "end_month")
+    spells = records.uptime_spells(feed.stream(), feed.target).result().drop("station_id", "end_date")
     assert bag(spells) == bag([(datetime(2025, 5, 31, 21), datetime(2025, 6, 1, 1), 2, 2)])
 
 
@@ -136,23 +137,94 @@ def test_files_are_ingested_once_and_archived_only_when_loaded(spark, tmp_path):
     contents = {first: line() * 2, second: line() + "junk", "Telecom-a: b.csv": "x", "other.csv": line()}
     for age, (name, content) in enumerate(contents.items()):
         drop(name, content, 1_700_000_000 + age)
-    with stop_after(ParquetTable, "replace_partitions", 3), pytest.raises(StreamingQueryException):
+    with stop_after(ParquetTable, "replace_partitions", 4), pytest.raises(StreamingQueryException):
+        run()
+    with stop_after(ParquetTable, "write_note"), pytest.raises(StreamingQueryException):
         run()
-    assert {path.name for path in Path(archive).rglob("*.csv")} == {first}
+    assert list(files_in(archive)) == [first]
 
     expected = {(date(2025, 6, 1),): 2, (date(2025, 6, 2),): 1}
     assert run() == run() == expected
     drop(old, line(), 1_000_000_000)
     assert run() == expected | {(date(2025, 6, 3),): 1}
     assert bag(spark.read.parquet(rejects).drop("batch_id")) == bag(
-        [(second, "junk", "field_count", 1), ("Telecom-a: b.csv", "x", "file_name", 1)]
+        [(second, "junk", "field_count", 1), ("Telecom-a: b.csv", None, "file_name", 1)]
     )
-    assert "other.csv" in files_in(landing) and second not in files_in(landing)
+    assert list(files_in(landing)) == ["other.csv"]
+    assert files_in(archive).keys() == {first, second, old, "Telecom-a: b.csv"}
 
 
-def test_stray_names_with_glob_characters_do_not_multiply_the_batch(spark, tmp_path):
+def test_every_stray_name_is_rejected_even_with_glob_characters_or_without_lines(spark, tmp_path):
     strays = {f"Telecom-1-20250601-03 {mark}.csv": line() for mark in "[]{}*?\\"}
-    longest = f"Telecom-{'x' * 243}.csv"
-    landing = write_files(tmp_path / "in", strays | {"Telecom-1-20250601-03.csv": line(), longest: line()})
+    strays |= {f"Telecom-{'x' * 243}.csv": line(), "Telecom-empty.csv": ""}
+    landing = write_files(tmp_path / "in", strays | {"Telecom-1-20250601-03.csv": line()})
     assert ingest_files(spark, landing, str(tmp_path / "table"), str(tmp_path / "rejects")).result().count() == 1
-    assert bag(spark.read.parquet(str(tmp_path / "rejects")).select("file_name")) == bag([(longest,)])
+    assert bag(spark.read.parquet(str(tmp_path / "rejects")).select("file_name")) == bag([(name,) for name in strays])
+    assert files_in(landing) == {}
+
+
+@pytest.mark.parametrize("append_only", [False, True])
+def test_a_resent_file_replaces_its_rows_or_is_rejected(spark, tmp_path, append_only):
+    may, fixed, emptied, kept = (f"Telecom-1-2025{hour}.csv" for hour in ("0501-00", "0601-00", "0601-01", "0601-02"))
+
+    def deliver(contents):
+        landing = write_files(tmp_path / "in", contents)
+        live = ingest_files(spark, landing, str(tmp_path / "table"), str(tmp_path / "rejects"), append_only=append_only)
+        live.wait()
+        return {row.file_name: row[2:] for row in files_ingested(live.table).collect()}
+
+    deliver(dict.fromkeys((may, fixed, emptied, kept), line()))
+    may_files = set(tmp_path.glob("table/year=2025/month=05/*/*"))
+    outcome = deliver({fixed: line(cost=1) * 2, emptied: ""})
+    assert outcome[may] == outcome[kept] == (1, 1, 1, 200)
+    assert may_files == set(tmp_path.glob("table/year=2025/month=05/*/*"))
+    if append_only:
+        assert outcome[fixed] == outcome[emptied] == (2, 1, 1, 200)
+        assert bag(spark.read.parquet(str(tmp_path / "rejects")).select("reason")) == {("resent",): 2}
+    else:
+        assert (outcome[fixed], outcome[emptied]) == ((2, 1, 2, 2), (2, 1, 0, None))
+
+
+def test_a_late_file_with_an_old_modification_time_reaches_the_curated_table(spark, tmp_path):
+    table = curated.curated_table(spark, str(tmp_path / "cdr"))
+    for station, modified in ((1, 1_700_000_000), (2, 1_000_000_000)):
+        name = f"Telecom-{station}-20250601-00.csv"
+        landing = write_files(tmp_path / "in", {name: line()})
+        os.utime(Path(landing, name), (modified, modified))
+        raw = ingest_files(spark, landing, str(tmp_path / "raw"), str(tmp_path / "rejects")).result()
+        assert curated.reload_changed_months(table, raw) == ["2025-06"]
+    assert table.read().count() == 2
+
+
+def test_a_running_ingest_takes_files_as_they_land(spark, tmp_path):
+    landing, name = write_files(tmp_path / "in", {}), "Telecom-1-20250601-00.csv"
+    live = ingest_files(spark, landing, str(tmp_path / "raw"), str(tmp_path / "rejects"), interval_seconds=0.5)
+    try:
+        Path(write_files(tmp_path / "upload", {name: line()}), name).rename(Path(landing, name))
+        for _ in range(600):
+            if Path(landing, "_archived", name).exists() or live.query.awaitTermination(0.2):
+                break
+        assert live.query.isActive and live.table.read().count() == 1
+    finally:
+        live.query.stop()
+
+
+@pytest.mark.parametrize(
+    ("job", "source"),
+    [
+        (records.hourly_station_traffic, "cdr_raw"),
+        (records.uptime_spells, "cdr_raw"),
+        (deliveries.corrected_daily_revenue, "landing_files"),
+        (deliveries.batch_status, "landing_files"),
+    ],
+)
+def test_a_batch_of_one_hour_leaves_the_other_days_of_its_month_untouched(spark, tmp_path, job, source):
+    feed = Feed(spark, tmp_path, source)
+
+    def files_after(day):
+        name = f"Telecom-1-202506{day}-00.csv"
+        feed.add([record(file_name=name) if source == "cdr_raw" else (day, name, datetime(2025, 7, 1), line())])
+        job(feed.stream(), feed.target).wait()
+        return set(Path(feed.target).rglob("part-*.parquet"))
+
+    assert files_after(20) < files_after(10)

@@ -81,11 +81,15 @@ def test_resent_files_replace_their_namesakes_once_despite_a_stop(spark, tmp_pat
     # The junk line is made up for the test.
     sent = [(1, JANUARY, noon, line(cost=9)), (2, JANUARY, noon, line(cost=1) + "junk"), (3, FEBRUARY, noon, "")]
     deliveries = frame(spark, [*sent, (4, MARCH, noon, line(cost=3)), (5, "x", noon, line())], schema.DELIVERY)
-    with stop_after(ParquetTable, "write_as_distributed"), pytest.raises(Stop):
-        corrections.apply_deliveries(store, deliveries, rejects)
-    for _ in range(2):
-        corrections.apply_deliveries(store, deliveries, rejects)
+    for writes in (1, 4):
+        with stop_after(ParquetTable, "write_as_distributed", writes), pytest.raises(Stop):
+            corrections.apply_deliveries(store, deliveries, rejects)
+    assert corrections.apply_deliveries(store, deliveries, rejects) == 4
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    assert corrections.apply_deliveries(store, deliveries, rejects) == 0
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == written
     assert bag(store.read().select("file_name", "cost")) == bag(
         [(JANUARY, 1.0), (neighbour, 200.0), (MARCH, 3.0), ("x", 200.0)]
     )
-    assert bag(spark.read.parquet(rejects)) == bag([(JANUARY, "junk", "field_count", 1), ("x", None, "file_name", 1)])
+    rejected = spark.read.parquet(rejects).drop("event_date")
+    assert bag(rejected) == bag([(JANUARY, "junk", "field_count", 1), ("x", None, "file_name", 1)])
