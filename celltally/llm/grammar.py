@@ -18,6 +18,7 @@ _FIRST_PASS_RULES = 2048
 # Compression ends with the first pass that saves less than this share of the symbols.
 _MIN_SAVING = 0.02
 _SLOT_BITS = 19
+_LOOKUPS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -129,5 +130,10 @@ def _positions_from_one(codes: np.ndarray, listed: np.ndarray) -> np.ndarray:
 
     table = np.zeros(1 << _SLOT_BITS, np.uint16)
     np.maximum.at(table, slots(listed), np.arange(1, len(listed) + 1, dtype=np.uint16))
-    found = table.take(slots(codes))
-    return found * (np.insert(listed, 0, 0).take(found) == codes)
+    listed = np.insert(listed, 0, 0)
+
+    def look_up(part: np.ndarray) -> np.ndarray:
+        found = table.take(slots(part))
+        return found * (listed.take(found) == part)
+
+    return np.concatenate([look_up(part) for part in np.array_split(codes, len(codes) // _LOOKUPS_AT_ONCE + 1)])

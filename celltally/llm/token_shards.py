@@ -27,11 +27,14 @@ from celltally.llm.grammar import Grammar
 from celltally.llm.tokenizing import Encoder
 from celltally.llm.words import as_texts, from_bytes, offsets_of, runs_of
 from celltally.parameters import positive
+from celltally.session import default_settings
 from celltally.storage.folder import folder_at
 from celltally.storage.scratch import materialize, release
 
 _MAGIC = b"REPAIR01"
 _TASK_BYTES = 256 << 20
+# A shard holds on to every batch from which it has a row, so batches should be much smaller than shards.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 _DECODED_TOKENS = 1 << 17
 _SHARDS_PER_READER = 16
 _MANIFEST = (
@@ -108,12 +111,13 @@ def write_token_shards(
     size = total_bytes(texts)
     # Large tasks see the same words again and again, which saves most of the encoding.
     tasks = max(math.ceil(size / _TASK_BYTES), min(spark.sparkContext.defaultParallelism, 4 * size // shard_bytes + 1))
-    written = materialize(
-        texts.repartitionByRange(tasks, "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .withColumns({"size": row_bytes(), "part": F.spark_partition_id()})
-        .mapInArrow(write, f"{_MANIFEST}, part long, number long")
-    )
+    with default_settings(spark, _SMALL_BATCHES):
+        written = materialize(
+            texts.repartitionByRange(tasks, "doc_id")
+            .sortWithinPartitions("doc_id", "text")
+            .withColumns({"size": row_bytes(), "part": F.spark_partition_id()})
+            .mapInArrow(write, f"{_MANIFEST}, part long, number long")
+        )
     placed = with_total_before(written, "n_tokens", [], "part", ["number"]).withColumnRenamed("total_before", "start")
     placed.drop("part", "number").write.mode("append").parquet(target.child("manifest").uri)
     release(written)
@@ -135,8 +139,8 @@ def read_token_shards(spark: SparkSession, folder: str, doc_ids: Collection[int]
     manifest = read_manifest(spark, folder)
     wanted = None if doc_ids is None else sorted(doc_ids)
     if wanted is not None:
-        listed = F.lit(wanted).cast("array<long>")
-        manifest = manifest.where(F.exists(listed, lambda one: one.between(F.col("first_doc_id"), F.col("last_doc_id"))))
+        listed, held = F.lit(wanted).cast("array<long>"), (F.col("first_doc_id"), F.col("last_doc_id"))
+        manifest = manifest.where(F.exists(listed, lambda doc_id: doc_id.between(*held)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):

@@ -1,6 +1,5 @@
 """Token ids of many texts from a ``tokenizers`` file, asking the library once for each different word."""
 
-import itertools
 import os
 import string
 from array import array
@@ -16,7 +15,7 @@ from celltally.llm.words import as_texts, bytes_of, from_bytes
 _PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 # A made-up text with the cases on which tokenizers differ.
 _PROBE = f" The  quick,\tbrown\r\nFOX's den... isn't 1,234 (five!) Straße École ΟΔΟΣ 漢字 é {_PLAIN_LETTERS}. "
-_MAX_REMEMBERED = 1 << 20
+_MEMORY_BYTES = 32 << 20
 _CALL_SIZE = 1024
 
 
@@ -51,39 +50,57 @@ class Encoder:
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's first id and of the end."""
         data, offsets = bytes_of(self._by_word(texts) if self.by_word else _encode(self._tokenizer, texts))
+        # Arrow would keep its working memory, which the steps that follow cannot use.
+        pa.default_memory_pool().release_unused()
         return data.view(np.uint32), offsets // 4
 
     def _by_word(self, texts: pa.LargeStringArray) -> pa.LargeBinaryArray:
-        words = pc.ascii_split_whitespace(texts)
-        coded = pc.dictionary_encode(words.flatten())
+        coded, first_words = _coded_words(texts)
         stems = pc.ascii_rtrim(coded.dictionary, string.punctuation)
         plain = pc.equal(pc.binary_length(pc.utf8_ltrim(stems, _PLAIN_LETTERS)), 0)
         heads = self._stems.ids(pc.if_else(plain, pc.utf8_lower(stems), pa.scalar("", pa.large_string())))
         tails = self._others.ids(pc.if_else(plain, pc.utf8_ltrim(coded.dictionary, _PLAIN_LETTERS), coded.dictionary))
         joined = pc.binary_join_element_wise(heads, tails, pa.scalar(b"", pa.large_binary()))
         data, offsets = bytes_of(joined.take(coded.indices))
-        return from_bytes(data, offsets[words.offsets.to_numpy()])
+        return from_bytes(data, offsets[first_words])
 
 
 class _Memory:
-    """The ids of the pieces seen so far. When full, it keeps the half that came first, which holds the common ones."""
+    """The ids of the pieces seen so far. Once full it takes no more; the common pieces have come by then."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._chunks: list[tuple[pa.LargeStringArray, pa.LargeBinaryArray]] = []
 
     def ids(self, pieces: pa.LargeStringArray) -> pa.LargeBinaryArray:
-        known = len(self._pieces) if len(self._pieces) <= _MAX_REMEMBERED else _MAX_REMEMBERED // 2
-        coded = pc.dictionary_encode(pa.concat_arrays([self._pieces[:known], pieces]))
-        self._pieces = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids[:known], _encode(self._tokenizer, self._pieces[known:])])
-        return self._ids.take(coded.indices[known:])
+        """The known pieces are looked up among the wanted ones, which needs no hash table of all that are known."""
+        wanted = pc.dictionary_encode(pieces)
+        known = pa.chunked_array([chunk for chunk, _ in self._chunks], pa.large_string())
+        known_ids = pa.chunked_array([chunk for _, chunk in self._chunks], pa.large_binary())
+        places = pc.index_in(known, wanted.dictionary)
+        found = places.drop_null().to_numpy()
+        sources = np.full(len(wanted.dictionary), -1)
+        sources[found] = np.arange(len(found))
+        missing = np.flatnonzero(sources < 0)
+        sources[missing] = len(found) + np.arange(len(missing))
+
+        fresh = wanted.dictionary.take(missing)
+        fresh_ids = _encode(self._tokenizer, fresh)
+        if len(fresh) and known.nbytes + known_ids.nbytes < _MEMORY_BYTES:
+            self._chunks.append((fresh, fresh_ids))
+        return pa.concat_arrays([*known_ids.filter(places.is_valid()).chunks, fresh_ids]).take(sources[wanted.indices])
+
+
+def _coded_words(texts: pa.LargeStringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words as positions in a list of the different ones, and the offsets of the texts among them."""
+    words = pc.ascii_split_whitespace(texts)
+    return pc.dictionary_encode(words.flatten()), words.offsets.to_numpy()
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.LargeStringArray) -> pa.LargeBinaryArray:
     """The ids of each text, four bytes each."""
-    calls = (texts[first : first + _CALL_SIZE].to_pylist() for first in range(0, len(texts), _CALL_SIZE))
-    encodings = itertools.chain.from_iterable(
-        tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls
-    )
-    return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.large_binary())
+    encoded = []
+    for first in range(0, len(texts), _CALL_SIZE):
+        call = tokenizer.encode_batch_fast(texts[first : first + _CALL_SIZE].to_pylist(), add_special_tokens=False)
+        encoded.append(pa.array([array("I", encoding.ids).tobytes() for encoding in call], pa.large_binary()))
+    return pa.chunked_array(encoded, pa.large_binary()).combine_chunks()

@@ -56,7 +56,7 @@ def test_repeats_shrink_and_survive_the_file_format(vocabulary, symbol_bytes):
 
 @pytest.mark.parametrize(("name", "by_word"), [(queries.TEXT_VOCABULARY, True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_ids_of_the_library(name, by_word, monkeypatch):
-    monkeypatch.setattr("celltally.llm.tokenizing._MAX_REMEMBERED", 100)
+    monkeypatch.setattr("celltally.llm.tokenizing._MEMORY_BYTES", 100_000)
     rng, path = random.Random(1), vocabulary_file(name)
     parts = [*"aZßÉÿ×İΣσµ9٣.,'!<|> \t\n\x00\x1c\x85\xa0\u0301\u2028漢😀", " ", " ", "'s", "'ll", "word", "<|endoftext|>"]
     encoder, tokenizer = Encoder(Path(path).read_text()), Tokenizer.from_file(path)
