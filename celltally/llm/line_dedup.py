@@ -154,25 +154,30 @@ def _postings(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
     )
 
 
-def _with_plausible_partner(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The postings that pass all filters with some other line; the search stops at the first such line."""
+def _bitmaps_close(jaccard: Jaccard) -> Column:
+    """The bitmap filter for postings ``a`` and ``b``: each differing bit proves a word that only one line has."""
     every, odd, upper, both = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _PARITIES)
 
     def distance(*parts: list[Column]) -> Column:
         return reduce(add, (F.bit_count(reduce(lambda one, two: one.bitwiseXOR(two), part)) for part in parts))
 
-    # Each differing bit proves a word that only one of the lines has. The widest bitmap that both have decides.
+    # The widest bitmap that both lines have decides.
     differing = F.coalesce(
         distance([both], [both, odd], [both, upper], [both, odd, upper, every]),
         distance([odd], [odd, every]),
         distance([every]),
     )
-    close = differing * (jaccard.whole + jaccard.shared) <= F.expr("a.size + b.size") * (jaccard.whole - jaccard.shared)
+    return differing * (jaccard.whole + jaccard.shared) <= F.expr("a.size + b.size") * (jaccard.whole - jaccard.shared)
+
+
+def _with_plausible_partner(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The postings that pass all filters with some other line; the search stops at the first such line."""
     another = F.expr("a.doc_id <> b.doc_id OR a.line_number <> b.line_number")
+    plausible = F.expr("a.key = b.key") & sizes_fit() & another & _bitmaps_close(jaccard)
     return (
         postings.alias("a")
-        .join(postings.alias("b").hint("merge"), F.expr("a.key = b.key") & sizes_fit() & close & another, "left_semi")
-        .select("key", _line_id().alias("id"), "size", "max_partner")
+        .join(postings.alias("b").hint("merge"), plausible, "left_semi")
+        .select("key", _line_id().alias("id"), "size", "max_partner", *_PARITIES)
     )
 
 
@@ -206,4 +211,5 @@ def _with_earlier_match(postings: DataFrame, sets: DataFrame, jaccard: Jaccard)
     settled = materialize(verified(with_earliest.where(is_later & sizes_fit()), sets, jaccard))
     listed = postings.join(lists, "key").where("id <> earliest.id")
     unsettled = listed.join(settled, "id", "left_anti")
-    return settled.union(verified(meet_in_tiles(unsettled, listed).where(is_later), sets, jaccard))
+    remaining = meet_in_tiles(unsettled, listed).where(is_later & _bitmaps_close(jaccard))
+    return settled.union(verified(remaining, sets, jaccard))
