@@ -3,7 +3,7 @@
 The join follows PPJoin (Xiao et al., 2008). A line's distinct words are ordered from rare to frequent,
 and two lines can match only if their prefixes share a word and the length and positional filters
 pass. Parity bitmaps of the words (Sandes et al., 2020) reject most of the rest inside the join.
-What remains is verified on the words themselves.
+What remains is verified on the whole sets.
 
 The job asks only whether a line has an earlier match, so it does not list all pairs of a group of
 similar lines. Equal sets are collapsed first. A semi-join then finds the lines with any plausible
@@ -12,7 +12,7 @@ this does not settle are compared with all their earlier candidates.
 """
 
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from celltally.llm.set_similarity import Jaccard, meet_in_tiles, sizes_fit, veri
 from celltally.parameters import positive
 from celltally.storage.scratch import join_side, materialize, release
 
+_OTHER_SPACES = "\t\v\f\r"
+
 # For each parity word, the number of differing words from which it is needed. Shorter lines leave it null.
 _PARITY_FROM = (0, 10, 30, 30)
 _PARITIES = [f"parity_{number}" for number in range(len(_PARITY_FROM))]
@@ -62,7 +64,7 @@ def later_matches(docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1
     itself be a match. Lines of any length count; lines without a word, null texts and rows without
     an id match nothing.
 
-    Words are counted in ``rarity_slots`` hashed counters, a table of fixed size that every task gets.
+    Words are counted in ``rarity_slots`` hashed counters, best a power of two, which every task gets.
     Any order of the words gives the same result; more slots tell rare words apart better.
     """
     jaccard = Jaccard.at_least(threshold)
@@ -81,52 +83,52 @@ def _line_id() -> Column:
     return F.struct("doc_id", "line_number")
 
 
-def _words(line: Column) -> Column:
-    """The words of a line of :func:`_spaced`. Splitting at one fixed character needs no pattern matching."""
-    return F.array_remove(F.split(line, " "), "")
+def _spaced_text() -> Column:
+    """The text with spaces for all white space but line feeds, so that it can be split at one fixed character."""
+    needed = reduce(or_, (F.contains("text", F.lit(character)) for character in _OTHER_SPACES))
+    return F.when(needed, F.regexp_replace("text", f"[{_OTHER_SPACES}]", " ")).otherwise(F.col("text"))
 
 
-def _spaced(text: str) -> Column:
-    """The lines of a text, with spaces for all other white space."""
-    return F.split(F.regexp_replace(text, r"[\x09\x0B\x0C\x0D]", " "), "\n")
+def _word_hashes(line: str) -> Column:
+    """The distinct 64-bit hashes of the words of a line of :func:`_spaced_text`."""
+    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _rarity_table(texts: DataFrame, slots: int) -> Column:
     """An array with the logarithm of each slot's count in the top byte of its entry."""
     counts = (
-        texts.select(F.explode(_spaced("text")).alias("line"))
-        .select(F.explode(_words(F.col("line"))).alias("word"))
-        .select(F.pmod(F.xxhash64("word"), F.lit(slots)).alias("slot"))
-        .union(texts.sparkSession.range(slots))
+        texts.select(F.explode(F.split(F.replace(_spaced_text(), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+        .select(F.xxhash64("word").bitwiseAND(slots - 1).alias("slot"))
         .groupBy("slot")
         .count()
     )
-    by_slot = "sort_array(collect_list(shiftleft(slot, 8) + floor(2 * log2(count))))"
-    return counts.selectExpr(f"transform({by_slot}, entry -> shiftleft(entry, 56))").scalar()
+    all_slots = texts.sparkSession.range(slots).toDF("slot").join(counts, "slot", "left")
+    by_slot = "sort_array(collect_list(shiftleft(slot, 8) + floor(2 * log2(1 + coalesce(count, 0)))))"
+    return all_slots.selectExpr(f"transform({by_slot}, entry -> shiftleft(entry, 56))").scalar()
 
 
 def _described_lines(texts: DataFrame, jaccard: Jaccard, slots: int) -> DataFrame:
     """Each line with words: the ``size`` and ``digest`` of its set, its ``prefix`` and its parity words."""
     spare, whole = jaccard.whole - jaccard.shared, jaccard.whole
     # A token is a word's hash under its rarity, so a plain sort puts the rarest first.
-    tokens = f"""sort_array(array_distinct(transform(
-        transform(words, word -> xxhash64(word)),
-        hash -> coalesce(rarity[pmod(hash, {slots})], 0L) | shiftrightunsigned(hash, 8))))"""
+    token = f"coalesce(rarity[hash & {slots - 1}L], 0L) | shiftrightunsigned(hash, 8)"
 
     def parity(number: int) -> Column:
-        """The low six bits of a token choose its bit; the next two, whether it counts in this word."""
-        flip = "bits ^ shiftleft(1L, int(token & 63L))"
-        step = f"if(token & {number << 6}L = {number << 6}L, {flip}, bits)" if number else flip
+        """The low six bits of a code choose its bit; the next two, whether it counts in this word."""
+        flip = "bits ^ shiftleft(1L, code)"
+        step = f"if(code & {number << 6} = {number << 6}, {flip}, bits)" if number else flip
         needed = F.col("size") * 2 * spare >= _PARITY_FROM[number] * (whole + jaccard.shared)
-        return F.when(needed, F.expr(f"aggregate(tokens, 0L, (bits, token) -> {step})")).alias(_PARITIES[number])
+        return F.when(needed, F.expr(f"aggregate(codes, 0L, (bits, code) -> {step})")).alias(_PARITIES[number])
 
-    prefix = f"transform(slice(tokens, 1, int(size * {spare} DIV {whole}) + 1), token -> hash(token)) AS prefix"
+    prefix = f"slice(codes, 1, int(size * {spare} DIV {whole}) + 1) AS prefix"
     return (
-        texts.select("doc_id", F.posexplode(_spaced("text")).alias("line_number", "line"))
+        texts.select("doc_id", F.posexplode(F.split(_spaced_text(), "\n")).alias("line_number", "line"))
         .where(F.trim("line") != "")
-        .withColumns({"words": _words(F.col("line")), "rarity": _rarity_table(texts, slots)})
-        .selectExpr("doc_id", "line_number", f"{tokens} AS tokens")
+        .withColumns({"hashes": _word_hashes("line"), "rarity": _rarity_table(texts, slots)})
+        .selectExpr("doc_id", "line_number", f"sort_array(transform(hashes, hash -> {token})) AS tokens")
         .withColumns({"size": F.size("tokens").cast("long"), "digest": F.xxhash64("tokens")})
+        .withColumn("codes", F.transform("tokens", lambda token: F.hash(token)))
         .select("doc_id", "line_number", "size", "digest", F.expr(prefix), *map(parity, range(len(_PARITIES))))
     )
 
@@ -195,9 +197,9 @@ def _word_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     return (
         texts.join(_lines_by_document(wanted), "doc_id")
-        .select("doc_id", F.inline(let(_spaced("text"), numbered)))
+        .select("doc_id", F.inline(let(F.split(_spaced_text(), "\n"), numbered)))
         .where(F.trim("line") != "")
-        .select(_line_id().alias("id"), F.array_distinct(_words(F.col("line"))).alias("tokens"))
+        .select(_line_id().alias("id"), _word_hashes("line").alias("tokens"))
         .withColumn("size", F.size("tokens"))
     )
 
