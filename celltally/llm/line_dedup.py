@@ -37,21 +37,22 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, rarity_slots:
     share an id are one document and lose the same line numbers.
     """
     gone = _lines_by_document(later_matches(docs, threshold, rarity_slots))
-    kept = let(
-        F.col("lines"),
-        lambda lines: F.transform(
-            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "numbers"), lambda number: lines[number]
-        ),
-    )
+    unchanged = F.col("numbers").isNull() | F.col("text").isNull()
+
+    def survivors(lines: Column) -> Column:
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "numbers"), lambda at: lines[at])
+
+    lines = F.split("text", "\n")
     return (
-        docs.select(F.col("doc_id").cast("long"), F.split(F.col("text").cast("string"), "\n").alias("lines"))
+        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .join(gone, "doc_id", "left")
-        .withColumn("kept", F.when(F.col("numbers").isNull() | F.col("lines").isNull(), F.col("lines")).otherwise(kept))
+        .withColumn("n_lines", F.zeroifnull(F.array_size(lines)).cast("long"))
+        .withColumn("kept", F.when(~unchanged, let(lines, survivors)))
         .select(
             "doc_id",
-            F.array_join("kept", "\n").alias("text"),
-            F.zeroifnull(F.array_size("lines")).cast("long").alias("n_lines"),
-            F.zeroifnull(F.array_size("lines") - F.array_size("kept")).cast("long").alias("n_removed"),
+            F.coalesce(F.array_join("kept", "\n"), "text").alias("text"),
+            "n_lines",
+            F.zeroifnull(F.col("n_lines") - F.array_size("kept")).alias("n_removed"),
         )
     )
 
@@ -115,20 +116,21 @@ def _described_lines(texts: DataFrame, jaccard: Jaccard, slots: int) -> DataFram
     token = f"coalesce(rarity[hash & {slots - 1}L], 0L) | shiftrightunsigned(hash, 8)"
 
     def parity(number: int) -> Column:
-        """The low six bits of a code choose its bit; the next two, whether it counts in this word."""
-        flip = "bits ^ shiftleft(1L, code)"
-        step = f"if(code & {number << 6} = {number << 6}, {flip}, bits)" if number else flip
+        """Each token flips one bit. Its lowest two bits say whether it counts in this word."""
+        flip = "bits ^ shiftleft(1L, hash(token))"
+        step = f"if(token & {number}L = {number}L, {flip}, bits)" if number else flip
         needed = F.col("size") * 2 * spare >= _PARITY_FROM[number] * (whole + jaccard.shared)
-        return F.when(needed, F.expr(f"aggregate(codes, 0L, (bits, code) -> {step})")).alias(_PARITIES[number])
+        return F.when(needed, F.expr(f"aggregate(tokens, 0L, (bits, token) -> {step})")).alias(_PARITIES[number])
 
-    prefix = f"slice(codes, 1, int(size * {spare} DIV {whole}) + 1) AS prefix"
+    prefix = f"transform(slice(tokens, 1, int(size * {spare} DIV {whole}) + 1), token -> hash(token)) AS prefix"
     return (
         texts.select("doc_id", F.posexplode(F.split(_spaced_text(), "\n")).alias("line_number", "line"))
         .where(F.trim("line") != "")
-        .withColumns({"hashes": _word_hashes("line"), "rarity": _rarity_table(texts, slots)})
-        .selectExpr("doc_id", "line_number", f"sort_array(transform(hashes, hash -> {token})) AS tokens")
-        .withColumns({"size": F.size("tokens").cast("long"), "digest": F.xxhash64("tokens")})
-        .withColumn("codes", F.transform("tokens", lambda token: F.hash(token)))
+        # Being used twice, the hashes stay a step of their own and are compiled, not interpreted under a lambda.
+        .withColumn("hashes", _word_hashes("line"))
+        .withColumns({"size": F.size("hashes").cast("long"), "rarity": _rarity_table(texts, slots)})
+        .selectExpr("doc_id", "line_number", "size", f"sort_array(transform(hashes, hash -> {token})) AS tokens")
+        .withColumn("digest", F.xxhash64("tokens"))
         .select("doc_id", "line_number", "size", "digest", F.expr(prefix), *map(parity, range(len(_PARITIES))))
     )
 
@@ -211,7 +213,7 @@ def _with_earlier_match(postings: DataFrame, sets: DataFrame, jaccard: Jaccard)
     is_later = F.expr("a.id > b.id")
     with_earliest = postings.alias("a").join(lists.select("key", "earliest.*").alias("b"), "key")
     settled = materialize(verified(with_earliest.where(is_later & sizes_fit()), sets, jaccard))
-    listed = postings.join(lists, "key").where("id <> earliest.id")
+    listed = postings.join(lists.where("n_postings > 2"), "key").where("id <> earliest.id")
     unsettled = listed.join(settled, "id", "left_anti")
     remaining = meet_in_tiles(unsettled, listed).where(is_later & _bitmaps_close(jaccard))
     return settled.union(verified(remaining, sets, jaccard))

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from celltally.llm.line_dedup import remove_repeated_lines
-from tests.llm.support import ODD_TEXTS, documents, edited, made_up_words, similar, words_of
+from celltally.llm.line_dedup import _described_lines, remove_repeated_lines
+from celltally.llm.set_similarity import Jaccard
+from tests.llm.support import ODD_TEXTS, documents, edited, made_up_words, similar, uses_python, words_of
 from tests.support import bag
 
 
@@ -44,3 +45,10 @@ def test_ties_match_repeated_rows_share_their_fate_and_rows_without_id_stay(spar
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, []), rarity_slots=8).collect() == []
+
+
+def test_the_rarity_table_is_looked_up_in_the_jvm_and_never_copied_into_rows(spark, capsys):
+    described = _described_lines(documents(spark, [(1, "a b")]).select("doc_id", "text"), Jaccard(4, 5), 8)
+    described.explain()
+    assert "AS rarity" not in capsys.readouterr().out
+    assert not uses_python(described)
