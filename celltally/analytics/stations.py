@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltally.analytics.metrics import revenue
 from celltally.functions.measures import money_sum, or_zero
 from celltally.functions.periods import month_label, month_number
 from celltally.operators.distribution import percentile_of, ranked_histogram

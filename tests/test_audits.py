@@ -51,7 +51,8 @@ def test_each_spelling_of_a_number_is_repaired_and_junk_is_not(spark):
 
 
 def test_only_the_home_country_code_is_taken_off(spark):
-    rows = frame(spark, [record(receiver_prefix=number) for number in ("+33100000001", "+14155550100", "+999100000001")])
+    written = ("+33100000001", "+14155550100", "+999100000001")
+    rows = frame(spark, [record(receiver_prefix=number) for number in written])
     repairs = numbers.number_repairs(rows, home_code=33).select("written_number", "fault", "repaired_number")
     foreign = [(number, "foreign", None) for number in ("+14155550100", "+999100000001")]
     assert bag(repairs) == bag([("+33100000001", "country_code", "0100000001"), *foreign])
