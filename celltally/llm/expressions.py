@@ -5,12 +5,32 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_XOR_BLOCK = 16
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and use it in ``body``; written inside a lambda, it would be evaluated per element."""
     return F.transform(F.array(value), body)[0]
 
 
+def xor_over(array: str, term: str, compiled: int) -> Column:
+    """The exclusive or of ``term`` over an array column; ``term`` is SQL for a long, with ``{0}`` for the element.
+
+    Spark interprets a lambda and boxes every value in it. So about the first ``compiled`` elements are
+    spelt out, in blocks that shorter arrays skip, and only the rest go through a lambda. The term of a
+    null element must be null; it counts as 0.
+    """
+    firsts = range(0, compiled, _XOR_BLOCK)
+    parts = {
+        first: " ^ ".join(f"coalesce({term.format(f'get({array}, {first + at})')}, 0L)" for at in range(_XOR_BLOCK))
+        for first in firsts
+    }
+    spelt = len(firsts) * _XOR_BLOCK
+    rest = f"slice({array}, {spelt + 1}, size({array}))" if spelt else array
+    parts[spelt] = f"aggregate({rest}, 0L, (bits, element) -> bits ^ coalesce({term.format('element')}, 0L))"
+    return F.expr(" ^ ".join(f"if(size({array}) > {first}, {part}, 0L)" for first, part in parts.items()))
+
+
 def running_sums(numbers: Column) -> Column:
     """The running sums of a non-empty array, by doubling; appending one sum at a time would be quadratic."""
 

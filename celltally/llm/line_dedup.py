@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.llm.corpus import identified_texts
-from celltally.llm.expressions import let
+from celltally.llm.expressions import let, xor_over
 from celltally.llm.set_similarity import Jaccard, meet_in_tiles, sizes_fit, verified
 from celltally.parameters import positive
 from celltally.storage.scratch import join_side, materialize, release
@@ -28,6 +28,8 @@ _OTHER_SPACES = "\t\v\f\r"
 # For each parity word, the number of differing words from which it is needed. Shorter lines leave it null.
 _PARITY_FROM = (0, 10, 30, 30)
 _PARITIES = [f"parity_{number}" for number in range(len(_PARITY_FROM))]
+# For how many of a line's tokens each parity word is compiled; the last two are too seldom needed.
+_COMPILED_TOKENS = (128, 128, 0, 0)
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 19) -> DataFrame:
@@ -73,7 +75,7 @@ def later_matches(docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1
     lines = materialize(_described_lines(texts, jaccard, positive(rarity_slots, "rarity_slots")))
     originals, copies = _collapse_equal_sets(lines)
     suspects = materialize(_with_plausible_partner(_postings(originals, jaccard), jaccard))
-    sets = materialize(_word_sets(texts, suspects.select("id.*")))
+    sets = materialize(_word_sets(texts, suspects.select("id.*").distinct()))
     near_copies = _with_earlier_match(suspects, sets, jaccard).select("id.*")
     matches = materialize(copies.select("doc_id", "line_number").union(near_copies).distinct())
     release(lines, suspects, sets)
@@ -117,12 +119,12 @@ def _described_lines(texts: DataFrame, jaccard: Jaccard, slots: int) -> DataFram
 
     def parity(number: int) -> Column:
         """Each token flips one bit. Its lowest two bits say whether it counts in this word."""
-        flip = "bits ^ shiftleft(1L, hash(token))"
-        step = f"if(token & {number}L = {number}L, {flip}, bits)" if number else flip
+        counts = f"bigint({{0}} & {number}L = {number}L)" if number else "1L"
+        flip = f"shiftleft({counts}, int(shiftright({{0}}, 48) & 63L))"
         needed = F.col("size") * 2 * spare >= _PARITY_FROM[number] * (whole + jaccard.shared)
-        return F.when(needed, F.expr(f"aggregate(tokens, 0L, (bits, token) -> {step})")).alias(_PARITIES[number])
+        return F.when(needed, xor_over("tokens", flip, _COMPILED_TOKENS[number])).alias(_PARITIES[number])
 
-    prefix = f"transform(slice(tokens, 1, int(size * {spare} DIV {whole}) + 1), token -> hash(token)) AS prefix"
+    prefix = f"slice(tokens, 1, int(size * {spare} DIV {whole}) + 1) AS prefix"
     return (
         texts.select("doc_id", F.posexplode(F.split(_spaced_text(), "\n")).alias("line_number", "line"))
         .where(F.trim("line") != "")
@@ -136,11 +138,20 @@ def _described_lines(texts: DataFrame, jaccard: Jaccard, slots: int) -> DataFram
 
 
 def _collapse_equal_sets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first line with each set, and all later ones. Digest and parity together identify a set."""
+    """The lines that have to be joined, and those that plainly repeat the set of an earlier one.
+
+    Digest and parity together identify a set. Minima of plain numbers need no sort, but of a set in several
+    documents they name only the first document; repeats within that one are left to the join.
+    """
     same_set = ["digest", _PARITIES[0]]
-    repeated = lines.groupBy(*same_set).agg(F.min(_line_id()).alias("first"), F.count("*").alias("copies"))
+    only_document = F.min("doc_id") == F.max("doc_id")
+    repeated = lines.groupBy(*same_set).agg(
+        F.min("doc_id").alias("first_doc"),
+        F.when(only_document, F.min("line_number")).alias("first_line"),
+        F.count("*").alias("copies"),
+    )
     marked = lines.join(join_side(repeated.where("copies > 1").drop("copies")), same_set, "left")
-    is_copy = F.coalesce(F.col("first") < _line_id(), F.lit(False))
+    is_copy = F.expr("coalesce(first_doc < doc_id OR first_line < line_number, false)")
     return marked.where(~is_copy), marked.where(is_copy)
 
 
@@ -153,7 +164,7 @@ def _postings(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
         lines.select("doc_id", "line_number", "size", *_PARITIES, F.posexplode("prefix").alias("missed", "word"))
         .withColumn("max_partner", F.expr(f"(size - missed) * {whole + shared} DIV {shared} - size"))
         .withColumn("band", F.explode(F.expr(bands)))
-        .withColumn("key", F.col("word") + F.col("band"))
+        .withColumn("key", F.hash("word", "band"))
         .drop("missed", "word", "band")
     )
 

@@ -1,9 +1,12 @@
 """Removal of similar lines against a comparison of each line with all earlier ones."""
 
 import random
+from functools import reduce
+from operator import xor
 
 import pytest
 
+from celltally.llm.expressions import xor_over
 from celltally.llm.line_dedup import _described_lines, remove_repeated_lines
 from celltally.llm.set_similarity import Jaccard
 from tests.llm.support import ODD_TEXTS, documents, edited, made_up_words, similar, uses_python, words_of
@@ -43,6 +46,18 @@ def test_ties_match_repeated_rows_share_their_fate_and_rows_without_id_stay(spar
     assert bag(result) == bag([(*first, 1, 0), (2, "a b c x y", 2, 1)] * 2 + [(None, "a b c d e", 1, 0)])
 
 
+def test_a_line_repeated_within_the_first_of_its_documents_stays_once(spark):
+    docs = documents(spark, [(1, "x\na b\nb a\ny z\ny z\na b"), (2, "a b\nw")])
+    assert bag(remove_repeated_lines(docs, rarity_slots=8)) == bag([(1, "x\na b\ny z", 6, 3), (2, "w", 2, 1)])
+
+
+@pytest.mark.parametrize("compiled", [0, 20])
+def test_parities_cover_every_element_on_both_sides_of_the_compiled_part(spark, compiled):
+    arrays = spark.range(50).selectExpr("slice(transform(sequence(1, 50), n -> xxhash64(n)), 1, int(id)) AS numbers")
+    for numbers, folded in arrays.withColumn("folded", xor_over("numbers", "~{0}", compiled)).collect():
+        assert folded == reduce(xor, (~number for number in numbers), 0)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, []), rarity_slots=8).collect() == []
 
