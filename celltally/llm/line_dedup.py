@@ -8,7 +8,8 @@ What remains is verified on the whole sets.
 The job asks only whether a line has an earlier match, so it does not list all pairs of a group of
 similar lines. Equal sets are collapsed first. A semi-join then finds the lines with any plausible
 partner. Those are compared with the earliest line under each of their keys, and only the lines that
-this does not settle are compared with all their earlier candidates.
+this does not settle are compared with all their earlier candidates. The semi-join holds a key's lines in
+one task, so crowded keys bypass it: all their lines go on to the later steps, which split a key over tasks.
 """
 
 from functools import reduce
@@ -31,14 +32,19 @@ _PARITIES = [f"parity_{number}" for number in range(len(_PARITY_FROM))]
 # For how many of a line's tokens each parity word is compiled; the last two are too seldom needed.
 _COMPILED_TOKENS = (128, 128, 0, 0)
 
+# How often a key that is just crowded should turn up in the sample that looks for such keys.
+_SAMPLED_PER_CROWD = 50
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 19) -> DataFrame:
+
+def remove_repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 19, crowded_lines: int = 50_000
+) -> DataFrame:
     """Each input row as ``doc_id``, its ``text`` without :func:`later_matches`, ``n_lines`` and ``n_removed``.
 
     A null text stays null and has no lines. A row without an id is returned unchanged. Rows that
     share an id are one document and lose the same line numbers.
     """
-    gone = _lines_by_document(later_matches(docs, threshold, rarity_slots))
+    gone = _lines_by_document(later_matches(docs, threshold, rarity_slots, crowded_lines))
     unchanged = F.col("numbers").isNull() | F.col("text").isNull()
 
     def survivors(lines: Column) -> Column:
@@ -59,7 +65,9 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, rarity_slots:
     )
 
 
-def later_matches(docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 19) -> DataFrame:
+def later_matches(
+    docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 19, crowded_lines: int = 50_000
+) -> DataFrame:
     """The ``doc_id`` and ``line_number`` (from 0) of each line that matches an earlier line of the corpus.
 
     Lines end at line feeds and are ordered by id, then number. Two match if the Jaccard similarity of
@@ -68,13 +76,14 @@ def later_matches(docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1
     an id match nothing.
 
     Words are counted in ``rarity_slots`` hashed counters, best a power of two, which every task gets.
-    Any order of the words gives the same result; more slots tell rare words apart better.
+    Any order of the words gives the same result; more slots tell rare words apart better. A word in the
+    prefixes of about ``crowded_lines`` lines or more is split over tasks, which does not change the result either.
     """
     jaccard = Jaccard.at_least(threshold)
     texts = identified_texts(docs)
     lines = materialize(_described_lines(texts, jaccard, positive(rarity_slots, "rarity_slots")))
     originals, copies = _collapse_equal_sets(lines)
-    suspects = materialize(_with_plausible_partner(_postings(originals, jaccard), jaccard))
+    suspects = materialize(_suspects(originals, jaccard, positive(crowded_lines, "crowded_lines")))
     sets = materialize(_word_sets(texts, suspects.select("id.*").distinct()))
     near_copies = _with_earlier_match(suspects, sets, jaccard).select("id.*")
     matches = materialize(copies.select("doc_id", "line_number").union(near_copies).distinct())
@@ -189,11 +198,21 @@ def _with_plausible_partner(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The postings that pass all filters with some other line; the search stops at the first such line."""
     another = F.expr("a.doc_id <> b.doc_id OR a.line_number <> b.line_number")
     plausible = F.expr("a.key = b.key") & sizes_fit() & another & _bitmaps_close(jaccard)
-    return (
-        postings.alias("a")
-        .join(postings.alias("b").hint("merge"), plausible, "left_semi")
-        .select("key", _line_id().alias("id"), "size", "max_partner", *_PARITIES)
-    )
+    return postings.alias("a").join(postings.alias("b").hint("merge"), plausible, "left_semi")
+
+
+def _suspects(lines: DataFrame, jaccard: Jaccard, crowded_lines: int) -> DataFrame:
+    """The postings with a plausible partner, and all of crowded keys. A sample picks only the route of a key."""
+    share = min(1.0, _SAMPLED_PER_CROWD / crowded_lines)
+    sampled = _postings(lines.sample(share, seed=0), jaccard).groupBy("key").count()
+    crowded = join_side(sampled.where(F.col("count") >= share * crowded_lines).select("key"))
+    postings = _postings(lines, jaccard)
+    if crowded.isEmpty():
+        suspects = _with_plausible_partner(postings, jaccard)
+    else:
+        sparse = _with_plausible_partner(postings.join(crowded, "key", "left_anti"), jaccard)
+        suspects = sparse.unionByName(postings.join(crowded, "key", "left_semi"))
+    return suspects.select("key", _line_id().alias("id"), "size", "max_partner", *_PARITIES)
 
 
 def _lines_by_document(lines: DataFrame) -> DataFrame:

@@ -26,8 +26,10 @@ def brute_force(rows: list[tuple], threshold: float) -> list[tuple]:
     return expected
 
 
-@pytest.mark.parametrize(("threshold", "slots"), [(0.8, 1 << 14), (0.5, 1)])
-def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold, slots):
+@pytest.mark.parametrize(
+    ("threshold", "slots", "crowded"), [(0.8, 1 << 14, 50_000), (0.5, 1, 50_000), (0.8, 1 << 10, 20)]
+)
+def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold, slots, crowded):
     rng = random.Random(slots)
     lines = [" ".join(rng.choices("abcdefgh", k=rng.randrange(9))) for _ in range(150)]
     for length, copies in [(5, 30), (9, 60), (16, 600), (33, 60), (64, 40), (150, 20), (400, 10), (20_000, 3)]:
@@ -36,7 +38,8 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold, slots):
     rng.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[first : first + 7]) for first in range(0, len(lines), 7)), *ODD_TEXTS]
     rows = list(enumerate(texts, -3))
-    assert bag(remove_repeated_lines(documents(spark, rows), threshold, slots)) == bag(brute_force(rows, threshold))
+    result = remove_repeated_lines(documents(spark, rows), threshold, slots, crowded)
+    assert bag(result) == bag(brute_force(rows, threshold))
 
 
 def test_ties_match_repeated_rows_share_their_fate_and_rows_without_id_stay(spark):
