@@ -8,7 +8,7 @@ import atexit
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -74,6 +74,15 @@ def released_after() -> Iterator[None]:
         _remove(made)
 
 
+def materialize_outcome(job: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize` for what a job returns, freeing every table that the job stored on its way."""
+    with released_after():
+        stored = materialize(job())
+        _scope.get().remove(_steps[stored])
+    _scope.get([]).append(_steps[stored])
+    return stored
+
+
 def materialize_and_observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
     """Like :func:`materialize`, evaluating aggregates on the way; each is 0 without rows."""
     observation = Observation()

@@ -72,6 +72,16 @@ def test_only_scratch_tables_are_released(spark, tmp_path):
     assert (exists(given), exists(own)) == (True, False)
 
 
+def test_a_stored_outcome_outlives_the_working_tables_of_its_job(spark):
+    given = scratch.materialize(spark.range(5))
+    folder = Path(folder_at(spark, scratch.scratch_path(spark, "x")).path).parent
+    before = set(folder.iterdir())
+    with scratch.released_after():
+        outcome = scratch.materialize_outcome(lambda: given.join(scratch.join_side(spark.range(3)), "id"))
+        assert (outcome.count(), len(set(folder.iterdir()) - before)) == (3, 1)
+    assert set(folder.iterdir()) == before
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [(10, True), (9, False)])
 def test_a_join_side_is_broadcast_only_up_to_its_limit(spark, monkeypatch, capsys, limit, broadcast):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_VALUES", limit)
