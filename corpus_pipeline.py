@@ -10,13 +10,14 @@ their fate from then on. Texts of any length pass whole, and an empty table give
 
 import argparse
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from celltally.llm import decontamination, jaccard_join, mixing, quality_rules, queries
 from celltally.llm.corpus import read_table
 from celltally.session import build_session
-from celltally.storage.scratch import materialize, release
+from celltally.storage.scratch import materialize_outcome, release
 
 # A single epoch, so that the mix does not bring back the copies that were just removed.
 RECIPE = replace(queries.RECIPE, corpus_share=0.8, max_epochs=1)
@@ -60,14 +61,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the ``documents`` table. Without ``output``, the shards last until the process exits.
 
     What a stage keeps is written as Parquet to the shared checkpoint folder and read from there by the
-    next, so a lost executor never sends the work back to an earlier stage.
+    next, so a lost executor never sends the work back to an earlier stage. A finished stage's input and
+    working tables are freed at once, so the folder never holds those of two stages.
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, write) = STAGES
     for _, stage in filters:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, materialize_outcome(partial(stage, spark, docs, sf_dir))
         release(previous)
-    return write(spark, docs, sf_dir, output)
+    stored = write(spark, docs, sf_dir, output)
+    release(docs)
+    return stored
 
 
 def main() -> None:

@@ -1,12 +1,14 @@
 """The stages in a row, on made-up documents with one planted case for each."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 
 import corpus_pipeline
 from celltally.llm.token_shards import read_token_shards
-from celltally.storage.scratch import materialize
+from celltally.storage.folder import folder_at
+from celltally.storage.scratch import materialize, scratch_path
 from tests.llm.support import ODD_TEXTS, documents, prose, table
 from tests.support import bag
 
@@ -37,7 +39,10 @@ def test_each_stage_drops_its_own_cases_and_hands_on_all_columns(spark, tmp_path
     assert dropped[:3] == [{row[0] for row in rows} for rows in (junk, copies, leak)]
     assert 0 < len(dropped[3]) <= 13
 
+    scratch = Path(folder_at(spark, scratch_path(spark, "x")).path).parent
+    tables_before = set(scratch.iterdir())
     stored = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/tokens")
+    assert set(scratch.iterdir()) == tables_before
     assert bag(stored.select("doc_id")) == bag(docs.select("doc_id"))
     assert read_token_shards(spark, f"{tmp_path}/tokens").count() == docs.count()
 
