@@ -9,7 +9,7 @@ from celltally.parameters import positive
 from celltally.schema import DATED_RECORD
 from celltally.sinks.parquet_table import ParquetTable, write_parquet
 from celltally.storage.folder import separate_folders
-from celltally.storage.scratch import materialize_and_measure
+from celltally.storage.scratch import materialize_and_measure, release
 
 # A day that would keep the other cores waiting is split early, but not if it has fewer rows than this.
 _MIN_ROWS_TO_SPLIT = 100_000
@@ -25,14 +25,15 @@ def compact_by_day(table: ParquetTable, raw: DataFrame, rejects: str, rows_per_f
 
     A first pass over the names alone counts each day's rows. A quiet day then becomes exactly one
     file, and a heavy day is salted over as many files, and tasks, as it needs. Rows whose file name
-    gives no date go to ``rejects``.
+    gives no date go to ``rejects``, in a pass that is made only if there are any.
     """
     positive(rows_per_file, "rows_per_file")
     separate_folders(table.spark, table=table.folder.uri, rejects=rejects)
-    write_parquet(raw.where(~is_valid()), rejects)
+    names, n_invalid = materialize_and_measure(raw.groupBy("file_name").count(), F.count_if(~is_valid()))
+    write_parquet(raw.where(~is_valid()) if n_invalid else raw.limit(0), rejects)
     records = dated(raw)
     days, all_rows = materialize_and_measure(
-        records.groupBy(F.col("event_date").alias("day")).agg(F.count("*").alias("day_rows")),
+        dated(names).groupBy(F.col("event_date").alias("day")).agg(F.sum("count").alias("day_rows")),
         F.sum("day_rows"),
     )
     # The salt repeats when a task is retried; the input partition in it spreads copies of one record.
@@ -43,6 +44,7 @@ def compact_by_day(table: ParquetTable, raw: DataFrame, rejects: str, rows_per_f
     file_rows = min(rows_per_file, max(all_rows // (4 * cores), _MIN_ROWS_TO_SPLIT))
     file_no = F.pmod("salt", F.ceil(F.col("day_rows") / file_rows))
     table.write_as_distributed(sized.repartition(max(all_rows // file_rows, cores), "event_date", file_no))
+    release(names, days)
 
 
 def describe_days(table: ParquetTable) -> DataFrame:

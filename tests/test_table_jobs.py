@@ -74,6 +74,12 @@ def test_compaction_splits_a_heavy_day_of_copies_and_keeps_a_quiet_day_whole(spa
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == 1
 
 
+def test_compaction_of_well_named_files_leaves_readable_empty_rejects(spark, tmp_path):
+    table = compaction.daily_table(spark, str(tmp_path / "days"))
+    compaction.compact_by_day(table, frame(spark, [record(file_name=JANUARY)] * 3), str(tmp_path / "rejects"))
+    assert (table.read().count(), spark.read.parquet(str(tmp_path / "rejects")).count()) == (3, 0)
+
+
 def test_resent_files_replace_their_namesakes_once_despite_a_stop(spark, tmp_path):
     neighbour, noon = "Telecom-2-20250101-00.csv", datetime(2025, 4, 1, 12)
     store, rejects = corrections.record_store(spark, str(tmp_path / "store")), str(tmp_path / "rejects")
