@@ -44,19 +44,22 @@ _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _TEXT_DEPARTURE, _TEXT_SPREAD = 0.85, 1.2
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.02, min_length: int = 20) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.02, min_length: int = 20, whole_matches: bool = False
+) -> DataFrame:
     """Each input row as ``doc_id`` and ``spans``: the ``kind``, ``start`` and ``end`` of each secret.
 
     Positions count code points from 0, the end is exclusive, and a span covers the secret without
-    the name that it is assigned to. Spans are ordered by start, then as in :data:`KINDS`. Each pattern
-    finds its leftmost matches that do not overlap. The battery tests runs of at least ``min_length``
-    characters and adds those that no pattern has found; it never takes a pattern's span away.
+    the name that it is assigned to; with ``whole_matches`` it begins at that name. Spans are ordered by
+    start, then as in :data:`KINDS`. Each pattern finds its leftmost matches that do not overlap. The
+    battery tests runs of at least ``min_length`` characters and adds those that no pattern has found;
+    it never takes a pattern's span away.
 
     A null text is empty and has no spans. Texts of any length are scanned whole, and each row on its
     own, so ids may be null or repeated.
     """
     run = f"(?<!{_TOKEN_CHARACTER})({_TOKEN_CHARACTER}{{{max(positive(min_length, 'min_length'), 2)},}})"
-    found = [_long_matches(pattern, least) for pattern, least in PATTERNS.values()]
+    found = [_long_matches(pattern, least, whole_matches) for pattern, least in PATTERNS.values()]
     found.append(_discoveries(_matches(run), false_discovery_rate))
     ordered = F.sort_array(F.concat(*(_ranked(matches, rank) for rank, matches in enumerate(found))))
     return texts_of(docs).select("doc_id", F.transform(let(ordered, _without_known_runs), _named).alias("spans"))
@@ -86,8 +89,16 @@ def _matches(pattern: str) -> Column:
     )
 
 
-def _long_matches(pattern: str, least: int) -> Column:
-    return F.filter(_matches(pattern), lambda match: _length(match) >= least)
+def _long_matches(pattern: str, least: int, whole: bool) -> Column:
+    """The :func:`_matches` with a value of at least so many characters; if ``whole``, from the match's start."""
+
+    def widened(match: Column, text: Column) -> Column:
+        return match.withField("start", match["end"] - F.length(text))
+
+    matches = _matches(pattern)
+    if whole:
+        matches = F.zip_with(matches, F.regexp_extract_all("text", F.lit(pattern), 0), widened)
+    return F.filter(matches, lambda match: F.length(match["value"]) >= least)
 
 
 def _length(match: Column) -> Column:

@@ -20,11 +20,11 @@ BASE62 = string.digits + string.ascii_letters
 ALPHABETS = {"upper hex": "0123456789ABCDEF", "base32": string.ascii_uppercase + "234567", "base62": BASE62}
 
 
-def pattern_spans(text: str | None) -> tuple:
+def pattern_spans(text: str | None, whole: bool = False) -> tuple:
     found = []
     for kind, pattern, group, least in FORMS:
         matches = re.finditer(pattern, text or "")
-        found += [(kind, *match.span(group)) for match in matches if len(match[group]) >= least]
+        found += [(kind, *match.span(0 if whole else group)) for match in matches if len(match[group]) >= least]
     return tuple(sorted(found, key=lambda span: span[1]))
 
 
@@ -87,10 +87,17 @@ def test_an_empty_table_has_no_secrets(spark):
 def test_the_query_digests_the_secrets_of_the_generated_documents(spark, generated_tables):
     expected = []
     for row in generated("documents"):
-        spans = pattern_spans(row["text"])
+        spans = pattern_spans(row["text"], whole=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     result = queries.secret_spans(spark, generated_tables)
     assert bag(result) == bag(expected)
     assert not uses_python(result)
+
+
+def test_the_query_reports_an_assignment_from_its_name_but_judges_it_by_its_value(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{"a" * 24}" password=short api_key:abcdef'), (2, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.secret_spans(spark, str(tmp_path)).drop("base_sha256")
+    assert bag(result) == bag([(1, 2, 0, 1, "assign:2:35,hex:11:35,assign:52:66"), (2, 0, 0, 0, "")])
