@@ -1,12 +1,14 @@
 """Communities: groups of numbers that call each other far more than their activity alone would explain."""
 
 import itertools
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltally.graph.adjacency import with_groups
 from celltally.graph.calls import links
+from celltally.graph.neighbourhoods import neighbourhoods
 from celltally.parameters import positive
 from celltally.storage.scratch import materialize, materialize_and_measure, materialize_and_observe, release
 
@@ -71,44 +73,46 @@ def _gather(edges: DataFrame, all_calls: int, min_gain: float) -> tuple[DataFram
     A sweep measures the modularity of the communities from which it starts. An edge to oneself is
     inside any community, and otherwise only adds to one's strength.
     """
-    alone = edges.groupBy("number").agg(F.sum("calls").alias("strength")).withColumn("community", F.col("number"))
-    nodes = materialize(alone)
-    strengths = nodes.selectExpr("number AS contact", "strength AS contact_strength")
-    to_others, between_nodes = materialize_and_measure(
-        edges.where("number <> contact").join(strengths, "contact"), F.sum("calls")
+    to_other = F.col("number") != F.col("contact")
+    alone = edges.groupBy("number").agg(
+        F.sum("calls").alias("strength"),
+        F.sum(F.when(~to_other, F.col("calls"))).alias("inside"),
+        F.count_if(to_other).alias("contacts"),
     )
-    members, homes = nodes, nodes.withColumn("volume", F.col("strength"))
-    best, best_modularity, swept = nodes, -1.0, []
-    for sweep in itertools.count():
-        moved, seen = materialize_and_observe(
-            _move(to_others, homes, all_calls, sweep), restless=F.count_if("restless"), surplus=F.sum("surplus")
-        )
-        swept.append(moved)
-        gain = (seen["surplus"] + all_calls - between_nodes) / all_calls - best_modularity
-        if gain > 0:
-            best, best_modularity = members, best_modularity + gain
-        if gain < min_gain or not seen["restless"]:
-            break
-        volumes = moved.groupBy("community").agg(F.sum("strength").alias("volume"))
-        # The hint parts the join from the aggregation, which lets adaptive execution split a giant community.
-        members, homes = moved, moved.join(volumes.hint("rebalance"), "community")
-    release(*(table for table in (nodes, to_others, *swept) if table is not best))
+    nodes, inside_nodes = materialize_and_measure(alone, F.sum("inside"))
+    members = nodes.withColumn("community", F.col("number"))
+    homes = members.withColumn("volume", F.col("strength"))
+    best, best_modularity, swept = members, -1.0, []
+    with neighbourhoods(nodes, edges.where(to_other)) as graph:
+        for sweep in itertools.count():
+            move = partial(_move, all_calls=all_calls, sweep=sweep)
+            moved, seen = materialize_and_observe(
+                graph.gather(homes.select("number", "community", "volume"), move),
+                restless=F.count_if("restless"),
+                surplus=F.sum("surplus"),
+            )
+            swept.append(moved)
+            gain = (seen["surplus"] + inside_nodes) / all_calls - best_modularity
+            if gain > 0:
+                best, best_modularity = members, best_modularity + gain
+            if gain < min_gain or not seen["restless"]:
+                break
+            volumes = moved.groupBy("community").agg(F.sum("strength").alias("volume"))
+            # The hint parts the join from the aggregation, which lets adaptive execution split a giant community.
+            members, homes = moved, moved.join(volumes.hint("rebalance"), "community")
+    unused = [table for table in swept if table is not best]
+    release(*unused, *([nodes] if len(unused) < len(swept) else []))
     return best.select("number", "community"), best_modularity
 
 
-def _move(edges: DataFrame, homes: DataFrame, all_calls: int, sweep: int) -> DataFrame:
-    """One sweep: from each number's ``community`` and its ``volume`` to the next, and who was ``restless``.
+def _move(edges: DataFrame, keys: list[str], all_calls: int, sweep: int) -> DataFrame:
+    """One sweep: from each contact's ``community`` and its ``volume`` to each number's next, and who was ``restless``.
 
     ``surplus`` is a number's weight into its old community beyond what chance would give.
-    Each number offers its community to its contacts and, with no calls, to itself. The offers are
-    only aggregated, never joined, so those made to a hub are thinned out in every task.
+    Each edge offers the number its contact's community; the one without calls offers its own.
     """
-    offers = (
-        edges.join(homes, "number")
-        .selectExpr("contact AS number", "contact_strength AS strength", "community", "volume", "calls")
-        .unionByName(homes.selectExpr("number", "strength", "community", "volume", "0 AS calls"))
-        .groupBy("number", "strength", "community", "volume")
-        .agg(F.sum("calls").alias("calls"), F.expr("min(calls) = 0").alias("stays"))
+    offers = edges.groupBy(*keys, "strength", "community", "volume").agg(
+        F.sum("calls").alias("calls"), F.expr("min(calls) = 0").alias("stays")
     )
     gain = f"calls - strength / {all_calls} * (volume - if(stays, strength, 0))"
     # Of equal gains, staying wins, and otherwise the greater label, which is a hash below 1e19.
@@ -119,7 +123,7 @@ def _move(edges: DataFrame, homes: DataFrame, all_calls: int, sweep: int) -> Dat
     by_lot = f"{sweep} > 0 AND xxhash64(number, '{sweep}') > 0"
     return (
         offers.withColumn("merit", F.expr(merit))
-        .groupBy("number", "strength")
+        .groupBy(*keys, "strength")
         .agg(
             F.max_by("community", "merit").alias("best"),
             F.max_by("volume", "merit").alias("best_volume"),

@@ -1,6 +1,7 @@
 """The graph algorithms against brute force."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from celltally import duckdb_sql
 from celltally.graph import circles, communities, proximity, queries
 from celltally.graph.adjacency import adjacency
+from celltally.graph.neighbourhoods import neighbourhoods
 from tests.support import bag, duck, frame, record
 
 EDGE = {"number": "string", "contact": "string"}
@@ -108,6 +110,31 @@ def test_planted_communities_are_found_although_one_number_calls_everybody(spark
     assert found == {number: family[0] for family in families for number in family}
 
 
+@pytest.mark.parametrize("hubs", [[], [0]])
+def test_numbers_hear_all_their_contacts_while_only_the_rows_of_hubs_move(spark, monkeypatch, capsys, hubs):
+    monkeypatch.setattr("celltally.graph.neighbourhoods._MAX_EDGES_PER_PART", 20)
+    contacts = defaultdict(set)
+    for a, b in [*pairwise(range(1, 40)), *((hub, n) for hub in hubs for n in range(1, 40))]:
+        contacts[a].add(b)
+        contacts[b].add(a)
+    pairs = [(a, b, 1) for a in contacts for b in contacts[a]]
+    edges = frame(spark, pairs, dict.fromkeys(("number", "contact", "calls"), "bigint"))
+    figures = [(n, 100 + n, len(own)) for n, own in contacts.items()]
+    nodes = frame(spark, figures, dict.fromkeys(("number", "strength", "contacts"), "bigint"))
+
+    def total(heard, keys):
+        return heard.groupBy(*keys, "strength").agg(F.sum("said")).drop("part")
+
+    with neighbourhoods(nodes, edges) as graph:
+        heard = graph.gather(nodes.selectExpr("number", "shiftleft(1L, int(number)) AS said"), total)
+        heard.explain()
+        assert graph.hubs == hubs
+        assert bag(heard) == bag([(n, 100 + n, sum(1 << other for other in own | {n})) for n, own in contacts.items()])
+    # In each branch of the plan, the steps down to the first cache are those that the edges go through.
+    branches = re.findall(r"(?s)HashAggregate\(keys=\[[^]]*strength.*?InMemoryTableScan", capsys.readouterr().out)
+    assert [branch.count("Exchange") for branch in branches] == ([0, 1] if hubs else [0])
+
+
 def test_households_that_call_each_other_are_joined_on_the_second_level(spark):
     couples = {circle: [(f"{circle}-{n}a", f"{circle}-{n}b") for n in range(3)] for circle in range(10)}
     pairs = [couple for circle in couples.values() for couple in circle] * 10
