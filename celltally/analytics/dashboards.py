@@ -1,6 +1,6 @@
-"""Data sets for the dashboards, over all periods in one pass. Every function takes dated records.
+"""Data sets for the dashboards, over all periods at once. Every function takes dated records.
 
-Windows run only over totals per period and service or station, never over records or callers.
+Windows run only over totals per period and service or station, or one caller's share of those, never over records.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +10,10 @@ from celltally.analytics import metrics
 from celltally.functions.measures import is_service, money_sum, or_zero
 from celltally.operators.sequences import trailing_days
 from celltally.schema import SERVICES
-from celltally.storage.scratch import materialize
+from celltally.storage.scratch import materialize, materialize_and_measure
+
+_ROLLUP_KEYS = ("report_year", "report_month", "station_id", "service_type")
+_RECORDS_PER_TASK = 500_000
 
 
 def monthly_traffic(records: DataFrame) -> DataFrame:
@@ -52,20 +55,45 @@ def revenue_rollup(records: DataFrame) -> DataFrame:
     """Records, revenue and exact distinct callers by year, month, station and service, with subtotals.
 
     ``depth`` is the number of keys in use, 0 for the grand total; it tells a null key from a subtotal.
-    Records are reduced to one row per caller and leaf before they are repeated for the five depths.
+    A caller is counted in only the first of their leaves under each subtotal. Callers then add up like
+    the other figures, and only the leaves are repeated for the five depths.
     """
-    keys = ["report_year", "report_month", "station_id", "service_type"]
-    per_caller = metrics.revenue(records, [*keys[1:], "caller_prefix"])
+    totals, size = materialize_and_measure(metrics.revenue(records, _ROLLUP_KEYS[1:]), F.sum("total_records"))
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, size // _RECORDS_PER_TASK + 1)
+    depths = range(len(_ROLLUP_KEYS) + 1)
+    callers = [or_zero(F.sum(F.when(F.col("new_from") <= depth, F.col("callers")))) for depth in depths]
     return (
-        per_caller.withColumn("report_year", F.substring("report_month", 1, 4))
-        .rollup(*keys)
+        totals.unionByName(_new_callers(records, tasks), allowMissingColumns=True)
+        .withColumn("report_year", F.substring("report_month", 1, 4))
+        .rollup(*_ROLLUP_KEYS)
         .agg(
-            (len(keys) - F.bit_count(F.grouping_id())).alias("depth"),
+            (len(_ROLLUP_KEYS) - F.bit_count(F.grouping_id())).alias("depth"),
             F.sum("total_records").alias("total_records"),
             money_sum("total_revenue").alias("total_revenue"),
-            F.count_distinct("caller_prefix").alias("distinct_callers"),
+            F.array(*callers).alias("callers"),
         )
-        .select("depth", *keys, "total_records", "total_revenue", "distinct_callers")
+        .selectExpr("depth", *_ROLLUP_KEYS, "total_records", "total_revenue", "callers[depth] AS distinct_callers")
+    )
+
+
+def _new_callers(records: DataFrame, tasks: int) -> DataFrame:
+    """Each leaf's ``callers`` by ``new_from``, the least depth at which it is the caller's first leaf in its group."""
+    leaf = _ROLLUP_KEYS[1:]
+    in_order = Window.partitionBy("caller_prefix").orderBy(*leaf)
+    new_from = F.when(F.lag("caller_prefix").over(in_order).isNull(), 0)
+    for depth, key in enumerate(_ROLLUP_KEYS[:-1], 1):
+        new_from = new_from.when(~F.lag(key).over(in_order).eqNullSafe(F.col(key)), depth)
+    return (
+        records.where("caller_prefix IS NOT NULL")
+        .select("caller_prefix", *leaf)
+        # Repeats go before a caller's rows meet, so even the heaviest caller brings only one row per leaf.
+        .repartition(tasks, "caller_prefix", *leaf)
+        .distinct()
+        .repartition(tasks, "caller_prefix")
+        .withColumn("report_year", F.substring("report_month", 1, 4))
+        .withColumn("new_from", new_from.otherwise(len(_ROLLUP_KEYS)))
+        .groupBy(*leaf, "new_from")
+        .agg(F.count("*").alias("callers"))
     )
 
 
