@@ -59,6 +59,13 @@ class StationFiles:
         """The files that the rows name in ``file_name``."""
         return self._narrowed(self._files.join(named.select("file_name"), "file_name", "left_semi"))
 
+    def portion(self, listed: DataFrame, count: int) -> "StationFiles":
+        """The files in some ``count`` rows of the listing, worked on by only as many tasks as they need."""
+        fewer = self._narrowed(listed)
+        size = self._facts["size_bytes"] * count // max(self._facts["files"], 1)
+        fewer._facts = self._facts | {"files": count, "size_bytes": size}
+        return fewer
+
     def standing(self) -> "StationFiles":
         """The files with each day held once: a daily file, even an empty one, overrides the hourly files."""
         has_daily_file = file_names.daily_name().isin(self._facts["daily_names"] or [])

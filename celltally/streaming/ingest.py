@@ -4,29 +4,39 @@ Spark's file source knows a file by its path, so it would pass over a file that
 shows no empty file and archives a batch only when the next begins. Here a batch instead claims its
 files by moving them into ``<landing>/_ingesting``, loads that folder and archives it. The stage that it
 has reached is noted in the table and each stage can be repeated, so a stop loses and repeats nothing.
+
+In a backlog the next batches claim and parse their files, in folders of their own, while one is being
+stored. Batches are always stored and archived in order.
 """
 
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import asdict, dataclass, replace
+from itertools import islice
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions import file_names
 from celltally.functions.lines import parse_lines
 from celltally.functions.measures import money_sum, or_zero
+from celltally.operators.slices import ordered_slices
 from celltally.parameters import positive
 from celltally.schema import CURATED_RECORD, DATED_RECORD, RAW_RECORD, REJECT
 from celltally.sinks.parquet_table import ParquetTable
 from celltally.sinks.rejects import counted, misnamed, unread
 from celltally.sources.station_files import StationFiles
 from celltally.storage.folder import Folder, require_same_file_system, separate_folders
-from celltally.storage.scratch import materialize, released_after
+from celltally.storage.scratch import materialize, materialize_and_count, released_after
 from celltally.streaming.runner import LiveTable, start
 
 _BATCH = {"batch_id": "bigint"}
 _LAYOUT = ("year", "month", "batch_id")
 _PICKUP = {"file_name": "string", "records": "bigint", "year": "string", "month": "string"} | _BATCH
 _PROGRESS_NOTE = "last_batch"
+_CLAIM_FOLDERS = ("_ingesting", "_ingesting_1", "_ingesting_2")
 INGESTED_RECORD = DATED_RECORD | RAW_RECORD | CURATED_RECORD | _BATCH
 
 
@@ -46,7 +56,8 @@ def ingest_files(
     ``batch_id`` in each year and month. With an interval one batch runs in each; without, batches run
     until the folder is drained. The table can serve as ``cdr_raw``; its ``loaded_at`` is the batch's time.
 
-    A file that is sent again replaces all rows of its name, which rewrites the batch that held them. If
+    A file that is sent again replaces all rows of its name, which rewrites the batch that held them. Such
+    files go before the new ones, grouped by that batch, so that a backlog does not rewrite it over and over. If
     other streams follow the table, set ``append_only``: the file is then rejected as ``resent``. Malformed
     lines and invalid names go to ``rejects`` too. The archive, by default ``<landing>/_archived``, must be
     on the landing folder's file system.
@@ -67,7 +78,11 @@ def ingest_files(
     )
 
     def on_tick(_tick: DataFrame, _number: int) -> None:
-        while ingest.run_batch() and interval_seconds is None:
+        drain = interval_seconds is None
+        while ingest.finish_stopped_batch():
+            if not drain:
+                return
+        while ingest.work_off(None if drain else 1) and drain:
             pass
 
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
@@ -91,6 +106,18 @@ def _pickups(records: ParquetTable) -> ParquetTable:
     return ParquetTable(records.spark, records.folder.child("_stream/pickups").uri, _PICKUP, _LAYOUT)
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """A batch, the number of its ``claim`` folder, and whether only the archiving is left."""
+
+    batch_id: int = 0
+    claim: int = 0
+    loaded: bool = False
+
+    def following(self) -> "_Batch":
+        return _Batch(self.batch_id + 1, (self.claim + 1) % len(_CLAIM_FOLDERS))
+
+
 @dataclass(frozen=True)
 class _Ingest:
     landing: Folder
@@ -100,44 +127,116 @@ class _Ingest:
     records: ParquetTable
     rejects: ParquetTable
 
-    def run_batch(self) -> bool:
-        """Finish a stopped batch or run a new one; false if no file is waiting."""
-        spark, claimed = self.records.spark, self.landing.child("_ingesting").create()
-        progress = self.records.read_note(_PROGRESS_NOTE) or {"batch_id": 0, "loaded": False}
+    def finish_stopped_batch(self) -> bool:
+        """Finish the first of the batches that a stop has left; false if there is none."""
+        batch = self._due_batch()
+        if not batch.loaded and not any(self.landing.child(name).file_names() for name in _CLAIM_FOLDERS):
+            return False
         with released_after():
-            files = StationFiles(spark, claimed.uri)
-            if not progress["loaded"]:
-                if not files.count():
-                    waiting = StationFiles(spark, self.landing.uri).where(file_names.is_station_file())
-                    if not waiting.count():
-                        return False
-                    oldest = waiting.listing().orderBy("modified_ns", "file_name").limit(self.max_files)
-                    waiting.among(oldest).move_to(claimed)
-                    files = StationFiles(spark, claimed.uri)
-                self._load(files, progress["batch_id"])
-                self.records.write_note(_PROGRESS_NOTE, progress | {"loaded": True})
-            files.move_to(self.archive)
-        self.records.write_note(_PROGRESS_NOTE, {"batch_id": progress["batch_id"] + 1, "loaded": False})
+            self._finish(batch, self._last_pickups(self._claimed_files(batch).listing()))
         return True
 
-    def _load(self, files: StationFiles, batch_id: int) -> None:
-        pickups, in_batch = _pickups(self.records), F.lit(batch_id).alias("batch_id")
+    def work_off(self, max_batches: int | None) -> bool:
+        """Run batches over the files that are waiting now; false if there are none.
+
+        The folder is listed and the ledger searched once for all batches, so the cost of a batch
+        depends neither on the backlog nor on the batches before it.
+        """
+        spark = self.records.spark
+        with released_after():
+            waiting = StationFiles(spark, self.landing.uri).where(file_names.is_station_file())
+            if not waiting.count():
+                return False
+            # A namesake in another subfolder waits for the next listing, which knows it as sent again.
+            oldest = F.min(F.struct("modified_ns", "subfolder", "size_bytes")).alias("oldest")
+            backlog = waiting.listing().groupBy("file_name").agg(oldest).select("file_name", "oldest.*")
+            known, resent = materialize_and_count(self._last_pickups(waiting.listing()))
+            order = (F.asc_nulls_last("batch_id"), "modified_ns", "file_name")
+            slices = ordered_slices(backlog.join(known, "file_name", "left"), order, self.max_files)
+            self._run_batches(waiting, islice(slices, max_batches), resent)
+        return True
+
+    def _run_batches(self, waiting: StationFiles, slices: Iterable[tuple[DataFrame, int]], resent: int) -> None:
+        """A batch for each slice of the waiting files, of which the first ``resent`` were picked up before."""
+        batch, running = self._due_batch(), deque()
+        with ThreadPoolExecutor(len(_CLAIM_FOLDERS)) as pool:
+            for listed, count in slices:
+                if len(running) == len(_CLAIM_FOLDERS):
+                    running.popleft().result()
+                waiting.portion(listed, count).move_to(self._claim_folder(batch))
+                earlier = listed.where("batch_id IS NOT NULL") if resent > 0 else None
+                finish = inheritable_thread_target(self.records.spark)(self._finish)
+                running.append(pool.submit(finish, batch, earlier, running[-1] if running else None))
+                batch, resent = batch.following(), resent - count
+        for unfinished in running:
+            unfinished.result()
+
+    def _due_batch(self) -> _Batch:
+        return _Batch(**self.records.read_note(_PROGRESS_NOTE) or {})
+
+    def _claim_folder(self, batch: _Batch) -> Folder:
+        return self.landing.child(_CLAIM_FOLDERS[batch.claim]).create()
+
+    def _claimed_files(self, batch: _Batch) -> StationFiles:
+        return StationFiles(self.records.spark, self._claim_folder(batch).uri)
+
+    def _last_pickups(self, listing: DataFrame) -> DataFrame:
+        """Those of the valid names that a finished batch has picked up, with the partition of the last such batch."""
+        pickups = _pickups(self.records)
+        months = file_names.dated(listing).select("year", "month").distinct().collect()
+        return (
+            pickups.read([f"year={year}/month={month}" for year, month in months])
+            .where(F.col("batch_id") < self._due_batch().batch_id)
+            .join(listing, "file_name", "left_semi")
+            .groupBy("file_name", "year", "month")
+            .agg(F.max("batch_id").alias("batch_id"))
+        )
+
+    def _finish(self, batch: _Batch, earlier: DataFrame | None, previous: Future | None = None) -> None:
+        """Load and archive the claimed files, given their :meth:`_last_pickups` if there can be any.
+
+        Nothing is stored until the ``previous`` batch has finished, and nothing at all if that fails.
+        """
+        with released_after():
+            files = self._claimed_files(batch)
+            if not batch.loaded:
+                self._load(files, earlier, batch.batch_id, previous)
+                self.records.write_note(_PROGRESS_NOTE, asdict(replace(batch, loaded=True)))
+            files.move_to(self.archive)
+        self.records.write_note(_PROGRESS_NOTE, asdict(batch.following()))
+
+    def _load(self, files: StationFiles, earlier: DataFrame | None, batch_id: int, previous: Future | None) -> None:
+        in_batch = F.lit(batch_id).alias("batch_id")
         names = file_names.classified(files.listing()).select("file_name", "year", "month", in_batch)
-        months = [partition.rpartition("/")[0] for partition in pickups.partitions_of(names.dropna())]
-        earlier = pickups.read(months).where(F.col("batch_id") < batch_id).join(names, "file_name", "left_semi")
-        refused = misnamed(names)
-        if self.append_only:
-            refused = refused.union(unread(earlier.select("file_name").distinct(), "resent"))
-            files = files.among(names.join(earlier, "file_name", "left_anti"))
-        else:
-            holding = earlier.groupBy("file_name", "year", "month").agg(F.max("batch_id").alias("batch_id"))
-            outdated = self.records.partitions_of(holding)
-            self.records.update(outdated, lambda stored: stored.join(names, "file_name", "left_anti"), batch_id)
+        refused, outdated = misnamed(names), []
+        if earlier is not None:
+            earlier = earlier.join(names, "file_name", "left_semi")
+            if self.append_only:
+                refused = refused.union(unread(earlier, "resent"))
+                files = files.among(names.join(earlier, "file_name", "left_anti"))
+            else:
+                outdated = self.records.partitions_of(earlier)
 
         lines = parse_lines(files.lines())
         lines = materialize(lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+        if previous:
+            previous.result()
+        self.records.update(outdated, lambda stored: stored.join(names, "file_name", "left_anti"), batch_id)
         sound, bad = lines.where("reason IS NULL"), lines.where("reason IS NOT NULL")
-        self.records.replace_partitions(sound.select("*", F.localtimestamp().alias("loaded_at"), in_batch))
-        self.rejects.replace_partitions(counted(bad).unionByName(refused).select("*", in_batch))
         counts = sound.groupBy("file_name").agg(F.count("*").alias("records"))
-        pickups.replace_partitions(names.join(counts, "file_name", "left").fillna({"records": 0}))
+        _write_side_by_side(
+            (self.records, sound.select("*", F.localtimestamp().alias("loaded_at"), in_batch)),
+            (self.rejects, counted(bad).unionByName(refused).select("*", in_batch)),
+            (_pickups(self.records), names.join(counts, "file_name", "left").fillna({"records": 0})),
+        )
+
+
+def _write_side_by_side(*writes: tuple[ParquetTable, DataFrame]) -> None:
+    """Replace partitions of several tables at once, as none fills the cluster. A failure is raised when all end."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [
+            pool.submit(inheritable_thread_target(table.spark)(table.replace_partitions), rows)
+            for table, rows in writes
+        ]
+    for write in running:
+        write.result()

@@ -4,6 +4,7 @@ import os
 import random
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from celltally import duckdb_sql, schema
 from celltally.plans import curated
 from celltally.sinks.parquet_table import ParquetTable
+from celltally.sources.station_files import StationFiles
 from celltally.sources.tables import TABLES, read_table, stream_table
 from celltally.streaming import deliveries, records
 from celltally.streaming.ingest import files_ingested, ingest_files
@@ -185,6 +187,34 @@ def test_a_resent_file_replaces_its_rows_or_is_rejected(spark, tmp_path, append_
         assert (outcome[fixed], outcome[emptied]) == ((2, 1, 2, 2), (2, 1, 0, None))
 
 
+def test_a_backlog_is_listed_once_and_worked_off_oldest_first(spark, tmp_path):
+    names = [f"Telecom-{station}-20250601-00.csv" for station in (5, 3, 4, 1, 2)]
+    landing = write_files(tmp_path / "in", dict.fromkeys(names, line()))
+    for age, name in enumerate(names, 1):
+        os.utime(Path(landing, name), (age, age))
+    with mock.patch("celltally.streaming.ingest.StationFiles", wraps=StationFiles) as listing:
+        stored = ingest_files(spark, landing, str(tmp_path / "table"), str(tmp_path / "rejects"), max_files=2).result()
+    assert bag(stored.select("file_name", "batch_id")) == bag([(name, n // 2) for n, name in enumerate(names)])
+    # The second listing finds that nothing more has landed.
+    assert sum(call.args[1].endswith("/in") for call in listing.call_args_list) == 2
+
+
+def test_scattered_resent_files_rewrite_each_earlier_batch_once(spark, tmp_path):
+    def deliver(stations, cost):
+        for age, station in enumerate(stations, 1):
+            name = f"Telecom-{station}-20250601-00.csv"
+            landing = write_files(tmp_path / "in", {name: line(cost=cost)})
+            os.utime(Path(landing, name), (age, age))
+        return ingest_files(spark, landing, str(tmp_path / "table"), str(tmp_path / "rejects"), max_files=2).result()
+
+    deliver([1, 2, 3, 4], cost=1)
+    with mock.patch.object(ParquetTable, "update", autospec=True, side_effect=ParquetTable.update) as update:
+        stored = deliver([1, 3, 5, 2, 4], cost=7)
+    assert bag(stored.select("file_name", "cost")) == bag([(f"Telecom-{n}-20250601-00.csv", 7) for n in range(1, 6)])
+    rewritten = [partition for call in update.call_args_list for partition in call.args[1]]
+    assert rewritten == [f"year=2025/month=06/batch_id={batch}" for batch in (0, 1)]
+
+
 def test_a_late_file_with_an_old_modification_time_reaches_the_curated_table(spark, tmp_path):
     table = curated.curated_table(spark, str(tmp_path / "cdr"))
     for station, modified in ((1, 1_700_000_000), (2, 1_000_000_000)):
