@@ -1,7 +1,7 @@
 """Partitioned Parquet tables that are changed one partition at a time."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -62,26 +62,40 @@ class ParquetTable:
         """Replace the partitions that have rows, with one file for each task that holds some."""
         self._writer(rows, "dynamic").parquet(self.folder.uri)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str] = (), rebalance: bool = True) -> None:
         """Replace the partitions that have rows, and empty those of ``partitions`` that have none."""
         before = {partition: self.files(partition) for partition in partitions}
-        self.write_as_distributed(self._balanced(rows))
+        self.write_as_distributed(self._balanced(rows) if rebalance else rows)
         for partition, files in before.items():
             if files and files == self.files(partition):
                 nothing = self._no_rows().drop(*self.partition_by)
                 nothing.write.mode("overwrite").parquet(self.folder.child(partition).uri)
 
+    def move_in(self, partition: str, source: Folder) -> None:
+        """Replace a partition by the Parquet files of a folder on the table's file system.
+
+        Into an empty partition the files are just renamed, so no row is written a second time.
+        """
+        target = self.folder.child(partition).create()
+        if target.file_names():
+            self.spark.read.parquet(source.uri).write.mode("overwrite").parquet(target.uri)
+        else:
+            for name in source.file_names():
+                source.move(name, target)
+
     def update(
         self,
         partitions: Sequence[str],
         change: Callable[[DataFrame], DataFrame],
         update_id: int | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Replace the rows of the partitions by ``change(rows)``, safely against a stop at any point.
 
         Spark swaps partitions one after the other, so the old rows are first copied aside, for
         :meth:`recover`. An update with the ``update_id`` of the last finished one is skipped, which
-        makes a replayed stream batch harmless. A table takes one writer at a time.
+        makes a replayed stream batch harmless. A table takes one writer at a time. A change that only
+        removes rows leaves those of a partition together, so it need not ``rebalance`` them by a shuffle.
         """
         self.recover()
         last = self.read_note(_UPDATE_NOTE)
@@ -93,7 +107,7 @@ class ParquetTable:
         if note["copied"]:
             self.read(partitions).write.mode("overwrite").parquet(self._copy.uri)
         self.write_note(_UPDATE_NOTE, note | {"status": "started"})
-        self.replace_partitions(change(self._old_rows(note)), partitions)
+        self.replace_partitions(change(self._old_rows(note)), partitions, rebalance)
         self.write_note(_UPDATE_NOTE, note | {"status": "finished"})
 
     def recover(self) -> None:

@@ -40,6 +40,7 @@ class StationFiles:
         self.spark = spark
         self.folder = folder_at(spark, location)
         self._block_bytes = positive(block_bytes, "block_bytes")
+        self._packed_cores = 0
         prefixes = ("",) if periods is None else tuple(map(valid_period, periods))
         if not self.folder.exists():
             raise ValueError(f"there is no folder {location!r}")
@@ -66,6 +67,15 @@ class StationFiles:
         fewer._facts = self._facts | {"files": count, "size_bytes": size}
         return fewer
 
+    def packed(self, cores: int) -> "StationFiles":
+        """The same files, for a job that shares the cluster and should use no more than about so many cores.
+
+        Its tasks are well filled and each get few months, so they write few files without a shuffle.
+        """
+        same = copy(self)
+        same._packed_cores = positive(cores, "cores")
+        return same
+
     def standing(self) -> "StationFiles":
         """The files with each day held once: a daily file, even an empty one, overrides the hourly files."""
         has_daily_file = file_names.daily_name().isin(self._facts["daily_names"] or [])
@@ -75,6 +85,10 @@ class StationFiles:
         """The number of files."""
         return self._facts["files"] and self._files.count()
 
+    def listed_months(self) -> list[str]:
+        """Each ``YYYY-MM`` of which the folder had a file when it was listed."""
+        return sorted(self._facts["months"] or [])
+
     def listing(self) -> DataFrame:
         """``file_name``, ``size_bytes``, ``modified_ns`` and ``subfolder`` of the files, empty ones included."""
         return self._files
@@ -182,7 +196,8 @@ class StationFiles:
             in_period |= F.col("report_month").startswith(prefix)
         is_file = F.col("size_bytes").isNotNull()
         stored, facts = materialize_and_observe(
-            file_names.classified(entries).where(in_period).select(*_FILE_COLUMNS, "grain"),
+            file_names.classified(entries).where(in_period).select(*_FILE_COLUMNS, "grain", "report_month"),
+            months=F.collect_set("report_month"),
             files=F.count_if(is_file),
             size_bytes=F.sum("size_bytes"),
             daily_names=F.collect_set(F.when(F.col("grain") == "daily", F.col("file_name"))),
@@ -193,6 +208,9 @@ class StationFiles:
     @property
     def _tasks(self) -> int:
         files, size = self._facts["files"], self._facts["size_bytes"]
+        if self._packed_cores:
+            filled = max(files // _FILES_PER_TASK + 1, size // self._block_bytes)
+            return max(min(filled, self._packed_cores), size // _BYTES_PER_TASK)
         busy_cores = min(files + size // self._block_bytes, self.spark.sparkContext.defaultParallelism)
         return max(busy_cores, files // _FILES_PER_TASK + 1, size // _BYTES_PER_TASK)
 
@@ -200,7 +218,14 @@ class StationFiles:
         """A large file is cut into blocks that different tasks read."""
         starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(self._block_bytes))
         blocks = self._files.select("subfolder", "file_name", F.explode(starts).alias("block_start"))
-        return blocks.repartition(self._tasks, "file_name", "block_start")
+        if not self._packed_cores:
+            return blocks.repartition(self._tasks, "file_name", "block_start")
+        return (
+            file_names.classified(blocks)
+            .repartitionByRange(self._tasks, "report_month", F.xxhash64("file_name", "block_start"))
+            .sortWithinPartitions("report_month")
+            .select(*blocks.columns)
+        )
 
     def _line_blocks(self) -> DataFrame:
         """The ``lines``, as bytes, that begin in each block."""

@@ -6,7 +6,8 @@ files by moving them into ``<landing>/_ingesting``, loads that folder and archiv
 has reached is noted in the table and each stage can be repeated, so a stop loses and repeats nothing.
 
 In a backlog the next batches claim and parse their files, in folders of their own, while one is being
-stored. Batches are always stored and archived in order.
+stored. Parsing writes the finished Parquet files, so storing them is a rename and no record is shuffled.
+Batches are always stored and archived in order.
 """
 
 from collections import deque
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltally.functions import file_names
-from celltally.functions.lines import parse_lines
+from celltally.functions.lines import malformed, parse_lines
 from celltally.functions.measures import money_sum, or_zero
 from celltally.operators.slices import ordered_slices
 from celltally.parameters import positive
@@ -29,15 +30,16 @@ from celltally.sinks.parquet_table import ParquetTable
 from celltally.sinks.rejects import counted, misnamed, unread
 from celltally.sources.station_files import StationFiles
 from celltally.storage.folder import Folder, require_same_file_system, separate_folders
-from celltally.storage.scratch import materialize, materialize_and_count, released_after
+from celltally.storage.scratch import join_side, materialize_and_count, released_after
 from celltally.streaming.runner import LiveTable, start
 
 _BATCH = {"batch_id": "bigint"}
 _LAYOUT = ("year", "month", "batch_id")
 _PICKUP = {"file_name": "string", "records": "bigint", "year": "string", "month": "string"} | _BATCH
 _PROGRESS_NOTE = "last_batch"
-_CLAIM_FOLDERS = ("_ingesting", "_ingesting_1", "_ingesting_2")
+_CLAIM_FOLDERS = ("_ingesting", *(f"_ingesting_{number}" for number in range(1, 6)))
 INGESTED_RECORD = DATED_RECORD | RAW_RECORD | CURATED_RECORD | _BATCH
+_STAGED_RECORD = {name: kind for name, kind in INGESTED_RECORD.items() if name not in _LAYOUT} | {"period": "int"}
 
 
 def ingest_files(
@@ -163,7 +165,7 @@ class _Ingest:
             for listed, count in slices:
                 if len(running) == len(_CLAIM_FOLDERS):
                     running.popleft().result()
-                waiting.portion(listed, count).move_to(self._claim_folder(batch))
+                waiting.portion(listed, count).packed(self._cores_per_batch).move_to(self._claim_folder(batch))
                 earlier = listed.where("batch_id IS NOT NULL") if resent > 0 else None
                 finish = inheritable_thread_target(self.records.spark)(self._finish)
                 running.append(pool.submit(finish, batch, earlier, running[-1] if running else None))
@@ -171,6 +173,11 @@ class _Ingest:
         for unfinished in running:
             unfinished.result()
 
+    @property
+    def _cores_per_batch(self) -> int:
+        """About half of the running batches have tasks at any moment; the others are planned or await their turn."""
+        return max(2 * self.records.spark.sparkContext.defaultParallelism // len(_CLAIM_FOLDERS), 1)
+
     def _due_batch(self) -> _Batch:
         return _Batch(**self.records.read_note(_PROGRESS_NOTE) or {})
 
@@ -178,7 +185,7 @@ class _Ingest:
         return self.landing.child(_CLAIM_FOLDERS[batch.claim]).create()
 
     def _claimed_files(self, batch: _Batch) -> StationFiles:
-        return StationFiles(self.records.spark, self._claim_folder(batch).uri)
+        return StationFiles(self.records.spark, self._claim_folder(batch).uri).packed(self._cores_per_batch)
 
     def _last_pickups(self, listing: DataFrame) -> DataFrame:
         """Those of the valid names that a finished batch has picked up, with the partition of the last such batch."""
@@ -207,7 +214,7 @@ class _Ingest:
 
     def _load(self, files: StationFiles, earlier: DataFrame | None, batch_id: int, previous: Future | None) -> None:
         in_batch = F.lit(batch_id).alias("batch_id")
-        names = file_names.classified(files.listing()).select("file_name", "year", "month", in_batch)
+        names = files.listing().select("file_name")
         refused, outdated = misnamed(names), []
         if earlier is not None:
             earlier = earlier.join(names, "file_name", "left_semi")
@@ -215,20 +222,49 @@ class _Ingest:
                 refused = refused.union(unread(earlier, "resent"))
                 files = files.among(names.join(earlier, "file_name", "left_anti"))
             else:
+                earlier = join_side(earlier)
                 outdated = self.records.partitions_of(earlier)
 
-        lines = parse_lines(files.lines())
-        lines = materialize(lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
-        if previous:
-            previous.result()
-        self.records.update(outdated, lambda stored: stored.join(names, "file_name", "left_anti"), batch_id)
-        sound, bad = lines.where("reason IS NULL"), lines.where("reason IS NOT NULL")
-        counts = sound.groupBy("file_name").agg(F.count("*").alias("records"))
-        _write_side_by_side(
-            (self.records, sound.select("*", F.localtimestamp().alias("loaded_at"), in_batch)),
-            (self.rejects, counted(bad).unionByName(refused).select("*", in_batch)),
-            (_pickups(self.records), names.join(counts, "file_name", "left").fillna({"records": 0})),
-        )
+        with self.records.folder.child("_stream").temporary_child("staged") as folder:
+            months, sound, bad = _stage(files, folder)
+            tallies = sound.select("file_name", F.lit(1).alias("records")).union(names.select("file_name", F.lit(0)))
+            counts = tallies.groupBy("file_name").agg(F.sum("records").alias("records"))
+            pickups = file_names.classified(counts).select("*", in_batch)
+            rejected = counted(bad).unionByName(refused).select("*", in_batch)
+            if previous:
+                previous.result()
+            self.records.update(
+                outdated, lambda stored: stored.join(earlier, "file_name", "left_anti"), batch_id, rebalance=False
+            )
+            _write_side_by_side((self.rejects, rejected), (_pickups(self.records), pickups))
+            for month, source in months.items():
+                self.records.move_in(f"{month}/batch_id={batch_id}", source)
+
+
+def _stage(files: StationFiles, folder: Folder) -> tuple[dict[str, Folder], DataFrame, DataFrame]:
+    """Parse the files into the folder. Returns the subfolder of each month, the records and the malformed lines.
+
+    The records are written as the table keeps them, but under the number ``YYYYMM``, which sorts faster
+    than two texts. A malformed line goes, in the same pass, under 0, with its text in place of the first field.
+    """
+    spark, is_sound = files.spark, F.col("reason").isNull()
+    staged = ParquetTable(spark, folder.uri, _STAGED_RECORD, ("period",))
+    # As a constant, the time would be part of the parser's generated code, to be compiled anew for every batch.
+    now = spark.range(1, numPartitions=1).select(F.localtimestamp().alias("loaded_at"))
+    staged.write_as_distributed(
+        parse_lines(files.lines())
+        .withColumn("period", F.when(is_sound, F.concat("year", "month").cast("int")).otherwise(0))
+        .withColumn("call_id", F.when(is_sound, F.col("call_id")).otherwise(F.col("line")))
+        .crossJoin(F.broadcast(now))
+    )
+    listed = (month.split("-") for month in files.listed_months())
+    months = {f"year={year}/month={month}": folder.child(f"period={year}{month}") for year, month in listed}
+    rows = staged.read()
+    return (
+        {month: source for month, source in months.items() if source.exists()},
+        rows.where("period > 0"),
+        malformed(rows.where("period = 0").select("file_name", F.col("call_id").alias("line"))),
+    )
 
 
 def _write_side_by_side(*writes: tuple[ParquetTable, DataFrame]) -> None:

@@ -215,6 +215,40 @@ def test_scattered_resent_files_rewrite_each_earlier_batch_once(spark, tmp_path)
     assert rewritten == [f"year=2025/month=06/batch_id={batch}" for batch in (0, 1)]
 
 
+def test_a_batch_stores_the_files_that_it_parsed_into_one_per_month(spark, tmp_path):
+    names = [f"Telecom-{station}-2025{month}01-00.csv" for station in range(6) for month in ("05", "06")]
+    # The line with a word for its cost is made up for the test.
+    landing, written = write_files(tmp_path / "in", dict.fromkeys(names, line() + line(cost="free"))), {}
+    write = ParquetTable.write_as_distributed
+
+    def noting(table, rows):
+        write(table, rows)
+        if "call_id" in table.columns:
+            written[table.folder.path] = {file.name for file in Path(table.folder.path).rglob("*.parquet")}
+
+    with mock.patch.object(ParquetTable, "write_as_distributed", noting):
+        stored = ingest_files(spark, landing, str(tmp_path / "table"), str(tmp_path / "rejects")).result()
+    ((folder, parsed),) = written.items()
+    files = list(tmp_path.glob("table/year=*/*/*/*.parquet"))
+    assert len(files) == 2 and {file.name for file in files} == parsed and not Path(folder).exists()
+    assert bag(stored.select("file_name", "call_id")) == bag([(name, record()["call_id"]) for name in names])
+    assert set(spark.read.parquet(str(tmp_path / "table")).columns) == set(stored.columns)
+    rejected = spark.read.parquet(str(tmp_path / "rejects")).drop("batch_id")
+    assert bag(rejected) == bag([(name, line(cost="free").strip(), "cost", 1) for name in names])
+
+
+def test_a_stop_between_the_months_of_a_batch_repeats_no_record(spark, tmp_path):
+    names = [f"Telecom-1-2025{month}01-00.csv" for month in ("05", "06")]
+    landing = write_files(tmp_path / "in", dict.fromkeys(names, line()))
+
+    def run():
+        return ingest_files(spark, landing, str(tmp_path / "table"), str(tmp_path / "rejects")).result()
+
+    with stop_after(ParquetTable, "move_in"), pytest.raises(StreamingQueryException):
+        run()
+    assert bag(run().select("file_name")) == bag([(name,) for name in names])
+
+
 def test_a_late_file_with_an_old_modification_time_reaches_the_curated_table(spark, tmp_path):
     table = curated.curated_table(spark, str(tmp_path / "cdr"))
     for station, modified in ((1, 1_700_000_000), (2, 1_000_000_000)):
