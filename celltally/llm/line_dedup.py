@@ -22,7 +22,8 @@ from celltally.llm.corpus import identified_texts
 from celltally.llm.expressions import let, xor_over
 from celltally.llm.set_similarity import Jaccard, meet_in_tiles, sizes_fit, verified
 from celltally.parameters import positive
-from celltally.storage.scratch import join_side, materialize, release
+from celltally.session import default_settings
+from celltally.storage.scratch import cached_on_disk, join_side, materialize, release
 
 _OTHER_SPACES = "\t\v\f\r"
 
@@ -35,6 +36,9 @@ _COMPILED_TOKENS = (128, 128, 0, 0)
 # How often a key that is just crowded should turn up in the sample that looks for such keys.
 _SAMPLED_PER_CROWD = 50
 
+# Spark's fastest counting holds only 2**16 keys unless told otherwise, and Parquet's dictionaries are wasted on hashes.
+_MANY_HASHES = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19", "parquet.enable.dictionary": "false"}
+
 
 def remove_repeated_lines(
     docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 19, crowded_lines: int = 50_000
@@ -50,12 +54,12 @@ def remove_repeated_lines(
     def survivors(lines: Column) -> Column:
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "numbers"), lambda at: lines[at])
 
-    lines = F.split("text", "\n")
+    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     return (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .join(gone, "doc_id", "left")
-        .withColumn("n_lines", F.zeroifnull(F.array_size(lines)).cast("long"))
-        .withColumn("kept", F.when(~unchanged, let(lines, survivors)))
+        .withColumn("n_lines", F.zeroifnull(line_feeds + 1).cast("long"))
+        .withColumn("kept", F.when(~unchanged, let(F.split("text", "\n"), survivors)))
         .select(
             "doc_id",
             F.coalesce(F.array_join("kept", "\n"), "text").alias("text"),
@@ -81,12 +85,15 @@ def later_matches(
     """
     jaccard = Jaccard.at_least(threshold)
     texts = identified_texts(docs)
-    lines = materialize(_described_lines(texts, jaccard, positive(rarity_slots, "rarity_slots")))
-    originals, copies = _collapse_equal_sets(lines)
-    suspects = materialize(_suspects(originals, jaccard, positive(crowded_lines, "crowded_lines")))
-    sets = materialize(_word_sets(texts, suspects.select("id.*").distinct()))
-    near_copies = _with_earlier_match(suspects, sets, jaccard).select("id.*")
-    matches = materialize(copies.select("doc_id", "line_number").union(near_copies).distinct())
+    with default_settings(docs.sparkSession, _MANY_HASHES):
+        # Words are first counted and then ordered; with the cache, the texts are split only once for both.
+        with cached_on_disk(_hashed_lines(texts)):
+            lines = materialize(_described_lines(texts, jaccard, positive(rarity_slots, "rarity_slots")))
+        originals, copies = _collapse_equal_sets(lines)
+        suspects = materialize(_suspects(originals, jaccard, positive(crowded_lines, "crowded_lines")))
+        sets = materialize(_word_sets(texts, suspects.select("id.*").distinct()))
+        near_copies = _with_earlier_match(suspects, sets, jaccard).select("id.*")
+        matches = materialize(copies.select("doc_id", "line_number").union(near_copies).distinct())
     release(lines, suspects, sets)
     return matches
 
@@ -97,7 +104,8 @@ def _line_id() -> Column:
 
 def _spaced_text() -> Column:
     """The text with spaces for all white space but line feeds, so that it can be split at one fixed character."""
-    needed = reduce(or_, (F.contains("text", F.lit(character)) for character in _OTHER_SPACES))
+    data = F.col("text").cast("binary")
+    needed = reduce(or_, (F.contains(data, F.lit(character.encode())) for character in _OTHER_SPACES))
     return F.when(needed, F.regexp_replace("text", f"[{_OTHER_SPACES}]", " ")).otherwise(F.col("text"))
 
 
@@ -107,24 +115,36 @@ def _word_hashes(line: str) -> Column:
     return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
-def _rarity_table(texts: DataFrame, slots: int) -> Column:
-    """An array with the logarithm of each slot's count in the top byte of its entry."""
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Each line with words, as the distinct ``hashes`` of those."""
+    return (
+        texts.select("doc_id", F.posexplode(F.split(_spaced_text(), "\n")).alias("line_number", "line"))
+        .where(F.trim("line") != "")
+        .select("doc_id", "line_number", _word_hashes("line").alias("hashes"))
+    )
+
+
+def _rarity_table(hashed: DataFrame, slots: int) -> Column:
+    """An array with the logarithm of each slot's count, in single bytes so that it fits the processor's cache."""
+    spark = hashed.sparkSession
     counts = (
-        texts.select(F.explode(F.split(F.replace(_spaced_text(), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
-        .select(F.xxhash64("word").bitwiseAND(slots - 1).alias("slot"))
+        # Every task sends a count for nearly every slot, so there is only one task per core.
+        hashed.coalesce(spark.sparkContext.defaultParallelism)
+        .select(F.explode("hashes").alias("hash"))
+        .select(F.col("hash").bitwiseAND(slots - 1).alias("slot"))
         .groupBy("slot")
         .count()
     )
-    all_slots = texts.sparkSession.range(slots).toDF("slot").join(counts, "slot", "left")
+    all_slots = spark.range(slots).toDF("slot").join(counts, "slot", "left")
     by_slot = "sort_array(collect_list(shiftleft(slot, 8) + floor(2 * log2(1 + coalesce(count, 0)))))"
-    return all_slots.selectExpr(f"transform({by_slot}, entry -> shiftleft(entry, 56))").scalar()
+    return all_slots.selectExpr(f"transform({by_slot}, entry -> tinyint(entry & 255))").scalar()
 
 
 def _described_lines(texts: DataFrame, jaccard: Jaccard, slots: int) -> DataFrame:
     """Each line with words: the ``size`` and ``digest`` of its set, its ``prefix`` and its parity words."""
     spare, whole = jaccard.whole - jaccard.shared, jaccard.whole
     # A token is a word's hash under its rarity, so a plain sort puts the rarest first.
-    token = f"coalesce(rarity[hash & {slots - 1}L], 0L) | shiftrightunsigned(hash, 8)"
+    token = f"shiftleft(coalesce(rarity[hash & {slots - 1}L], 0L), 56) | shiftrightunsigned(hash, 8)"
 
     def parity(number: int) -> Column:
         """Each token flips one bit. Its lowest two bits say whether it counts in this word."""
@@ -134,12 +154,9 @@ def _described_lines(texts: DataFrame, jaccard: Jaccard, slots: int) -> DataFram
         return F.when(needed, xor_over("tokens", flip, _COMPILED_TOKENS[number])).alias(_PARITIES[number])
 
     prefix = f"slice(tokens, 1, int(size * {spare} DIV {whole}) + 1) AS prefix"
+    hashed = _hashed_lines(texts)
     return (
-        texts.select("doc_id", F.posexplode(F.split(_spaced_text(), "\n")).alias("line_number", "line"))
-        .where(F.trim("line") != "")
-        # Being used twice, the hashes stay a step of their own and are compiled, not interpreted under a lambda.
-        .withColumn("hashes", _word_hashes("line"))
-        .withColumns({"size": F.size("hashes").cast("long"), "rarity": _rarity_table(texts, slots)})
+        hashed.withColumns({"size": F.size("hashes").cast("long"), "rarity": _rarity_table(hashed, slots)})
         .selectExpr("doc_id", "line_number", "size", f"sort_array(transform(hashes, hash -> {token})) AS tokens")
         .withColumn("digest", F.xxhash64("tokens"))
         .select("doc_id", "line_number", "size", "digest", F.expr(prefix), *map(parity, range(len(_PARITIES))))
@@ -173,7 +190,8 @@ def _postings(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
         lines.select("doc_id", "line_number", "size", *_PARITIES, F.posexplode("prefix").alias("missed", "word"))
         .withColumn("max_partner", F.expr(f"(size - missed) * {whole + shared} DIV {shared} - size"))
         .withColumn("band", F.explode(F.expr(bands)))
-        .withColumn("key", F.hash("word", "band"))
+        # Keys without a sign are sorted in half as many passes.
+        .withColumn("key", F.shiftrightunsigned(F.xxhash64("word", "band"), 32))
         .drop("missed", "word", "band")
     )
 

@@ -15,6 +15,7 @@ from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyarrow import ArrowException
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,6 +112,20 @@ def join_side(rows: DataFrame, size: Column | None = None) -> DataFrame:
     return F.broadcast(stored) if measured <= MAX_BROADCAST_VALUES else stored
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[None]:
+    """Within the block, every query that contains these rows reads them from the executors' disks.
+
+    For long arrays this is much cheaper than a table, which encodes each element. What an executor
+    loses is computed again.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist(blocking=True)
+
+
 def _remove(steps: Iterable[tuple[Folder, str]]) -> None:
     for own, name in steps:
         try:

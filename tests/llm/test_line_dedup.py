@@ -7,7 +7,7 @@ from operator import xor
 import pytest
 
 from celltally.llm.expressions import xor_over
-from celltally.llm.line_dedup import _described_lines, remove_repeated_lines
+from celltally.llm.line_dedup import _described_lines, later_matches, remove_repeated_lines
 from celltally.llm.set_similarity import Jaccard
 from tests.llm.support import ODD_TEXTS, documents, edited, made_up_words, similar, uses_python, words_of
 from tests.support import bag
@@ -70,3 +70,14 @@ def test_the_rarity_table_is_looked_up_in_the_jvm_and_never_copied_into_rows(spa
     described.explain()
     assert "AS rarity" not in capsys.readouterr().out
     assert not uses_python(described)
+
+
+def test_one_pass_over_the_texts_counts_and_orders_the_words_and_one_more_verifies(spark):
+    context = spark.sparkContext
+    rows, reads = [(1, "a b c d e\nx y"), (2, "z\nd c\tb a")], context.accumulator(0)
+    docs = context.parallelize(rows, 2).map(lambda row: reads.add(1) or row).toDF("doc_id long, text string")
+    cached, settings = set(context._jsc.getPersistentRDDs()), spark.conf.getAll
+    assert bag(later_matches(docs, rarity_slots=8)) == bag([(2, 1)])
+    assert reads.value == 2 * len(rows)
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+    assert spark.conf.getAll == settings
