@@ -15,24 +15,28 @@ one task, so crowded keys bypass it: all their lines go on to the later steps, w
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltally.llm.corpus import identified_texts
 from celltally.llm.expressions import let, xor_over
-from celltally.llm.set_similarity import Jaccard, meet_in_tiles, sizes_fit, verified
+from celltally.llm.set_similarity import Jaccard, meet_in_tiles, sizes_fit
 from celltally.parameters import positive
 from celltally.session import default_settings
 from celltally.storage.scratch import cached_on_disk, join_side, materialize, release
 
 _OTHER_SPACES = "\t\v\f\r"
 
-# For each parity word, the number of differing words from which it is needed. Shorter lines leave it null.
-_PARITY_FROM = (0, 10, 30, 30)
-_PARITIES = [f"parity_{number}" for number in range(len(_PARITY_FROM))]
+# Each size band holds lines twice as long as the one before. In band 0 a match may differ in so many words or more.
+_BAND_ZERO_DIFFERING = 10
+# For each parity word after the first, the band from which it is needed. Postings of lower bands leave it 0.
+_PARITY_FROM = {"parity_1": 0, "parity_2": 2, "parity_3": 2}
+_PARITIES = ["parity_0", *_PARITY_FROM]
 # For how many of a line's tokens each parity word is compiled; the last two are too seldom needed.
 _COMPILED_TOKENS = (128, 128, 0, 0)
 
+_LOW_HALF = (1 << 32) - 1
+
 # How often a key that is just crowded should turn up in the sample that looks for such keys.
 _SAMPLED_PER_CROWD = 50
 
@@ -91,10 +95,11 @@ def later_matches(
             lines = materialize(_described_lines(texts, jaccard, positive(rarity_slots, "rarity_slots")))
         originals, copies = _collapse_equal_sets(lines)
         suspects = materialize(_suspects(originals, jaccard, positive(crowded_lines, "crowded_lines")))
-        sets = materialize(_word_sets(texts, suspects.select("id.*").distinct()))
-        near_copies = _with_earlier_match(suspects, sets, jaccard).select("id.*")
+        wanted = suspects.select(F.inline(F.array("id", "earliest.id"))).distinct()
+        line_texts = materialize(_line_texts(texts, wanted))
+        near_copies = _with_earlier_match(suspects, line_texts, jaccard).select("id.*")
         matches = materialize(copies.select("doc_id", "line_number").union(near_copies).distinct())
-    release(lines, suspects, sets)
+    release(lines, suspects, line_texts)
     return matches
 
 
@@ -136,8 +141,13 @@ def _rarity_table(hashed: DataFrame, slots: int) -> Column:
         .count()
     )
     all_slots = spark.range(slots).toDF("slot").join(counts, "slot", "left")
-    by_slot = "sort_array(collect_list(shiftleft(slot, 8) + floor(2 * log2(1 + coalesce(count, 0)))))"
-    return all_slots.selectExpr(f"transform({by_slot}, entry -> tinyint(entry & 255))").scalar()
+    by_slot = "sort_array(collect_list(shiftleft(slot, 8) + least(floor(8 * log2(1 + coalesce(count, 0))), 255)))"
+    return all_slots.selectExpr(f"transform({by_slot}, entry -> tinyint((entry & 255) - 128))").scalar()
+
+
+def _band_zero_size(jaccard: Jaccard) -> int:
+    """The size of the shortest lines in band 0."""
+    return _BAND_ZERO_DIFFERING * (jaccard.whole + jaccard.shared) // max(2 * (jaccard.whole - jaccard.shared), 1)
 
 
 def _described_lines(texts: DataFrame, jaccard: Jaccard, slots: int) -> DataFrame:
@@ -148,10 +158,11 @@ def _described_lines(texts: DataFrame, jaccard: Jaccard, slots: int) -> DataFram
 
     def parity(number: int) -> Column:
         """Each token flips one bit. Its lowest two bits say whether it counts in this word."""
-        counts = f"bigint({{0}} & {number}L = {number}L)" if number else "1L"
+        counts = ("1L", "{0} & 1L", "shiftright({0}, 1) & 1L", "shiftright(({0} & 3L) + 1L, 2)")[number]
         flip = f"shiftleft({counts}, int(shiftright({{0}}, 48) & 63L))"
-        needed = F.col("size") * 2 * spare >= _PARITY_FROM[number] * (whole + jaccard.shared)
-        return F.when(needed, xor_over("tokens", flip, _COMPILED_TOKENS[number])).alias(_PARITIES[number])
+        name, bits = _PARITIES[number], xor_over("tokens", flip, _COMPILED_TOKENS[number])
+        needed_from = _band_zero_size(jaccard) << _PARITY_FROM[name] if number else 0
+        return F.when(F.col("size") >= needed_from, bits).alias(name)
 
     prefix = f"slice(tokens, 1, int(size * {spare} DIV {whole}) + 1) AS prefix"
     hashed = _hashed_lines(texts)
@@ -182,55 +193,94 @@ def _collapse_equal_sets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _postings(lines: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """A line under each word of its prefix. Keys include the size band of the shorter line of a pair."""
-    shared, whole = jaccard.shared, jaccard.whole
+    """A line under each word of its prefix. Keys include the size ``band`` of the shorter line of a pair."""
+    shared, whole, unit = jaccard.shared, jaccard.whole, _band_zero_size(jaccard)
     shortest = f"(size - size * {whole - shared} DIV {whole})"
-    bands = f"sequence(floor(log2({shortest} + 0.5D)), floor(log2(least(size, max_partner) + 0.5D)))"
+    bands = f"sequence(floor(log2(({shortest} + 0.5D) / {unit})), floor(log2((size + 0.5D) / {unit})))"
+    in_band = {name: F.expr(f"if(band >= {first}, {name}, 0L)") for name, first in _PARITY_FROM.items()}
     return (
-        lines.select("doc_id", "line_number", "size", *_PARITIES, F.posexplode("prefix").alias("missed", "word"))
+        lines.withColumn("band", F.explode(F.expr(bands)))
+        .withColumns(in_band | {"min_partner": F.expr(f"floor({unit} * pow(2, band))")})
+        .select("*", F.posexplode("prefix").alias("missed", "word"))
         .withColumn("max_partner", F.expr(f"(size - missed) * {whole + shared} DIV {shared} - size"))
-        .withColumn("band", F.explode(F.expr(bands)))
+        .where("max_partner >= min_partner")
         # Keys without a sign are sorted in half as many passes.
         .withColumn("key", F.shiftrightunsigned(F.xxhash64("word", "band"), 32))
-        .drop("missed", "word", "band")
+        .select("key", "band", "doc_id", "line_number", "size", "max_partner", *_PARITIES)
     )
 
 
-def _bitmaps_close(jaccard: Jaccard) -> Column:
-    """The bitmap filter for postings ``a`` and ``b``: each differing bit proves a word that only one line has."""
-    every, odd, upper, both = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _PARITIES)
+def _bitmaps_close(jaccard: Jaccard, sizes: Column, parities: list[str]) -> Column:
+    """The bitmap filter for postings ``a`` and ``b``: each differing bit proves a word that only one line has.
+
+    ``sizes`` is the sum of their sizes, and ``parities`` names the first two or all four parity words.
+    """
+
+    def distance(numbers: tuple[int, ...]) -> Column:
+        return F.bit_count(F.expr(" ^ ".join(f"a.{parities[number]} ^ b.{parities[number]}" for number in numbers)))
+
+    # Each of these combinations of parity words leaves just the tokens that agree in their lowest bits.
+    classes = [(1,), (0, 1)] if len(parities) == 2 else [(3,), (1, 3), (2, 3), (0, 1, 2, 3)]
+    differing = reduce(add, map(distance, classes))
+    return differing * (jaccard.whole + jaccard.shared) <= sizes * (jaccard.whole - jaccard.shared)
+
 
-    def distance(*parts: list[Column]) -> Column:
-        return reduce(add, (F.bit_count(reduce(lambda one, two: one.bitwiseXOR(two), part)) for part in parts))
+def _with_plausible_partner(postings: DataFrame, jaccard: Jaccard, parities: list[str]) -> DataFrame:
+    """The postings that pass all filters with some other line; the search stops at the first such line.
 
-    # The widest bitmap that both lines have decides.
-    differing = F.coalesce(
-        distance([both], [both, odd], [both, upper], [both, odd, upper, every]),
-        distance([odd], [odd, every]),
-        distance([every]),
+    Each column takes eight bytes in the shuffle and is read in every comparison, so small numbers share
+    one. No column is nullable, which spares the comparisons a test for each.
+    """
+    packed = postings.selectExpr(
+        "coalesce(shiftleft(key, 32) | line_number, 0L) AS place",
+        "coalesce(doc_id, 0L) AS doc_id",
+        f"coalesce(shiftleft(least(max_partner, {_LOW_HALF}), 32) | size, 0L) AS sizes",
+        *(f"coalesce({name}, 0L) AS {name}" for name in parities),
     )
-    return differing * (jaccard.whole + jaccard.shared) <= F.expr("a.size + b.size") * (jaccard.whole - jaccard.shared)
 
+    def halves(name: str) -> tuple[Column, Column]:
+        return F.shiftrightunsigned(name, 32), F.col(name).bitwiseAND(_LOW_HALF)
 
-def _with_plausible_partner(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The postings that pass all filters with some other line; the search stops at the first such line."""
-    another = F.expr("a.doc_id <> b.doc_id OR a.line_number <> b.line_number")
-    plausible = F.expr("a.key = b.key") & sizes_fit() & another & _bitmaps_close(jaccard)
-    return postings.alias("a").join(postings.alias("b").hint("merge"), plausible, "left_semi")
+    (key, line_number), (other_key, _) = halves("a.place"), halves("b.place")
+    (max_partner, size), (other_max_partner, other_size) = halves("a.sizes"), halves("b.sizes")
+    fit = (size <= other_max_partner) & (other_size <= max_partner)
+    another = F.expr("a.doc_id <> b.doc_id OR a.place <> b.place")
+    plausible = (key == other_key) & _bitmaps_close(jaccard, size + other_size, parities) & fit & another
+    unpacked = {"key": key, "line_number": line_number.cast("int"), "size": size, "max_partner": max_partner}
+    return (
+        packed.alias("a")
+        .join(packed.alias("b").hint("merge"), plausible, "left_semi")
+        .withColumns(unpacked | {name: F.lit(0).cast("long") for name in _PARITIES[len(parities) :]})
+    )
 
 
 def _suspects(lines: DataFrame, jaccard: Jaccard, crowded_lines: int) -> DataFrame:
-    """The postings with a plausible partner, and all of crowded keys. A sample picks only the route of a key."""
-    share = min(1.0, _SAMPLED_PER_CROWD / crowded_lines)
-    sampled = _postings(lines.sample(share, seed=0), jaccard).groupBy("key").count()
-    crowded = join_side(sampled.where(F.col("count") >= share * crowded_lines).select("key"))
-    postings = _postings(lines, jaccard)
-    if crowded.isEmpty():
-        suspects = _with_plausible_partner(postings, jaccard)
-    else:
-        sparse = _with_plausible_partner(postings.join(crowded, "key", "left_anti"), jaccard)
-        suspects = sparse.unionByName(postings.join(crowded, "key", "left_semi"))
-    return suspects.select("key", _line_id().alias("id"), "size", "max_partner", *_PARITIES)
+    """The postings with a plausible partner, and all of crowded keys. A sample picks only the route of a key.
+
+    Of a key's ``n_postings`` suspects, the ``earliest`` has no row of its own but stands in all the others.
+    """
+    one_in = max(crowded_lines // _SAMPLED_PER_CROWD, 1)
+    # Unlike a random sample, one by hash is taken before the lines are joined with anything.
+    sample = lines.where(F.xxhash64("doc_id", "line_number") % one_in == 0)
+    sampled = _postings(sample, jaccard).groupBy("key").count()
+    crowded = join_side(sampled.where(F.col("count") * one_in >= crowded_lines).select("key"))
+    posting = F.struct(_line_id().alias("id"), "size", "max_partner")
+    of_key = {"earliest": F.min(posting), "n_postings": F.count("*")}
+    postings, routes = _postings(lines, jaccard), []
+    if not crowded.isEmpty():
+        crowds, postings = postings.join(crowded, "key", "left_semi"), postings.join(crowded, "key", "left_anti")
+        lists = crowds.groupBy("key").agg(*(value.alias(name) for name, value in of_key.items()))
+        routes.append(crowds.join(join_side(lists), "key"))
+    # The few long lines have a join of their own, so that only they carry all parity words.
+    long_from, by_key = _PARITY_FROM["parity_2"], Window.partitionBy("key")
+    short = postings.where(F.col("band") < long_from)
+    long = postings.where(F.col("size") >= _band_zero_size(jaccard) << long_from).where(F.col("band") >= long_from)
+    for chosen, parities in (short, _PARITIES[:2]), (long, _PARITIES):
+        plausible = _with_plausible_partner(chosen, jaccard, parities)
+        # The join leaves its rows grouped by key, so this window needs no shuffle.
+        routes.append(plausible.withColumns({name: value.over(by_key) for name, value in of_key.items()}))
+    columns = ["key", _line_id().alias("id"), "size", "max_partner", *_PARITIES, *of_key]
+    return reduce(DataFrame.union, (route.where(posting != F.col("earliest")).select(*columns) for route in routes))
 
 
 def _lines_by_document(lines: DataFrame) -> DataFrame:
@@ -239,8 +289,8 @@ def _lines_by_document(lines: DataFrame) -> DataFrame:
     return join_side(numbers, F.sum(F.size("numbers")))
 
 
-def _word_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The distinct words of the wanted lines, fetched from their texts."""
+def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``id`` and the ``line`` of :func:`_spaced_text` for each of the wanted lines."""
 
     def numbered(lines: Column) -> Column:
         return F.transform("numbers", lambda at: F.struct(at.alias("line_number"), F.get(lines, at).alias("line")))
@@ -249,19 +299,34 @@ def _word_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         texts.join(_lines_by_document(wanted), "doc_id")
         .select("doc_id", F.inline(let(F.split(_spaced_text(), "\n"), numbered)))
         .where(F.trim("line") != "")
-        .select(_line_id().alias("id"), _word_hashes("line").alias("tokens"))
-        .withColumn("size", F.size("tokens"))
+        .select(_line_id().alias("id"), "line")
+    )
+
+
+def _verified(candidates: DataFrame, line_texts: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Of joined postings ``a`` and ``b``, the ``id`` of each ``a`` whose words match those of its ``b``.
+
+    The lines travel as texts, which are copied in one piece, and are split only where they meet.
+    """
+    pairs = join_side(candidates.selectExpr("a.id AS id", "b.id AS other").distinct())
+    words = (F.array_remove(F.split(f"{side}line", " "), "").alias(f"{side}words") for side in ("", "other_"))
+    shared, whole = (F.size(part("words", "other_words")).cast("long") for part in (F.array_intersect, F.array_union))
+    return (
+        pairs.join(line_texts, "id")
+        .join(line_texts.toDF("other", "other_line"), "other")
+        # A filter would split the lines anew for each use of a plain column; it cannot pass a generator.
+        .select("id", F.inline(F.array(F.struct(*words))))
+        .where(shared * jaccard.whole >= whole * jaccard.shared)
+        .select("id")
     )
 
 
-def _with_earlier_match(postings: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Pairs of a line's ``id`` and an earlier ``other``: at least one for each line that has such a match."""
-    earliest = F.min(F.struct("id", "size", "max_partner")).alias("earliest")
-    lists = join_side(postings.groupBy("key").agg(earliest, F.count("*").alias("n_postings")))
+def _with_earlier_match(suspects: DataFrame, line_texts: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The ``id`` of each suspect line that has an earlier match, once or more."""
     is_later = F.expr("a.id > b.id")
-    with_earliest = postings.alias("a").join(lists.select("key", "earliest.*").alias("b"), "key")
-    settled = materialize(verified(with_earliest.where(is_later & sizes_fit()), sets, jaccard))
-    listed = postings.join(lists.where("n_postings > 2"), "key").where("id <> earliest.id")
+    with_earliest = suspects.select(F.struct("id", "size", "max_partner").alias("a"), F.col("earliest").alias("b"))
+    settled = join_side(_verified(with_earliest.where(is_later & sizes_fit()), line_texts, jaccard))
+    listed = suspects.where("n_postings > 2")
     unsettled = listed.join(settled, "id", "left_anti")
-    remaining = meet_in_tiles(unsettled, listed).where(is_later & _bitmaps_close(jaccard))
-    return settled.union(verified(remaining, sets, jaccard))
+    plausible = is_later & _bitmaps_close(jaccard, F.expr("a.size + b.size"), _PARITIES)
+    return settled.union(_verified(meet_in_tiles(unsettled, listed).where(plausible), line_texts, jaccard))

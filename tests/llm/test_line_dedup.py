@@ -1,14 +1,16 @@
 """Removal of similar lines against a comparison of each line with all earlier ones."""
 
 import random
+import re
 from functools import reduce
 from operator import xor
 
 import pytest
 
 from celltally.llm.expressions import xor_over
-from celltally.llm.line_dedup import _described_lines, later_matches, remove_repeated_lines
+from celltally.llm.line_dedup import _described_lines, _suspects, later_matches, remove_repeated_lines
 from celltally.llm.set_similarity import Jaccard
+from celltally.storage.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, edited, made_up_words, similar, uses_python, words_of
 from tests.support import bag
 
@@ -81,3 +83,23 @@ def test_one_pass_over_the_texts_counts_and_orders_the_words_and_one_more_verifi
     assert reads.value == 2 * len(rows)
     assert set(context._jsc.getPersistentRDDs()) <= cached
     assert spark.conf.getAll == settings
+
+
+def test_postings_are_shuffled_in_few_columns_and_meet_their_earliest_line_without_another_shuffle(spark, capsys):
+    docs = documents(spark, [(1, "a b"), (2, "x y\nb a"), (3, "a b")]).select("doc_id", "text")
+    suspects = _suspects(materialize(_described_lines(docs, Jaccard(4, 5), 8)), Jaccard(4, 5), 50_000)
+    suspects.explain("formatted")
+    # Both sides of the join of short lines, then both of the join of long ones.
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out) == ["5", "5", "7", "7"]
+    assert bag(suspects.select("id.*", "earliest.id.doc_id", "n_postings")) == bag([(2, 1, 1, 3), (3, 0, 1, 3)])
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1])
+def test_the_shortest_match_of_a_line_is_found_at_every_length(spark, threshold):
+    rng, jaccard, rows = random.Random(0), Jaccard.at_least(threshold), []
+    for length in range(1, 240):
+        for missed in jaccard.max_missed(length), jaccard.max_missed(length) + 1:
+            words = made_up_words(rng, length)
+            rows.append((len(rows), "\n".join(rng.sample([" ".join(words), "  ".join(words[missed:])], 2))))
+    result = remove_repeated_lines(documents(spark, rows), threshold, rarity_slots=1 << 16)
+    assert bag(result) == bag(brute_force(rows, threshold))
