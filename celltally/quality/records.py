Shuffle records once in repeated_record_audit

Symptom: repeated_record_audit wrote and read 428 MB of shuffle for 0.06 GB of input.
Evidence: Three aggregations in a row each moved about 3.5 million of the 3.6 million rows (179, 187 and 61 MB), as few records repeat.
Fix: Shuffle once by call id and station and take the totals from one sort. A count over the two key columns finds crowded ids, which keep the stepwise aggregation so that no task gets a large group.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 626 -> 432 s, shuffle 4.82 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.66 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 772 -> 269 MB; at 6 GB of input CPU 2985 -> 1671 s, shuffle 29.07 -> 11.47 GB, spill 8.58 -> 0.00 GB, read 3.39 -> 3.93 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 885 -> 269 MB; with hot keys, at 1 GB of input CPU 585 -> 500 s, shuffle 4.74 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.63 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 772 -> 269 MB.

@@ -1,10 +1,11 @@
 """Audits of the records. Records have no key, so they are compared by all seven fields."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltally.functions.measures import money_sum, or_zero
 from celltally.operators.reconcile import match_copies, side_by_side
+from celltally.operators.skew import crowded_keys
 from celltally.schema import CURATED_RECORD, RECORD, SERVICES, USUAL_DURATION
 
 # What each text field looks like in a sound record.
@@ -16,6 +17,8 @@ TEXT_FORMATS = {
     "station_id": "BTS-[0-9]{3,}",
 }
 
+_CALL_KEY = ("call_id", "station_id")
+
 
 def column_profile(records: DataFrame) -> DataFrame:
     """Per record field: nulls, exact distinct values, range (of lengths, for text) and format breaks.
@@ -56,22 +59,14 @@ def column_profile(records: DataFrame) -> DataFrame:
 def repeated_records(records: DataFrame) -> DataFrame:
     """Possible double billing per station: full copies of a record, within a file and across files.
 
-    ``shared_call_ids`` counts the ids that different records carry, which are not repeats. Each
-    step aggregates the one before, so no group of copies is ever held in one place.
+    ``shared_call_ids`` counts the ids that different records carry, which are not repeats. Records are
+    shuffled once, by call id and station. Only crowded ids, such as a placeholder or the id of a much
+    repeated record, are reduced in several shuffles, so that no large group is ever held in one place.
     """
-    surplus = F.col("copies") - 1
+    crowded = crowded_keys(records, _CALL_KEY)
     return (
-        records.groupBy(*RECORD, "file_name")
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*RECORD)
-        .agg(F.sum("copies").alias("copies"), F.count("*").alias("files"))
-        .groupBy("station_id", "call_id")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.sum("files").alias("files"),
-            F.count("*").alias("different"),
-            money_sum(times=surplus).alias("surplus_revenue"),
-        )
+        _call_totals_at_once(records.where(~crowded))
+        .unionByName(_call_totals_in_steps(records.where(crowded)))
         .groupBy("station_id")
         .agg(
             F.sum("copies").alias("total_records"),
@@ -126,6 +121,59 @@ def curated_drift(dated_raw: DataFrame, curated: DataFrame) -> DataFrame:
     )
 
 
+def _call_totals_in_steps(records: DataFrame) -> DataFrame:
+    """The totals of each call id and station. Each step aggregates the one before, so groups may have any size.
+
+    They are the rows (``copies``), the pairs of record and file (``files``), the ``different`` records, and
+    the ``surplus_revenue`` of all copies beyond one of each record.
+    """
+    return (
+        records.groupBy(*RECORD, "file_name")
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*RECORD)
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("files"))
+        .groupBy(*_CALL_KEY)
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.sum("files").alias("files"),
+            F.count("*").alias("different"),
+            money_sum(times=F.col("copies") - 1).alias("surplus_revenue"),
+        )
+    )
+
+
+def _call_totals_at_once(records: DataFrame) -> DataFrame:
+    """Like :func:`_call_totals_in_steps`, in one shuffle, for call ids whose rows may meet in one task.
+
+    The two windows share one sort, where aggregations would each hold nearly all of the task's rows.
+    """
+    details = [name for name in RECORD if name not in _CALL_KEY]
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    record = Window.partitionBy(*_CALL_KEY, *details).orderBy("file_name")
+    call = Window.partitionBy(*_CALL_KEY).orderBy(details[0])
+    whole_record, whole_call = record.rowsBetween(*whole), call.rowsBetween(*whole)
+    return (
+        records.repartition(*_CALL_KEY)
+        .select(
+            *RECORD,
+            F.row_number().over(record).alias("copy_no"),
+            F.count("*").over(whole_record).alias("copies"),
+            F.dense_rank().over(record).alias("file_no"),
+        )
+        .where("copy_no = copies")
+        .select(
+            *_CALL_KEY,
+            F.row_number().over(call).alias("record_no"),
+            F.sum("copies").over(whole_call).alias("copies"),
+            F.sum("file_no").over(whole_call).alias("files"),
+            F.count("*").over(whole_call).alias("different"),
+            money_sum(times=F.col("copies") - 1, over=whole_call).alias("surplus_revenue"),
+        )
+        .where("record_no = different")
+        .drop("record_no")
+    )
+
+
 def _fits_format(field: str) -> Column:
     number = F.col("number")
     if field == "duration":
