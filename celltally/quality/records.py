Pair only the shared months in curated_drift_check

Symptom: curated_drift_check wrote and read 224 MB of shuffle for 0.08 GB of input.
Evidence: One shuffle moved 4.76 million of the 4.8 million rows (223 MB) to pair them, also in months that only one table holds, where nothing can match.
Fix: Sum counts and revenue per month and station first, and leave the months with rows on one side only out of the pairing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 499 -> 380 s, shuffle 2.47 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.90 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 2436 -> 1575 s, shuffle 14.63 -> 6.84 GB, spill 7.99 -> 0.49 GB, read 4.50 -> 5.42 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 494 -> 477 s, shuffle 2.42 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.88 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 772 -> 705 MB.

@@ -7,6 +7,7 @@ from celltally.functions.measures import money_sum, or_zero
 from celltally.operators.reconcile import match_copies, side_by_side
 from celltally.operators.skew import crowded_keys
 from celltally.schema import CURATED_RECORD, RECORD, SERVICES, USUAL_DURATION
+from celltally.storage.scratch import materialize
 
 # What each text field looks like in a sound record.
 TEXT_FORMATS = {
@@ -96,31 +97,50 @@ def station_mismatches(hourly_records: DataFrame) -> DataFrame:
 
 
 def curated_drift(dated_raw: DataFrame, curated: DataFrame) -> DataFrame:
-    """Per month and station, the records that the curated table lacks or has in excess of the raw one."""
+    """Per month and station, the records that the curated table lacks or has in excess of the raw one.
+
+    Counts and revenue are summed first, which shuffles no records. Nothing can match in a month that
+    only one table holds, so only the records of the other months are shuffled to be paired off.
+    """
     both = side_by_side(
         dated_raw.select(*CURATED_RECORD),
         curated.where("year IS NOT NULL AND month IS NOT NULL").select(*CURATED_RECORD),
     )
-    in_raw, in_curated = F.expr("matched + only_left"), F.expr("matched + only_right")
+    group, is_raw = ("year", "month", "station_id"), F.col("is_left")
+    totals = materialize(both.groupBy(*group, is_raw).agg(F.count("*").alias("records"), money_sum().alias("revenue")))
+    pairs = match_copies(both.where(~_in_one_sided_month(totals)), list(CURATED_RECORD), is_raw)
 
-    def revenue(copies: Column) -> Column:
-        return money_sum(times=F.when(copies > 0, copies))
+    def total(name: str, side: Column) -> Column:
+        return F.max(F.when(side, F.col(name)))
 
+    in_raw, in_curated = or_zero(total("records", is_raw)), or_zero(total("records", ~is_raw))
+    matched = or_zero(F.sum("matched"))
     return (
-        match_copies(both, list(CURATED_RECORD), F.col("is_left"))
-        .groupBy("year", "month", "station_id")
+        totals.unionByName(pairs.select(*group, "matched"), allowMissingColumns=True)
+        .groupBy(*group)
         .agg(
-            F.sum(in_raw).alias("raw_records"),
-            F.sum(in_curated).alias("curated_records"),
-            revenue(in_raw).alias("raw_revenue"),
-            revenue(in_curated).alias("curated_revenue"),
-            F.sum("only_left").alias("missing_records"),
-            F.sum("only_right").alias("extra_records"),
+            in_raw.alias("raw_records"),
+            in_curated.alias("curated_records"),
+            total("revenue", is_raw).alias("raw_revenue"),
+            total("revenue", ~is_raw).alias("curated_revenue"),
+            (in_raw - matched).alias("missing_records"),
+            (in_curated - matched).alias("extra_records"),
         )
         .withColumn("in_sync", F.expr("missing_records = 0 AND extra_records = 0"))
     )
 
 
+def _in_one_sided_month(totals: DataFrame) -> Column:
+    """Whether ``year`` and ``month`` have totals on one side only. Junk is not listed, so the list stays short."""
+    period = F.concat_ws("-", "year", "month")
+    months = (
+        totals.where(period.rlike(r"\A\d{4}-\d\d\z"))
+        .groupBy(period.alias("period"))
+        .agg((F.min("is_left") == F.max("is_left")).alias("one_sided"))
+    )
+    return period.isin([month.period for month in months.where("one_sided").collect()])
+
+
 def _call_totals_in_steps(records: DataFrame) -> DataFrame:
     """The totals of each call id and station. Each step aggregates the one before, so groups may have any size.
 
