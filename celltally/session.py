Load the curated table from files without shuffling records

Symptom: cross_check_reports wrote and read 153 MB of shuffle for 1.2 million records.
Evidence: Rebalancing the parsed records by month for the curated table took 49 MB, although each file's name gives its month. Another 84 MB go to laying out the input folder and are left as they are.
Fix: Deal the files out by month and size before reading them, so that each task writes one file of one month without a shuffle or a sort.
Effect: at 1 GB of input CPU 636 -> 635 s, shuffle 1.61 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 369 -> 68 MB; at 6 GB of input CPU 2662 -> 2568 s, shuffle 9.89 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.67 GB, longest task 102 -> 114 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 666 -> 647 s, shuffle 1.61 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 369 -> 68 MB.

@@ -16,6 +16,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def advisory_partition_bytes(spark: SparkSession) -> int:
+    """The size at which the session aims when it packs and splits partitions."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the SQL settings that the session has not chosen itself."""

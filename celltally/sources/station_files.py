@@ -5,9 +5,11 @@ Spark's own file scan would list every file again in one process, hide some name
 marks. So tasks fetch the listed files in blocks, and everything from the lines on is Spark's work.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from copy import copy
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -41,6 +43,7 @@ class StationFiles:
         self.folder = folder_at(spark, location)
         self._block_bytes = positive(block_bytes, "block_bytes")
         self._packed_cores = 0
+        self._month_task_bytes = 0
         prefixes = ("",) if periods is None else tuple(map(valid_period, periods))
         if not self.folder.exists():
             raise ValueError(f"there is no folder {location!r}")
@@ -76,6 +79,15 @@ class StationFiles:
         same._packed_cores = positive(cores, "cores")
         return same
 
+    def by_month(self, task_bytes: int) -> "StationFiles":
+        """The same files, read by tasks that each get a single month and up to about so many bytes of it.
+
+        Each task can then write its records as one file of a table of months, without a shuffle.
+        """
+        same = copy(self)
+        same._month_task_bytes = positive(task_bytes, "task_bytes")
+        return same
+
     def standing(self) -> "StationFiles":
         """The files with each day held once: a daily file, even an empty one, overrides the hourly files."""
         has_daily_file = file_names.daily_name().isin(self._facts["daily_names"] or [])
@@ -214,10 +226,22 @@ class StationFiles:
         busy_cores = min(files + size // self._block_bytes, self.spark.sparkContext.defaultParallelism)
         return max(busy_cores, files // _FILES_PER_TASK + 1, size // _BYTES_PER_TASK)
 
+    def _tasks_by_month(self) -> dict[str, int]:
+        """As many tasks for each month as its bytes need, or more if very many small files would leave cores idle."""
+        by_month = file_names.dated(self._files).groupBy("report_month")
+        months = by_month.agg(F.count("*").alias("files"), F.sum("size_bytes")).collect()
+        files_per_core = sum(month.files for month in months) / self.spark.sparkContext.defaultParallelism
+        task_files = max(files_per_core, _FILES_PER_TASK)
+        return {
+            month: math.ceil(max(size / self._month_task_bytes, files / task_files)) for month, files, size in months
+        }
+
     def _blocks(self) -> DataFrame:
         """A large file is cut into blocks that different tasks read."""
         starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(self._block_bytes))
         blocks = self._files.select("subfolder", "file_name", F.explode(starts).alias("block_start"))
+        if self._month_task_bytes and (tasks := self._tasks_by_month()):
+            return _deal_by_month(blocks, tasks)
         if not self._packed_cores:
             return blocks.repartition(self._tasks, "file_name", "block_start")
         return (
@@ -250,3 +274,14 @@ class StationFiles:
                 yield split(held)
 
         return self._blocks().mapInArrow(read, "file_name string, block_start bigint, lines array<binary>")
+
+
+def _deal_by_month(blocks: DataFrame, tasks: dict[str, int]) -> DataFrame:
+    """Spread the blocks of each ``YYYY-MM`` month over so many tasks, which get no other month."""
+    *firsts, total = accumulate(tasks.values(), initial=0)
+
+    def of_month(values: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(tasks)), F.lit(values))[F.col("report_month")]
+
+    task = of_month(firsts) + F.pmod(F.hash("file_name", "block_start"), of_month(list(tasks.values())))
+    return file_names.classified(blocks).repartitionById(total, task).select(*blocks.columns)
